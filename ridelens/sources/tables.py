@@ -18,6 +18,9 @@ from ridelens.workspace import fingerprint
 # A folder that holds each table as NAME.parquet, NAME.csv or NAME, or the path of each table by its name.
 Inputs = str | Mapping[str, str]
 
+# In a mapping, the key of a folder that holds the tables which are not named.
+DEFAULT_FOLDER = "*"
+
 # Stored types that convert to a declared type without loss.
 _WIDENINGS = {
     "int": {"tinyint", "smallint"},
@@ -29,14 +32,15 @@ _WIDENINGS = {
 
 def table_path(spark: SparkSession, inputs: Inputs, name: str) -> str:
     """Where the named table lies."""
-    if isinstance(inputs, Mapping):
-        if name not in inputs:
-            raise FileNotFoundError(f"No path was given for the input table {name}")
-        return str(inputs[name]).rstrip("/")
+    paths = inputs if isinstance(inputs, Mapping) else {DEFAULT_FOLDER: inputs}
+    if name in paths:
+        return str(paths[name]).rstrip("/")
+    if DEFAULT_FOLDER not in paths:
+        raise FileNotFoundError(f"No path was given for the input table {name}")
     for suffix in (".parquet", ".csv", ""):
-        if files.exists(spark, path := f"{inputs}/{name}{suffix}"):
+        if files.exists(spark, path := f"{paths[DEFAULT_FOLDER]}/{name}{suffix}"):
             return path
-    raise FileNotFoundError(f"{inputs} holds no input table {name}")
+    raise FileNotFoundError(f"{paths[DEFAULT_FOLDER]} holds no input table {name}")
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:

@@ -1,7 +1,7 @@
 """What the jobs return, stated a second time in plain SQL, for checking them with DuckDB.
 
 A statement lies in the ``sql`` folder beside its job, under the job's name, and reads the input tables by their names.
-A first line such as ``-- uses: clean_fare_taps`` makes other statements available to it as tables.
+``${name}`` stands for the result of another statement. They are written to be obviously right, not to be fast.
 """
 
 from __future__ import annotations
@@ -23,10 +23,4 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The named statement together with everything that it uses, as one query."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in dict.fromkeys(_steps(name)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
-
-
-def _steps(name: str) -> list[str]:
-    uses = re.match(r"-- uses: (.*)", _texts()[name])
-    return [*(step for used in (uses[1].split(", ") if uses else ()) for step in _steps(used)), name]
+    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{statement(used[1])})", _texts()[name])
