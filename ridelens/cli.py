@@ -10,7 +10,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +61,8 @@ def _command_line() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument(
             "--input",
             action="append",
@@ -99,13 +100,14 @@ def _arguments(target: Callable, options: argparse.Namespace) -> dict[str, Any]:
 
 
 def _parameters(target: Callable) -> list[tuple[str, Any, Any]]:
-    """The name, type (without ``| None``) and default of each parameter that is the target's own."""
-    kinds = {
-        name: next(member for member in get_args(kind) if member is not NoneType) if isinstance(kind, UnionType) else kind
-        for name, kind in get_type_hints(target).items()
-    }
-    parameters = inspect.signature(target).parameters
-    return [(name, kinds[name], found.default) for name, found in parameters.items() if name not in _COMMON_PARAMETERS]
+    """The name, type and default of each parameter that is the target's own."""
+    kinds, parameters = get_type_hints(target), inspect.signature(target).parameters
+    own = (name for name in parameters if name not in _COMMON_PARAMETERS)
+    return [(name, _without_none(kinds[name]), parameters[name].default) for name in own]
+
+
+def _without_none(kind: Any) -> Any:
+    return next(member for member in get_args(kind) if member is not NoneType) if NoneType in get_args(kind) else kind
 
 
 def _named_input(text: str) -> tuple[str, str]:

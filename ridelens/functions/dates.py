@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,12 @@ def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
     return or_raise(try_parse_date(text, formats), text, "date")
 
 
+def on_dates(column: str, days: Iterable[datetime.date]) -> Column:
+    """Whether the column is one of the days, as a literal filter that Spark can prune folders and row groups by."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
 def season(date: Column) -> Column:
     """The transit season of a date."""
     month = F.month(date)

@@ -21,7 +21,7 @@ def finite(name: str) -> Column:
 def round_even(value: Column, decimals: int = 2) -> Column:
     """Round the scaled binary value, ties to even: 0.125 gives 0.12 and 1.015 gives 1.01.
 
-    Spark's ``bround`` rounds the decimal spelling instead, and so gives 1.02 for the latter.
+    Spark's ``bround`` goes by the decimal spelling instead, and so gives 1.02 for the latter.
     """
     scale = float(10**decimals)
     return F.rint(value * scale) / scale

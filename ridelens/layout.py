@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+CALENDAR_DAYS = date.max.toordinal()
+
 
 def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Like ``withColumns``, for values that are costly to compute.
@@ -42,6 +45,11 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def distinct_dates(rows: DataFrame, column: str) -> list[date]:
+    """The different dates in a column, in order. The calendar bounds their number."""
+    return sorted(row[0] for row in collect_at_most(rows.select(column).distinct(), CALENDAR_DAYS, "dates"))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A model's parameters or a list of names as a table. Sent through Arrow, it needs no Python worker to be read."""
     schema = StructType.fromDDL(columns)

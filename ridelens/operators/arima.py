@@ -12,6 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The four lag polynomials of a model, in the order in which their coefficients are laid out.
+_FACTORS = ("ar", "seasonal_ar", "ma", "seasonal_ma")
+
 _MAX_ITERATIONS = 60
 _TOLERANCE = 1e-5
 _NUDGE = 1e-4
@@ -31,8 +34,8 @@ class Order(NamedTuple):
 
     def lags(self) -> list[tuple[str, int]]:
         """The polynomial and the lag of each autoregressive and moving-average coefficient."""
-        steps = {"ar": 1, "seasonal_ar": self.period, "ma": 1, "seasonal_ma": self.period}
-        return [(name, step * power) for name, step in steps.items() for power in range(1, getattr(self, name) + 1)]
+        steps = zip(_FACTORS, (1, self.period) * 2)
+        return [(name, step * power) for name, step in steps for power in range(1, getattr(self, name) + 1)]
 
 
 class Model:
@@ -45,7 +48,7 @@ class Model:
         self.data = np.array(rows + [np.ones_like(rows[0])] * order.constant)
         self.length = len(values) - len(self.differencing) + 1
         self.lags = np.array([lag for _, lag in order.lags()], int)
-        self.factor = np.array([("ar", "seasonal_ar", "ma", "seasonal_ma").index(name) for name, _ in order.lags()], int)
+        self.factor = np.array([_FACTORS.index(name) for name, _ in order.lags()], int)
         self.steps = (1, order.period) * 2
         self.degree = max(order.ar + order.seasonal_ar * order.period, order.ma + order.seasonal_ma * order.period)
         if self.length <= len(self.data) + len(self.lags) + self.degree:
@@ -99,7 +102,8 @@ class Model:
         gain = self._gain(factors)
         shocks = gain * (self.spectra[:1] - coefficients[len(self.lags) :] @ self.spectra[1:])
         if derivatives:
-            shocks = np.vstack([shocks, -shocks * self.shifts[self.lags] / factors[self.factor], -gain * self.spectra[1:]])
+            by_lag = -shocks * self.shifts[self.lags] / factors[self.factor]
+            shocks = np.vstack([shocks, by_lag, -gain * self.spectra[1:]])
         return self._series(shocks)
 
     def _minimise(self, objective: Callable, coefficients: np.ndarray, ma_radius: float) -> np.ndarray:

@@ -45,7 +45,8 @@ def hourly_load(rides: DataFrame, keys: Sequence[str] = (), last_double_hour: in
 
 def shared_hourly_load(rides: DataFrame, group: str, last_double_hour: int = LAST_DOUBLE_HOUR) -> DataFrame:
     """Each group's part of a route's hourly load. Service days are the route's, so that the parts add up."""
-    daily = count_sessions(rides.withColumn("hour", _service_hour()).dropna(subset="hour"), "route", "hour", group, "date")
+    in_service = rides.withColumn("hour", _service_hour()).where(F.col("hour").isNotNull())
+    daily = count_sessions(in_service, "route", "hour", group, "date")
     route_hour = Window.partitionBy("route", "hour")
     return (
         daily.withColumn("day_number", F.dense_rank().over(route_hour.orderBy("date")))

@@ -31,11 +31,10 @@ STANDARD_RULES = CleaningRules()
 
 def is_complete(rows: DataFrame, subset: Sequence[str] | None = None) -> Column:
     """Whether a row has no null and no zero-length value."""
-    kinds = dict(rows.dtypes)
-    tests = (
-        f"`{name}` IS NOT NULL" + (f" AND `{name}` != ''" if kinds[name] == "string" else "") for name in subset or kinds
-    )
-    return F.expr(" AND ".join(tests))
+    kinds, names = dict(rows.dtypes), subset or rows.columns
+    present = [f"`{name}` IS NOT NULL" for name in names]
+    filled = [f"`{name}` != ''" for name in names if kinds[name] == "string"]
+    return F.expr(" AND ".join(present + filled))
 
 
 def in_service_hours(rules: CleaningRules = STANDARD_RULES) -> Column:
@@ -80,21 +79,21 @@ def valid_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFra
     return parse_taps(raw.where(is_complete(raw))).where(in_service_hours(rules) & on_service_day(rules))
 
 
-def debounce_taps(taps: DataFrame, gap_seconds: int = 300, tiebreak: Sequence[str] = ("session_id",)) -> DataFrame:
-    """Drop each tap that the same rider follows with another on that route and day in under ``gap_seconds``.
+def mark_repeats(taps: DataFrame, gap_seconds: int = 300, tiebreak: Sequence[str] = ("session_id",)) -> DataFrame:
+    """One tap per rider, route, date and second; it ``is_repeat`` if another follows in under ``gap_seconds``.
 
-    A chain keeps its last tap, since that is when the rider really boarded. Among taps of the same second the
-    greatest ``tiebreak`` columns win, and only those are carried along.
+    Among taps of the same second the greatest ``tiebreak`` columns win, and only those are carried along.
     """
     # A lone column stays out of a struct, which lets Spark aggregate by hashing instead of sorting.
     winner = F.struct(F.max(tiebreak[0]).alias(tiebreak[0])) if len(tiebreak) == 1 else F.max(F.struct(*tiebreak))
     gap = F.lead("start_time").over(_through_the_day()) - F.col("start_time")
-    return (
-        _per_second(taps, winner.alias("winner"))
-        .withColumn("gap", gap)
-        .where(F.col("gap").isNull() | (F.col("gap") >= gap_seconds))
-        .select("winner.*", *RIDER_DAY, "start_time")
-    )
+    is_repeat = F.coalesce(gap < gap_seconds, F.lit(False)).alias("is_repeat")
+    return _per_second(taps, winner.alias("winner")).select("winner.*", *RIDER_DAY, "start_time", is_repeat)
+
+
+def debounce_taps(taps: DataFrame, gap_seconds: int = 300, tiebreak: Sequence[str] = ("session_id",)) -> DataFrame:
+    """Drop what :func:`mark_repeats` marks. A chain keeps its last tap, since that is when the rider really boarded."""
+    return mark_repeats(taps, gap_seconds, tiebreak).where("NOT is_repeat").drop("is_repeat")
 
 
 def clean_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

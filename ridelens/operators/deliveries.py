@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.joins import join_lookup
-from ridelens.sources.tap_files import judge_lines
+from ridelens.sources.tap_files import check_lines
 
 
 def audit_files(tap_files: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def audit_files(tap_files: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     accepted_date = F.when(outcome == "accepted", F.col("start_date"))
     tallies = (
-        judge_lines(tap_files)
+        check_lines(tap_files)
         .groupBy("file_id", "header_ok")
         .agg(
             F.count("line").alias("data_lines"),

@@ -135,13 +135,15 @@ def sarimax_grid_search(
     route = Window.partitionBy("route")
     shares = (
         _fill_measures(series)
-        .withColumns({"training_days": F.count_if("is_training").over(route), "demand": F.col("sessions").cast("double")})
+        .withColumn("demand", F.col("sessions").cast("double"))
+        .withColumn("training_days", F.count_if("is_training").over(route))
         .where(F.col("training_days") >= min_days)
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(min(_GRID_SHARES, len(grid)) - 1))))
     )
     schema = f"route string, {', '.join(f'{name} int' for name in columns[1:-1])}, rmse double"
     place = F.row_number().over(route.orderBy(F.asc_nulls_last("rmse"), "config_id"))
-    return _apply(shares, ["route", "share"], search, schema).withColumn("is_best", (place == 1) & F.col("rmse").isNotNull())
+    scores = _apply(shares, ["route", "share"], search, schema)
+    return scores.withColumn("is_best", (place == 1) & F.col("rmse").isNotNull())
 
 
 def predictions(fits: DataFrame) -> DataFrame:
@@ -168,9 +170,14 @@ def _fill_measures(series: DataFrame) -> DataFrame:
 
 
 def _apply(rows: DataFrame, keys: list[str], work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Run ``work`` per group. The groups are small but slow, so Spark must not merge them into few tasks by size."""
-    spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism, *keys).groupBy(*keys).applyInPandas(work, schema)
+    """Run ``work`` per group, on all cores.
+
+    The groups are small but slow, and Spark would merge them into one task by their size. They are dealt out under a
+    key of their own, because a repartition by a key that the rows are already partitioned by is optimised away.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.withColumn("task_key", F.xxhash64(*keys)).repartition(cores, "task_key")
+    return dealt.groupBy("task_key", *keys).applyInPandas(work, schema)
 
 
 def _fit_and_predict(

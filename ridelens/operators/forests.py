@@ -11,7 +11,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.labels import POPULARITY_LEVELS
@@ -24,7 +24,7 @@ from ridelens.session import concurrently
 from ridelens.workspace import cached, materialize, materialize_measuring
 
 TREES = 100
-DEMAND_DEPTH = 6
+DEPTH = 6
 
 _TARGET = "total_sessions_daily"
 _DEMAND_FEATURES = {**{name: name for name in MEASURES}, "route": "route_level", "day_of_week": "day_of_week"}
@@ -66,15 +66,17 @@ def weather_importance(days: DataFrame, trees: int = TREES, depth: int | None =
             .groupBy("date", "label", *MEASURES)
             .agg(F.sum("training_rows").alias("weight"))
         )
-        depth = depth or min(max(int(math.log2(_COUNTS_PER_TREE / len(classes))) - 1, 3), 7)
-        settings = dict(numTrees=trees, maxDepth=depth, seed=seed, weightCol="weight", featureSubsetStrategy="sqrt")
+        depth = depth or min(max(int(math.log2(_COUNTS_PER_TREE / len(classes))) - 1, 3), DEPTH)
+        settings = dict(numTrees=trees, maxDepth=depth, maxBins=16, featureSubsetStrategy="sqrt", seed=seed)
 
         def importances(rows: DataFrame, bootstrap: bool) -> list[float]:
-            return RandomForestClassifier(bootstrap=bootstrap, **settings).fit(rows).featureImportances.toArray().tolist()
+            model = RandomForestClassifier(bootstrap=bootstrap, weightCol="weight", **settings).fit(rows)
+            return model.featureImportances.toArray().tolist()
 
         prepared = _with_classes(_assemble(examples, MEASURES), len(classes))
         with cached(_in_fixed_order(prepared, count, "date", "label")) as rows:
-            forest, randomized = concurrently(spark, partial(importances, rows, True), partial(importances, rows, False))
+            fits = (partial(importances, rows, bootstrap) for bootstrap in (True, False))
+            forest, randomized = concurrently(spark, *fits)
     ranked = sorted(zip(MEASURES, forest, randomized), key=lambda entry: (-entry[1], entry[0]))
     return local_table(
         spark,
@@ -83,25 +85,26 @@ def weather_importance(days: DataFrame, trees: int = TREES, depth: int | None =
     )
 
 
-def regress_demand(days: DataFrame, trees: int = TREES, depth: int = DEMAND_DEPTH, seed: int = SEED) -> ForestResult:
+def regress_demand(days: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> ForestResult:
     """Learn ``sessions`` from the weather, route and weekday of the days without ``is_test``, and predict all days."""
     learner = RandomForestRegressor(**_demand_settings(trees, depth, seed))
     labelled = tame_spikes(days, ~F.col("is_test"), "label").withColumnRenamed("sessions", "actual")
     return _learn_demand(labelled, learner, F.col("prediction"))
 
 
-def classify_popularity(days: DataFrame, trees: int = TREES, depth: int = DEMAND_DEPTH, seed: int = SEED) -> ForestResult:
+def classify_popularity(days: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> ForestResult:
     """Like :func:`regress_demand`, for the ``daily_popularity`` level."""
     levels = F.lit(list(POPULARITY_LEVELS))
     labelled = days.withColumnRenamed("daily_popularity", "actual")
     labelled = labelled.withColumn("label", F.array_position(levels, F.col("actual")) - 1)
     learner = RandomForestClassifier(**_demand_settings(trees, depth, seed), probabilityCol="", rawPredictionCol="")
-    return _learn_demand(_with_classes(labelled, len(POPULARITY_LEVELS)), learner, levels[F.col("prediction").cast("int")])
+    predicted = levels[F.col("prediction").cast("int")]
+    return _learn_demand(_with_classes(labelled, len(POPULARITY_LEVELS)), learner, predicted)
 
 
 def _demand_settings(trees: int, depth: int, seed: int) -> dict:
-    # The route explains far more than any measure, so every split must be free to use it.
-    return dict(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="all", minInstancesPerNode=5)
+    # The route explains far more than any measure, so most splits must be free to use it.
+    return dict(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="0.7", minInstancesPerNode=5)
 
 
 def _learn_demand(days: DataFrame, learner: Estimator, predicted: Column) -> ForestResult:
@@ -111,9 +114,8 @@ def _learn_demand(days: DataFrame, learner: Estimator, predicted: Column) -> For
     and puts no limit on the number of routes.
     """
     spark, label = days.sparkSession, F.when(~F.col("is_test"), F.col("label"))
-    described = days.withColumns(
-        {"route_level": F.expr("avg(if(is_test, NULL, label)) OVER (PARTITION BY route)"), "day_of_week": F.weekday("date")}
-    )
+    route_level = F.avg(label).over(Window.partitionBy("route"))
+    described = days.withColumns({"route_level": route_level, "day_of_week": F.weekday("date")})
     days, seen = materialize_measuring(described, count=F.count(label), least=F.min(label), greatest=F.max(label))
     columns = list(_DEMAND_FEATURES.values())
     importances = [0.0] * len(columns)
@@ -145,5 +147,5 @@ def _with_classes(rows: DataFrame, count: int) -> DataFrame:
 
 def _in_fixed_order(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """MLlib draws its samples per partition, so a repeatable fit needs a repeatable layout."""
-    tasks = task_count(rows.sparkSession, count, fewest_rows=2_500, most_rows=200_000)
+    tasks = task_count(rows.sparkSession, count, fewest_rows=4_000, most_rows=200_000)
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)

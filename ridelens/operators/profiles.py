@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ridelens.functions.labels import DAYPART_EDGES, DAYPARTS, daypart
-from ridelens.layout import collect_at_most, local_table, task_count
+from ridelens.functions.labels import DAYPARTS, DAYPART_EDGES, daypart
 from ridelens.joins import join_lookup
+from ridelens.layout import collect_at_most, local_table, task_count
 from ridelens.workspace import fingerprint, materialize_measuring
 
 # A profile has an entry for every route or stop, so their names must fit in memory as one profile does.
@@ -32,6 +31,7 @@ class RiderPoints:
     rows: DataFrame
     routes: list[str]
     count: int
+    all_equal: bool
     fingerprint: str
 
     @property
@@ -92,7 +92,10 @@ def rider_points(rides: DataFrame) -> RiderPoints:
     """Every rider's point over all the routes in ``rides``, stored for the many passes that a model makes."""
     routes = distinct_values(rides, "route")
     rows, measured = materialize_measuring(
-        as_points(route_profiles(rides, routes)), count=F.count("*"), fingerprint=fingerprint("user_id", "point")
+        as_points(route_profiles(rides, routes)),
+        count=F.count("*"),
+        all_equal=F.min(F.xxhash64("point")) == F.max(F.xxhash64("point")),
+        fingerprint=fingerprint("user_id", "point"),
     )
     tasks = task_count(rides.sparkSession, measured["count"], fewest_rows=2_500, most_rows=500_000)
     return RiderPoints(rows.coalesce(tasks), routes, **measured)
@@ -104,19 +107,15 @@ def widen(profiles: DataFrame, **names: Sequence[str]) -> DataFrame:
     Spark ignores case in column names, so each is numbered, like ``stop_07_mill_st``. That keeps look-alike stops, and
     stops named after a route, apart. The exact name is the column's comment.
     """
-    selected, fields = [], []
-    for field in profiles.schema:
-        kind = field.name.removesuffix("_counts")
-        if kind not in names:
-            selected.append(field.name)
-            fields.append(field)
-            continue
+
+    def spread_out(kind: str) -> Iterator[Column]:
         digits = len(str(len(names[kind])))
         for place, name in enumerate(names[kind]):
             column = "_".join([kind, f"{place:0{digits}}", *re.findall("[a-z0-9]+", name.lower())])
-            selected.append(f"{field.name}[{place}] AS {column}")
-            fields.append(T.StructField(column, T.LongType(), metadata={"comment": name}))
-    return profiles.selectExpr(*selected).to(T.StructType(fields))
+            yield F.expr(f"{kind}_counts[{place}]").alias(column, metadata={"comment": name})
+
+    arrays = {f"{kind}_counts": spread_out(kind) for kind in names}
+    return profiles.select(*(column for name in profiles.columns for column in arrays.get(name, [name])))
 
 
 def _count_vectors(rides: DataFrame, column: str, values: Sequence[str], vector: str, **counts: Column) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.functions.labels import BAND_EDGES, BANDS, frequency_band
+from ridelens.functions.labels import BANDS, BAND_EDGES, frequency_band
 from ridelens.functions.numbers import percent
 from ridelens.operators.usage import count_sessions
 
@@ -57,14 +56,10 @@ def pooled_trends(rides: DataFrame) -> DataFrame:
 
 def route_report(rides: DataFrame, edges: Sequence[int] = BAND_EDGES) -> DataFrame:
     """Frequency bands, stops and trends of the rides taken together, as ``(section, label, amount, pct)``."""
-
-    def section(rows: DataFrame, name: Column, label: str, amount: str) -> DataFrame:
-        return rows.select(name.alias("section"), F.col(label).cast("string").alias("label"), F.col(amount).alias("amount"))
-
     bands = band_shares(rider_frequency(rides, edges=edges)).selectExpr(
         "stack(2, 'band_riders', band, double(riders), rider_pct, 'band_sessions', band, double(sessions), session_pct)"
         " AS (section, label, amount, pct)"
     )
-    stops = section(count_sessions(rides, "boarding_stop"), F.lit("stop"), "boarding_stop", "sessions")
-    trends = section(pooled_trends(rides), F.col("grain"), "period", "mean_sessions")
-    return reduce(lambda report, part: report.unionByName(part, allowMissingColumns=True), (bands, stops, trends))
+    stops = count_sessions(rides, "boarding_stop").selectExpr("'stop'", "boarding_stop", "sessions", "NULL")
+    trends = pooled_trends(rides).selectExpr("grain", "string(period)", "mean_sessions", "NULL")
+    return bands.union(stops).union(trends)

@@ -13,10 +13,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.functions.labels import DAYPARTS
 from ridelens.functions.numbers import percent
-from ridelens.layout import collect_at_most, local_table, task_count
 from ridelens.joins import join_lookup
+from ridelens.layout import collect_at_most, local_table, task_count
 from ridelens.operators.points import MOST_SUMS, Moments, group_moments, map_points, nearest
 from ridelens.operators.profiles import RiderPoints, point_features
 from ridelens.operators.splits import SEED
@@ -43,7 +42,9 @@ class SegmentModel:
     def label(self, rows: DataFrame) -> DataFrame:
         """Replace each ``point`` by its ``cluster`` and its Euclidean ``distance`` to that segment's centre."""
 
-        def place(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def place(points: np.ndarray) -> tuple[Sequence, Sequence]:
+            if not len(self.anchors):
+                return [None] * len(points), [None] * len(points)
             cluster = nearest(points, self.anchors)
             return cluster, np.linalg.norm(points - self.centres[cluster], axis=1)
 
@@ -103,7 +104,7 @@ def fit_kmeans(points: RiderPoints, counts: Sequence[int], seed: int = SEED) ->
     ordered = points.rows.repartition(tasks, "user_id").sortWithinPartitions("user_id")
 
     def fit(features: DataFrame, k: int) -> Fit:
-        if k == 1:
+        if k == 1 or points.all_equal:
             whole = group_moments(points.rows, points.dimensions, lambda batch: np.zeros(len(batch), int), 1)
             return Fit(whole.means, float(whole.variances.sum() * points.count))
         model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(features)

@@ -15,7 +15,8 @@ SPIKE_RANGES = 10
 
 def route_days(rides: DataFrame, weather: DataFrame) -> DataFrame:
     """Sessions and measures per route and date. Dates without rides or without a weather row are left out."""
-    return count_sessions(rides, "route", "date").join(weather, "date").selectExpr("route", "date", "sessions", *MEASURES)
+    counts = count_sessions(rides, "route", "date")
+    return counts.join(weather, "date").selectExpr(*counts.columns, *MEASURES)
 
 
 def daily_series(rides: DataFrame, weather: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def tame_spikes(days: DataFrame, known: Column, name: str) -> DataFrame:
 def sessions_by_sky(days: DataFrame) -> DataFrame:
     """A route's mean daily sessions on snowy, rainy and dry days of each season, and their ratio to the dry ones."""
     snow, rain, mean = F.col("snow"), F.col("rain"), F.col("mean_sessions")
-    sky = F.when(snow.isNull() | rain.isNull(), "unknown").when(snow > 0, "snow").when(rain > 0, "rain").otherwise("dry")
+    unknown = snow.isNull() | rain.isNull()
+    sky = F.when(unknown, "unknown").when(snow > 0, "snow").when(rain > 0, "rain").otherwise("dry")
     dry_mean = F.max(F.when(F.col("sky") == "dry", mean)).over(Window.partitionBy("route", "season"))
     return (
         days.groupBy("route", season(F.col("date")).alias("season"), sky.alias("sky"))

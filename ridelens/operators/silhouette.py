@@ -89,7 +89,8 @@ def select_k(points: RiderPoints, counts: Sequence[int] = range(2, 11), seed: in
         means = mean_silhouettes(points, [fit.centres for fit in fits]).where(F.col("cluster") == ALL_RIDERS)
         scores = [row.silhouette for row in sorted(means.collect())]
         best = counts[scores.index(max(scores))]
-        rows = [(k, points.count, fit.centres.tolist(), fit.inertia, score, k == best) for k, fit, score in zip(counts, fits, scores)]
+        for k, fit, score in zip(counts, fits, scores):
+            rows.append((k, points.count, fit.centres.tolist(), fit.inertia, score, k == best))
     columns = "k int, riders bigint, centres array<array<double>>, inertia double, silhouette double, is_best boolean"
     return local_table(points.rows.sparkSession, rows, columns)
 
@@ -107,7 +108,8 @@ def _cell_silhouettes(batch: np.ndarray, own_cells: np.ndarray, cells: Moments)
         return [None] * len(batch)
     own, step = np.searchsorted(cells.groups, own_cells), 1 + _BLOCK // len(cells.groups)
     blocks = (slice(start, start + step) for start in range(0, len(batch), step))
-    sums = np.vstack([np.add.reduceat(_distance_sums(batch[rows], own[rows], cells), starts, axis=1) for rows in blocks])
+    to_cells = (_distance_sums(batch[rows], own[rows], cells) for rows in blocks)
+    sums = np.vstack([np.add.reduceat(block, starts, axis=1) for block in to_cells])
     sizes = np.add.reduceat(cells.sizes, starts)
     return _silhouettes(sums / sizes, np.searchsorted(segments, own_cells // _CELLS_PER_SEGMENT), sizes)[1]
 

@@ -32,7 +32,8 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
         .groupBy("route", "grain", "period")
         .agg(F.sum("sessions").alias("sessions"), F.hll_union_agg("rider_sketch").alias("rider_sketch"))
     )
-    return days.unionByName(longer).withColumn("approx_riders", F.hll_sketch_estimate("rider_sketch")).drop("rider_sketch")
+    estimate = F.hll_sketch_estimate("rider_sketch")
+    return days.unionByName(longer).withColumn("approx_riders", estimate).drop("rider_sketch")
 
 
 def frequency_quantiles(frequency: DataFrame, percents: Sequence[int]) -> DataFrame:

@@ -48,7 +48,8 @@ def draw_test_dates(days: DataFrame, test_fraction: float = TEST_FRACTION, seed:
 
 def learn_medians(training: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict[str, float | None]:
     """The exact median of each column, a row counting ``weight`` times; ``None`` for a column without values."""
-    return training.selectExpr(*(f"percentile({name}, 0.5, {weight or 1}) AS {name}" for name in columns)).first().asDict()
+    medians = (f"percentile({name}, 0.5, {weight or 1}) AS {name}" for name in columns)
+    return training.selectExpr(*medians).first().asDict()
 
 
 def impute_median(rows: DataFrame, medians: Mapping[str, float | None], otherwise: float | None = None) -> DataFrame:

@@ -72,7 +72,7 @@ def period_means(days: DataFrame) -> DataFrame:
 
 def impute_weekly_mean(days: DataFrame) -> DataFrame:
     """Fill missing measures with the weekly means of :func:`with_period_means`, which keeps the seasons intact."""
-    return days.withColumns({name: F.expr(f"coalesce({name}, {period_mean_name(name, 'weekly')})") for name in MEASURES})
+    return days.withColumns({name: F.coalesce(name, period_mean_name(name, "weekly")) for name in MEASURES})
 
 
 def weather_gaps(rides: DataFrame, weather: DataFrame) -> DataFrame:

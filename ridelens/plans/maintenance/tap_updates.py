@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.functions.dates import on_dates
 from ridelens.joins import join_lookup
-from ridelens.layout import collect_at_most
+from ridelens.layout import CALENDAR_DAYS, collect_at_most, distinct_dates
 from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_taps
 from ridelens.operators.updates import latest_versions, reclean, row_changes, touched_groups, usage_changes
 from ridelens.operators.usage import as_rides, period_usage
@@ -18,9 +19,6 @@ from ridelens.sources.sinks import write_table
 from ridelens.sources.tables import Inputs, read_table
 from ridelens.workspace import fingerprint, materialize, output_folder
 
-# More days than four-digit years hold.
-_CALENDAR_DAYS = 10_000 * 366
-
 
 def upsert_tap_updates(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Merge new, late and corrected taps, one day's arrivals at a time, into the keyed table ``raw_taps``.
@@ -39,7 +37,7 @@ def upsert_tap_updates(spark: SparkSession, inputs: Inputs, output: str | None =
     table = KeyedTable(spark, path, updates.schema, ["object_id"], combine=latest)
     table.start(export.unionByName(updates.limit(0), allowMissingColumns=True))
     batches = updates.groupBy(F.col("received_at").cast("date")).agg(fingerprint(*updates.columns))
-    for day, content in sorted(collect_at_most(batches, _CALENDAR_DAYS, "days with updates")):
+    for day, content in sorted(collect_at_most(batches, CALENDAR_DAYS, "days with updates")):
         table.upsert(latest(updates.where(F.col("received_at").cast("date") == day)), f"{day}-{content}")
     action = F.when(F.col("update_id").isNull(), "untouched").when(F.col("exported"), "updated").otherwise("inserted")
     return table.read().select(*RAW_TAP_COLUMNS, "update_id", action.alias("action"))
@@ -54,7 +52,7 @@ def reclean_updated_taps(
     different are rewritten. They are rebuilt from the inputs, so a rerun also mends a write that was cut short.
     """
     raw, updates = read_table(spark, inputs, "fare_taps"), read_table(spark, inputs, "tap_updates")
-    path, date = f"{output_folder(spark, output, 'clean-taps')}/clean_taps", F.col("start_date")
+    path = f"{output_folder(spark, output, 'clean-taps')}/clean_taps"
 
     def start() -> None:
         if not files.is_complete(spark, path):
@@ -62,14 +60,14 @@ def reclean_updated_taps(
 
     def clean_touched_dates() -> tuple[list, DataFrame]:
         dates = materialize(touched_groups(raw, updates, ["start_date"], rules))
-        return _dates(dates), materialize(reclean(raw, updates, dates, rules))
+        return distinct_dates(dates, "start_date"), materialize(reclean(raw, updates, dates, rules))
 
     _, (touched, after) = concurrently(spark, start, clean_touched_dates)
-    before = spark.read.schema(CLEAN_TAPS).parquet(path).where(date.isin(touched)).select(*TAP_COLUMNS)
+    before = spark.read.schema(CLEAN_TAPS).parquet(path).where(on_dates("start_date", touched)).select(*TAP_COLUMNS)
     changes = materialize(row_changes(before, after))
-    if changed := _dates(changes):
-        write_table(after.where(date.isin(changed)), path, ["start_date"], only_partitions=True)
-        for emptied in set(changed) - set(_dates(after)):
+    if changed := distinct_dates(changes, "start_date"):
+        write_table(after.where(on_dates("start_date", changed)), path, ["start_date"], only_partitions=True)
+        for emptied in set(changed) - set(distinct_dates(after, "start_date")):
             write_table(after.drop("start_date").limit(0), f"{path}/start_date={emptied}")
     return changes
 
@@ -97,7 +95,3 @@ def refresh_route_daily_usage(
     if not changes.isEmpty():
         table.upsert(changes, deleted=F.col("sessions").isNull())
     return table.read()
-
-
-def _dates(rows: DataFrame) -> list:
-    return [row[0] for row in collect_at_most(rows.select("start_date").distinct(), _CALENDAR_DAYS, "dates")]

@@ -42,7 +42,7 @@ def converge_rider_segments(
 
 
 def segment_silhouette(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
-    """Judge the numbered segments by their mean Euclidean silhouette, each and (as cluster -1) overall."""
+    """Score the numbered segments by their mean Euclidean silhouette, each and (as cluster -1) overall."""
     points, model = _converge(read_rides(spark, inputs), output)
     return mean_silhouettes(points, [model.anchors]).drop("model")
 

@@ -9,7 +9,7 @@ from ridelens.joins import join_lookup
 from ridelens.operators import forests, splits
 from ridelens.operators.enrichment import weighted_route_days
 from ridelens.operators.evaluation import forecast_metrics
-from ridelens.operators.forests import DEMAND_DEPTH, TREES
+from ridelens.operators.forests import DEPTH, TREES
 from ridelens.operators.popularity import daily_popularity
 from ridelens.operators.splits import SEED, TEST_FRACTION
 from ridelens.operators.usage import count_sessions
@@ -36,7 +36,8 @@ def impute_training_median(
     """
     days = materialize(splits.chronological_split(read_route_days(spark, inputs), test_fraction))
     medians = splits.learn_medians(days.where(F.col("split") == splits.TRAIN), MEASURES, weight="sessions")
-    filled = join_lookup(read_rides(spark, inputs), splits.impute_median(days, medians).drop("sessions"), ["route", "date"])
+    filled_days = splits.impute_median(days, medians).drop("sessions")
+    filled = join_lookup(read_rides(spark, inputs), filled_days, ["route", "date"])
     overwriting(filled).partitionBy("split").parquet(f"{output_folder(spark, output, 'imputed')}/filled")
     return splits.imputation_report(days, medians, weight="sessions")
 
@@ -63,7 +64,7 @@ def forest_demand_regression(
     inputs: Inputs,
     output: str | None = None,
     trees: int = TREES,
-    depth: int = DEMAND_DEPTH,
+    depth: int = DEPTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Predict daily route sessions as a quantity, testing on a random fifth of the dates.
@@ -82,7 +83,7 @@ def classify_daily_popularity(
     inputs: Inputs,
     output: str | None = None,
     trees: int = TREES,
-    depth: int = DEMAND_DEPTH,
+    depth: int = DEPTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Predict a route's daily popularity level from the weather and weekday, testing on a random fifth of the dates.

@@ -38,7 +38,8 @@ SELECT
     CASE
         WHEN line_number = 1 OR NOT header_ok THEN NULL
         WHEN NOT well_formed THEN 'bad_shape'
-        WHEN list_count(fields) > list_count([object_id, session_id, user_id, length(route), day(start_date), start_time])
+        WHEN list_count(fields)
+            > list_count([object_id, session_id, user_id, length(route), day(start_date), start_time])
             THEN 'bad_value'
         ELSE 'accepted'
     END AS outcome

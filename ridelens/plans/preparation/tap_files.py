@@ -31,5 +31,5 @@ def ingest_tap_files(spark: SparkSession, inputs: Inputs, output: str | None = N
 
 
 def tap_file_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Validate each delivered file: its header, its lines by outcome, the dates it covers, and whether it was resent."""
+    """Validate each delivered file: its header, its lines by outcome, its dates, and whether it was resent."""
     return audit_files(read_table(spark, inputs, "tap_files"))

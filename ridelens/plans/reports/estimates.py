@@ -24,7 +24,9 @@ def approx_unique_riders(spark: SparkSession, inputs: Inputs, output: str | None
     return sketches.roll_up_sketches(store(daily, f"{output_folder(spark, output, 'sketches')}/rider_sketches"))
 
 
-def approx_popularity_thresholds(spark: SparkSession, inputs: Inputs, percents: Sequence[int] = (25, 50, 75)) -> DataFrame:
+def approx_popularity_thresholds(
+    spark: SparkSession, inputs: Inputs, percents: Sequence[int] = (25, 50, 75)
+) -> DataFrame:
     """Give the quartiles that separate the daily popularity levels as session counts that really occur."""
     days = count_sessions(read_rides(spark, inputs), "route", "date")
     return discrete_quantiles(days, "sessions", "sessions", percents).toDF("percent", "total_rows", "threshold")

@@ -59,5 +59,6 @@ def rider_stop_profiles(spark: SparkSession, inputs: Inputs, output: str | None
     routes, stops = (profiles.distinct_values(rides, column) for column in ("route", "boarding_stop"))
     by_stop = materialize(profiles.stop_profiles(rides, stops))
     both = profiles.with_stop_counts(profiles.route_profiles(rides, routes), by_stop)
-    write_table(profiles.widen(both, route=routes, stop=stops), f"{output_folder(spark, output, 'profiles')}/wide_profiles")
+    folder = output_folder(spark, output, "profiles")
+    write_table(profiles.widen(both, route=routes, stop=stops), f"{folder}/wide_profiles")
     return by_stop

@@ -1,4 +1,4 @@
-"""Delivered CSV tap files, judged line by line.
+"""Delivered CSV tap files, checked line by line.
 
 Spark's CSV reader repairs broken quoting silently and can't report on a file as a whole, so deliveries are split and
 matched with string functions instead. A line end always ends a record, even inside quotes.
@@ -43,10 +43,10 @@ def tap_file_scan(reader: DataFrameReader | DataStreamReader, folder: str) -> Da
 def write_load(tap_files: DataFrame, folder: str, load: int) -> None:
     """Overwrite one numbered load: its accepted lines in ``taps``, and its rejected ones in ``quarantine``."""
     outcome = F.col("outcome")
-    judged = judge_lines(tap_files).withColumn("line", F.when(outcome != "accepted", F.col("line")))
-    with cached(judged):
-        rejected = judged.where(outcome != "accepted").withColumnRenamed("outcome", "reason")
-        write_table(judged.where(outcome == "accepted").select(*LOADED_TAPS.names), f"{folder}/taps/load={load}")
+    checked = check_lines(tap_files).withColumn("line", F.when(outcome != "accepted", F.col("line")))
+    with cached(checked):
+        rejected = checked.where(outcome != "accepted").withColumnRenamed("outcome", "reason")
+        write_table(checked.where(outcome == "accepted").select(*LOADED_TAPS.names), f"{folder}/taps/load={load}")
         write_table(rejected.select(*_QUARANTINE_COLUMNS), f"{folder}/quarantine/load={load}")
 
 
@@ -57,7 +57,7 @@ def loaded_taps(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LOADED_TAPS).parquet(f"{folder}/taps").drop("load")
 
 
-def judge_lines(tap_files: DataFrame) -> DataFrame:
+def check_lines(tap_files: DataFrame) -> DataFrame:
     """One row per non-empty ``line`` after a file's first, with the six typed tap columns and an ``outcome``.
 
     The outcome is ``bad_header``, ``bad_shape`` (not six well-formed fields), ``bad_value`` (an unreadable id, date or

@@ -61,12 +61,13 @@ def workbook_cells(unpacked: DataFrame, header_row: int = HEADER_ROW) -> DataFra
     A number below 1 is a fraction of a day and is spelled ``HH:mm:ss``; every other value stays as stored. The window
     holds one column of one sheet, whose length the file format bounds.
     """
-    row, text = F.col("sheet_row"), F.col("text")
+    row, text, number = F.col("sheet_row"), F.col("text"), F.col("number")
     stop_name = F.max(F.when(row == header_row, text)).over(Window.partitionBy("workbook_id", "route", "stop_idx"))
-    fraction = F.when(F.col("is_number"), text.try_cast("double"))
-    clock = format_time(F.least(F.floor(fraction * DAY + 0.5), F.lit(DAY - 1)))
+    seconds = F.when((number >= 0) & (number < 1), F.least(F.floor(number * DAY + 0.5), F.lit(DAY - 1)))
     return (
         unpacked.where(row >= header_row)
+        .withColumn("number", F.when(F.col("is_number"), text.try_cast("double")))
+        .withColumn("seconds", seconds)
         .withColumn("stop_name", stop_name)
         .where((row > header_row) & F.col("stop_name").isNotNull())
         .select(
@@ -75,7 +76,7 @@ def workbook_cells(unpacked: DataFrame, header_row: int = HEADER_ROW) -> DataFra
             (row - (header_row + 1)).alias("trip_idx"),
             "stop_idx",
             "stop_name",
-            F.when((fraction >= 0) & (fraction < 1), clock).otherwise(text).alias("raw_time"),
+            F.coalesce(format_time(F.col("seconds")), text).alias("raw_time"),
         )
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,28 +11,7 @@ from ridelens.functions.clock import hour_of_day
 from ridelens.functions.labels import DAYPARTS, buses, daypart
 from ridelens.operators.cleaning import RIDER_DAY
 from ridelens.operators.usage import count_sessions
-
-
-def debounce_slots(taps: DataFrame, gap_seconds: int) -> DataFrame:
-    """Per rider, route, date and ``slot`` of ``gap_seconds``: its last tap, and whether that ``is_repeat``.
-
-    All other taps of a slot are repeats for certain, and the last one is a repeat only if the next slot starts too
-    soon after it. So each tap reports to its own slot and to the one before, and a late tap puts both right.
-    """
-    time, slot, is_own = F.col("start_time"), F.col("slot"), F.col("slots_back") == 0
-    return (
-        taps.withColumn("slots_back", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("slot", F.floor(time / max(gap_seconds, 1)).cast("int") - F.col("slots_back"))
-        .groupBy(*RIDER_DAY, slot)
-        .agg(
-            F.max(F.when(is_own, F.struct(time, "session_id"))).alias("last"),
-            F.min(F.when(~is_own, time)).alias("next_time"),
-        )
-        .where(F.col("last").isNotNull())
-        .select("last.session_id", *RIDER_DAY, "last.start_time", slot, "next_time")
-        .withColumn("is_repeat", F.coalesce(F.col("next_time") - time < gap_seconds, F.lit(False)))
-        .drop("next_time")
-    )
+from ridelens.schemas import BOARDING_COLUMNS
 
 
 def stop_hour_counts(boardings: DataFrame) -> DataFrame:
@@ -40,22 +21,25 @@ def stop_hour_counts(boardings: DataFrame) -> DataFrame:
     )
 
 
-def distinct_daily_usage(rides: DataFrame) -> DataFrame:
-    """Distinct rows (``sessions``) and distinct riders per route and date, both exact.
-
-    A stream can't count distinct values. So each ride also stands once more as just its rider, one pass drops the
-    repeats of both kinds, and a plain count of each kind remains.
-    """
-    details = ("session_id", "start_time", "boarding_stop")
+def added_daily_usage(remembered: DataFrame, batch: int) -> DataFrame:
+    """Per route and date, the distinct rows (``sessions``) and ``riders`` that were first seen in the given batch."""
+    first_seen, is_new = F.min("batch").alias("batch"), F.col("batch") == batch
     return (
-        rides.withColumn("is_ride", F.explode(F.array(F.lit(True), F.lit(False))))
-        .withColumns({name: F.when(F.col("is_ride"), F.col(name)) for name in details})
-        .dropDuplicates(["route", "date", "user_id", "is_ride", *details])
-        .groupBy("route", "date")
-        .agg(F.count_if("is_ride").alias("sessions"), F.count_if(~F.col("is_ride")).alias("riders"))
+        remembered.groupBy(*BOARDING_COLUMNS)
+        .agg(first_seen)
+        .groupBy(*RIDER_DAY)
+        .agg(F.count_if(is_new).alias("sessions"), first_seen)
+        .groupBy("route", F.col("start_date").alias("date"))
+        .agg(F.sum("sessions").alias("sessions"), F.count_if(is_new).alias("riders"))
     )
 
 
+def total_daily_usage(additions: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add up :func:`added_daily_usage` over batches, keeping the day's weather."""
+    totals = (F.sum(name).alias(name) for name in ("sessions", "riders"))
+    return additions.groupBy("route", "date").agg(*totals, *(F.max(name).alias(name) for name in measures))
+
+
 def hourly_sessions(rides: DataFrame) -> DataFrame:
     """Sessions, and sessions per bus, for each route and clock hour of each date."""
     counts = count_sessions(rides, "route", "date", hour_of_day(F.col("start_time")).alias("hour"))

@@ -21,11 +21,11 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 MOST_FILES_PER_BATCH = 1000
 
-# A backlog is worked off in at least this many batches, so that a failure doesn't cost all of it.
-_FEWEST_BATCHES = 3
+# Even a small backlog is worked off in about this many batches, so that a failure doesn't cost all of it.
+_BACKLOG_BATCHES = 3
 _ROWS_PER_PART = 100_000
 
-# State that grows with the riders or taps has to live on disk, not on the executors' heaps.
+# State that grows with the riders or corrections has to live on disk, not on the executors' heaps.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,8 +55,8 @@ def read_feed(spark: SparkSession, inputs: Inputs, name: str, folder: str, pace:
     if files.is_file(spark, path):
         path = _cut_into_parts(read_table(spark, inputs, name), f"{folder}/landing")
     is_csv = name == "tap_files" and not is_parquet(spark, path)
-    backlog = sum(1 for _ in islice(files.data_files(spark, path), _FEWEST_BATCHES * MOST_FILES_PER_BATCH))
-    limit = MOST_FILES_PER_BATCH if pace.poll_seconds else max(backlog // _FEWEST_BATCHES, 1)
+    backlog = sum(1 for _ in islice(files.data_files(spark, path), _BACKLOG_BATCHES * MOST_FILES_PER_BATCH))
+    limit = MOST_FILES_PER_BATCH if pace.poll_seconds else max(math.ceil(backlog / _BACKLOG_BATCHES), 1)
     reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch or limit)
     # By default Spark passes over files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
@@ -66,24 +66,18 @@ def read_feed(spark: SparkSession, inputs: Inputs, name: str, folder: str, pace:
     return conform(reader.schema(stored_schema).parquet(path), TABLES[name], path)
 
 
-def run_feeds(
-    outputs: dict[str, tuple[DataFrame, BatchWriter]], folder: str, pace: Pace = CATCH_UP, large_state: bool = False
+def run_feed(
+    stream: DataFrame, write: BatchWriter, folder: str, pace: Pace = CATCH_UP, large_state: bool = False
 ) -> None:
-    """Run each named stream into its writer, which must be safe to call again for a batch, until all have ended."""
-    spark = next(iter(outputs.values()))[0].sparkSession
+    """Run the stream into a writer, which must be safe to call again for a batch, until it ends or is interrupted."""
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    running = []
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write)
+    with _defaults(stream.sparkSession, _LARGE_STATE if large_state else {}):
+        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     try:
-        with _defaults(spark, _LARGE_STATE if large_state else {}):
-            for name, (stream, write) in outputs.items():
-                writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write)
-                running.append(writer.start(checkpointLocation=f"{folder}/checkpoints/{name}"))
-        # Waiting on each in turn, briefly, surfaces the failure of any of them.
-        while running := [query for query in running if not query.awaitTermination(1)]:
-            pass
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
 
 
 def upserting(table: KeyedTable, deleted: Column | None = None) -> BatchWriter:
@@ -102,14 +96,14 @@ def maintain(
 ) -> DataFrame:
     """Upsert a streaming aggregate into the keyed table ``name`` after every batch; return the table at the end."""
     table = KeyedTable(changes.sparkSession, f"{folder}/{name}", changes.schema, keys)
-    run_feeds({name: (changes, upserting(table))}, folder, pace, large_state)
+    run_feed(changes, upserting(table), folder, pace, large_state)
     return table.read()
 
 
 def _cut_into_parts(export: DataFrame, path: str) -> str:
     if not files.is_complete(export.sparkSession, path):
         rows = export.count()
-        parts = _FEWEST_BATCHES * max(math.ceil(rows / (_FEWEST_BATCHES * _ROWS_PER_PART)), 1)
+        parts = _BACKLOG_BATCHES * max(math.ceil(rows / (_BACKLOG_BATCHES * _ROWS_PER_PART)), 1)
         overwriting(export).option("maxRecordsPerFile", math.ceil(rows / parts)).parquet(path)
     return path
 

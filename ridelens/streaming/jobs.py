@@ -2,31 +2,44 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelens.joins import join_lookup
-from ridelens.operators.cleaning import RIDER_DAY, STANDARD_RULES, CleaningRules, unreadable_taps, valid_taps
+from ridelens.operators.cleaning import (
+    RIDER_DAY,
+    STANDARD_RULES,
+    CleaningRules,
+    mark_repeats,
+    unreadable_taps,
+    valid_taps,
+)
 from ridelens.operators.stops import assign_boarding_stop
 from ridelens.operators.updates import latest_versions
 from ridelens.operators.usage import as_rides
-from ridelens.operators.weather import join_weather
 from ridelens.plans.inputs import read_departures, read_weather
-from ridelens.schemas import TAP_COLUMNS
+from ridelens.schemas import CLEAN_TAPS, TAP_COLUMNS
+from ridelens.session import concurrently
 from ridelens.sources.keyed_table import KeyedTable
 from ridelens.sources.sinks import write_table
 from ridelens.sources.tables import Inputs
 from ridelens.sources.tap_files import loaded_taps, write_load
 from ridelens.streaming import aggregates
-from ridelens.streaming.feeds import CATCH_UP, Pace, maintain, read_feed, run_feeds, upserting
+from ridelens.streaming.feeds import CATCH_UP, Pace, maintain, read_feed, run_feed, upserting
+from ridelens.streaming.history import remember
 from ridelens.workspace import output_folder
 
 
-def stream_tap_files(spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_tap_files(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Load tap files into ``taps`` as they land, each exactly once; bad files and lines go to ``quarantine``."""
     folder = output_folder(spark, output, "tap-file-stream")
     deliveries = read_feed(spark, inputs, "tap_files", folder, pace)
-    run_feeds({"taps": (deliveries, lambda landed, batch: write_load(landed, folder, batch))}, folder, pace)
+    run_feed(deliveries, lambda landed, batch: write_load(landed, folder, batch), folder, pace)
     return loaded_taps(spark, folder)
 
 
@@ -39,21 +52,26 @@ def stream_clean_taps(
 ) -> DataFrame:
     """Clean taps into the keyed table ``clean_taps`` as they arrive; a late tap may displace one that was kept.
 
-    Taps with an unreadable date or time go to ``quarantine``.
+    Each batch cleans just the riders' days that it touches again, with their earlier taps from ``history``. Taps with
+    an unreadable date or time go to ``quarantine``.
     """
     folder = output_folder(spark, output, "clean-tap-stream")
-    raw = read_feed(spark, inputs, "fare_taps", folder, pace)
-    slots = aggregates.debounce_slots(valid_taps(raw, rules), rules.repeat_seconds)
-    table = KeyedTable(spark, f"{folder}/clean_taps", slots.drop("is_repeat").schema, [*RIDER_DAY, "slot"])
-    outputs = {
-        "clean_taps": (slots, upserting(table, deleted=F.col("is_repeat"))),
-        "quarantine": (unreadable_taps(raw), lambda taps, batch: write_table(taps, f"{folder}/quarantine/batch={batch}")),
-    }
-    run_feeds(outputs, folder, pace, large_state=True)
-    return table.read().select(*TAP_COLUMNS)
-
-
-def stream_stop_taps(spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+    table = KeyedTable(spark, f"{folder}/clean_taps", CLEAN_TAPS, [*RIDER_DAY, "start_time"])
+
+    def write(raw: DataFrame, batch: int) -> None:
+        def clean() -> None:
+            taps = remember(valid_taps(raw, rules).select(*TAP_COLUMNS), batch, f"{folder}/history")
+            table.upsert(mark_repeats(taps, rules.repeat_seconds), f"batch-{batch}", deleted=F.col("is_repeat"))
+
+        concurrently(spark, clean, lambda: write_table(unreadable_taps(raw), f"{folder}/quarantine/batch={batch}"))
+
+    run_feed(read_feed(spark, inputs, "fare_taps", folder, pace), write, folder, pace)
+    return table.read()
+
+
+def stream_stop_taps(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep live counts of valid taps, repeats included, per route, stop and hour in the keyed table ``stop_taps``."""
     folder = output_folder(spark, output, "stop-tap-stream")
     taps = valid_taps(read_feed(spark, inputs, "fare_taps", folder, pace))
@@ -66,16 +84,27 @@ def stream_route_daily_usage(
 ) -> DataFrame:
     """Keep daily sessions and riders per route, beside the weather, in the keyed table ``route_daily_usage``.
 
-    A repeated row counts once, however long after the first it arrives. Dates without weather are left out.
+    A row that ``history`` already holds adds nothing, however long ago it came. Dates without weather are left out.
     """
     folder = output_folder(spark, output, "daily-usage-stream")
-    usage = aggregates.distinct_daily_usage(as_rides(read_feed(spark, inputs, "boardings", folder, pace)))
-    weather = read_weather(spark, inputs).select("date", "max_temperature", "precipitation")
-    days = join_weather(usage, weather).select(*usage.columns, *weather.columns[1:])
-    return maintain(days, folder, "route_daily_usage", ["route", "date"], pace, large_state=True)
+    measures = ("max_temperature", "precipitation")
+    weather = read_weather(spark, inputs).select("date", *measures)
+    counts = StructType.fromDDL("route string, date date, sessions bigint, riders bigint")
+    schema = StructType([*counts, *weather.drop("date").schema])
+    add_up = partial(aggregates.total_daily_usage, measures=measures)
+    table = KeyedTable(spark, f"{folder}/route_daily_usage", schema, ["route", "date"], combine=add_up)
+
+    def write(boardings: DataFrame, batch: int) -> None:
+        added = aggregates.added_daily_usage(remember(boardings, batch, f"{folder}/history"), batch)
+        table.upsert(added.join(weather, "date"), f"batch-{batch}")
+
+    run_feed(read_feed(spark, inputs, "boardings", folder, pace), write, folder, pace)
+    return table.read()
 
 
-def stream_hourly_load(spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_hourly_load(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Track riders per bus for every route and clock hour of ride time in the keyed table ``hourly_load``."""
     folder = output_folder(spark, output, "hourly-load-stream")
     hours = aggregates.hourly_sessions(as_rides(read_feed(spark, inputs, "boardings", folder, pace)))
@@ -100,11 +129,13 @@ def stream_rider_profiles(
         theirs = join_lookup(by_route.read(), changed, ["user_id"], "left_semi")
         riders.upsert(aggregates.rider_totals(theirs), f"batch-{batch}")
 
-    run_feeds({"riders": (totals, write)}, folder, pace, large_state=True)
+    run_feed(totals, write, folder, pace, large_state=True)
     return riders.read()
 
 
-def stream_tap_upserts(spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_tap_upserts(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the latest version of every changed tap in the keyed table ``changed_taps``, in any order of arrival."""
     folder = output_folder(spark, output, "tap-update-stream")
     latest = latest_versions(read_feed(spark, inputs, "tap_updates", folder, pace), versions=F.count("*"))

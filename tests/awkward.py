@@ -37,7 +37,8 @@ DAYS = [
 ]
 
 BAD_DATES = ["", " ", "2021-02-30", "2021-3-1", "2021-03/01", "0000-01-03", "2021-03-01T08", "\t2021-03-01", None]
-BAD_TIMES = ["", " ", "24:00", "8:60", "8:5", "008:00", "8:00:60", "8:00\n", "8:00 AM", "\N{FULLWIDTH DIGIT EIGHT}:00", None]
+BAD_TIMES = ["", " ", "24:00", "8:60", "8:5", "008:00", "8:00:60", "8:00\n", "8:00 AM", None]
+BAD_TIMES += ["\N{FULLWIDTH DIGIT EIGHT}:00", "\N{NO-BREAK SPACE}8:00"]
 
 
 def tables():
@@ -66,12 +67,12 @@ def _seconds(draw):
 
 def _clock(draw, seconds):
     hour, minute, second = seconds // 3600, seconds // 60 % 60, seconds % 60
-    return draw.choice([f"{hour:02}:{minute:02}:{second:02}", f" {hour}:{minute:02}:{second:02} ", f"{hour}:{minute:02}"])
+    return draw.choice(["{:02}:{:02}:{:02}", " {}:{:02}:{:02} ", "{}:{:02}"]).format(hour, minute, second)
 
 
 def _raw_tap(draw):
-    is_hot = draw.random() < 1 / 3
-    rider, route, day = (7, ROUTES[0], DAYS[2]) if is_hot else (draw.choice(RIDERS[:9]), _route(draw), draw.choice(DAYS))
+    hot = draw.random() < 1 / 3
+    rider, route, day = (7, ROUTES[0], DAYS[2]) if hot else (draw.choice(RIDERS[:9]), _route(draw), draw.choice(DAYS))
     day_text = draw.choice([f"{day}", f" {day} ", f"{day:%Y/%m/%d}", f"{day} any\ntext"])
     tap = [draw.randrange(3000), rider, route, day_text, _clock(draw, _seconds(draw))]
     for place, faults in enumerate([[None], [None], [None], BAD_DATES, BAD_TIMES]):
@@ -132,7 +133,8 @@ def _workbooks():
 
 
 def _weather(draw, day):
-    measures = {name: draw.choice([draw.randrange(-40, 120) / 4] * 12 + [None, math.nan, -math.inf]) for name in MEASURES}
+    missing = [None, math.nan, -math.inf]
+    measures = {name: draw.choice([draw.randrange(-40, 120) / 4] * 12 + missing) for name in MEASURES}
     measures.update(max_relative_humidity=100.0, avg_wind_speed=None, snow=draw.choice([0.0, 0.0, 2.5, None]))
     if day.isocalendar().week == 53:
         measures["avg_visibility"] = math.inf

@@ -70,7 +70,8 @@ def workbook(sheets, shared_strings=""):
         )
 
     listed = "".join(f'<sheet name={quoteattr(name)} r:id="s{number}"/>' for number, name in enumerate(sheets))
-    links = "".join(f'<Relationship Id="s{n}" Type="x/worksheet" Target="sheet{9 - n}.xml"/>' for n in range(len(sheets)))
+    link = '<Relationship Id="s{}" Type="x/worksheet" Target="sheet{}.xml"/>'
+    links = "".join(link.format(number, 9 - number) for number in range(len(sheets)))
     links += '<Relationship Id="t" Type="x/sharedStrings" Target="/xl/strings.xml"/>'
     parts = {
         "workbook.xml": f'<workbook xmlns="urn:a" xmlns:r="urn:b"><sheets>{listed}</sheets></workbook>',
