@@ -13,7 +13,7 @@ from ridelens.operators.usage import count_sessions
 
 FIRST_HOUR, LAST_HOUR = 6, 23
 
-# October is the study's typical month: term time, before the snow.
+# The month that load reports look at unless told otherwise: October.
 STUDY_MONTHS = (10,)
 
 

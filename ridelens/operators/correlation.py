@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 def weighted_correlations(rows: DataFrame, column_pairs: Sequence[tuple[str, str]], weight: str) -> DataFrame:
     """``(feature_a, feature_b, pairs, correlation)`` for each pair of columns, a row counting ``weight`` times.
 
-    Weights let a correlation over boardings be taken over their route days. Values are shifted by their column's mean
-    first, so that the sums of squares don't cancel; ``rows`` is therefore read twice.
+    Weights let a correlation over boardings be taken over their route days. Values are shifted by their column's
+    median first, so that the sums of squares don't cancel; ``rows`` is therefore read twice.
     """
     names = sorted({name for pair in column_pairs for name in pair})
     listed = ", ".join(f"struct({names.index(a)} AS a, {names.index(b)} AS b)" for a, b in column_pairs)
     label = f"array({', '.join(map(repr, names))})"
-    means = rows.selectExpr(f"array({', '.join(f'avg({name})' for name in names)})").scalar()
-    shifted = ", ".join(f"{name} - _means[{place}]" for place, name in enumerate(names))
+    middles = rows.agg(F.array(*(F.percentile_approx(name, 0.5, 100) for name in names))).scalar()
+    shifted = ", ".join(f"{name} - _middles[{place}]" for place, name in enumerate(names))
     terms = (
-        rows.withColumn("_means", means)
+        rows.withColumn("_middles", middles)
         .selectExpr(f"array({shifted}) AS shifted", f"{weight} AS w")
         .selectExpr("shifted", "w", f"inline(array({listed}))")
         .selectExpr("a", "b", "w", "shifted[a] AS x", "shifted[b] AS y")

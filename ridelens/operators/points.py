@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-# The most partial sums that are fetched. What is derived from them goes out to every task, so this bounds that too.
-MOST_SUMS = 10_000_000
+# The most sums that are fetched. What is derived from them goes out to every task, so this bounds that too.
+MOST_SUMS = 30_000_000
 
 # Up to this many partial sums are fetched as they are, which spares an iteration its shuffle.
 _FEW_SUMS = 100_000
@@ -86,9 +86,9 @@ def group_moments(
     if rows.rdd.getNumPartitions() * most_groups * (1 + 2 * dimensions) > _FEW_SUMS:
         totals = totals.groupBy("group", "term").agg(F.sum("total").alias("total")).limit(MOST_SUMS + 1)
     group, term, total = (column.to_numpy() for column in totals.toArrow().columns)
-    if len(total) > MOST_SUMS:
-        raise ValueError(f"Summarising points of {dimensions} features takes more than {MOST_SUMS} sums")
     groups, row = np.unique(group, return_inverse=True)
+    if len(groups) * (1 + 2 * dimensions) > MOST_SUMS:
+        raise ValueError(f"Summarising points of {dimensions} features takes more than {MOST_SUMS} sums")
     sums = np.zeros((len(groups), 1 + 2 * dimensions))
     np.add.at(sums, (row, term), total)
     means, squares = np.hsplit(sums[:, 1:] / sums[:, :1], 2)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.functions.clock import MINUTE
 from ridelens.functions.labels import BANDS, BAND_EDGES, frequency_band
 from ridelens.functions.numbers import percent
 from ridelens.operators.usage import count_sessions
@@ -63,3 +64,24 @@ def route_report(rides: DataFrame, edges: Sequence[int] = BAND_EDGES) -> DataFra
     stops = count_sessions(rides, "boarding_stop").selectExpr("'stop'", "boarding_stop", "sessions", "NULL")
     trends = pooled_trends(rides).selectExpr("grain", "string(period)", "mean_sessions", "NULL")
     return bands.union(stops).union(trends)
+
+
+def transfers(rides: DataFrame, within_minutes: int) -> DataFrame:
+    """Per ordered pair of routes: how often a rider's next boarding that day was on the other route, and soon after.
+
+    Boardings of one rider, route and second count once, which also bounds the window however busy a shared pass is.
+    """
+    day = Window.partitionBy("user_id", "date").orderBy("start_time", "route")
+    gap = F.lead("start_time").over(day) - F.col("start_time")
+    return (
+        rides.select("user_id", "date", "start_time", "route")
+        .distinct()
+        .withColumns({"to_route": F.lead("route").over(day), "gap": gap})
+        .where((F.col("to_route") != F.col("route")) & (F.col("gap") <= within_minutes * MINUTE))
+        .groupBy(F.col("route").alias("from_route"), "to_route")
+        .agg(
+            F.count("*").alias("transfers"),
+            F.count_distinct("user_id").alias("riders"),
+            (F.avg("gap") / MINUTE).alias("mean_minutes"),
+        )
+    )

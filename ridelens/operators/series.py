@@ -32,6 +32,16 @@ def daily_series(rides: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def pooled_series(days: DataFrame) -> DataFrame:
+    """One series for several routes: per date their ``sessions``, and the mean over those of their own route's."""
+    sessions = F.col("sessions")
+    return days.groupBy("date", F.weekday("date").alias("day_of_week"), F.month("date").alias("month_of_year")).agg(
+        F.count("*").alias("routes"),
+        F.sum(sessions).alias("sessions"),
+        (F.sum(sessions**2) / F.sum(sessions)).alias("mean_route_sessions"),
+    )
+
+
 def tame_spikes(days: DataFrame, known: Column, name: str) -> DataFrame:
     """Add what a model should learn from: the sessions of ``known`` days, with freak days levelled; else null.
 

@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.layout import local_table
-from ridelens.operators.points import Moments, group_moments, least, map_points, nearest, squared_distances
+from ridelens.operators.points import MOST_SUMS, Moments, group_moments, least, map_points, nearest, squared_distances
 from ridelens.operators.profiles import RiderPoints
 from ridelens.operators.segments import count_distinct_points, fit_kmeans, segment_moments
 from ridelens.operators.splits import SEED
 
 ALL_RIDERS = -1
 
-# A cell is one distance shell around a segment's anchor, in the direction of one feature.
+# A cell is one distance shell around a segment's anchor, in the direction of one feature. With very many
+# features several share a direction, so that the cells' moments still fit in memory.
 _SHELLS_PER_DOUBLING = 4
 _SHELLS = 256
+_USUAL_SHELLS = 32
 _DIRECTIONS = 64
 _CELLS_PER_SEGMENT = _SHELLS * _DIRECTIONS
 
@@ -54,9 +56,11 @@ def mean_silhouettes(points: RiderPoints, models: Sequence[np.ndarray]) -> DataF
     Cluster -1 stands for all riders. Means are typically within 0.002 of the exact ones overall and 0.02 per segment.
     """
     stride = max(map(len, models)) * _CELLS_PER_SEGMENT
+    sums_per_direction = sum(map(len, models)) * _USUAL_SHELLS * (1 + 2 * points.dimensions)
+    directions = min(max(MOST_SUMS // (1 + sums_per_direction), 1), _DIRECTIONS)
 
     def cells_of(batch: np.ndarray) -> np.ndarray:
-        return np.array([number * stride + _cell(batch, anchors) for number, anchors in enumerate(models)])
+        return np.array([n * stride + _cell(batch, anchors, directions) for n, anchors in enumerate(models)])
 
     cells = group_moments(points.rows, points.dimensions, cells_of, len(models) * stride)
     by_model = [cells.only(cells.groups // stride == number) for number in range(len(models))]
@@ -95,11 +99,11 @@ def select_k(points: RiderPoints, counts: Sequence[int] = range(2, 11), seed: in
     return local_table(points.rows.sparkSession, rows, columns)
 
 
-def _cell(batch: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+def _cell(batch: np.ndarray, anchors: np.ndarray, directions: int) -> np.ndarray:
     cluster = nearest(batch, anchors)
     offsets = batch - anchors[cluster]
     shell = (np.log2(1 + np.linalg.norm(offsets, axis=1)) * _SHELLS_PER_DOUBLING).astype(int)
-    return (cluster * _SHELLS + shell) * _DIRECTIONS + offsets.argmax(axis=1) % _DIRECTIONS
+    return (cluster * _SHELLS + shell) * _DIRECTIONS + offsets.argmax(axis=1) % directions
 
 
 def _cell_silhouettes(batch: np.ndarray, own_cells: np.ndarray, cells: Moments) -> Sequence:

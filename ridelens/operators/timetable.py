@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridelens.functions.clock import NOON, try_parse_time
+from ridelens.functions.clock import NOON, format_time, try_parse_time
+from ridelens.schemas import TABLES
 
 TIMETABLE_COLUMNS = ("route", "trip_idx", "stop_idx", "stop_name", "departure_time")
 
 
+def unpivot_timetable(grid: DataFrame, stops: Sequence[str]) -> DataFrame:
+    """The cells of a timetable kept as a grid: ``route``, ``trip_idx`` and a column per stop. Blanks are left out."""
+    cells = (F.struct(F.lit(stop), grid[f"`{stop.replace('`', '``')}`"].cast("string")) for stop in stops)
+    return (
+        grid.select("route", "trip_idx", F.posexplode(F.array(*cells)).alias("stop_idx", "cell"))
+        .select("route", "trip_idx", "stop_idx", "cell.*")
+        .toDF(*TABLES["timetable_cells"].names)
+        .where(F.col("raw_time") != "")
+    )
+
+
 def repair_clock(cells: DataFrame) -> DataFrame:
     """Add ``typed_time``, the cell's time as it reads, and ``departure_time``, the same on the 24-hour clock.
 
@@ -37,6 +51,21 @@ def resolve_departures(timetable: DataFrame) -> DataFrame:
     )
 
 
+def trip_rows(timetable: DataFrame) -> DataFrame:
+    """A repaired timetable as it is printed: per trip, the ``stops`` served from left to right and their ``times``."""
+    departure, calls = F.col("departure_time"), F.col("calls")
+    call = F.struct("stop_idx", "stop_name", format_time(departure).alias("time"))
+    return (
+        timed_cells(timetable)
+        .groupBy("route", "trip_idx")
+        .agg(
+            F.sort_array(F.collect_list(call)).alias("calls"),
+            (F.max_by(departure, "stop_idx") - F.min_by(departure, "stop_idx")).alias("running_seconds"),
+        )
+        .select("route", "trip_idx", calls["stop_name"].alias("stops"), calls["time"].alias("times"), "running_seconds")
+    )
+
+
 def audit_sheets(timetable: DataFrame) -> DataFrame:
     """Per repaired sheet: how many cells hold a time, were moved past noon, clash, or still run backwards."""
     departure = F.col("departure_time")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import month_label
 from ridelens.functions.numbers import percent
 
-# Autumn holiday weeks, in which usage is known to dip.
+# Weeks of the year that are always reported, because usage has been seen to dip in them.
 MARKED_WEEKS = (41, 45)
 
 

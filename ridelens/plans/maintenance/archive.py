@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.layout import spread
 from ridelens.operators.cleaning import clean_taps
 from ridelens.operators.stops import LEAD_MINUTES, assign_boarding_stop, match_departures
+from ridelens.operators.usage import count_sessions
 from ridelens.plans.inputs import read_departures
 from ridelens.schemas import BOARDING_COLUMNS, RAW_TAP_COLUMNS, TABLES
 from ridelens.sources import files
@@ -43,6 +44,13 @@ def append_boarding_archive(spark: SparkSession, inputs: Inputs, output: str | N
     return spark.read.schema(archived.schema).parquet(path).select(*archived.columns)
 
 
+def preview_stop_changes(spark: SparkSession, inputs: Inputs, lead_minutes: int = LEAD_MINUTES) -> DataFrame:
+    """Count, without changing anything, how reassigning would move boardings between stops; a null stop is a loss."""
+    archived = read_table(spark, inputs, "boardings").withColumnRenamed("boarding_stop", "old_stop")
+    matched = match_departures(archived, read_departures(spark, inputs), lead_minutes, how="left")
+    return count_sessions(matched, "route", "old_stop", F.col("boarding_stop").alias("new_stop"))
+
+
 def reassign_boarding_stops(
     spark: SparkSession,
     inputs: Inputs,

@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators import segments
-from ridelens.operators.bus_load import STUDY_MONTHS, shared_hourly_load
+from ridelens.operators.bus_load import STUDY_MONTHS, hourly_load, shared_hourly_load
 from ridelens.operators.profiles import RiderPoints, as_points, rider_points, route_profiles
 from ridelens.operators.segments import MAX_ITERATIONS, SEGMENTS, Progress, SegmentModel
-from ridelens.operators.selection import filter_in, in_months
+from ridelens.operators.selection import filter_in, in_months, on_route
 from ridelens.operators.silhouette import mean_silhouettes
+from ridelens.operators.usage import as_rides
 from ridelens.plans.inputs import read_clean_taps, read_rides
 from ridelens.sources import files
 from ridelens.sources.sinks import store, store_all
 from ridelens.sources.tables import Inputs
 from ridelens.workspace import output_folder
 
+# The segments that cohort reports look at unless told otherwise.
+STUDY_COHORT = (1, 2)
+
 
 def converge_rider_segments(
     spark: SparkSession,
@@ -51,7 +55,7 @@ def cohort_boardings(
     spark: SparkSession,
     inputs: Inputs,
     output: str | None = None,
-    clusters: Sequence[int] | None = (1, 2),
+    clusters: Sequence[int] | None = STUDY_COHORT,
     leave_out_clusters: Sequence[int] = (),
     months: Sequence[int] | None = STUDY_MONTHS,
     leave_out_months: Sequence[int] = (),
@@ -63,6 +67,19 @@ def cohort_boardings(
     return chosen.withColumnRenamed("date", "start_date")
 
 
+def cohort_hourly_load(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    clusters: Sequence[int] | None = STUDY_COHORT,
+    months: Sequence[int] | None = STUDY_MONTHS,
+    route: str | None = None,
+) -> DataFrame:
+    """Estimate how many riders of the chosen segments board each bus in every service hour, on one route or on all."""
+    chosen = cohort_boardings(spark, inputs, output, clusters, months=months)
+    return hourly_load(on_route(as_rides(chosen), route))
+
+
 def segment_hourly_load(
     spark: SparkSession, inputs: Inputs, output: str | None = None, months: Sequence[int] = STUDY_MONTHS
 ) -> DataFrame:

@@ -123,3 +123,12 @@ def baseline_forecasts(spark: SparkSession, inputs: Inputs, steps: int = HORIZON
 def baseline_forecast_accuracy(spark: SparkSession, inputs: Inputs, steps: int = HORIZON) -> DataFrame:
     """Score the yardstick forecasts per route, and name the one to beat."""
     return evaluation.best_models(baseline_forecasts(spark, inputs, steps))
+
+
+def compare_forecast_models(
+    spark: SparkSession, inputs: Inputs, steps: int = HORIZON, order: Order = STANDARD_ORDER
+) -> DataFrame:
+    """Score each route's fitted model (``sarimax``) beside the yardsticks, to see where it earns its keep."""
+    days = materialize(read_route_days(spark, inputs))
+    fitted = predictions(sarimax_fit(hold_out(days, steps), order)).withColumn("model", F.lit("sarimax"))
+    return evaluation.best_models(evaluation.yardstick_forecasts(days, steps, order.period).unionByName(fitted))

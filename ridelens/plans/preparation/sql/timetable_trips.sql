@@ -1,0 +1,8 @@
+SELECT
+    route, trip_idx,
+    list(stop_name ORDER BY stop_idx) AS stops,
+    list((TIME '00:00' + to_seconds(departure_time))::VARCHAR ORDER BY stop_idx) AS times,
+    last(departure_time ORDER BY stop_idx) - first(departure_time ORDER BY stop_idx) AS running_seconds
+FROM ${repair_timetable_clock}
+WHERE departure_time IS NOT NULL
+GROUP BY ALL

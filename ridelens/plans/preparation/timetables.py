@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.operators.timetable import TIMETABLE_COLUMNS, audit_sheets, repair_clock, timed_cells
+from ridelens.operators.timetable import TIMETABLE_COLUMNS, audit_sheets, repair_clock, timed_cells, trip_rows
 from ridelens.plans.inputs import read_departures
 from ridelens.sources.sinks import store, timetable_sink, write_table
 from ridelens.sources.tables import Inputs, read_table
@@ -51,6 +51,11 @@ def repair_timetable_clock(spark: SparkSession, inputs: Inputs, output: str | No
     return timetable_sink(repaired, f"{output_folder(spark, output, 'timetable')}/timetable")
 
 
+def timetable_trips(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Lay the current timetable out on the 24-hour clock, a row per trip. A negative running time betrays a typo."""
+    return trip_rows(repair_clock(read_table(spark, inputs, "timetable_cells")))
+
+
 def route_departures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build the lookup of one stop per route and departure time that stop inference uses."""
     return read_departures(spark, inputs)

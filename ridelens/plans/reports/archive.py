@@ -21,3 +21,8 @@ def first_and_last_boardings(spark: SparkSession, inputs: Inputs, count: int = 1
 def repeated_session_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the sessions that occur more than once, telling copied rows from reused sessions."""
     return archive.repeated_sessions(read_table(spark, inputs, "boardings"))
+
+
+def distinct_boardings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Give the archive without its whole-row repeats, each row with the number of copies that it had."""
+    return archive.distinct_rows(read_table(spark, inputs, "boardings"))

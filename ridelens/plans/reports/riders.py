@@ -11,7 +11,7 @@ from ridelens.functions.labels import BAND_EDGES, DAYPART_EDGES
 from ridelens.functions.numbers import percent
 from ridelens.operators import profiles
 from ridelens.operators.ranking import rank_descending
-from ridelens.operators.riders import band_shares, rider_frequency
+from ridelens.operators.riders import band_shares, rider_frequency, transfers
 from ridelens.operators.usage import count_sessions
 from ridelens.plans.inputs import read_rides
 from ridelens.sources.sinks import write_table
@@ -36,6 +36,11 @@ def rank_riders_by_usage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return ranked.select("user_id", "sessions", F.col("rank").alias("usage_rank"), share.alias("cumulative_pct"))
 
 
+def route_transfers(spark: SparkSession, inputs: Inputs, within_minutes: int = 90) -> DataFrame:
+    """Show between which routes riders change buses, to see where connections or a through route would help."""
+    return transfers(read_rides(spark, inputs), within_minutes)
+
+
 def rider_profiles(
     spark: SparkSession, inputs: Inputs, output: str | None = None, edges: Sequence[int] = DAYPART_EDGES
 ) -> DataFrame:

@@ -33,6 +33,11 @@ def route_monthly_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return usage.monthly_trend(read_rides(spark, inputs))
 
 
+def route_weekly_trend(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Follow each route's sessions and riders through the weeks of the year, all years together."""
+    return usage.period_usage(read_rides(spark, inputs), F.weekofyear("date").alias("week_of_year"))
+
+
 def weekly_usage_dips(
     spark: SparkSession, inputs: Inputs, marked_weeks: Sequence[int] = usage.MARKED_WEEKS
 ) -> DataFrame:

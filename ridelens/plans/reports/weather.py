@@ -3,20 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens.operators import correlation, series
 from ridelens.operators.enrichment import weighted_route_days
 from ridelens.operators.regression import MIN_DAYS, weather_regression
-from ridelens.plans.inputs import read_rides, read_route_days, read_weather
-from ridelens.schemas import MEASURES
+from ridelens.operators.selection import match_route
+from ridelens.operators.weather import join_weather
+from ridelens.plans.inputs import MAIN_ROUTE, read_rides, read_route_days, read_weather
+from ridelens.schemas import MEASURES, WEATHER_COLUMNS
 from ridelens.sources.tables import Inputs
 
 
+def boardings_with_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Give every boarding its day's weather as measured, gaps unfilled. Days without a weather row are left out."""
+    rides, weather = read_rides(spark, inputs), read_weather(spark, inputs)
+    return join_weather(rides, weather).select(*rides.columns, *WEATHER_COLUMNS)
+
+
 def route_daily_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reduce the archive to one daily series per route, with that day's weather as measured."""
     return series.daily_series(read_rides(spark, inputs), read_weather(spark, inputs))
 
 
+def selected_route_series(spark: SparkSession, inputs: Inputs, pattern: str = MAIN_ROUTE) -> DataFrame:
+    """Reduce the routes that a regular expression finds to one daily series, over the dates that have weather."""
+    return series.pooled_series(match_route(read_route_days(spark, inputs), pattern))
+
+
+def weather_demand_correlation(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List the measures by their signed correlation with daily route sessions, over all enriched boardings."""
+    days = weighted_route_days(read_rides(spark, inputs), read_weather(spark, inputs))
+    correlations = correlation.target_correlation(days, MEASURES, "total_sessions_daily", weight="rows")
+    return correlations.orderBy(F.desc_nulls_last("correlation"), "feature")
+
+
 def weather_correlation_matrix(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Correlate the 12 measures and daily route sessions with each other, over all enriched boardings."""
     days = weighted_route_days(read_rides(spark, inputs), read_weather(spark, inputs))

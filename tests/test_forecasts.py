@@ -210,3 +210,11 @@ def test_coming_days_skip_sundays_use_their_weather_and_replace_earlier_forecast
     assert dict(rows_of(table.read(), "date", "predicted")) == pytest.approx(earlier | later, abs=1e-3)
     assert rows_of(spark.read.parquet(f"{output}/skipped_routes"), "route", "status") == [("Short", "too_short")]
     assert forecast_after(320, 20)[1] == {}
+
+
+def test_the_fitted_model_wins_where_weather_decides_and_a_yardstick_where_it_is_missing(spark, tables):
+    inputs = tables(**planted(dict(Wet=lambda rain: (30 - 4 * rain).astype(int), Cycle=list(range(1, 13)) * 5)))
+    scores = forecasts.compare_forecast_models(spark, inputs)
+    assert rows_of(scores.groupBy("route").count()) == [("Cycle", 3), ("Wet", 4)]
+    best = rows_of(scores.where("is_best"), "route", "model", "accuracy")
+    assert best == [("Cycle", "double_difference", 100), ("Wet", "sarimax", 100)]

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from ridelens.layout import local_table
 from ridelens.operators.cleaning import CleaningRules, debounce_taps
 from ridelens.operators.stops import assign_boarding_stop
+from ridelens.operators.timetable import unpivot_timetable
 from ridelens.plans.preparation.enrichment import enrich_boardings, impute_daily_weather
 from ridelens.plans.preparation.stops import infer_boarding_stops
 from ridelens.plans.preparation.taps import UnreadableTapError, clean_fare_taps, tap_loss_funnel
@@ -69,6 +70,13 @@ def test_the_clock_moves_past_noon_only_below_a_cell_that_reached_it(spark, tabl
     assert hours == [11.75, None, 12.25, 12.75, 13.25, 11.75, 1.25, 12.25, 13.25, 14.25]
 
 
+def test_a_grid_unpivots_to_its_filled_cells(spark):
+    columns = "route string, trip_idx int, `Mill St.` string, `Qu``ay` string"
+    grid = local_table(spark, [("R", 0, "8:00", None), ("R", 1, "", "9:10")], columns)
+    cells = unpivot_timetable(grid, ["Mill St.", "Qu`ay"])
+    assert rows_of(cells) == [("R", 0, 0, "Mill St.", "8:00"), ("R", 1, 1, "Qu`ay", "9:10")]
+
+
 def test_the_rightmost_stop_wins_a_shared_time(spark, tables):
     inputs = tables(timetable_cells=sheet_cells("R", Z=["8:10", "8:10"], B=["08:10:00"]))
     assert rows_of(route_departures(spark, inputs)) == [("R", 29400, "B", 1, 0, 3)]

@@ -192,6 +192,10 @@ def test_cohort_reports_follow_the_labels(spark, sample, cohort_folder):
     expected = [(*key, n, days[key[:2]], n / days[key[:2]] / (2 if key[1] <= 18 else 1)) for key, n in hours.items()]
     assert_same_rows(cohorts.segment_hourly_load(spark, sample, cohort_folder).collect(), expected)
 
+    load = rows_of(cohorts.cohort_hourly_load(spark, sample, cohort_folder), "hour", "sessions", "service_days")
+    dates = {hour: [ride[3] for ride in october if ride[6] in (1, 2) and ride[4] // 3600 == hour] for hour in range(24)}
+    assert load == [(hour, len(dates[hour]), len(set(dates[hour]))) for hour in range(6, 24)]
+
     stops, sizes = Counter((ride[6], ride[5]) for ride in rides), Counter(cluster_of.values())
     users = Counter(key[:2] for key in {(ride[6], ride[5], ride[1]) for ride in rides})
     ranks = {key: sum(o[0] == key[0] and (-stops[o], o) <= (-stops[key], key) for o in stops) for key in stops}

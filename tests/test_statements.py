@@ -20,4 +20,5 @@ def test_job_agrees_with_its_statement(spark, request, name, inputs):
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(STATED)))
 def test_other_jobs_cope_with_empty_tables(spark, empty_tables, name):
     rows = JOBS[name](spark, empty_tables).collect()
-    assert len(rows) == (12 if name == "rank_weather_drivers" else 0)
+    fixed_lengths = {"rank_weather_drivers": 12, "cohort_hourly_load": 18}
+    assert len(rows) == fixed_lengths.get(name, 0)
