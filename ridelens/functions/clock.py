@@ -20,13 +20,18 @@ def clock_seconds(clock: str) -> int:
     return sum(int(part) * unit for part, unit in zip(clock.split(":"), (HOUR, MINUTE, 1)))
 
 
+def is_time(text: Column) -> Column:
+    """Whether the text is ``H:mm`` or ``H:mm:ss``, ignoring outer spaces."""
+    return text.rlike(_CLOCK_TEXT)
+
+
 def try_parse_time(text: Column) -> Column:
-    """Read ``H:mm`` or ``H:mm:ss``, ignoring outer spaces. Anything else becomes null."""
+    """The seconds since midnight of text that :func:`is_time`. Anything else becomes null."""
     clock = F.trim(text)
     hours = F.substring_index(clock, ":", 1).cast("int")
     minutes = F.substring(F.substring_index(clock, ":", 2), -2, 2).cast("int")
     seconds = F.when(F.octet_length(clock) > len("HH:mm"), F.substring(clock, -2, 2).cast("int")).otherwise(0)
-    return F.when(text.rlike(_CLOCK_TEXT), hours * HOUR + minutes * MINUTE + seconds)
+    return F.when(is_time(text), hours * HOUR + minutes * MINUTE + seconds)
 
 
 def parse_time(text: Column) -> Column:

@@ -17,18 +17,21 @@ _ROW_OVERHEAD_BYTES = 32
 _MOST_SALTS = 1000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", unique_rows: bool = False
+) -> DataFrame:
     """Join ``rows`` to ``lookup`` (``inner``, ``left``, ``left_semi`` or ``left_anti``), safe against hot keys.
 
     The lookup is computed once and measured. Up to the broadcast limit it is broadcast, and the rows don't move.
-    Beyond it both sides are shuffled, with the rows of frequent keys salted over many tasks.
+    Beyond it both sides are shuffled, with the rows of frequent keys salted over many tasks. ``unique_rows`` says that
+    no key recurs among the rows, which saves the search for frequent ones.
     """
     lookup, measured = materialize_measuring(lookup, size=F.sum(_row_bytes(lookup)))
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if (measured.get("size") or 0) <= limit:
+    if (measured["size"] or 0) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.isStreaming:
-        # The size of a micro-batch is limited at its source, and with it the rows of any one key.
+    # The size of a micro-batch is limited at its source, and with it the rows of any one key.
+    if unique_rows or rows.isStreaming:
         return rows.join(lookup.hint("merge"), list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 
@@ -40,7 +43,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     frequent = rows.select(key_hash.alias("key")).freqItems(["key"], support=1 / salts).first()[0]
     ways = F.when(key_hash.isin(frequent), salts).otherwise(1)
     # The partition id parts exact copies too and, unlike a random number, is the same when a task is run again.
-    salt = F.pmod(F.hash(*(f"`{name}`" for name in rows.columns), F.spark_partition_id()), ways)
+    salt = F.spark_partition_id() % ways
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

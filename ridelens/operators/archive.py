@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.dates import date_label, span_parts
+from ridelens.functions.dates import date_label, on_dates, span_parts
 from ridelens.joins import join_lookup
+from ridelens.layout import distinct_dates
 from ridelens.operators.usage import count_sessions
 from ridelens.schemas import BOARDING_COLUMNS
+from ridelens.workspace import materialize
 
 _RECORD_ORDER = ("start_date", "start_time", "session_id", "user_id", "boarding_stop")
 
@@ -52,7 +54,7 @@ def coverage(boardings: DataFrame) -> DataFrame:
 def edge_boardings(boardings: DataFrame, count: int) -> DataFrame:
     """Each route's ``count`` earliest (``side`` first) and latest (last) rows, with their ``place`` from that end.
 
-    Daily counts tell which few dates can hold them, so only the rows of those dates are ever sorted. Spark keeps the
+    Daily counts tell which few dates can hold them, so only those dates are read in full and sorted. Spark keeps the
     best ``count`` of each task before it shuffles, which bounds the work even if one such date is huge.
     """
     days = count_sessions(boardings, "route", "start_date")
@@ -60,7 +62,9 @@ def edge_boardings(boardings: DataFrame, count: int) -> DataFrame:
     for side, direction in directions.items():
         so_far = F.sum("sessions").over(Window.partitionBy("route").orderBy(direction("start_date")))
         days = days.withColumn(f"holds_{side}", so_far - F.col("sessions") < count)
-    candidates = join_lookup(boardings, days.where("holds_first OR holds_last"), ["route", "start_date"])
+    edges = materialize(days.where("holds_first OR holds_last"))
+    on_edge_dates = boardings.where(on_dates("start_date", distinct_dates(edges, "start_date")))
+    candidates = join_lookup(on_edge_dates, edges, ["route", "start_date"])
 
     def edge(side: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("route").orderBy(*map(directions[side], _RECORD_ORDER)))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridelens.functions.clock import clock_seconds, try_parse_time
+from ridelens.functions.clock import clock_seconds, is_time, try_parse_time
 from ridelens.functions.dates import SUNDAY, try_parse_date
 from ridelens.layout import computed_once
 from ridelens.schemas import TAP_COLUMNS
@@ -58,7 +58,7 @@ def unreadable_taps(raw: DataFrame) -> DataFrame:
     """The raw taps whose date or time is given but can't be read, with the ``reason``."""
     date, time = F.col("start_date"), F.col("start_time")
     bad_date = (date != "") & try_parse_date(date).isNull()
-    bad_time = (time != "") & try_parse_time(time).isNull()
+    bad_time = (time != "") & ~is_time(time)
     reason = F.when(bad_date, "unreadable date").otherwise("unreadable time")
     return raw.where(bad_date | bad_time).withColumn("reason", reason)
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.dates import on_dates, try_parse_date
 from ridelens.joins import join_lookup
-from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, debounce_taps, valid_taps
+from ridelens.layout import distinct_dates
+from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_taps
 from ridelens.schemas import RAW_TAP_COLUMNS
 
 ADDED, REMOVED = "added", "removed"
@@ -31,25 +34,28 @@ def latest_versions(taps: DataFrame, **aggregates: Column) -> DataFrame:
 
 def apply_updates(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """The export with every updated tap replaced by its latest version, and the new taps added."""
-    untouched = join_lookup(raw, updates.select("object_id").distinct(), ["object_id"], "left_anti")
+    untouched = join_lookup(raw, updates.select("object_id").distinct(), ["object_id"], "left_anti", unique_rows=True)
     return untouched.unionByName(latest_versions(updates).select(*RAW_TAP_COLUMNS))
 
 
-def touched_groups(
-    raw: DataFrame, updates: DataFrame, keys: Sequence[str], rules: CleaningRules = STANDARD_RULES
-) -> DataFrame:
-    """The distinct keys under which any version of an updated tap, exported or later, is valid."""
-    replaced = join_lookup(raw, updates.select("object_id").distinct(), ["object_id"], "left_semi")
-    return valid_taps(replaced.unionByName(updates.select(*RAW_TAP_COLUMNS)), rules).select(*keys).distinct()
+def touched_dates(raw: DataFrame, updates: DataFrame) -> list[date]:
+    """The dates that any version of an updated tap bears, the exported one included.
 
+    Ids rise with time and corrections concern recent taps, so the range of their ids skips most of the export's files.
+    """
+    ids = updates.select("object_id").distinct()
+    in_range = raw.where(F.col("object_id").between(*updates.agg(F.min("object_id"), F.max("object_id")).first()))
+    versions = join_lookup(in_range, ids, ["object_id"], "left_semi", unique_rows=True).select("start_date")
+    dates = versions.union(updates.select("start_date")).select(try_parse_date(F.col("start_date")).alias("date"))
+    return distinct_dates(dates.dropna(), "date")
 
-def reclean(raw: DataFrame, updates: DataFrame, groups: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """The cleaned taps after the updates, within the given groups only.
 
-    Repeat taps never reach across riders, routes or dates, so a group by any of those can be cleaned on its own.
-    """
-    within = join_lookup(valid_taps(apply_updates(raw, updates), rules), groups, groups.columns, "left_semi")
-    return debounce_taps(within, rules.repeat_seconds)
+def reclean(
+    raw: DataFrame, updates: DataFrame, dates: Sequence[date], rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
+    """The cleaned taps of some dates after the updates. Repeats never reach across dates, so no others are needed."""
+    dated = apply_updates(raw, updates).withColumn("date", try_parse_date(F.col("start_date")))
+    return clean_taps(dated.where(on_dates("date", dates)).drop("date"), rules)
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -38,4 +38,5 @@ def read_clean_taps(spark: SparkSession, inputs: Inputs, rules: CleaningRules =
 
 def read_departures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The current timetable's one stop per route and departure time."""
-    return resolve_departures(repair_clock(read_table(spark, inputs, "timetable_cells")))
+    # Every step from here to the stop lookup stays within one route's sheet, so this one shuffle serves them all.
+    return resolve_departures(repair_clock(read_table(spark, inputs, "timetable_cells").repartition("route")))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import on_dates
-from ridelens.joins import join_lookup
 from ridelens.layout import CALENDAR_DAYS, collect_at_most, distinct_dates
 from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_taps
-from ridelens.operators.updates import latest_versions, reclean, row_changes, touched_groups, usage_changes
+from ridelens.operators.updates import latest_versions, reclean, row_changes, touched_dates, usage_changes
 from ridelens.operators.usage import as_rides, period_usage
 from ridelens.schemas import CLEAN_TAPS, RAW_TAP_COLUMNS, TAP_COLUMNS
 from ridelens.session import concurrently
@@ -59,8 +58,8 @@ def reclean_updated_taps(
             write_table(clean_taps(raw, rules), path, ["start_date"])
 
     def clean_touched_dates() -> tuple[list, DataFrame]:
-        dates = materialize(touched_groups(raw, updates, ["start_date"], rules))
-        return distinct_dates(dates, "start_date"), materialize(reclean(raw, updates, dates, rules))
+        dates = touched_dates(raw, updates)
+        return dates, materialize(reclean(raw, updates, dates, rules))
 
     _, (touched, after) = concurrently(spark, start, clean_touched_dates)
     before = spark.read.schema(CLEAN_TAPS).parquet(path).where(on_dates("start_date", touched)).select(*TAP_COLUMNS)
@@ -77,20 +76,20 @@ def refresh_route_daily_usage(
 ) -> DataFrame:
     """Keep the keyed table ``route_daily_usage`` in step with all updates so far.
 
-    The table starts from the cleaned export, whose counts stay on as ``sessions_before``. Route days that an update
-    touches are counted again; those that differ are upserted and those left without taps are deleted.
+    The table starts from the cleaned export, whose counts stay on as ``sessions_before``. Dates that an update touches
+    are counted again; route days that differ are upserted and those left without taps are deleted.
     """
     raw, updates = read_table(spark, inputs, "fare_taps"), read_table(spark, inputs, "tap_updates")
     exported = period_usage(as_rides(clean_taps(raw, rules)), "date").withColumn("sessions_before", F.col("sessions"))
     path = f"{output_folder(spark, output, 'daily-usage')}/route_daily_usage"
     table = KeyedTable(spark, path, exported.schema, ["route", "date"])
 
-    def count_touched_days() -> tuple[DataFrame, DataFrame]:
-        days = materialize(touched_groups(raw, updates, ["route", "start_date"], rules))
-        return as_rides(days), materialize(period_usage(as_rides(reclean(raw, updates, days, rules)), "date"))
+    def count_touched_dates() -> tuple[list, DataFrame]:
+        dates = touched_dates(raw, updates)
+        return dates, materialize(period_usage(as_rides(reclean(raw, updates, dates, rules)), "date"))
 
-    _, (touched, recounted) = concurrently(spark, lambda: table.start(exported), count_touched_days)
-    stored = join_lookup(table.read(), touched, table.keys, "left_semi")
+    _, (touched, recounted) = concurrently(spark, lambda: table.start(exported), count_touched_dates)
+    stored = table.read().where(on_dates("date", touched))
     changes = materialize(usage_changes(stored, recounted, table.first_rows()))
     if not changes.isEmpty():
         table.upsert(changes, deleted=F.col("sessions").isNull())

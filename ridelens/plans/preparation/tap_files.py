@@ -23,7 +23,7 @@ def ingest_tap_files(spark: SparkSession, inputs: Inputs, output: str | None = N
     ledger = f"{folder}/loaded_files"
     if loads := files.complete_folders(spark, ledger):
         loaded = spark.read.parquet(*(f"{ledger}/{load}" for load in loads)).select("file_id")
-        deliveries = join_lookup(deliveries, loaded, ["file_id"], "left_anti")
+        deliveries = join_lookup(deliveries, loaded, ["file_id"], "left_anti", unique_rows=True)
     if not (loads and deliveries.isEmpty()):
         write_load(deliveries, folder, len(loads))
         write_table(deliveries.select("file_id", "file_name"), f"{ledger}/load={len(loads)}")

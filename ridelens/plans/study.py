@@ -108,11 +108,12 @@ class Study:
 
     def _finish(self, stage: str) -> None:
         origin = [self.input_files, repr(self.rules), self.pattern if stage == "route_report" else None]
-        note = files.read_note(self.spark, self._note_path(stage))
-        if not note or note["origin"] != origin:
-            write = timetable_sink if stage == "timetable" else store
-            stored = write(getattr(self, f"_{stage}")(), f"{self.folder}/{stage}")
-            files.write_note(self.spark, self._note_path(stage), {"origin": origin, "columns": stored.schema.toDDL()})
+        path, note = f"{self.folder}/{stage}", files.read_note(self.spark, self._note_path(stage))
+        if note and note["origin"] == origin and files.is_complete(self.spark, path):
+            return
+        write = timetable_sink if stage == "timetable" else store
+        stored = write(getattr(self, f"_{stage}")(), path)
+        files.write_note(self.spark, self._note_path(stage), {"origin": origin, "columns": stored.schema.toDDL()})
 
     def _note_path(self, stage: str) -> str:
         return f"{self.folder}/{stage}/_finished.json"

@@ -61,7 +61,7 @@ class KeyedTable:
             return snapshot.select(*self.schema.names)
         batches = self._scan(parts[1:])
         changed_keys = batches.select(*self.keys, F.lit(True).alias("_changed")).distinct()
-        marked = join_lookup(snapshot, changed_keys, self.keys, "left")
+        marked = join_lookup(snapshot, changed_keys, self.keys, "left", unique_rows=True)
         changed = self._combined(marked.where("_changed").drop("_changed").unionByName(batches))
         return marked.where("_changed IS NULL").select(*self.schema.names).unionByName(changed)
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,10 +39,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, along with whole-table aggregates that are taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    """:func:`materialize`, along with whole-table aggregates of what was stored."""
+    stored = materialize(rows)
+    return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).collect()[0].asDict()
 
 
 @contextmanager

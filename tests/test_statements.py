@@ -4,17 +4,19 @@ import pytest
 
 from ridelens import statements
 from ridelens.cli import jobs
+from ridelens.session import concurrently
 from tests.support import assert_as_stated
 
 JOBS = jobs()
 STATED = [name for name in JOBS if name in statements.names()]
 
 
-@pytest.mark.parametrize("inputs", ["sample", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_statement(spark, request, name, inputs):
-    folder = request.getfixturevalue(inputs)
-    assert_as_stated(JOBS[name](spark, folder), name, folder)
+def test_job_agrees_with_its_statement(spark, sample, awkward_tables, empty_tables, name):
+    def check(folder):
+        assert_as_stated(JOBS[name](spark, folder), name, folder)
+
+    concurrently(spark, lambda: check(sample), lambda: check(awkward_tables), lambda: check(empty_tables))
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(STATED)))
