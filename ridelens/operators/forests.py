@@ -31,7 +31,9 @@ _DEMAND_FEATURES = {**{name: name for name in MEASURES}, "route": "route_level",
 
 # Every node of a classification tree keeps a count per class; a tree gets this many counts at the depth chosen for it.
 _COUNTS_PER_TREE = 16_384
-_MOST_CLASSES = 1_000_000
+
+# With more distinct daily totals than this, demand has to be learned as a quantity, by regress_demand.
+_MOST_CLASSES = 100_000
 
 
 class ForestResult(NamedTuple):

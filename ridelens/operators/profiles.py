@@ -68,7 +68,7 @@ def stop_profiles(rides: DataFrame, stops: Sequence[str]) -> DataFrame:
             "place": (F.array_position(counts, F.array_max(counts)) - 1).cast("int"),
         }
     )
-    return join_lookup(profiles, _numbered(rides, "main_stop", stops), ["place"]).drop("place")
+    return join_lookup(profiles, _numbered(rides, "main_stop", stops), ["place"], "left").drop("place")
 
 
 def as_points(profiles: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.layout import spread
-from ridelens.operators.cleaning import clean_taps
+from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_taps
 from ridelens.operators.stops import LEAD_MINUTES, assign_boarding_stop, match_departures
 from ridelens.operators.usage import count_sessions
 from ridelens.plans.inputs import read_departures
@@ -18,7 +18,9 @@ from ridelens.sources.tables import Inputs, read_table, table_path
 from ridelens.workspace import fingerprint, output_folder
 
 
-def append_boarding_archive(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def append_boarding_archive(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
     """Add the export's cleaned taps, with their stops, to ``archive`` exactly once; it starts from ``boardings``.
 
     The archive is stored by year, month and load. A load is named after the content of its export and writes only its
@@ -39,7 +41,7 @@ def append_boarding_archive(spark: SparkSession, inputs: Inputs, output: str | N
     if not is_loaded("archive"):
         add(archived, "archive")
     if not is_loaded(load := f"export-{raw.agg(fingerprint(*RAW_TAP_COLUMNS)).first()[0]}"):
-        boardings = assign_boarding_stop(clean_taps(raw), read_departures(spark, inputs))
+        boardings = assign_boarding_stop(clean_taps(raw, rules), read_departures(spark, inputs))
         add(boardings.withColumn("origin", F.lit("new")), load)
     return spark.read.schema(archived.schema).parquet(path).select(*archived.columns)
 

@@ -26,18 +26,24 @@ def upsert_tap_updates(spark: SparkSession, inputs: Inputs, output: str | None =
     so batches may come in any order, and again. Each tap is returned with its winning ``update_id`` and the ``action``
     that the updates amount to: ``inserted``, ``updated`` or ``untouched``.
     """
-    updates = read_table(spark, inputs, "tap_updates").withColumn("exported", F.lit(False))
-    export = read_table(spark, inputs, "fare_taps").withColumn("exported", F.lit(True))
-
-    def latest(versions: DataFrame) -> DataFrame:
-        return latest_versions(versions, exported=F.max("exported"))
-
-    path = f"{output_folder(spark, output, 'raw-taps')}/raw_taps"
-    table = KeyedTable(spark, path, updates.schema, ["object_id"], combine=latest)
-    table.start(export.unionByName(updates.limit(0), allowMissingColumns=True))
-    batches = updates.groupBy(F.col("received_at").cast("date")).agg(fingerprint(*updates.columns))
+    updates = read_table(spark, inputs, "tap_updates")
+    export = read_table(spark, inputs, "fare_taps").unionByName(updates.limit(0), allowMissingColumns=True)
+    export = export.withColumn("exported", F.lit(True))
+    table = KeyedTable(
+        spark,
+        f"{output_folder(spark, output, 'raw-taps')}/raw_taps",
+        export.schema,
+        keys=["object_id"],
+        newest_by=["received_at", "update_id"],
+        accumulated={"exported": "max"},
+    )
+    table.start(export)
+    day_received = F.col("received_at").cast("date")
+    # A batch is named after its content as well as its day, so a day that has grown since is merged again.
+    batches = updates.groupBy(day_received).agg(fingerprint("update_id"))
     for day, content in sorted(collect_at_most(batches, CALENDAR_DAYS, "days with updates")):
-        table.upsert(latest(updates.where(F.col("received_at").cast("date") == day)), f"{day}-{content}")
+        versions = latest_versions(updates.where(day_received == day))
+        table.upsert(versions.withColumn("exported", F.lit(False)), f"{day}-{content}")
     action = F.when(F.col("update_id").isNull(), "untouched").when(F.col("exported"), "updated").otherwise("inserted")
     return table.read().select(*RAW_TAP_COLUMNS, "update_id", action.alias("action"))
 
@@ -76,21 +82,29 @@ def refresh_route_daily_usage(
 ) -> DataFrame:
     """Keep the keyed table ``route_daily_usage`` in step with all updates so far.
 
-    The table starts from the cleaned export, whose counts stay on as ``sessions_before``. Dates that an update touches
-    are counted again; route days that differ are upserted and those left without taps are deleted.
+    The table starts from the counts of the cleaned export, which are kept in ``exported_usage`` and stay on as
+    ``sessions_before``. Dates that an update touches are counted again; route days that differ are upserted, and those
+    left without taps are deleted.
     """
     raw, updates = read_table(spark, inputs, "fare_taps"), read_table(spark, inputs, "tap_updates")
+    folder = output_folder(spark, output, "daily-usage")
     exported = period_usage(as_rides(clean_taps(raw, rules)), "date").withColumn("sessions_before", F.col("sessions"))
-    path = f"{output_folder(spark, output, 'daily-usage')}/route_daily_usage"
-    table = KeyedTable(spark, path, exported.schema, ["route", "date"])
+    table = KeyedTable(spark, f"{folder}/route_daily_usage", exported.schema, ["route", "date"])
+
+    def start() -> DataFrame:
+        if not files.is_complete(spark, path := f"{folder}/exported_usage"):
+            write_table(exported, path)
+        first_counts = spark.read.schema(exported.schema).parquet(path)
+        table.start(first_counts)
+        return first_counts
 
     def count_touched_dates() -> tuple[list, DataFrame]:
         dates = touched_dates(raw, updates)
         return dates, materialize(period_usage(as_rides(reclean(raw, updates, dates, rules)), "date"))
 
-    _, (touched, recounted) = concurrently(spark, lambda: table.start(exported), count_touched_dates)
+    before, (touched, recounted) = concurrently(spark, start, count_touched_dates)
     stored = table.read().where(on_dates("date", touched))
-    changes = materialize(usage_changes(stored, recounted, table.first_rows()))
+    changes = materialize(usage_changes(stored, recounted, before))
     if not changes.isEmpty():
         table.upsert(changes, deleted=F.col("sessions").isNull())
     return table.read()

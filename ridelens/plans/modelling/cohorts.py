@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import segments
 from ridelens.operators.bus_load import STUDY_MONTHS, hourly_load, shared_hourly_load
+from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules
 from ridelens.operators.profiles import RiderPoints, as_points, rider_points, route_profiles
 from ridelens.operators.segments import MAX_ITERATIONS, SEGMENTS, Progress, SegmentModel
 from ridelens.operators.selection import filter_in, in_months, on_route
@@ -95,7 +96,9 @@ def segment_stop_usage(spark: SparkSession, inputs: Inputs, output: str | None =
     return segments.segment_stops(rides, model.label(points.rows), model.sizes)
 
 
-def score_new_riders(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def score_new_riders(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
     """Label the riders of the fare export with the segments learned on the archive, beside their earlier segment.
 
     Overwrites ``centres``, and scores with the model as it is read back from there.
@@ -103,7 +106,7 @@ def score_new_riders(spark: SparkSession, inputs: Inputs, output: str | None = N
     folder = output_folder(spark, output, "cohorts")
     points, learned = _converge(read_rides(spark, inputs), folder)
     saved = SegmentModel.from_table(store(learned.to_table(spark).coalesce(1), f"{folder}/centres"))
-    scored = saved.label(as_points(route_profiles(read_clean_taps(spark, inputs), saved.routes)))
+    scored = saved.label(as_points(route_profiles(read_clean_taps(spark, inputs, rules), saved.routes)))
     previous = learned.label(points.rows).select("user_id", F.col("cluster").alias("previous_cluster"))
     return scored.join(previous.hint("merge"), "user_id", "left")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators import stops
+from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules
 from ridelens.operators.stops import LEAD_MINUTES
 from ridelens.operators.usage import sessions_and_riders
 from ridelens.plans.inputs import read_clean_taps, read_departures
@@ -13,33 +14,42 @@ from ridelens.schemas import BOARDING_COLUMNS
 from ridelens.sources.tables import Inputs, read_table
 
 
-def infer_boarding_stops(spark: SparkSession, inputs: Inputs, lead_minutes: int = LEAD_MINUTES) -> DataFrame:
+def infer_boarding_stops(
+    spark: SparkSession, inputs: Inputs, lead_minutes: int = LEAD_MINUTES, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
     """Give each cleaned tap the stop of its route's first departure at least ``lead_minutes`` clock minutes later."""
-    return _matched(spark, inputs, lead_minutes).select(*BOARDING_COLUMNS)
+    return _matched(spark, inputs, lead_minutes, rules).select(*BOARDING_COLUMNS)
 
 
-def stop_boardings(spark: SparkSession, inputs: Inputs, lead_minutes: int = LEAD_MINUTES) -> DataFrame:
+def stop_boardings(
+    spark: SparkSession, inputs: Inputs, lead_minutes: int = LEAD_MINUTES, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
     """Show at which stops riders board each route, straight from the raw taps and the timetable."""
-    return stops.stop_usage(_matched(spark, inputs, lead_minutes))
+    return stops.stop_usage(_matched(spark, inputs, lead_minutes, rules))
 
 
-def scheduled_trip_loads(spark: SparkSession, inputs: Inputs, lead_minutes: int = LEAD_MINUTES) -> DataFrame:
+def scheduled_trip_loads(
+    spark: SparkSession, inputs: Inputs, lead_minutes: int = LEAD_MINUTES, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
     """Find the full and the empty scheduled trips of each route."""
-    return stops.trip_loads(_matched(spark, inputs, lead_minutes), read_table(spark, inputs, "timetable_cells"))
+    return stops.trip_loads(_matched(spark, inputs, lead_minutes, rules), read_table(spark, inputs, "timetable_cells"))
 
 
-def boarding_wait_quartiles(spark: SparkSession, inputs: Inputs, lead_minutes: int = LEAD_MINUTES) -> DataFrame:
+def boarding_wait_quartiles(
+    spark: SparkSession, inputs: Inputs, lead_minutes: int = LEAD_MINUTES, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
     """Show how far inferred departures lie from their taps, per route and hour. Long waits mean doubtful stops."""
-    return stops.wait_quartiles(_matched(spark, inputs, lead_minutes))
+    return stops.wait_quartiles(_matched(spark, inputs, lead_minutes, rules))
 
 
-def unscheduled_route_taps(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def unscheduled_route_taps(spark: SparkSession, inputs: Inputs, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """List the route names, misspelt ones included, whose taps get no stop because no sheet bears that name."""
-    taps = stops.unscheduled_routes(read_clean_taps(spark, inputs), read_table(spark, inputs, "timetable_cells"))
+    cells = read_table(spark, inputs, "timetable_cells")
+    taps = stops.unscheduled_routes(read_clean_taps(spark, inputs, rules), cells)
     return taps.groupBy("route").agg(
         *sessions_and_riders(), F.min("start_date").alias("first_date"), F.max("start_date").alias("last_date")
     )
 
 
-def _matched(spark: SparkSession, inputs: Inputs, lead_minutes: int) -> DataFrame:
-    return stops.match_departures(read_clean_taps(spark, inputs), read_departures(spark, inputs), lead_minutes)
+def _matched(spark: SparkSession, inputs: Inputs, lead_minutes: int, rules: CleaningRules) -> DataFrame:
+    return stops.match_departures(read_clean_taps(spark, inputs, rules), read_departures(spark, inputs), lead_minutes)

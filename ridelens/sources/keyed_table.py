@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +24,27 @@ class KeyedTable:
     the table readable, and a batch whose name is already there is not applied again. Nothing is changed in place or
     deleted. There must be only one writer at a time.
 
-    ``combine`` reduces the stored versions of each key to one row; by default the one written last wins. After
-    ``compact_after`` batches they are folded into a new snapshot, which keeps reading cheap.
+    Of a key's versions, the greatest by the ``newest_by`` columns wins, then the one written last. ``accumulated``
+    columns instead combine all versions, by ``sum`` or ``max``. After ``compact_after`` batches they are folded into a
+    new snapshot, which keeps reading cheap.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     keys: Sequence[str]
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    newest_by: Sequence[str] = ()
+    accumulated: Mapping[str, str] = field(default_factory=dict)
     compact_after: int = 32
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """The table that a job has stored at a path."""
+        layout = files.read_note(spark, f"{path}/_layout.json")
+        if layout is None:
+            raise FileNotFoundError(f"{path} holds no keyed table")
+        return cls(spark, path, T.StructType.fromJson(layout.pop("schema")), **layout)
+
     def start(self, rows: DataFrame) -> None:
         """Fill the table with its first rows, unless it has been started before."""
         if not self._parts():
@@ -42,33 +52,30 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, name: str | None = None, deleted: Column | None = None) -> bool:
         """Apply a batch with one row per key, removing the keys where ``deleted`` holds. False if it was a replay."""
-        if name in map(_name, self._parts()):
+        parts = self._parts()
+        if name in map(_name, parts):
             return False
         self._write(rows, name or "batch", deleted)
-        if len(self._current_parts()) > self.compact_after:
+        if len(_current(parts)) >= self.compact_after:
             self._write(self.read(), _SNAPSHOT)
         return True
 
     def read(self) -> DataFrame:
         """The current rows. Those of the snapshot that no batch touches go through no aggregation."""
-        parts = self._current_parts()
+        parts = _current(self._parts())
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         if _name(parts[0]) != _SNAPSHOT:
-            return self._combined(self._scan(parts))
+            return self._merged(self._scan(parts))
         snapshot = self._scan(parts[:1])
         if len(parts) == 1:
             return snapshot.select(*self.schema.names)
         batches = self._scan(parts[1:])
         changed_keys = batches.select(*self.keys, F.lit(True).alias("_changed")).distinct()
         marked = join_lookup(snapshot, changed_keys, self.keys, "left", unique_rows=True)
-        changed = self._combined(marked.where("_changed").drop("_changed").unionByName(batches))
+        changed = self._merged(marked.where("_changed").drop("_changed").unionByName(batches))
         return marked.where("_changed IS NULL").select(*self.schema.names).unionByName(changed)
 
-    def first_rows(self) -> DataFrame:
-        """The rows that the table was started with."""
-        return self._scan(self._parts()[:1]).select(*self.schema.names)
-
     def batch(self, name: str) -> DataFrame:
         """The rows of one named batch."""
         return self._scan([part for part in self._parts() if _name(part) == name]).select(*self.schema.names)
@@ -76,16 +83,24 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """The folders that a later snapshot has replaced, for a retention job to remove once replays are ruled out."""
         parts = self._parts()
-        return [f"{self.path}/{part}" for part in parts[: len(parts) - len(self._current_parts())]]
-
-    def _combined(self, versions: DataFrame) -> DataFrame:
-        if self.combine:
-            return self.combine(versions).select(*self.schema.names)
-        values = [name for name in self.schema.names if name not in self.keys]
-        latest = versions.groupBy(*self.keys).agg(F.max_by(F.struct("_deleted", *values), "_part").alias("_latest"))
-        return latest.select(*self.keys, "_latest.*").where("NOT _deleted").select(*self.schema.names)
+        return [f"{self.path}/{part}" for part in parts[: len(parts) - len(_current(parts))]]
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        replaced = [name for name in self.schema.names if name not in (*self.keys, *self.accumulated)]
+        winner = F.max_by(F.struct("_deleted", *replaced), F.struct(*self.newest_by, "_part"))
+        totals = (F.call_function(function, F.col(name)).alias(name) for name, function in self.accumulated.items())
+        return (
+            versions.groupBy(*self.keys)
+            .agg(winner.alias("_winner"), *totals)
+            .select("*", "_winner.*")
+            .where("NOT _deleted")
+            .select(*self.schema.names)
+        )
 
     def _write(self, rows: DataFrame, name: str, deleted: Column | None = None) -> None:
+        if not files.exists(self.spark, note := f"{self.path}/_layout.json"):
+            layout = {"keys": self.keys, "newest_by": self.newest_by, "accumulated": self.accumulated}
+            files.write_note(self.spark, note, {"schema": self.schema.jsonValue(), **layout})
         number = max((int(part.partition("-")[0]) for part in self._parts()), default=0) + 1
         removed = F.lit(False) if deleted is None else deleted
         stored = rows.select(*self.schema.names, F.lit(number).alias("_part"), removed.alias("_deleted"))
@@ -96,12 +111,14 @@ class KeyedTable:
         return self.spark.read.schema(stored).parquet(*(f"{self.path}/{part}" for part in parts))
 
     def _parts(self) -> list[str]:
+        """The completely written folders, oldest first. Each is named ``NUMBER-NAME``."""
         return files.complete_folders(self.spark, self.path)
 
-    def _current_parts(self) -> list[str]:
-        parts = self._parts()
-        return parts[max((place for place, part in enumerate(parts) if _name(part) == _SNAPSHOT), default=0) :]
-
 
 def _name(part: str) -> str:
     return part.partition("-")[2]
+
+
+def _current(parts: list[str]) -> list[str]:
+    """The latest snapshot and the batches after it."""
+    return parts[max((place for place, part in enumerate(parts) if _name(part) == _SNAPSHOT), default=0) :]

@@ -1,116 +1,17 @@
-"""Delivered CSV tap files, checked line by line.
-
-Spark's CSV reader repairs broken quoting silently and can't report on a file as a whole, so deliveries are split and
-matched with string functions instead. A line end always ends a record, even inside quotes.
-"""
+"""A folder of delivered CSV tap files, each read whole so that it can be accepted or rejected as one."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ridelens.functions.clock import try_parse_time
-from ridelens.functions.dates import try_parse_date
-from ridelens.layout import computed_once, spread
-from ridelens.schemas import LOADED_TAPS, RAW_TAP_COLUMNS
-from ridelens.sources import files
-from ridelens.sources.sinks import write_table
-from ridelens.workspace import cached
-
-HEADER = "ObjectId,Session_ID,User_ID,Route,Start_Date,Start_Time"
-
-# Possessive quantifiers keep the match linear, and off the call stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(RAW_TAP_COLUMNS) - 1}}}\z"
-
-_QUARANTINE_COLUMNS = ("file_id", "file_name", "reason", "line_index", "line")
-
 
 def tap_file_scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One row per file of a folder, in the layout of ``tap_files``. A file's id is a hash of its path."""
+    """One row per non-empty file of a folder, in the layout of ``tap_files``. A file's id is a hash of its path."""
     path = F.col("_metadata.file_path")
     return (
         reader.schema("value string")
         .text(folder, wholetext=True, recursiveFileLookup=True)
         .select(F.xxhash64(path).alias("file_id"), path.alias("file_name"), F.col("value").alias("csv_text"))
     )
-
-
-def write_load(tap_files: DataFrame, folder: str, load: int) -> None:
-    """Overwrite one numbered load: its accepted lines in ``taps``, and its rejected ones in ``quarantine``."""
-    outcome = F.col("outcome")
-    checked = check_lines(tap_files).withColumn("line", F.when(outcome != "accepted", F.col("line")))
-    with cached(checked):
-        rejected = checked.where(outcome != "accepted").withColumnRenamed("outcome", "reason")
-        write_table(checked.where(outcome == "accepted").select(*LOADED_TAPS.names), f"{folder}/taps/load={load}")
-        write_table(rejected.select(*_QUARANTINE_COLUMNS), f"{folder}/quarantine/load={load}")
-
-
-def loaded_taps(spark: SparkSession, folder: str) -> DataFrame:
-    """The accepted lines of all loads."""
-    if not files.exists(spark, f"{folder}/taps"):
-        return spark.createDataFrame([], LOADED_TAPS)
-    return spark.read.schema(LOADED_TAPS).parquet(f"{folder}/taps").drop("load")
-
-
-def check_lines(tap_files: DataFrame) -> DataFrame:
-    """One row per non-empty ``line`` after a file's first, with the six typed tap columns and an ``outcome``.
-
-    The outcome is ``bad_header``, ``bad_shape`` (not six well-formed fields), ``bad_value`` (an unreadable id, date or
-    time) or ``accepted``; a file without such lines keeps one row with a null line.
-    """
-    line = F.col("line")
-    fields = F.when(line.rlike(_WELL_FORMED), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})")))
-    lines = computed_once(spread(_split_lines(tap_files), "file_id", "line_index"), fields=fields)
-    texts = {f"{name}_text": _unquoted(F.get("fields", place)) for place, name in enumerate(RAW_TAP_COLUMNS)}
-    parsers = {
-        "object_id": _parse_id,
-        "session_id": _parse_id,
-        "user_id": _parse_id,
-        "start_date": try_parse_date,
-        "start_time": try_parse_time,
-    }
-    values = {name: parse(F.col(f"{name}_text")) for name, parse in parsers.items()}
-    unreadable = reduce(or_, (F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in parsers))
-    outcome = (
-        F.when(~F.col("header_ok"), "bad_header")
-        .when(line.isNull(), None)
-        .when(F.col("fields").isNull(), "bad_shape")
-        .when(unreadable, "bad_value")
-        .otherwise("accepted")
-    )
-    return (
-        computed_once(computed_once(lines, **texts), **values)
-        .withColumns({"route": F.col("route_text"), "outcome": outcome})
-        .drop("fields", *texts)
-    )
-
-
-def _split_lines(tap_files: DataFrame) -> DataFrame:
-    """One row per non-empty line after a file's first, with ``header_ok``. A file without any keeps one null line."""
-    text = F.col("csv_text")
-    unmarked = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
-    lines = F.filter(F.split(unmarked, r"\r?\n"), lambda line: line != "")
-    return (
-        computed_once(tap_files, lines=lines)
-        .select("file_id", "file_name", "lines", F.get("lines", 0).eqNullSafe(HEADER).alias("header_ok"))
-        .select(
-            "file_id",
-            "file_name",
-            "header_ok",
-            F.posexplode_outer(F.slice("lines", 2, F.size("lines"))).alias("line_index", "line"),
-        )
-    )
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
-def _parse_id(text: Column) -> Column:
-    return F.when(text.rlike(r"\A\d++\z"), text.try_cast("bigint"))

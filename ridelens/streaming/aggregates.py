@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +32,6 @@ def added_daily_usage(remembered: DataFrame, batch: int) -> DataFrame:
     )
 
 
-def total_daily_usage(additions: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add up :func:`added_daily_usage` over batches, keeping the day's weather."""
-    totals = (F.sum(name).alias(name) for name in ("sessions", "riders"))
-    return additions.groupBy("route", "date").agg(*totals, *(F.max(name).alias(name) for name in measures))
-
-
 def hourly_sessions(rides: DataFrame) -> DataFrame:
     """Sessions, and sessions per bus, for each route and clock hour of each date."""
     counts = count_sessions(rides, "route", "date", hour_of_day(F.col("start_time")).alias("hour"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,12 +19,12 @@ from ridelens.operators.stops import assign_boarding_stop
 from ridelens.operators.updates import latest_versions
 from ridelens.operators.usage import as_rides
 from ridelens.plans.inputs import read_departures, read_weather
+from ridelens.plans.preparation.tap_files import loaded_taps, write_load
 from ridelens.schemas import CLEAN_TAPS, TAP_COLUMNS
 from ridelens.session import concurrently
 from ridelens.sources.keyed_table import KeyedTable
 from ridelens.sources.sinks import write_table
 from ridelens.sources.tables import Inputs
-from ridelens.sources.tap_files import loaded_taps, write_load
 from ridelens.streaming import aggregates
 from ridelens.streaming.feeds import CATCH_UP, Pace, maintain, read_feed, run_feed, upserting
 from ridelens.streaming.history import remember
@@ -70,11 +68,15 @@ def stream_clean_taps(
 
 
 def stream_stop_taps(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
     """Keep live counts of valid taps, repeats included, per route, stop and hour in the keyed table ``stop_taps``."""
     folder = output_folder(spark, output, "stop-tap-stream")
-    taps = valid_taps(read_feed(spark, inputs, "fare_taps", folder, pace))
+    taps = valid_taps(read_feed(spark, inputs, "fare_taps", folder, pace), rules)
     counts = aggregates.stop_hour_counts(assign_boarding_stop(taps, read_departures(spark, inputs)))
     return maintain(counts, folder, "stop_taps", ["route", "boarding_stop", "hour"], pace)
 
@@ -87,12 +89,15 @@ def stream_route_daily_usage(
     A row that ``history`` already holds adds nothing, however long ago it came. Dates without weather are left out.
     """
     folder = output_folder(spark, output, "daily-usage-stream")
-    measures = ("max_temperature", "precipitation")
-    weather = read_weather(spark, inputs).select("date", *measures)
-    counts = StructType.fromDDL("route string, date date, sessions bigint, riders bigint")
-    schema = StructType([*counts, *weather.drop("date").schema])
-    add_up = partial(aggregates.total_daily_usage, measures=measures)
-    table = KeyedTable(spark, f"{folder}/route_daily_usage", schema, ["route", "date"], combine=add_up)
+    weather = read_weather(spark, inputs)
+    columns = "route string, date date, sessions bigint, riders bigint, max_temperature double, precipitation double"
+    table = KeyedTable(
+        spark,
+        f"{folder}/route_daily_usage",
+        StructType.fromDDL(columns),
+        keys=["route", "date"],
+        accumulated={"sessions": "sum", "riders": "sum"},
+    )
 
     def write(boardings: DataFrame, batch: int) -> None:
         added = aggregates.added_daily_usage(remember(boardings, batch, f"{folder}/history"), batch)

@@ -4,8 +4,8 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
+from ridelens.operators.deliveries import HEADER
 from ridelens.schemas import MEASURES
-from ridelens.sources.tap_files import HEADER
 from tests.support import workbook
 
 ROUTES = [

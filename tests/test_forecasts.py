@@ -202,7 +202,7 @@ def test_coming_days_skip_sundays_use_their_weather_and_replace_earlier_forecast
         coming = [day for day in given["daily_weather"][days:] if day[0].weekday() != 6][:30]
         expected = {day[0]: level - 2 * day[1 + MEASURES.index("rain")] for day in coming}
         assert rows_of(found, "step", "date") == list(enumerate(expected, start=1))
-        return KeyedTable(spark, f"{output}/forecasts", found.schema, ["route", "date"]), expected
+        return KeyedTable.open(spark, f"{output}/forecasts"), expected
 
     _, earlier = forecast_after(280, 20)
     table, later = forecast_after(300, 40)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelens.layout import local_table
+from ridelens.operators.deliveries import HEADER
 from ridelens.plans.preparation import timetables
 from ridelens.plans.preparation.enrichment import enrich_boardings, prepare_daily_weather
 from ridelens.plans.preparation.tap_files import ingest_tap_files
@@ -15,7 +16,6 @@ from ridelens.schemas import MEASURES, TABLES, SchemaError
 from ridelens.sources import csv
 from ridelens.sources.keyed_table import KeyedTable
 from ridelens.sources.tables import read_table
-from ridelens.sources.tap_files import HEADER
 from tests import awkward
 from tests.support import MONDAY, assert_as_stated, assert_same_rows, rows_of, stated, stored_files, workbook
 
@@ -187,3 +187,12 @@ def test_a_keyed_table_applies_whole_batches_once_and_compacts(spark, output):
     assert len(table.superseded()) == 4
     assert not table.upsert(rows(a=2), "monday")
     assert dict(rows_of(table.read())) == dict(a=3, b=4, c=1, d=2)
+
+
+def test_a_keyed_table_remembers_how_its_versions_merge(spark, output):
+    with pytest.raises(FileNotFoundError):
+        KeyedTable.open(spark, output)
+    for version in [(2, None, 10), (1, "late but older", 5)]:
+        rows = local_table(spark, [("a", *version)], "key string, edition int, remark string, taps bigint")
+        KeyedTable(spark, output, rows.schema, ["key"], newest_by=["edition"], accumulated={"taps": "sum"}).upsert(rows)
+    assert rows_of(KeyedTable.open(spark, output).read()) == [("a", 2, None, 15)]

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from ridelens.sources.tap_files import HEADER
+from ridelens.operators.deliveries import HEADER
 from ridelens.streaming import jobs
 from ridelens.streaming.feeds import Pace
 from tests import awkward
