@@ -15,6 +15,9 @@ import numpy as np
 # The four lag polynomials of a model, in the order in which their coefficients are laid out.
 _FACTORS = ("ar", "seasonal_ar", "ma", "seasonal_ma")
 
+# Autoregressive roots stay just outside the unit circle, where the process has a variance.
+_AR_RADIUS = 1.001
+
 _MAX_ITERATIONS = 60
 _TOLERANCE = 1e-5
 _NUDGE = 1e-4
@@ -65,8 +68,11 @@ class Model:
         scale[scale == 0] = 1
         slopes = np.linalg.lstsq(self.data[1:].T / scale, self.data[0], rcond=1e-10)[0] / scale
         coefficients = np.r_[np.zeros(len(self.lags)), slopes]
-        for objective, ma_radius in ((self._conditional, 1.0), (self.whitened, 1 - 2 / self.length))[: 1 + exact]:
-            coefficients = self._minimise(objective, coefficients, ma_radius) if len(self.lags) else coefficients
+        if len(self.lags):
+            coefficients = self._minimise(self._conditional, coefficients, ma_radius=1)
+        if len(self.lags) and exact:
+            # Differencing too often puts the best moving-average roots on the unit circle, so they may just cross it.
+            coefficients = self._minimise(self.whitened, coefficients, ma_radius=1 - 2 / self.length)
         return coefficients
 
     def errors(self, coefficients: np.ndarray, last: int, one_step: bool, exact: bool) -> np.ndarray:
@@ -107,25 +113,36 @@ class Model:
         return self._series(shocks)
 
     def _minimise(self, objective: Callable, coefficients: np.ndarray, ma_radius: float) -> np.ndarray:
-        """Levenberg-Marquardt, refusing steps that move a polynomial's root inside its radius."""
-        radii, caution, scale = (1.001, 1.001, ma_radius, ma_radius), 1e-2, 1e-12
+        """Levenberg-Marquardt on the squares of the objective's first row."""
+        caution, scale = 1e-2, 1e-12
         for _ in range(_MAX_ITERATIONS):
             rows = objective(coefficients, True)
             products = rows @ rows.T
-            loss, scale = products[0, 0], np.maximum(scale, products.diagonal()[1:])
-            while caution < 1e6:
-                trial = coefficients - np.linalg.solve(products[1:, 1:] + np.diag(caution * scale), products[0, 1:])
-                if all(map(_roots_outside, self._polynomials(trial), self.steps, radii)):
-                    if (gained := loss - np.square(objective(trial, False)).sum()) > 0:
-                        break
-                caution *= 4
-            else:
-                break
-            coefficients, caution = trial, max(caution / 5, 1e-9)
-            if gained < _TOLERANCE * loss:
+            loss, gained, scale = products[0, 0], 0.0, np.maximum(scale, products.diagonal()[1:])
+            while gained <= 0 and caution < 1e6:
+                trial = self._step(coefficients, products, caution, scale, ma_radius)
+                gained = loss - np.square(objective(trial, False)).sum()
+                caution = max(caution / 5, 1e-9) if gained > 0 else caution * 4
+            if gained > 0:
+                coefficients = trial
+            if gained <= _TOLERANCE * loss:
                 break
         return coefficients
 
+    def _step(
+        self, coefficients: np.ndarray, products: np.ndarray, caution: float, scale: np.ndarray, ma_radius: float
+    ) -> np.ndarray:
+        """One damped Gauss-Newton step. A polynomial whose roots it would move inside their radius is held back."""
+        radii, cautions = (_AR_RADIUS, _AR_RADIUS, ma_radius, ma_radius), np.full(len(coefficients), caution)
+        while cautions.max() < 1e9:
+            trial = coefficients - np.linalg.solve(products[1:, 1:] + np.diag(cautions * scale), products[0, 1:])
+            allowed = np.array(list(map(_roots_outside, self._polynomials(trial), self.steps, radii)))
+            if allowed.all():
+                return trial
+            held_back = np.flatnonzero(~allowed[self.factor])
+            cautions[held_back] = cautions[held_back] * 4 + 1e-3
+        return coefficients
+
     def _past_effects(self, polynomials: np.ndarray) -> np.ndarray:
         """How independent unit shocks from before the series show in the conditional residuals, one per column."""
         ar, ma = (np.convolve(*pair)[1 : self.degree + 1] for pair in (polynomials[:2], polynomials[2:]))

@@ -22,7 +22,7 @@ HEADER = "ObjectId,Session_ID,User_ID,Route,Start_Date,Start_Time"
 
 # Possessive quantifiers keep the match linear, and off the call stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(RAW_TAP_COLUMNS) - 1}}}\z"
+_WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
 def check_lines(tap_files: DataFrame) -> DataFrame:
@@ -32,8 +32,7 @@ def check_lines(tap_files: DataFrame) -> DataFrame:
     time) or ``accepted``; a file without such lines keeps one row with a null line.
     """
     line = F.col("line")
-    fields = F.when(line.rlike(_WELL_FORMED), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})")))
-    lines = computed_once(spread(_split_lines(tap_files), "file_id", "line_index"), fields=fields)
+    lines = computed_once(spread(_split_lines(tap_files), "file_id", "line_index"), fields=_split_fields(line))
     texts = {f"{name}_text": _unquoted(F.get("fields", place)) for place, name in enumerate(RAW_TAP_COLUMNS)}
     parsers = {
         "object_id": _parse_id,
@@ -47,7 +46,7 @@ def check_lines(tap_files: DataFrame) -> DataFrame:
     outcome = (
         F.when(~F.col("header_ok"), "bad_header")
         .when(line.isNull(), None)
-        .when(F.col("fields").isNull(), "bad_shape")
+        .when(~F.array_size("fields").eqNullSafe(len(RAW_TAP_COLUMNS)), "bad_shape")
         .when(unreadable, "bad_value")
         .otherwise("accepted")
     )
@@ -103,6 +102,12 @@ def _split_lines(tap_files: DataFrame) -> DataFrame:
     )
 
 
+def _split_fields(line: Column) -> Column:
+    """The fields, still in their quotes; null if the quoting is broken. Most lines have none and need no pattern."""
+    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), matched)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -53,16 +53,16 @@ def resolve_departures(timetable: DataFrame) -> DataFrame:
 
 def trip_rows(timetable: DataFrame) -> DataFrame:
     """A repaired timetable as it is printed: per trip, the ``stops`` served from left to right and their ``times``."""
-    departure, calls = F.col("departure_time"), F.col("calls")
+    keys, departure, calls = [*_edition(timetable), "route", "trip_idx"], F.col("departure_time"), F.col("calls")
     call = F.struct("stop_idx", "stop_name", format_time(departure).alias("time"))
     return (
         timed_cells(timetable)
-        .groupBy("route", "trip_idx")
+        .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list(call)).alias("calls"),
             (F.max_by(departure, "stop_idx") - F.min_by(departure, "stop_idx")).alias("running_seconds"),
         )
-        .select("route", "trip_idx", calls["stop_name"].alias("stops"), calls["time"].alias("times"), "running_seconds")
+        .select(*keys, calls["stop_name"].alias("stops"), calls["time"].alias("times"), "running_seconds")
     )
 
 

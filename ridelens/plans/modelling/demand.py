@@ -90,8 +90,8 @@ def classify_daily_popularity(
 
     Overwrites ``importances`` and ``test_confusion``, the test days per actual and predicted level.
     """
-    labelled = daily_popularity(count_sessions(read_rides(spark, inputs), "route", "date"))
-    days = splits.draw_test_dates(materialize(labelled.join(read_weather(spark, inputs), "date")), seed=seed)
+    labelled = daily_popularity(materialize(count_sessions(read_rides(spark, inputs), "route", "date")))
+    days = splits.draw_test_dates(labelled.join(read_weather(spark, inputs), "date"), seed=seed)
     predictions, importances = forests.classify_popularity(days, trees, depth, seed)
     confusion = predictions.where("is_test").groupBy("actual", "predicted").agg(F.count("*").alias("route_days"))
     outputs = {"importances": importances.coalesce(1), "test_confusion": confusion}

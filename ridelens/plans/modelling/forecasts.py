@@ -9,7 +9,7 @@ from ridelens.operators import evaluation, forecasting
 from ridelens.operators.arima import Order
 from ridelens.operators.forecasting import CHECK_DAYS, HORIZON, STANDARD_ORDER, hold_out, predictions, sarimax_fit
 from ridelens.operators.selection import on_route
-from ridelens.operators.series import route_days
+from ridelens.operators.usage import count_sessions
 from ridelens.plans.inputs import MAIN_ROUTE, read_rides, read_route_days, read_weather
 from ridelens.session import concurrently
 from ridelens.sources.keyed_table import KeyedTable
@@ -55,9 +55,10 @@ def forecast_next_days(
 
     The forecasts are upserted by route and date into the keyed table ``forecasts``; ``skipped_routes`` is overwritten.
     """
-    rides, weather = read_rides(spark, inputs), read_weather(spark, inputs)
-    coming = weather.where(F.col("date") > rides.agg(F.max("date")).scalar())
-    fits = materialize(sarimax_fit(forecasting.extend(materialize(route_days(rides, weather)), coming, steps), order))
+    counts = materialize(count_sessions(read_rides(spark, inputs), "route", "date"))
+    weather = read_weather(spark, inputs).drop("sunrise_hh")
+    coming = weather.where(F.col("date") > counts.agg(F.max("date")).scalar())
+    fits = materialize(sarimax_fit(forecasting.extend(counts.join(weather, "date"), coming, steps), order))
     forecasts, folder = predictions(fits).drop("actual"), output_folder(spark, output, "next-days")
     concurrently(
         spark,

@@ -45,17 +45,18 @@ def timetable_sheet_audit(spark: SparkSession, inputs: Inputs, header_row: int =
     return audit_sheets(repair_clock(workbook_cells(unpacked, header_row)))
 
 
+def timetable_trips(spark: SparkSession, inputs: Inputs, header_row: int = HEADER_ROW) -> DataFrame:
+    """Lay every workbook sheet out on the 24-hour clock, a row per trip. A negative running time betrays a typo."""
+    unpacked = unpack_workbooks(read_table(spark, inputs, "timetable_workbooks"))
+    return trip_rows(repair_clock(workbook_cells(unpacked, header_row)))
+
+
 def repair_timetable_clock(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
     """Put the current timetable on the 24-hour clock, stored per route in ``timetable``. Unreadable cells get null."""
     repaired = repair_clock(read_table(spark, inputs, "timetable_cells")).select(*TIMETABLE_COLUMNS)
     return timetable_sink(repaired, f"{output_folder(spark, output, 'timetable')}/timetable")
 
 
-def timetable_trips(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Lay the current timetable out on the 24-hour clock, a row per trip. A negative running time betrays a typo."""
-    return trip_rows(repair_clock(read_table(spark, inputs, "timetable_cells")))
-
-
 def route_departures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build the lookup of one stop per route and departure time that stop inference uses."""
     return read_departures(spark, inputs)

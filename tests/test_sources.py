@@ -1,6 +1,5 @@
-"""CSV, workbooks, delivered files and keyed tables."""
+"""CSV and Parquet inputs, delivered files and keyed tables."""
 
-from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ridelens.layout import local_table
 from ridelens.operators.deliveries import HEADER
-from ridelens.plans.preparation import timetables
 from ridelens.plans.preparation.enrichment import enrich_boardings, prepare_daily_weather
 from ridelens.plans.preparation.tap_files import ingest_tap_files
 from ridelens.plans.preparation.taps import clean_fare_taps
@@ -17,11 +15,7 @@ from ridelens.sources import csv
 from ridelens.sources.keyed_table import KeyedTable
 from ridelens.sources.tables import read_table
 from tests import awkward
-from tests.support import MONDAY, assert_as_stated, assert_same_rows, rows_of, stated, stored_files, workbook
-
-
-def editions(*contents):
-    return [(number, f"{number}.xlsx", datetime(2022, 1, 1), content) for number, content in enumerate(contents)]
+from tests.support import MONDAY, assert_as_stated, assert_same_rows, rows_of, stated, stored_files
 
 
 def test_csv_keeps_every_name_and_id(spark, awkward_tables, output):
@@ -81,63 +75,6 @@ def test_parquet_inputs_are_checked_and_narrow_types_widened(spark, sample, tmp_
         read_table(spark, str(tmp_path), "fare_taps")
 
 
-def test_workbook_cells_are_read_however_they_are_stored(spark, tables):
-    strings = "<si><t> Mill &amp; Weir </t></si>"
-    strings += "<si><r><t>8:</t></r><r><t>05</t></r><rPh><t>x</t></rPh></si><si><t/></si>"
-    sheet = (
-        '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="B2" t="s"><v>2</v></c><c r="AB2"><v>12</v></c></row>'
-        '<row><c t="s"><v>1</v></c><c t="str"><v>under no heading</v></c><c r="AB3"><v>0.5104166666666666</v></c></row>'
-        '<row r="6"><c r="A6" t="str"><f>x</f><v>0.5</v></c><c r="AB6"><v>1.50</v></c></row>'
-        '<row r="7"><c r="A7" s="1"/><c r="AB7"><v>4.1666666666666664E-2</v></c></row>'
-    )
-    inputs = tables(timetable_workbooks=editions(workbook({"R & 'S'": sheet}, strings)))
-    assert [row[1:] for row in rows_of(timetables.ingest_timetable_workbooks(spark, inputs))] == [
-        ("R & 'S'", 0, 0, " Mill & Weir ", "8:05"),
-        ("R & 'S'", 0, 27, "12", "12:15:00"),
-        ("R & 'S'", 3, 0, " Mill & Weir ", "0.5"),
-        ("R & 'S'", 3, 27, "12", "1.50"),
-        ("R & 'S'", 4, 27, "12", "01:00:00"),
-    ]
-
-
-def test_a_timetable_survives_the_trip_through_a_folder_of_workbooks(spark, sample, tmp_path, output):
-    sheets = {}
-    for cell in read_table(spark, sample, "timetable_cells").collect():
-        grid = sheets.setdefault(cell.route, {})
-        grid[0, cell.stop_idx], grid[cell.trip_idx + 1, cell.stop_idx] = cell.stop_name, cell.raw_time
-    (folder := tmp_path / "books").mkdir()
-    for number, (route, grid) in enumerate(sheets.items()):
-        rows, columns = (range(max(places) + 1) for places in zip(*grid))
-        content = workbook({route: [[grid.get((row, column)) for column in columns] for row in rows]})
-        (folder / f"{number}.xlsx").write_bytes(content)
-    converted = timetables.convert_timetable_workbooks(spark, {"timetable_workbooks": folder}, output, header_row=1)
-    expected = [cell for cell in stated("repair_timetable_clock", sample)[1] if cell[-1] is not None]
-    assert_same_rows(converted.drop("workbook_id").collect(), expected)
-    assert len(list(Path(output, "timetables").glob("route_folder=*"))) == len(sheets)
-
-
-def test_a_damaged_workbook_gives_no_rows_at_all_and_is_listed(spark, tables, output):
-    grid = [["Title"], ["Mill"], ["8:00"]]
-    sound = workbook({"A": grid})
-    # These files are damaged on purpose: cut off, empty, with a broken second sheet, and with a missing string.
-    damaged = [sound[:-30], b"", workbook({"A": grid, "B": "<row>"})]
-    damaged += [workbook({"A": '<row><c t="s"><v>3</v></c></row>'})]
-    inputs = tables(timetable_workbooks=editions(sound, sound, *damaged))
-    for job in (timetables.ingest_timetable_workbooks, timetables.convert_timetable_workbooks):
-        assert rows_of(job(spark, inputs, output), "workbook_id") == [(0,), (1,)]
-        assert rows_of(spark.read.parquet(f"{output}/quarantine"), "workbook_id") == [(2,), (3,), (4,), (5,)]
-
-
-def test_the_sheet_audit_counts_shifts_clashes_and_backward_times(spark, tables):
-    grid = [["Title"], ["Mill", "Mill"], ["11:45", "11:45"], ["12:15", "--"], [], ["1:15", "1:15"]]
-    sheets = {"A": grid, "Notes": [[], ["Remark"], ["none"]], "Bare": []}
-    inputs = tables(timetable_workbooks=editions(workbook(sheets)))
-    assert rows_of(timetables.timetable_sheet_audit(spark, inputs)) == [
-        (0, "A", 6, 5, 1, 4, 1, 4500, 47700),
-        (0, "Notes", 1, 0, 0, 0, 0, None, None),
-    ]
-
-
 def test_a_folder_of_tap_files_loads_like_the_table_of_them(spark, awkward_tables, tmp_path):
     for file_id, _, text in awkward.tables()["tap_files"]:
         (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
