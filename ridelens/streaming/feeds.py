@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.schemas import TABLES
 from ridelens.sources import files
@@ -17,16 +18,16 @@ from ridelens.sources.sinks import overwriting
 from ridelens.sources.tables import Inputs, conform, is_parquet, read_table, table_path
 from ridelens.sources.tap_files import tap_file_scan
 
-BatchWriter = Callable[[DataFrame, int], None]
-
 MOST_FILES_PER_BATCH = 1000
 
 # Even a small backlog is worked off in about this many batches, so that a failure doesn't cost all of it.
 _BACKLOG_BATCHES = 3
-_ROWS_PER_PART = 100_000
+_ROWS_PER_PART = 50_000
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# State that grows with the riders or corrections has to live on disk, not on the executors' heaps.
-_LARGE_STATE = {
+# State grows with the riders or the corrections, so unless told otherwise it lives on disk, not on executors' heaps.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,88 +35,111 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts. They are changed just for that moment, by one stream at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files make a batch, and how often to look for more; without ``poll_seconds``, only once."""
+    """How many files make a batch, and how often to look for more; without ``poll_seconds``, only once.
+
+    Every state partition is committed in every batch, so by default there are no more of them than cores. A stream
+    keeps the number that it was first started with.
+    """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
 
 
-def read_feed(spark: SparkSession, inputs: Inputs, name: str, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """The stream of an input table whose files land in a folder: Parquet, or for ``tap_files`` also the CSV files.
+@dataclass(frozen=True)
+class Feed:
+    """An input table whose files land in a folder: Parquet, or for ``tap_files`` also the CSV files themselves.
 
-    A table given as one export file is first cut into parts under ``folder``, once, and streamed from there.
+    ``folder`` takes the stream's checkpoint. A table given as one export file is first cut into parts there, once.
     """
-    path = table_path(spark, inputs, name)
-    if files.is_file(spark, path):
-        path = _cut_into_parts(read_table(spark, inputs, name), f"{folder}/landing")
-    is_csv = name == "tap_files" and not is_parquet(spark, path)
-    backlog = sum(1 for _ in islice(files.data_files(spark, path), _BACKLOG_BATCHES * MOST_FILES_PER_BATCH))
-    limit = MOST_FILES_PER_BATCH if pace.poll_seconds else max(math.ceil(backlog / _BACKLOG_BATCHES), 1)
-    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch or limit)
-    # By default Spark passes over files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if is_csv:
-        return tap_file_scan(reader, path)
-    stored_schema = spark.read.parquet(path).schema if backlog else TABLES[name]
-    return conform(reader.schema(stored_schema).parquet(path), TABLES[name], path)
-
-
-def run_feed(
-    stream: DataFrame, write: BatchWriter, folder: str, pace: Pace = CATCH_UP, large_state: bool = False
-) -> None:
-    """Run the stream into a writer, which must be safe to call again for a batch, until it ends or is interrupted."""
-    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write)
-    with _defaults(stream.sparkSession, _LARGE_STATE if large_state else {}):
-        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def upserting(table: KeyedTable, deleted: Column | None = None) -> BatchWriter:
-    """A writer that applies each batch to the table once."""
-
-    def write(changes: DataFrame, batch: int) -> None:
-        if not table.upsert(changes, f"batch-{batch}", deleted):
-            # The table has this batch already, but the stream's state only moves on if the batch is computed.
-            changes.write.format("noop").mode("append").save()
-
-    return write
-
-
-def maintain(
-    changes: DataFrame, folder: str, name: str, keys: Sequence[str], pace: Pace = CATCH_UP, large_state: bool = False
-) -> DataFrame:
-    """Upsert a streaming aggregate into the keyed table ``name`` after every batch; return the table at the end."""
-    table = KeyedTable(changes.sparkSession, f"{folder}/{name}", changes.schema, keys)
-    run_feed(changes, upserting(table), folder, pace, large_state)
-    return table.read()
-
 
-def _cut_into_parts(export: DataFrame, path: str) -> str:
-    if not files.is_complete(export.sparkSession, path):
-        rows = export.count()
-        parts = _BACKLOG_BATCHES * max(math.ceil(rows / (_BACKLOG_BATCHES * _ROWS_PER_PART)), 1)
-        overwriting(export).option("maxRecordsPerFile", math.ceil(rows / parts)).parquet(path)
-    return path
+    spark: SparkSession
+    inputs: Inputs
+    table: str
+    folder: str
+    pace: Pace = CATCH_UP
+
+    def rows(self) -> DataFrame:
+        """The table as a stream."""
+        spark, path = self.spark, self._landing_folder()
+        backlog = sum(1 for _ in islice(files.data_files(spark, path), _BACKLOG_BATCHES * MOST_FILES_PER_BATCH))
+        limit = MOST_FILES_PER_BATCH if self.pace.poll_seconds else max(math.ceil(backlog / _BACKLOG_BATCHES), 1)
+        # By default Spark passes over files that are a week older than the newest one it has seen.
+        options = {"maxFilesPerTrigger": self.pace.files_per_batch or limit, "maxFileAge": "36500d"}
+        reader = spark.readStream.options(**options)
+        if self.table == "tap_files" and not is_parquet(spark, path):
+            return tap_file_scan(reader, path)
+        stored_schema = spark.read.parquet(path).schema if backlog else TABLES[self.table]
+        return conform(reader.schema(stored_schema).parquet(path), TABLES[self.table], path)
+
+    def run(self, stream: DataFrame, write: Callable[[DataFrame, int], None], stateful: bool = False) -> None:
+        """Run the stream into a writer, which must be safe to call again for a batch, until it ends or is stopped."""
+        seconds = self.pace.poll_seconds
+        trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write)
+        with _STARTING, _settings(self.spark, self._state_settings() if stateful else {}):
+            query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def maintain(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+        """Upsert a streaming aggregate into the keyed table ``name`` after every batch; return the table at the end."""
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", aggregate.schema, keys)
+        self.run(aggregate, lambda changes, batch: upsert_aggregate(table, changes, batch), stateful=True)
+        return table.read()
+
+    def _landing_folder(self) -> str:
+        path = table_path(self.spark, self.inputs, self.table)
+        if not files.is_file(self.spark, path):
+            return path
+        if not files.is_complete(self.spark, landing := f"{self.folder}/landing"):
+            export = read_table(self.spark, self.inputs, self.table)
+            rows = export.count()
+            per_batch = min(rows // (_BACKLOG_BATCHES * _ROWS_PER_PART), self.spark.sparkContext.defaultParallelism)
+            rows_per_part = math.ceil(rows / (_BACKLOG_BATCHES * max(per_batch, 1)))
+            overwriting(export).option("maxRecordsPerFile", rows_per_part).parquet(landing)
+        return landing
+
+    def _state_settings(self) -> dict[str, str]:
+        conf, cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
+        partitions = self.pace.state_partitions or min(int(conf.get(_SHUFFLE_PARTITIONS)), cores)
+        defaults = {key: conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        return {**defaults, _SHUFFLE_PARTITIONS: str(partitions)}
+
+
+def batch_name(batch: int) -> str:
+    """The name under which a keyed table records a stream's batch."""
+    return f"batch-{batch}"
+
+
+def upsert_aggregate(table: KeyedTable, changes: DataFrame, batch: int) -> None:
+    """Apply the rows of a streaming aggregate that a batch changed, once."""
+    if not table.upsert(changes, batch_name(batch)):
+        # The table has this batch already, but the stream's state only moves on if the batch is computed.
+        changes.write.format("noop").mode("append").save()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes a stream to start and copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

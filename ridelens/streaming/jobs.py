@@ -26,7 +26,7 @@ from ridelens.sources.keyed_table import KeyedTable
 from ridelens.sources.sinks import write_table
 from ridelens.sources.tables import Inputs
 from ridelens.streaming import aggregates
-from ridelens.streaming.feeds import CATCH_UP, Pace, maintain, read_feed, run_feed, upserting
+from ridelens.streaming.feeds import CATCH_UP, Feed, Pace, batch_name, upsert_aggregate
 from ridelens.streaming.history import remember
 from ridelens.workspace import output_folder
 
@@ -35,10 +35,9 @@ def stream_tap_files(
     spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load tap files into ``taps`` as they land, each exactly once; bad files and lines go to ``quarantine``."""
-    folder = output_folder(spark, output, "tap-file-stream")
-    deliveries = read_feed(spark, inputs, "tap_files", folder, pace)
-    run_feed(deliveries, lambda landed, batch: write_load(landed, folder, batch), folder, pace)
-    return loaded_taps(spark, folder)
+    feed = Feed(spark, inputs, "tap_files", output_folder(spark, output, "tap-file-stream"), pace)
+    feed.run(feed.rows(), lambda landed, batch: write_load(landed, feed.folder, batch))
+    return loaded_taps(spark, feed.folder)
 
 
 def stream_clean_taps(
@@ -53,17 +52,20 @@ def stream_clean_taps(
     Each batch cleans just the riders' days that it touches again, with their earlier taps from ``history``. Taps with
     an unreadable date or time go to ``quarantine``.
     """
-    folder = output_folder(spark, output, "clean-tap-stream")
-    table = KeyedTable(spark, f"{folder}/clean_taps", CLEAN_TAPS, [*RIDER_DAY, "start_time"])
+    feed = Feed(spark, inputs, "fare_taps", output_folder(spark, output, "clean-tap-stream"), pace)
+    table = KeyedTable(spark, f"{feed.folder}/clean_taps", CLEAN_TAPS, [*RIDER_DAY, "start_time"])
 
     def write(raw: DataFrame, batch: int) -> None:
         def clean() -> None:
-            taps = remember(valid_taps(raw, rules).select(*TAP_COLUMNS), batch, f"{folder}/history")
-            table.upsert(mark_repeats(taps, rules.repeat_seconds), f"batch-{batch}", deleted=F.col("is_repeat"))
+            taps = remember(valid_taps(raw, rules).select(*TAP_COLUMNS), batch, f"{feed.folder}/history")
+            table.upsert(mark_repeats(taps, rules.repeat_seconds), batch_name(batch), deleted=F.col("is_repeat"))
 
-        concurrently(spark, clean, lambda: write_table(unreadable_taps(raw), f"{folder}/quarantine/batch={batch}"))
+        def quarantine() -> None:
+            write_table(unreadable_taps(raw), f"{feed.folder}/quarantine/batch={batch}")
 
-    run_feed(read_feed(spark, inputs, "fare_taps", folder, pace), write, folder, pace)
+        concurrently(spark, clean, quarantine)
+
+    feed.run(feed.rows(), write)
     return table.read()
 
 
@@ -75,10 +77,10 @@ def stream_stop_taps(
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
     """Keep live counts of valid taps, repeats included, per route, stop and hour in the keyed table ``stop_taps``."""
-    folder = output_folder(spark, output, "stop-tap-stream")
-    taps = valid_taps(read_feed(spark, inputs, "fare_taps", folder, pace), rules)
+    feed = Feed(spark, inputs, "fare_taps", output_folder(spark, output, "stop-tap-stream"), pace)
+    taps = valid_taps(feed.rows(), rules)
     counts = aggregates.stop_hour_counts(assign_boarding_stop(taps, read_departures(spark, inputs)))
-    return maintain(counts, folder, "stop_taps", ["route", "boarding_stop", "hour"], pace)
+    return feed.maintain(counts, "stop_taps", ["route", "boarding_stop", "hour"])
 
 
 def stream_route_daily_usage(
@@ -88,22 +90,22 @@ def stream_route_daily_usage(
 
     A row that ``history`` already holds adds nothing, however long ago it came. Dates without weather are left out.
     """
-    folder = output_folder(spark, output, "daily-usage-stream")
+    feed = Feed(spark, inputs, "boardings", output_folder(spark, output, "daily-usage-stream"), pace)
     weather = read_weather(spark, inputs)
     columns = "route string, date date, sessions bigint, riders bigint, max_temperature double, precipitation double"
     table = KeyedTable(
         spark,
-        f"{folder}/route_daily_usage",
+        f"{feed.folder}/route_daily_usage",
         StructType.fromDDL(columns),
         keys=["route", "date"],
         accumulated={"sessions": "sum", "riders": "sum"},
     )
 
     def write(boardings: DataFrame, batch: int) -> None:
-        added = aggregates.added_daily_usage(remember(boardings, batch, f"{folder}/history"), batch)
-        table.upsert(added.join(weather, "date"), f"batch-{batch}")
+        added = aggregates.added_daily_usage(remember(boardings, batch, f"{feed.folder}/history"), batch)
+        table.upsert(added.join(weather, "date"), batch_name(batch))
 
-    run_feed(read_feed(spark, inputs, "boardings", folder, pace), write, folder, pace)
+    feed.run(feed.rows(), write)
     return table.read()
 
 
@@ -111,9 +113,9 @@ def stream_hourly_load(
     spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Track riders per bus for every route and clock hour of ride time in the keyed table ``hourly_load``."""
-    folder = output_folder(spark, output, "hourly-load-stream")
-    hours = aggregates.hourly_sessions(as_rides(read_feed(spark, inputs, "boardings", folder, pace)))
-    return maintain(hours, folder, "hourly_load", ["route", "date", "hour"], pace)
+    feed = Feed(spark, inputs, "boardings", output_folder(spark, output, "hourly-load-stream"), pace)
+    hours = aggregates.hourly_sessions(as_rides(feed.rows()))
+    return feed.maintain(hours, "hourly_load", ["route", "date", "hour"])
 
 
 def stream_rider_profiles(
@@ -123,18 +125,18 @@ def stream_rider_profiles(
 
     The stream counts per rider and route, into ``rider_routes``. The riders that a batch changes are added up anew.
     """
-    folder = output_folder(spark, output, "rider-profile-stream")
-    totals = aggregates.rider_route_totals(as_rides(read_feed(spark, inputs, "boardings", folder, pace)))
-    by_route = KeyedTable(spark, f"{folder}/rider_routes", totals.schema, ["user_id", "route"])
-    riders = KeyedTable(spark, f"{folder}/riders", aggregates.rider_totals(totals).schema, ["user_id"])
+    feed = Feed(spark, inputs, "boardings", output_folder(spark, output, "rider-profile-stream"), pace)
+    totals = aggregates.rider_route_totals(as_rides(feed.rows()))
+    by_route = KeyedTable(spark, f"{feed.folder}/rider_routes", totals.schema, ["user_id", "route"])
+    riders = KeyedTable(spark, f"{feed.folder}/riders", aggregates.rider_totals(totals).schema, ["user_id"])
 
     def write(changes: DataFrame, batch: int) -> None:
-        upserting(by_route)(changes, batch)
-        changed = by_route.batch(f"batch-{batch}").select("user_id").distinct()
+        upsert_aggregate(by_route, changes, batch)
+        changed = by_route.batch(batch_name(batch)).select("user_id").distinct()
         theirs = join_lookup(by_route.read(), changed, ["user_id"], "left_semi")
-        riders.upsert(aggregates.rider_totals(theirs), f"batch-{batch}")
+        riders.upsert(aggregates.rider_totals(theirs), batch_name(batch))
 
-    run_feed(totals, write, folder, pace, large_state=True)
+    feed.run(totals, write, stateful=True)
     return riders.read()
 
 
@@ -142,6 +144,6 @@ def stream_tap_upserts(
     spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the latest version of every changed tap in the keyed table ``changed_taps``, in any order of arrival."""
-    folder = output_folder(spark, output, "tap-update-stream")
-    latest = latest_versions(read_feed(spark, inputs, "tap_updates", folder, pace), versions=F.count("*"))
-    return maintain(latest.drop("received_at"), folder, "changed_taps", ["object_id"], pace, large_state=True)
+    feed = Feed(spark, inputs, "tap_updates", output_folder(spark, output, "tap-update-stream"), pace)
+    latest = latest_versions(feed.rows(), versions=F.count("*"))
+    return feed.maintain(latest.drop("received_at"), "changed_taps", ["object_id"])

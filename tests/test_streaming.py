@@ -54,7 +54,8 @@ def test_a_late_tap_displaces_a_kept_one_or_is_dropped_itself(spark, tmp_path, o
 
 
 def test_one_export_file_is_worked_off_in_several_batches(spark, sample, output):
-    jobs.stream_tap_upserts(spark, sample, output)
+    jobs.stream_tap_upserts(spark, sample, output, Pace(state_partitions=2))
+    assert len(list(Path(output).glob("checkpoint/state/0/[0-9]*"))) == 2
     assert len(list(Path(output).glob("changed_taps/*-batch-*"))) == 3
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
