@@ -16,7 +16,8 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens import plans
-from ridelens.schemas import TABLES
+from ridelens.plans.preparation.taps import UnreadableTapError
+from ridelens.schemas import TABLES, SchemaError
 from ridelens.session import build_session
 from ridelens.sources.csv import csv_sink
 from ridelens.sources.sinks import write_table
@@ -49,7 +50,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if stores_itself := "output" in inspect.signature(job).parameters:
         arguments["output"] = options.output
     spark = SparkSession.getActiveSession() or build_session(f"ridelens {options.job}")
-    result = job(spark, dict(map(_named_input, options.input)), **arguments)
+    try:
+        result = job(spark, dict(map(_named_input, options.input)), **arguments)
+    except (FileNotFoundError, SchemaError, UnreadableTapError) as bad_input:
+        raise SystemExit(f"ridelens {options.job}: {bad_input}") from bad_input
     if options.output and not stores_itself:
         _SINKS[options.format](result, f"{options.output}/{options.job}")
     else:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.functions.checks import or_raise
-from ridelens.functions.clock import format_time, try_parse_time
+from ridelens.functions.clock import format_time, parse_time
 from ridelens.functions.dates import parse_date
 from ridelens.schemas import DATE, INT, TEXT, SchemaError
 from ridelens.sources import files
@@ -19,7 +19,7 @@ from ridelens.sources.sinks import overwriting
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Columns that are seconds since midnight in a DataFrame and HH:mm:ss in a file.
+# Columns that are seconds since midnight in a DataFrame and HH:mm:ss in a file. Plain seconds are read too.
 _CLOCK_COLUMNS = ("start_time", "departure_time")
 
 # Headings that exports use in place of a declared column name.
@@ -109,7 +109,7 @@ def _conversion(field: T.StructField) -> Column | None:
         return parse_date(F.col(field.name))
     if _is_clock(field):
         text = F.col(field.name)
-        return or_raise(F.coalesce(try_parse_time(text), text.try_cast("int")), text, "time")
+        return F.when(text.contains(":"), parse_time(text)).otherwise(or_raise(text.try_cast("int"), text, "time"))
     if field.dataType == TEXT and not field.nullable:
         return F.coalesce(field.name, F.lit(""))
     return None

@@ -66,6 +66,11 @@ def test_the_command_line_stores_or_shows_a_report(spark, tables, output, capsys
     assert "Dale" in shown and "Hill" not in shown
 
 
+def test_the_command_line_reports_bad_input_in_one_line(spark, tables):
+    with pytest.raises(SystemExit, match="ridelens clean_fare_taps: Tap 1 has an unreadable time"):
+        cli.main(["clean_fare_taps", "--input", tables(fare_taps=raw_taps("soon")), "--strict"])
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
