@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ DEFAULT_BROADCAST_LIMIT = 128 << 20
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 _MOST_SALTS = 1000
+# A stream's frequent keys aren't known in advance, so all its keys are salted, a few ways each.
+_STREAM_SALTS = 16
 
 
 def join_lookup(
@@ -30,22 +33,25 @@ def join_lookup(
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if (measured["size"] or 0) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    # The size of a micro-batch is limited at its source, and with it the rows of any one key.
-    if unique_rows or rows.isStreaming:
+    if unique_rows:
         return rows.join(lookup.hint("merge"), list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     salts = min(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2), _MOST_SALTS)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    # At most `salts` hashes come back, and every key with more than one task's share of the rows is among them.
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], support=1 / salts).first()[0]
-    ways = F.when(key_hash.isin(frequent), salts).otherwise(1)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys))
+    if rows.isStreaming:
+        ways = F.lit(min(salts, _STREAM_SALTS))
+    else:
+        # At most `salts` hashes come back, and every key with more than one task's share of the rows is among them.
+        frequent = rows.select(key_hash.alias("key")).freqItems(["key"], support=1 / salts).first()[0]
+        ways = F.when(key_hash.isin(frequent), salts).otherwise(1)
     # The partition id parts exact copies too and, unlike a random number, is the same when a task is run again.
     salt = F.spark_partition_id() % ways
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return rows.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    name = f"salt_{uuid.uuid4().hex}"
+    copies = lookup.withColumn(name, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return rows.withColumn(name, salt).join(copies.hint("merge"), [*keys, name], how).drop(name)
 
 
 def _row_bytes(table: DataFrame) -> Column:
