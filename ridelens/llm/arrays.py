@@ -40,7 +40,7 @@ def starts_run(values: np.ndarray) -> np.ndarray:
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values in ascending order; for integers, several times as fast as ``np.unique``."""
     ordered = np.sort(values)
-    return ordered[starts_run(ordered)]
+    return ordered.compress(starts_run(ordered))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -58,5 +58,7 @@ def tuple_codes(*columns: np.ndarray) -> np.ndarray:
         base = int(column.max(initial=0)) + 1
         if size * base >= 1 << 63:
             codes, size = pd.factorize(codes)[0], len(codes)
-        codes, size = codes * base + column, size * base
+        codes *= base
+        codes += column
+        size *= base
     return codes

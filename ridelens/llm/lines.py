@@ -14,45 +14,49 @@ Lines are known by a 64-bit hash, and only those that share a bucket travel with
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.joins import join_lookup
-from ridelens.llm.arrays import bounds_of, starts_run
+from ridelens.layout import computed_once
+from ridelens.llm.arrays import bounds_of
 from ridelens.llm.blocks import block_slices, document_key, text_of, unused_name, with_fields
+from ridelens.llm.buckets import shared_buckets
 from ridelens.llm.components import LINK_COLUMNS, connected_components, spanning_links
-from ridelens.llm.minhash import LineRules, band_keys, similar_pairs
-from ridelens.workspace import materialize, output_folder
+from ridelens.llm.minhash import LineRules, similar_pairs
+from ridelens.workspace import output_folder
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
-# What a line counts for in a slice besides its characters, which bounds the lines of a slice too.
-_LINE_CHARS = 256
+# What a line counts for in a slice besides its text, which bounds the lines of a slice too.
+_LINE_BYTES = 256
 
 
 def dedup_lines(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", rules: LineRules = LineRules()
 ) -> DataFrame:
-    """Rewrite every text without the lines that repeat another, and add ``n_lines`` and ``n_removed_lines``.
+    """Rewrite every text without the lines that repeat another, and add ``n_removed_lines``.
 
     Lines end at line feeds and are compared without the ASCII white space around them. Of each component, the first
     line of the document with the smallest id stays, null ids sorting last; blank lines always stay. Every row is
-    returned: a null text stays null with no lines, and a text that loses all its lines becomes empty. Rows with equal
+    returned: a null text stays null, and a text that loses all its lines becomes empty. Rows with equal
     id and text are one document and get the same result; a recurring id with another text is another document.
     """
     key, removed, split = unused_name(), unused_name(), unused_name()
     surplus = repeated_lines(docs, id_column, text, rules)
     removals = surplus.groupBy(F.col("document").alias(key)).agg(F.collect_set("line_no").alias(removed))
     marked = join_lookup(docs.withColumn(key, document_key(id_column, text)), removals, [key], "left")
-    marked = with_fields(marked, F.struct(F.split(F.col(text), "\n").alias(split)), [split])
+    affected = F.when(F.col(removed).isNotNull(), F.col(text))
+    marked = with_fields(marked, F.struct(F.split(affected, "\n").alias(split)), [split])
     staying = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col(removed))
     rewritten = F.array_join(F.transform(staying, lambda line_no: F.get(split, line_no)), "\n")
     results = {
-        text: F.when(F.col(removed).isNull(), F.col(text)).otherwise(rewritten),
-        "n_lines": F.coalesce(F.array_size(split), F.lit(0)),
+        text: F.coalesce(rewritten, F.col(text)),
         "n_removed_lines": F.coalesce(F.array_size(removed), F.lit(0)),
     }
     return marked.withColumns(results).drop(key, removed, split)
@@ -63,11 +67,14 @@ def repeated_lines(
 ) -> DataFrame:
     """The lines that :func:`dedup_lines` removes: ``document``, ``line_no`` from 0, and the place of the ``kept`` one."""
     lines = _lines(docs, id_column, text)
-    members = materialize(_shared_buckets(lines, rules))
-    wanted = members.select("line", F.lit(True).alias("wanted")).distinct()
-    marked = join_lookup(lines, wanted, ["line"], "left")
-    places = _stored(marked.withColumn("wording", F.when(F.col("wanted"), F.col("wording"))).drop("wanted"))
-    wordings = materialize(places.select("line", "wording").dropna().distinct())
+    members = _stored(shared_buckets(lines, rules))
+    company = members.groupBy("line").agg(F.count("*").alias("buckets"))
+    marked = join_lookup(lines, company, ["line"], "left")
+    places = _stored(marked.withColumn("wording", F.when(F.col("buckets") > 0, F.col("wording"))))
+    candidates = places.where("buckets > 0").select("line", "buckets", "wording").distinct()
+    candidates = _stored(candidates.withColumn("weight", F.octet_length("wording") + _LINE_BYTES))
+    members = _stored(members.join(candidates.drop("wording").hint("shuffle_hash"), "line"))
+    wordings = candidates.select("line", "wording")
 
     roots = connected_components(_verified_links(_central_pairs(members, wordings), rules))
     late_links = _verified_links(_unsettled_cells(members, roots, wordings, rules), rules)
@@ -81,10 +88,13 @@ def repeated_lines(
 
 
 def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    keyed = docs.select(F.inline(F.array(F.struct(document_key(id_column, text), text_of(text))))).toDF("document", "text")
-    split = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "wording"))
-    trimmed = split.withColumn("wording", F.btrim("wording", F.lit(_WHITE_SPACE)))
-    return trimmed.where(F.col("wording") != "").withColumn("line", F.xxhash64("wording"))
+    keyed = computed_once(docs.select(id_column, text), document=document_key(id_column, text), text=text_of(text))
+    split = keyed.select("document", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "wording"))
+    # Trimming by a set of characters takes time in proportion to the whole line, so it is done only where it matters.
+    wording = F.col("wording")
+    padded = reduce(or_, (wording.startswith(space) | wording.endswith(space) for space in _WHITE_SPACE))
+    trimmed = split.withColumn("wording", F.when(padded, F.btrim(wording, F.lit(_WHITE_SPACE))).otherwise(wording))
+    return trimmed.where(wording != "").withColumn("line", F.xxhash64(wording))
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -99,43 +109,14 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return found.withColumn("root", F.coalesce("root", "line"))
 
 
-def _shared_buckets(lines: DataFrame, rules: LineRules) -> DataFrame:
-    """``bucket`` and ``line``, for the buckets that hold two different lines or more.
-
-    Each batch sends one delegate per bucket to meet those of other batches. Its other lines of that bucket already know
-    that they have company and scatter, so a huge bucket weighs on no task.
-    """
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            line, first = np.unique(batch["line"].to_numpy(), return_index=True)
-            bucket = band_keys(batch["wording"].take(first), rules).ravel()
-            order = np.argsort(bucket)
-            opens = starts_run(bucket[order])
-            crowded = np.sort(order[~(opens & np.append(opens[1:], True))])
-            delegate, alone = np.zeros(len(bucket), bool), np.ones(len(bucket), bool)
-            delegate[crowded[np.unique(bucket[crowded], return_index=True)[1]]] = True
-            alone[crowded] = False
-            columns = [bucket, np.repeat(line, rules.bands), pa.array(delegate, mask=alone)]
-            yield pa.record_batch(columns, ["bucket", "line", "delegate"])
-
-    signed = lines.select("line", "wording").mapInArrow(sign, "bucket long, line long, delegate boolean")
-    meeting = Window.partitionBy(F.when(~F.col("delegate"), F.xxhash64("bucket", "line")).otherwise(F.col("bucket")))
-    # A line with company in its batch stands for a value that no line has, so that whoever meets it differs from it.
-    face = F.when(F.col("delegate").isNull(), F.col("line")).otherwise(F.col("bucket"))
-    shared = F.col("delegate").isNotNull() | (F.min(face).over(meeting) != F.max(face).over(meeting))
-    return signed.withColumn("shared", shared).where("shared").select("bucket", "line").distinct()
-
-
 def _entry(root: str, wording: str, probe: Column) -> Column:
     return F.struct(F.col(root).alias("root"), F.col(wording).alias("wording"), probe.alias("probe"))
 
 
 def _central_pairs(members: DataFrame, wordings: DataFrame) -> DataFrame:
     """Cells of two: each line with the centre of its bucket, which is the line that shares the most buckets."""
-    ranked = members.withColumn("buckets", F.count("*").over(Window.partitionBy("line")))
     rank = F.shiftleft("buckets", 48) + F.shiftrightunsigned("line", 16)
-    centres = ranked.groupBy("bucket").agg(F.max_by("line", rank).alias("centre"))
+    centres = members.groupBy("bucket").agg(F.max_by("line", rank).alias("centre"))
     pairs = members.join(centres, "bucket").where("line != centre").select("line", "centre").distinct()
     worded = pairs.join(wordings, "line").join(wordings.toDF("centre", "central_wording"), "centre")
     entries = _entry("centre", "central_wording", F.lit(True)), _entry("line", "wording", F.lit(False))
@@ -144,8 +125,7 @@ def _central_pairs(members: DataFrame, wordings: DataFrame) -> DataFrame:
 
 def _unsettled_cells(members: DataFrame, roots: DataFrame, wordings: DataFrame, rules: LineRules) -> DataFrame:
     """Cells in which every line outside its bucket's largest component meets all other lines of that bucket."""
-    weights = wordings.select("line", (F.length("wording") + _LINE_CHARS).alias("weight"))
-    members = materialize(_with_root(members, roots).join(weights, "line"))
+    members = _with_root(members, roots)
     parts = members.groupBy("bucket", "root").agg(
         F.count("*").alias("lines"), F.sum("weight").alias("weight"), F.bit_xor("line").alias("content")
     )
@@ -153,8 +133,8 @@ def _unsettled_cells(members: DataFrame, roots: DataFrame, wordings: DataFrame,
         F.sum("lines").alias("lines"),
         F.bit_xor("content").alias("content"),
         F.max(F.struct("weight", "root"))["root"].alias("core"),
-        F.ceil(F.max("weight") / rules.slice_chars).alias("core_slices"),
-        F.ceil((F.sum("weight") - F.max("weight")) / rules.slice_chars).alias("stray_slices"),
+        F.ceil(F.max("weight") / rules.slice_bytes).alias("core_slices"),
+        F.ceil((F.sum("weight") - F.max("weight")) / rules.slice_bytes).alias("stray_slices"),
     )
     # A bucket of two was settled with its centre, and several bands often make the very same bucket.
     unsettled = buckets.where("lines > 2 AND stray_slices > 0").dropDuplicates(["content"]).drop("lines", "content")

@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -26,7 +26,7 @@ _MATRIX_CELLS = 1 << 22
 class LineRules:
     """When lines count as alike, and how such lines are searched for.
 
-    ``slice_chars`` bounds the text that one task compares at a time and doesn't change the result.
+    ``slice_bytes`` bounds the text that one task compares at a time and doesn't change the result.
     """
 
     shingle_chars: int = 5
@@ -34,7 +34,7 @@ class LineRules:
     bands: int = 16
     rows_per_band: int = 6
     seed: int = 0
-    slice_chars: int = 1 << 17
+    slice_bytes: int = 1 << 17
 
     def recall(self, similarity: float) -> float:
         """The chance that two lines of this Jaccard similarity share a band: by default over 0.99 at the threshold."""
@@ -67,46 +67,59 @@ def similar_pairs(
     """
     line, new_shingle = _postings(lines, cells, rules.shingle_chars)
     sizes = np.bincount(line, minlength=len(lines))
-    # A shingle that only one line of a cell has adds to no intersection.
-    shared = ~(new_shingle & np.append(new_shingle[1:], True))
-    line, shingle = line[shared], np.cumsum(new_shingle[shared])
-    spans = bounds_of(np.bincount(line, minlength=len(lines)))[cells]
-    for (first, end), (start, stop) in zip(pairwise(cells.tolist()), pairwise(spans.tolist())):
-        asking = np.flatnonzero(probes[first:end])
-        common = _intersections(line[start:stop] - first, shingle[start:stop], asking, end - first)
+    # In a cell of two, the common shingles are those under which the second line isn't listed first.
+    seconds = cells[:-1][np.diff(cells) == 2] + 1
+    common = np.bincount(line.compress(~new_shingle), minlength=len(lines))[seconds]
+    alike = seconds[common / (sizes[seconds - 1] + sizes[seconds] - common) >= rules.threshold]
+    yield alike - 1, alike
+
+    spans = bounds_of(sizes)[cells]
+    for cell in np.flatnonzero(np.diff(cells) > 2):
+        (first, end), own = cells[cell : cell + 2], slice(*spans[cell : cell + 2])
+        # A shingle that only one line of a cell has adds to no intersection.
+        shared, asking = ~(new_shingle[own] & np.append(new_shingle[own][1:], True)), np.flatnonzero(probes[first:end])
+        common = _intersections(line[own][shared] - first, np.cumsum(new_shingle[own][shared]), asking, end - first)
         union = sizes[first + asking, None] + sizes[first:end] - common
         rows, columns = np.nonzero(common / union >= rules.threshold)
         yield first + asking[rows], first + columns
 
 
-def _padded(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lines' code points, where each line starts, and how many shingles it has."""
+def _shingle_columns(lines: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The characters of the shingle at every place of the padded lines, and the lines' bounds."""
     points, bounds = flat_characters(lines, "\n" * width)
-    return points, bounds[:-1], np.maximum(np.diff(bounds) - 2 * width + 1, 1)
+    bounds[-1] -= width - 1
+    return [points[offset : offset + bounds[-1]] for offset in range(width)], bounds
+
+
+def _without_padding(shingles: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """Let the places that reach into the padding repeat their line's first shingle."""
+    lengths = np.diff(bounds)
+    lengths[-1] += width - 1
+    counts = np.maximum(lengths - 2 * width + 1, 1)
+    starts, spare = bounds[:-1], np.diff(bounds) - counts
+    shingles[ranges(starts + counts, spare)] = np.repeat(shingles[starts], spare)
+    return shingles
 
 
 def _shingle_hashes(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every place in the lines, and their bounds. Places in the padding repeat the line's first shingle."""
-    points, starts, counts = _padded(lines, width)
-    hashes = np.zeros(len(points), np.uint32)
-    for offset in range(width):
-        hashes[: len(points) - offset] += points[offset:]
+    columns, bounds = _shingle_columns(lines, width)
+    hashes = np.zeros(bounds[-1], np.uint32)
+    for column in columns:
+        hashes += column
         hashes *= np.uint32(0x9E3779B1)
         hashes ^= hashes >> np.uint32(15)
-    bounds = np.append(starts, len(points))
-    spare = np.diff(bounds) - counts
-    hashes[ranges(starts + counts, spare)] = np.repeat(hashes[starts], spare)
-    return hashes, bounds
+    return _without_padding(hashes, bounds, width), bounds
 
 
 def _postings(lines: pa.Array, cells: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The lines that hold each shingle of each cell, cell by cell, and where the list of another shingle begins."""
-    points, starts, counts = _padded(lines, width)
-    places, line = ranges(starts, counts), owners(bounds_of(counts))
-    codes = tuple_codes(*(points[offset : len(points) - width + offset + 1] for offset in range(width)))
-    shingles = pa.array(codes[places]).dictionary_encode().indices.to_numpy()
-    postings = distinct(tuple_codes(owners(cells)[line], shingles) * len(lines) + line)
-    return postings % len(lines), starts_run(postings // len(lines))
+    columns, bounds = _shingle_columns(lines, width)
+    lengths, bits = np.diff(bounds), len(lines).bit_length()
+    shingles = tuple_codes(np.repeat(owners(cells), lengths), *columns)
+    if int(shingles.max()).bit_length() + bits > 63:
+        shingles = pd.factorize(shingles)[0]
+    postings = distinct(_without_padding(shingles, bounds, width) << bits | owners(bounds))
+    return postings & (1 << bits) - 1, starts_run(postings >> bits)
 
 
 def _intersections(line: np.ndarray, shingle: np.ndarray, asking: np.ndarray, lines: int) -> np.ndarray:
