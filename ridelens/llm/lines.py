@@ -17,24 +17,20 @@ from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.joins import join_lookup
 from ridelens.layout import computed_once
 from ridelens.llm.arrays import bounds_of
-from ridelens.llm.blocks import block_slices, document_key, text_of, unused_name, with_fields
+from ridelens.llm.blocks import document_key, text_of, unused_name, with_fields
 from ridelens.llm.buckets import shared_buckets
 from ridelens.llm.components import LINK_COLUMNS, connected_components, spanning_links
-from ridelens.llm.minhash import LineRules, similar_pairs
+from ridelens.llm.minhash import LINE_BYTES, LineRules, similar_pairs
 from ridelens.workspace import output_folder
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
-# What a line counts for in a slice besides its text, which bounds the lines of a slice too.
-_LINE_BYTES = 256
 
 
 def dedup_lines(
@@ -72,7 +68,7 @@ def repeated_lines(
     marked = join_lookup(lines, company, ["line"], "left")
     places = _stored(marked.withColumn("wording", F.when(F.col("buckets") > 0, F.col("wording"))))
     candidates = places.where("buckets > 0").select("line", "buckets", "wording").distinct()
-    candidates = _stored(candidates.withColumn("weight", F.octet_length("wording") + _LINE_BYTES))
+    candidates = _stored(candidates.withColumn("weight", F.octet_length("wording") + LINE_BYTES))
     members = _stored(members.join(candidates.drop("wording").hint("shuffle_hash"), "line"))
     wordings = candidates.select("line", "wording")
 
@@ -155,10 +151,7 @@ def _verified_links(cells: DataFrame, rules: LineRules) -> DataFrame:
         for batch in batches:
             roots, wordings, probes = batch["cell"].flatten().flatten()
             bounds = bounds_of(batch["cell"].value_lengths().to_numpy())
-            for block in block_slices(np.add.reduceat(pc.binary_length(wordings).to_numpy(), bounds[:-1])):
-                held = slice(bounds[block.start], bounds[block.stop])
-                within, root = bounds[block.start : block.stop + 1] - held.start, roots[held].to_numpy()
-                pairs = similar_pairs(wordings[held], within, probes[held].to_numpy(zero_copy_only=False), rules)
-                yield spanning_links((root[left], root[right]) for left, right in pairs)
+            pairs, root = similar_pairs(wordings, bounds, probes.to_numpy(zero_copy_only=False), rules), roots.to_numpy()
+            yield spanning_links((root[left], root[right]) for left, right in pairs)
 
     return cells.mapInArrow(verify, LINK_COLUMNS)

@@ -19,7 +19,11 @@ from ridelens.llm.words import flat_characters
 
 # Every hash function passes over a whole block, so it has to fit into the processor's cache.
 _SIGNING_BLOCK_BYTES = 1 << 17
-_MATRIX_CELLS = 1 << 22
+_TILE_BYTES = 1 << 17
+_MATRIX_CELLS = 1 << 21
+
+# What a line counts for in a slice or tile besides its text, which bounds their number of lines too.
+LINE_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,7 @@ class LineRules:
     bands: int = 16
     rows_per_band: int = 6
     seed: int = 0
-    slice_bytes: int = 1 << 17
+    slice_bytes: int = 1 << 22
 
     def recall(self, similarity: float) -> float:
         """The chance that two lines of this Jaccard similarity share a band: by default over 0.99 at the threshold."""
@@ -65,7 +69,33 @@ def similar_pairs(
 
     ``cells`` are bounds into ``lines``. Shingles are compared as they are, not by hash.
     """
-    line, new_shingle = _postings(lines, cells, rules.shingle_chars)
+    weights = pc.binary_length(lines).to_numpy() + LINE_BYTES
+    for block in block_slices(np.add.reduceat(weights, cells[:-1]), 2 * _TILE_BYTES):
+        held = slice(cells[block.start], cells[block.stop])
+        if weights[held].sum() <= 2 * _TILE_BYTES:
+            pairs = _pairs_at_once(lines[held], cells[block.start : block.stop + 1] - held.start, probes[held], rules)
+        else:
+            pairs = _pairs_by_tiles(lines[held], weights[held], probes[held], rules)
+        yield from ((held.start + left, held.start + right) for left, right in pairs)
+
+
+def _pairs_by_tiles(lines: pa.Array, weights: np.ndarray, probes: np.ndarray, rules: LineRules) -> Iterator[tuple]:
+    """One large cell, in tiles of lines of like size. Tiles whose sizes are too far apart hold no similar pair."""
+    blocks = (lines[block] for block in block_slices(weights))
+    sizes = np.concatenate([np.bincount(_postings(some, np.array([0, len(some)]), rules)[0]) for some in blocks])
+    by_size = np.argsort(sizes)
+    sides = by_size[probes[by_size]], by_size[~probes[by_size]]
+    asking, others = ([side[part] for part in block_slices(weights[side], _TILE_BYTES)] for side in sides)
+    for number, tile in enumerate(asking):
+        for other in asking[number:] + others:
+            if min(sizes[tile[-1]] / sizes[other[0]], sizes[other[-1]] / sizes[tile[0]]) >= rules.threshold:
+                both = tile if other is tile else np.concatenate([tile, other])
+                pairs = _pairs_at_once(lines.take(both), np.array([0, len(both)]), np.isin(both, tile), rules)
+                yield from ((both[left], both[right]) for left, right in pairs)
+
+
+def _pairs_at_once(lines: pa.Array, cells: np.ndarray, probes: np.ndarray, rules: LineRules) -> Iterator[tuple]:
+    line, new_shingle = _postings(lines, cells, rules)
     sizes = np.bincount(line, minlength=len(lines))
     # In a cell of two, the common shingles are those under which the second line isn't listed first.
     seconds = cells[:-1][np.diff(cells) == 2] + 1
@@ -111,9 +141,9 @@ def _shingle_hashes(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     return _without_padding(hashes, bounds, width), bounds
 
 
-def _postings(lines: pa.Array, cells: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _postings(lines: pa.Array, cells: np.ndarray, rules: LineRules) -> tuple[np.ndarray, np.ndarray]:
     """The lines that hold each shingle of each cell, cell by cell, and where the list of another shingle begins."""
-    columns, bounds = _shingle_columns(lines, width)
+    columns, bounds = _shingle_columns(lines, width := rules.shingle_chars)
     lengths, bits = np.diff(bounds), len(lines).bit_length()
     shingles = tuple_codes(np.repeat(owners(cells), lengths), *columns)
     if int(shingles.max()).bit_length() + bits > 63:
