@@ -25,6 +25,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def equal_parts(bounds: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut every sequence into the fewest equal parts of at most ``limit``: the parts' bounds, and their sequences."""
+    sizes = np.diff(bounds)
+    counts = -(-sizes // limit)
+    owner = np.repeat(np.arange(len(sizes)), counts)
+    starts = bounds[owner] + ranges(np.zeros_like(counts), counts) * sizes[owner] // counts[owner]
+    return np.append(starts, bounds[-1]), owner
+
+
 def count_within(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The number of true flags in every sequence."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))

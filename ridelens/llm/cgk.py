@@ -7,7 +7,8 @@ sampled coordinates of the embedding are a locality-sensitive key (Zhang and Zha
 
 A window starts at every symbol of the text. The embedding of a shorter window is the beginning of that of a longer
 one, so one walk serves items of all sizes; an item's coordinates are sampled from the steps that stay inside it.
-Symbols are positive integers, and 0 is any symbol that no item has.
+Hamming distance grows with the square of the edits, so a long item is embedded in parts, of which at least one has no
+more than its share of them. Symbols are positive integers, and 0 is any symbol that no item has.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ridelens.llm.arrays import ranges, scramble, starts_run
+from ridelens.llm.arrays import equal_parts, ranges, scramble, starts_run
+
+PART_SYMBOLS = 64
 
 _KEY_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_SLOTS_PER_KEY = 8
@@ -43,19 +46,20 @@ class Embedding:
     @classmethod
     def of(cls, symbols: np.ndarray, bounds: np.ndarray, tables: int, coordinates: int, seed: int) -> Embedding:
         """Embed the items, none of them empty, and sample ``tables`` keys for each size of item."""
-        random, (walked, walks) = np.random.default_rng(seed), embed(symbols, bounds, seed)
+        cuts, item_of = equal_parts(bounds, PART_SYMBOLS)
+        random, (walked, walks) = np.random.default_rng(seed), embed(symbols, cuts, seed)
         steps, samples, entries, beginnings = np.diff(walks), [], [], []
         for span in np.unique(1 << np.log2(steps).astype(int)):
-            items = np.flatnonzero((span <= steps) & (steps < 4 * span))
+            parts = np.flatnonzero((span <= steps) & (steps < 4 * span))
             for _ in range(tables):
                 # One step from each stretch of the span, since neighbouring steps mostly show the same symbol.
                 drawn = (np.arange(coordinates) + random.random(coordinates)) * span / coordinates
                 samples.append(np.unique(drawn.astype(int)))
-                keys = scramble(np.full(len(items), len(samples)))
+                keys = scramble(np.full(len(parts), len(samples)))
                 for step in samples[-1]:
-                    positions = walked[walks[items] + step]
+                    positions = walked[walks[parts] + step]
                     beginnings.append(keys := _extend(keys, symbols[positions]))
-                entries.append((keys, items, positions - bounds[items]))
+                entries.append((keys, item_of[parts], positions - bounds[item_of[parts]]))
         keys, items, anchors = map(np.concatenate, zip(*entries))
         beginnings, order = np.concatenate(beginnings), np.argsort(keys)
         prefixes = np.zeros(1 << (_FILTER_SLOTS_PER_KEY * len(beginnings)).bit_length(), bool)
@@ -104,7 +108,7 @@ def best_alignments(
     """Exact edit distances of candidates: rows of (candidate, edits, start, end) for those within their budget.
 
     Candidate ``n`` is ``symbols[spans[n, 0]:spans[n, 1]]``. It may match any stretch of the text between ``limits[n]``
-    that is shifted from ``starts[n]`` by at most twice its budget, which holds every match through the colliding symbol.
+    that is nowhere shifted from ``starts[n]`` by more than twice its budget.
     """
     found = [np.empty((0, 4), np.int64)]
     reaches = np.where(budgets > 0, 2 << np.ceil(np.log2(np.maximum(budgets, 1))).astype(int), 0)

@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import bounds_of, distinct, starts_run, tuple_codes
 from ridelens.llm.blocks import annotate, share, text_of, unused_name
-from ridelens.llm.cgk import Embedding, best_alignments
+from ridelens.llm.cgk import PART_SYMBOLS, Embedding, best_alignments
 from ridelens.llm.words import flat_characters, plain_words
 
 _MATCH_FIELDS = ("item_id", "edit_distance", "item_words", "span_start", "span_end")
 _TRIALS_PER_SIZE = 300
+# More words only make an item easier to find, so no more than these are tried.
+_TRIAL_WORDS = 2 * PART_SYMBOLS
+_TRIAL_MARGIN = 8
 _MOST_EMBEDDINGS = 64
 # What an item counts for in an index besides its text.
 _ITEM_BYTES = 256
@@ -63,7 +66,7 @@ class BenchmarkIndex:
         """Index the items that have a word, with as many embeddings as the target recall takes."""
         words = plain_words(*flat_characters(texts))
         vocabulary, bounds = pc.unique(words.spellings), distinct(words.bounds)
-        budgets = np.floor(np.diff(bounds) * rules.max_edit_rate + 1e-9).astype(np.int64)
+        budgets = _budget(np.diff(bounds), rules.max_edit_rate)
         bare = cls(item_ids.filter(np.diff(words.bounds) > 0), vocabulary, words.numbers(vocabulary), bounds, budgets)
         return replace(bare, embeddings=_enough_embeddings(bare, rules)) if len(budgets) else bare
 
@@ -73,7 +76,11 @@ class BenchmarkIndex:
             return np.empty((0, 5), np.int64)
         items, starts, anchors = map(np.concatenate, zip(*(walk.candidates(text) for walk in self.embeddings)))
         documents = np.searchsorted(bounds, np.minimum(anchors, len(text) - 1), "right") - 1
-        once = np.unique(tuple_codes(documents, items, starts - starts.min(initial=0)), return_index=True)[1]
+        # A match strays from a collision by at most its budget, so one check covers all starts within a budget more.
+        nearby = (starts - bounds[documents]) // (self.budgets[items] + 1)
+        order = np.argsort(starts)
+        codes = tuple_codes(documents, items, nearby - nearby.min(initial=0))
+        once = order[np.unique(codes[order], return_index=True)[1]]
         documents, items, starts = documents[once], items[once], starts[once]
         spans = np.column_stack([self.bounds[items], self.bounds[items + 1]])
         limits = np.column_stack([bounds[documents], bounds[documents + 1]])
@@ -137,27 +144,34 @@ def drop_contaminated(
 def _enough_embeddings(index: BenchmarkIndex, rules: LeakRules) -> tuple[Embedding, ...]:
     """Add embeddings until, for each size of item, the recall on edited items exceeds the target by a standard error."""
     random = np.random.default_rng(rules.seed)
-    sizes = np.log2(np.diff(index.bounds)).astype(int)
+    sizes = np.log2(np.minimum(np.diff(index.bounds), _TRIAL_WORDS)).astype(int)
     tried = np.concatenate([random.choice(np.flatnonzero(sizes == size), _TRIALS_PER_SIZE) for size in distinct(sizes)])
-    trials = [_edited(index, item, random) for item in tried]
+    trials = [_edited(index, item, rules.max_edit_rate, random) for item in tried]
     text, bounds = np.concatenate(trials), bounds_of([len(trial) for trial in trials])
     needed = rules.target_recall + math.sqrt(rules.target_recall * (1 - rules.target_recall) / _TRIALS_PER_SIZE)
     embeddings, found = [], np.zeros(len(tried), bool)
     for seed in range(rules.seed * _MOST_EMBEDDINGS, (rules.seed + 1) * _MOST_EMBEDDINGS):
         walk = Embedding.of(index.symbols, index.bounds, rules.tables_per_embedding, rules.sampled_coordinates, seed)
         embeddings.append(walk)
-        trial, item = replace(index, embeddings=(walk,)).search(text, bounds)[:, :2].T
-        found[trial[item == tried[trial]]] = True
+        item, start, anchor = walk.candidates(text)
+        trial = np.searchsorted(bounds[:-1], anchor, "right") - 1
+        in_place = abs(start - bounds[trial] - _TRIAL_MARGIN) <= index.budgets[item]
+        found[trial[(item == tried[trial]) & in_place]] = True
         if found.reshape(-1, _TRIALS_PER_SIZE).mean(axis=1).min() >= min(needed, 1):
             return tuple(embeddings)
     raise ValueError(f"{_MOST_EMBEDDINGS} embeddings don't reach the target recall; sample fewer coordinates")
 
 
-def _edited(index: BenchmarkIndex, item: int, random: np.random.Generator) -> np.ndarray:
-    """An item with as many random edits as its budget allows, amid other words."""
-    words = index.symbols[index.bounds[item] : index.bounds[item + 1]].tolist()
-    others = random.choice(index.symbols, index.budgets[item] + 16).tolist()
-    for place in sorted(random.choice(len(words), index.budgets[item], replace=False), reverse=True):
+def _edited(index: BenchmarkIndex, item: int, rate: float, random: np.random.Generator) -> np.ndarray:
+    """An item with as many random edits as the rate allows, amid other words."""
+    words = index.symbols[index.bounds[item] : index.bounds[item + 1]][:_TRIAL_WORDS].tolist()
+    edits = _budget(len(words), rate)
+    others = random.choice(index.symbols, edits + 2 * _TRIAL_MARGIN).tolist()
+    for place in sorted(random.choice(len(words), edits, replace=False), reverse=True):
         other = others.pop()
         words[place : place + 1] = ([], [other], [other, words[place]])[random.integers(3)]
-    return np.array(others[:8] + words + others[8:])
+    return np.array(others[:_TRIAL_MARGIN] + words + others[_TRIAL_MARGIN:])
+
+
+def _budget(words: np.ndarray | int, rate: float) -> np.ndarray:
+    return np.floor(words * rate + 1e-9).astype(np.int64)

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from ridelens.llm.arrays import bounds_of, owners, starts_run, tuple_codes
+from ridelens.llm.arrays import bounds_of, equal_parts, owners, starts_run, tuple_codes
 from ridelens.llm.words import flat_bytes, in_repeated_window, spaced_words
 
 # The groups of ASCII characters whose shares describe a passage. All other bytes fall into two more groups.
@@ -27,12 +27,7 @@ def passage_features(texts: pa.Array, passage_bytes: int) -> tuple[np.ndarray, n
     the shares of ``WORD_BUCKETS`` hashed groups of words.
     """
     data, bounds = flat_bytes(texts)
-    sizes = np.diff(bounds)
-    counts = -(-sizes // passage_bytes)
-    bags = bounds_of(counts)
-    text = owners(bags)
-    cuts = np.append(bounds[text] + (np.arange(len(text)) - bags[text]) * sizes[text] // counts[text], len(data))
-
+    cuts, text = equal_parts(bounds, passage_bytes)
     words = spaced_words(data, bounds)
     passage = owners(np.searchsorted(words.starts, cuts))
     encoded = words.spellings.dictionary_encode()
@@ -50,10 +45,10 @@ def passage_features(texts: pa.Array, passage_bytes: int) -> tuple[np.ndarray, n
         _root_shares(owners(cuts), _byte_groups().take(data), len(text), len(_GROUPS) + 2),
         *(np.bincount(passage, kind, len(text)) / word_counts for kind in kinds),
         np.log(word_counts) / 4,
-        np.log(sizes[text]) / 8,
+        np.log(np.diff(bounds)[text]) / 8,
         _root_shares(passage, (hashes % WORD_BUCKETS).astype(np.int64)[numbers], len(text), WORD_BUCKETS),
     ]
-    return np.column_stack(features), bags
+    return np.column_stack(features), bounds_of(np.bincount(text))
 
 
 def _root_shares(passage: np.ndarray, group: np.ndarray, passages: int, groups: int) -> np.ndarray:
