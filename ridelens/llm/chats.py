@@ -20,8 +20,10 @@ from ridelens.workspace import materialize
 
 PART_TURNS = 1024
 
+_SPEAKING_ORDER = ["system", "user", "assistant"]
+_UNNUMBERED = 1 << 62
 _PART = ["conv_id", "stretch"]
-_ORDER = ["unnumbered", "turn", "role", "digest"]
+_ORDER = ["turn", "speaker", "digest", "check"]
 _PREFIX = ["length", "low", "high"]
 
 
@@ -41,7 +43,8 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Conversations are compared by the roles and texts of
     their turns in order, whatever the turns' numbers; of equal ones, the smallest id stands for all ``n_copies``.
     Repeated rows count once, and rows without a ``conv_id`` belong to no conversation. A null role is ``unknown`` and
-    a null text empty. Turns without a number come last; turns that share one are ordered by role and a hash.
+    a null text empty. Turns without a number come last; those that share one go system, user, assistant,
+    other roles, and then by a hash.
     """
     return _maximal(_prefixes(_messages(turns, part_turns)))
 
@@ -56,7 +59,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     messages = _messages(turns, part_turns)
     prefixes = materialize(_prefixes(messages))
     parts = prefixes.select(*_PART, "part").distinct().join(_maximal(prefixes), "conv_id")
-    gathered = messages.groupBy(*_PART).agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "text"))).alias("turns"))
+    gathered = messages.groupBy(*_PART).agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "role", "text"))).alias("turns"))
     return _render(gathered.join(parts, _PART), template).select(
         "conv_id", "part", "n_turns", "n_copies", "text", "trained_spans"
     )
@@ -65,23 +68,20 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
 def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
     turn = F.col("turn").cast("long")
     role, text = F.coalesce(F.col("role"), F.lit("unknown")), F.coalesce(F.col("text"), F.lit(""))
-    digest = F.struct(F.xxhash64(role, text).alias("low"), F.xxhash64(F.lit(1), role, text).alias("high"))
-    # Unnumbered turns are ordered by role and digest, so the digest's leading bits divide them into stretches too.
-    stretch = F.struct(
-        turn.isNull().alias("unnumbered"),
-        F.when(turn.isNull(), role).otherwise("").alias("role"),
-        F.coalesce(F.floor(turn / part_turns), F.shiftright(digest["low"], 54)).alias("number"),
-    )
-    named = {"stretch": stretch, "unnumbered": turn.isNull(), "turn": turn, "role": role, "digest": digest, "text": text}
-    return turns.where(F.col("conv_id").isNotNull()).select("conv_id", *(v.alias(name) for name, v in named.items()))
+    speaker = F.pmod(F.array_position(F.lit(_SPEAKING_ORDER), role) - 1, F.lit(len(_SPEAKING_ORDER) + 1))
+    digest, check = F.xxhash64(role, text), F.xxhash64(F.lit(1), role, text)
+    # Unnumbered turns are ordered by speaker and digest, so the digest's leading bits divide them into stretches too.
+    stretch = F.coalesce(F.floor(turn / part_turns), _UNNUMBERED + speaker * 1024 + F.shiftright(digest, 54))
+    named = dict(stretch=stretch, turn=turn, speaker=speaker, digest=digest, check=check, role=role, text=text)
+    return turns.dropna(subset="conv_id").select("conv_id", *(value.alias(name) for name, value in named.items()))
 
 
 def _prefixes(messages: DataFrame) -> DataFrame:
     """For every turn: the ``length`` and 128-bit hash of the conversation up to it, and whether it is the ``last``."""
-    digests = messages.drop("text").distinct()
+    digests = messages.drop("role", "text").distinct()
     numbered = _running(digests, F.sum, operator.add, length=F.lit(1))
     # Each term depends on the turn's place, so that their exclusive or depends on the order of the turns.
-    terms = {half: F.xxhash64(F.col("digest")[half], "length") for half in ("low", "high")}
+    terms = {"low": F.xxhash64("digest", "length"), "high": F.xxhash64("check", "length")}
     rolled = _running(materialize(numbered.drop("part", "last")), F.bit_xor, lambda a, b: a.bitwiseXOR(b), **terms)
     return rolled.select(*_PART, "part", "last", *_PREFIX)
 
