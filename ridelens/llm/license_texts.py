@@ -42,6 +42,9 @@ MENTION_FORMS = (
     "This work is about free software, copyright and the terms of a creative trade.",
 )
 
+# Things other than licences that a work can be released or published under.
+NO_NAMES = ("a pen name", "close supervision", "", *(f"name of version {n}" for n in ("1.0", "2.0", "2.1", "3", "4.0")))
+
 # Licences of no listed family, from which the classifier learns what an unknown one looks like.
 OTHER_NAMES = (
     "Academic Free License version 3.0",

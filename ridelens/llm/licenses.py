@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridelens.llm.arrays import distinct, owners, starts_run
 from ridelens.llm.blocks import annotate, text_of
 from ridelens.llm.learning import Weights, minimize, softmax
-from ridelens.llm.license_texts import LICENSES, MENTION_FORMS, NOTICE_FORMS, OTHER_NAMES, License
+from ridelens.llm.license_texts import LICENSES, MENTION_FORMS, NO_NAMES, NOTICE_FORMS, OTHER_NAMES, License
 from ridelens.llm.words import Words, flat_characters, plain_words
 
 NONE, UNKNOWN = "none", "unknown"
@@ -159,7 +159,9 @@ def fit_license_model(
     too, since some ordinary sentences are built in.
     """
     wordings = {NONE: [], UNKNOWN: [form.format(name) for name in OTHER_NAMES for form in NOTICE_FORMS]}
+    lookalikes = [form.format(name) for name in NO_NAMES for form in NOTICE_FORMS if "license" not in form.lower()]
     for known in licenses:
+        wordings[NONE].extend(lookalikes)
         wordings.setdefault(known.family, []).extend(_notices(known))
         wordings[NONE].extend(form.format(name) for name in known.names or ["licence"] for form in MENTION_FORMS)
     grams = Grams.of([wording for some in wordings.values() for wording in some])
