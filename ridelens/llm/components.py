@@ -28,14 +28,16 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """``node`` and ``root``, the smallest node of its component, for every node that isn't that root itself.
 
     ``links`` has two integer columns; null, repeated and self links don't matter. A task holds about
-    ``links_per_task`` links. Links are united before they are shuffled, and shuffled by their larger end, so a hub's
-    links never meet in one task.
+    ``links_per_task`` links. The first round deals them out evenly and leaves each node one link per task; later rounds
+    deal by the larger end. So a hub's links never meet in one task.
     """
-    ends = links.toDF("node", "root").dropna().select(F.col("node").cast("long"), F.col("root").cast("long"))
-    forest, found = materialize_measuring(ends.mapInArrow(_unite_each_batch, LINK_COLUMNS), links=F.count("*"))
+    left, right = (F.col(end).cast("long") for end in ("left", "right"))
+    ends = links.toDF("left", "right").where(left != right).select(F.greatest(left, right), F.least(left, right))
+    forest, found = materialize_measuring(ends.toDF("node", "root").distinct(), links=F.count("*"))
+    keys = ["node", "root"]
     while found["links"]:
         tasks = math.ceil(found["links"] / links_per_task)
-        united = materialize(forest.repartition(tasks, "node").mapInArrow(_unite_all_batches, LINK_COLUMNS))
+        united, keys = materialize(forest.repartition(tasks, *keys).mapInArrow(_unite_task, LINK_COLUMNS)), ["node"]
         if tasks == 1:
             return united
         forest, found = materialize_measuring(_lift(united), links=F.count("*"), moved=F.count_if("moved"))
@@ -72,12 +74,7 @@ def _unite(links: list[Links]) -> Links:
     return nodes[below], nodes[parent[below]]
 
 
-def _unite_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _unite_all_batches([batch])
-
-
-def _unite_all_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unite_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield spanning_links((batch["node"].to_numpy(), batch["root"].to_numpy()) for batch in batches)
 
 
