@@ -32,7 +32,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
-    """Partitions for rows that are read many times: as many as there are cores, within the bounds on rows per task."""
+    """Partitions for rows that are read many times: as many as there are cores, within the bounds on rows per task.
+
+    Not for the rows that MLlib learns from; see ``in_fixed_order`` in ``operators.splits``.
+    """
     cores = spark.sparkContext.defaultParallelism
     return max(1, min(cores, math.ceil(rows / fewest_rows)), math.ceil(rows / most_rows))
 

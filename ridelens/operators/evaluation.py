@@ -115,14 +115,13 @@ def fit_statistics(fits: DataFrame) -> DataFrame:
         fits.select(
             "route",
             "training_days",
-            "spike_days",
             (F.size("coefficients") + 1).alias("parameters"),
             F.size("residuals").alias("observations"),
             F.posexplode("residuals").alias("place", "residual"),
         )
         .withColumn("centred", residual - F.avg(residual).over(route))
         .withColumn("day_before", F.lag(centred).over(route.orderBy(place)))
-        .groupBy("route", "training_days", "spike_days", "observations", "parameters")
+        .groupBy("route", "training_days", "observations", "parameters")
         .agg(
             F.avg(residual**2).alias("residual_variance"),
             ratio_to_variance(F.sum(centred * F.col("day_before")) / n, 1).alias("lag_1_correlation"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.dates import SUNDAY
 from ridelens.operators.arima import Model, Order
-from ridelens.operators.series import tame_spikes
 from ridelens.schemas import MEASURES
 
 STANDARD_ORDER = Order(ar=2, diff=1, ma=4, seasonal_ar=1, seasonal_diff=1, seasonal_ma=1, period=12, constant=True)
@@ -35,11 +34,13 @@ OK, TOO_SHORT, FAILED = "ok", "too_short", "failed"
 # Tasks among which one route's grid is dealt out.
 _GRID_SHARES = 9
 
+# Groups are hashed to tasks and differ in cost, so with one task per core most cores would wait for the unluckiest.
+_TASKS_PER_CORE = 4
+
 _FIT_COLUMNS = {
     "route": "string",
     "series_days": "bigint",
     "training_days": "bigint",
-    "spike_days": "bigint",
     "status": "string",
     "problem": "string",
     "dates": "array<date>",
@@ -91,7 +92,7 @@ def sarimax_fit(
         training, steps = days[days["is_training"]], days[days["step"].notna()]
         row = dict.fromkeys(_FIT_COLUMNS)
         row.update(route=days["route"].iloc[0], series_days=days["sessions"].count(), training_days=len(training))
-        row.update(status=TOO_SHORT, spike_days=(training["demand"] != training["sessions"]).sum())
+        row.update(status=TOO_SHORT)
         if len(training) >= min_days:
             actual = [None if pd.isna(sessions) else int(sessions) for sessions in steps["sessions"]]
             row.update(dates=steps["date"].tolist(), actual=actual)
@@ -105,7 +106,7 @@ def sarimax_fit(
 
     # Counts outside training don't reach the model at all, unless it is to predict from them one step at a time.
     known = F.col("is_training") | F.lit(one_step)
-    prepared = tame_spikes(_fill_measures(series), known, "demand")
+    prepared = _fill_measures(series).withColumn("demand", F.when(known, F.col("sessions").cast("double")))
     return _apply(prepared, ["route"], fit_route, ", ".join(map(" ".join, _FIT_COLUMNS.items())))
 
 
@@ -176,7 +177,7 @@ def _apply(rows: DataFrame, keys: list[str], work: Callable[[pd.DataFrame], pd.D
     key of their own, because a repartition by a key that the rows are already partitioned by is optimised away.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    dealt = rows.withColumn("task_key", F.xxhash64(*keys)).repartition(cores, "task_key")
+    dealt = rows.withColumn("task_key", F.xxhash64(*keys)).repartition(_TASKS_PER_CORE * cores, "task_key")
     return dealt.groupBy("task_key", *keys).applyInPandas(work, schema)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -15,26 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.labels import POPULARITY_LEVELS
-from ridelens.layout import collect_at_most, local_table, task_count
+from ridelens.layout import local_table
 from ridelens.operators.correlation import target_correlation
-from ridelens.operators.series import tame_spikes
-from ridelens.operators.splits import SEED, impute_median, learn_medians
+from ridelens.operators.ranking import rank_descending
+from ridelens.operators.splits import FOREST_PARTITIONS, SEED, impute_median, in_fixed_order, learn_medians
 from ridelens.schemas import MEASURES
 from ridelens.session import concurrently
 from ridelens.workspace import cached, materialize, materialize_measuring
 
 TREES = 100
 DEPTH = 6
+RANKING_DEPTH = 5
+BOOTSTRAP_SHARES = 8
 
 _TARGET = "total_sessions_daily"
 _DEMAND_FEATURES = {**{name: name for name in MEASURES}, "route": "route_level", "day_of_week": "day_of_week"}
 
-# Every node of a classification tree keeps a count per class; a tree gets this many counts at the depth chosen for it.
-_COUNTS_PER_TREE = 16_384
-
-# With more distinct daily totals than this, demand has to be learned as a quantity, by regress_demand.
-_MOST_CLASSES = 100_000
-
 
 class ForestResult(NamedTuple):
     """``(route, date, is_test, actual, predicted)`` rows, and ``(feature, importance)`` rows."""
@@ -43,40 +38,38 @@ class ForestResult(NamedTuple):
     importances: DataFrame
 
 
-def weather_importance(days: DataFrame, trees: int = TREES, depth: int | None = None, seed: int = SEED) -> DataFrame:
+def weather_importance(days: DataFrame, trees: int = TREES, depth: int = RANKING_DEPTH, seed: int = SEED) -> DataFrame:
     """Rank the measures by their Gini importance for daily sessions, each distinct count being a class.
 
     ``days`` are the rows of ``weighted_route_days``: rides that share a day and a count are one weighted example, so
-    the forests' work doesn't grow with the rides. One forest draws a bootstrap sample of them for each tree; the trees
-    of the other see them all and differ only in the measures tried at each split. Without a ``depth``, trees are as
-    deep as the number of classes leaves memory for.
+    the forests' work doesn't grow with the rides. The trees of one forest see them all and differ only in the measures
+    tried at each split. The other draws a bootstrap sample for each tree, for which every example is cut into
+    ``BOOTSTRAP_SHARES`` equal shares, or into single rides if it has fewer; like a bootstrap of rides, that hardly ever
+    leaves out a busy day whole. More classes never make the trees shallower; MLlib then splits fewer nodes per pass.
     """
     spark, training = days.sparkSession, days.where(F.col("training_rows") > 0)
-    count, medians, classes, correlations = concurrently(
+    medians, (labels, found), correlations = concurrently(
         spark,
-        training.count,
         lambda: learn_medians(training, MEASURES, "training_rows"),
-        lambda: sorted(collect_at_most(training.select(_TARGET).distinct(), _MOST_CLASSES, "different daily totals")),
+        lambda: materialize_measuring(_class_numbers(training), classes=F.count("*")),
         lambda: dict(target_correlation(days, MEASURES, _TARGET, "rows").collect()),
     )
     forest = randomized = [0.0] * len(MEASURES)
-    if len(classes) > 1:
-        labels = local_table(spark, [(*row, n) for n, row in enumerate(classes)], f"{_TARGET} bigint, label int")
+    if found["classes"] > 1:
         examples = (
             impute_median(training, medians, otherwise=0.0)
-            .join(labels, _TARGET)
-            .groupBy("date", "label", *MEASURES)
+            .groupBy("date", _TARGET, *MEASURES)
             .agg(F.sum("training_rows").alias("weight"))
+            .join(labels, _TARGET)
         )
-        depth = depth or min(max(int(math.log2(_COUNTS_PER_TREE / len(classes))) - 1, 3), DEPTH)
         settings = dict(numTrees=trees, maxDepth=depth, maxBins=16, featureSubsetStrategy="sqrt", seed=seed)
 
         def importances(rows: DataFrame, bootstrap: bool) -> list[float]:
-            model = RandomForestClassifier(bootstrap=bootstrap, weightCol="weight", **settings).fit(rows)
-            return model.featureImportances.toArray().tolist()
+            learner = RandomForestClassifier(bootstrap=bootstrap, weightCol="weight", **settings)
+            return learner.fit(_in_shares(rows) if bootstrap else rows).featureImportances.toArray().tolist()
 
-        prepared = _with_classes(_assemble(examples, MEASURES), len(classes))
-        with cached(_in_fixed_order(prepared, count, "date", "label")) as rows:
+        prepared = _with_classes(_assemble(examples, MEASURES), found["classes"])
+        with cached(in_fixed_order(prepared, FOREST_PARTITIONS, "date", "label")) as rows:
             fits = (partial(importances, rows, bootstrap) for bootstrap in (True, False))
             forest, randomized = concurrently(spark, *fits)
     ranked = sorted(zip(MEASURES, forest, randomized), key=lambda entry: (-entry[1], entry[0]))
@@ -90,7 +83,7 @@ def weather_importance(days: DataFrame, trees: int = TREES, depth: int | None =
 def regress_demand(days: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> ForestResult:
     """Learn ``sessions`` from the weather, route and weekday of the days without ``is_test``, and predict all days."""
     learner = RandomForestRegressor(**_demand_settings(trees, depth, seed))
-    labelled = tame_spikes(days, ~F.col("is_test"), "label").withColumnRenamed("sessions", "actual")
+    labelled = days.withColumn("label", F.col("sessions").cast("double")).withColumnRenamed("sessions", "actual")
     return _learn_demand(labelled, learner, F.col("prediction"))
 
 
@@ -124,7 +117,7 @@ def _learn_demand(days: DataFrame, learner: Estimator, predicted: Column) -> For
     if seen["count"]:
         filled = impute_median(days, learn_medians(days.where("NOT is_test"), columns), otherwise=0.0)
         examples = _assemble(filled, columns)
-        with cached(_in_fixed_order(examples.where("NOT is_test"), seen["count"], "route", "date")) as training:
+        with cached(in_fixed_order(examples.where("NOT is_test"), FOREST_PARTITIONS, "route", "date")) as training:
             model = learner.fit(training)
         importances = model.featureImportances.toArray().tolist()
         # Averaging over trees can overshoot the range of the labels by a rounding error.
@@ -147,7 +140,11 @@ def _with_classes(rows: DataFrame, count: int) -> DataFrame:
     return rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": count}})
 
 
-def _in_fixed_order(rows: DataFrame, count: int, *keys: str) -> DataFrame:
-    """MLlib draws its samples per partition, so a repeatable fit needs a repeatable layout."""
-    tasks = task_count(rows.sparkSession, count, fewest_rows=4_000, most_rows=200_000)
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+def _in_shares(examples: DataFrame) -> DataFrame:
+    shares = F.least("weight", F.lit(BOOTSTRAP_SHARES)).cast("int")
+    return examples.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / shares, shares)))
+
+
+def _class_numbers(days: DataFrame) -> DataFrame:
+    ranked = rank_descending(days.select(_TARGET).distinct(), _TARGET, _TARGET)
+    return ranked.select(_TARGET, (F.col("rank") - 1).alias("label"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-# The most sums that are fetched. What is derived from them goes out to every task, so this bounds that too.
+# The most non-zero sums that are fetched. What is derived from them goes out to every task, so this bounds that too.
 MOST_SUMS = 30_000_000
 
 # Up to this many partial sums are fetched as they are, which spares an iteration its shuffle.
@@ -34,6 +34,28 @@ class Moments(NamedTuple):
         return Moments(*(values[chosen] for values in self))
 
 
+class GroupSums(NamedTuple):
+    """The sums behind :class:`Moments`, without the zeros: few riders use more than a handful of the routes.
+
+    They are the non-zero cells, by ascending ``places``, of a matrix with one row per group, which holds the group's
+    size, then its sum of each feature, then its sum of each feature's square.
+    """
+
+    dimensions: int
+    places: np.ndarray
+    totals: np.ndarray
+
+    def moments(self, first: int, end: int) -> Moments:
+        """Spell out the groups from ``first`` up to ``end``."""
+        width = 1 + 2 * self.dimensions
+        chosen = slice(*np.searchsorted(self.places, [first * width, end * width]))
+        groups, row = np.unique(self.places[chosen] // width, return_inverse=True)
+        sums = np.zeros((len(groups), width))
+        sums[row, self.places[chosen] % width] = self.totals[chosen]
+        means, squares = np.hsplit(sums[:, 1:] / sums[:, :1], 2)
+        return Moments(groups, sums[:, 0].astype(np.int64), means, (squares - means**2).clip(0))
+
+
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One row per point and one column per centre."""
     return (_squared_norms(points)[:, None] - 2 * (points @ centres.T) + _squared_norms(centres)).clip(0)
@@ -66,39 +88,44 @@ def map_points(rows: DataFrame, compute: Callable[[np.ndarray], Sequence], colum
 def group_moments(
     rows: DataFrame, dimensions: int, group_of: Callable[[np.ndarray], np.ndarray], most_groups: int
 ) -> Moments:
+    """The moments of a few groups; see :func:`group_sums`."""
+    return group_sums(rows, dimensions, group_of, most_groups).moments(0, most_groups)
+
+
+def group_sums(
+    rows: DataFrame, dimensions: int, group_of: Callable[[np.ndarray], np.ndarray], most_groups: int
+) -> GroupSums:
     """Summarise the points by the group numbers that ``group_of`` gives, one row of them per grouping.
 
     Each task sums its own points, so a huge group costs no more than a small one. The sums are of whole numbers, and
     so come out the same however the points are laid out.
     """
+    width = 1 + 2 * dimensions
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups, sums = np.zeros(0, np.int64), np.zeros((0, 1 + 2 * dimensions))
+        sums = np.zeros(0, np.int64), np.zeros(0)
         for batch in batches:
             points = _matrix(batch)
-            terms = np.column_stack([np.ones(len(points)), points, points**2])
-            parts = [(groups, sums), *(_sum_by(numbers, terms) for numbers in np.atleast_2d(group_of(points)))]
-            groups, sums = _sum_by(*map(np.concatenate, zip(*parts)))
-        row, term = np.nonzero(sums)
-        yield pa.record_batch([groups[row], term, sums[row, term]], names=["group", "term", "total"])
-
-    totals = rows.select("point").mapInArrow(partial_sums, "group bigint, term bigint, total double")
-    if rows.rdd.getNumPartitions() * most_groups * (1 + 2 * dimensions) > _FEW_SUMS:
-        totals = totals.groupBy("group", "term").agg(F.sum("total").alias("total")).limit(MOST_SUMS + 1)
-    group, term, total = (column.to_numpy() for column in totals.toArrow().columns)
-    groups, row = np.unique(group, return_inverse=True)
-    if len(groups) * (1 + 2 * dimensions) > MOST_SUMS:
+            row, feature = np.nonzero(points)
+            owners = np.concatenate([np.arange(len(points)), row, row])
+            terms = np.concatenate([np.zeros(len(points), int), 1 + feature, 1 + dimensions + feature])
+            values = np.concatenate([np.ones(len(points)), points[row, feature], points[row, feature] ** 2])
+            parts = [sums, *((numbers[owners] * width + terms, values) for numbers in np.atleast_2d(group_of(points)))]
+            sums = _sum_by(*map(np.concatenate, zip(*parts)))
+        yield pa.record_batch(list(sums), names=["place", "total"])
+
+    totals = rows.select("point").mapInArrow(partial_sums, "place bigint, total double")
+    if rows.rdd.getNumPartitions() * most_groups * width > _FEW_SUMS:
+        totals = totals.groupBy("place").agg(F.sum("total").alias("total")).limit(MOST_SUMS + 1)
+    places, total = _sum_by(*(column.to_numpy() for column in totals.toArrow().columns))
+    if len(places) > MOST_SUMS:
         raise ValueError(f"Summarising points of {dimensions} features takes more than {MOST_SUMS} sums")
-    sums = np.zeros((len(groups), 1 + 2 * dimensions))
-    np.add.at(sums, (row, term), total)
-    means, squares = np.hsplit(sums[:, 1:] / sums[:, :1], 2)
-    return Moments(groups, sums[:, 0].astype(np.int64), means, (squares - means**2).clip(0))
+    return GroupSums(dimensions, places, total)
 
 
-def _sum_by(groups: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(groups, kind="stable")
-    distinct, starts = np.unique(groups[order], return_index=True)
-    return distinct, np.add.reduceat(terms[order], starts)
+def _sum_by(places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, numbers = np.unique(places, return_inverse=True)
+    return distinct, np.bincount(numbers, values).astype(float)
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.numbers import percent
 from ridelens.joins import join_lookup
-from ridelens.layout import collect_at_most, local_table, task_count
+from ridelens.layout import collect_at_most, local_table
 from ridelens.operators.points import MOST_SUMS, Moments, group_moments, map_points, nearest
 from ridelens.operators.profiles import RiderPoints, point_features
-from ridelens.operators.splits import SEED
+from ridelens.operators.splits import SEED, SEGMENT_PARTITIONS, in_fixed_order
 from ridelens.operators.usage import count_sessions, rank_stops
 from ridelens.session import concurrently
 from ridelens.workspace import cached
@@ -95,13 +95,8 @@ def count_distinct_points(points: RiderPoints) -> int:
 
 
 def fit_kmeans(points: RiderPoints, counts: Sequence[int], seed: int = SEED) -> list[Fit]:
-    """Fit MLlib's k-means for each number of segments, side by side on one cached copy of the points.
-
-    MLlib draws its start from partitions, so the points are put in an order that depends on nothing but themselves.
-    """
-    spark = points.rows.sparkSession
-    tasks = task_count(spark, points.count, fewest_rows=20_000, most_rows=500_000)
-    ordered = points.rows.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    """Fit MLlib's k-means for each number of segments, side by side on one cached copy of the points."""
+    spark, ordered = points.rows.sparkSession, in_fixed_order(points.rows, SEGMENT_PARTITIONS, "user_id")
 
     def fit(features: DataFrame, k: int) -> Fit:
         if k == 1 or points.all_equal:

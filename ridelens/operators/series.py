@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import season
 from ridelens.operators.usage import count_sessions
 from ridelens.schemas import MEASURES
 
-# A spike tops the days around it by this many times the range that holds 80% of its route's days.
-SPIKE_RANGES = 10
-
 
 def route_days(rides: DataFrame, weather: DataFrame) -> DataFrame:
     """Sessions and measures per route and date. Dates without rides or without a weather row are left out."""
@@ -42,16 +39,9 @@ def pooled_series(days: DataFrame) -> DataFrame:
     )
 
 
-def tame_spikes(days: DataFrame, known: Column, name: str) -> DataFrame:
-    """Add what a model should learn from: the sessions of ``known`` days, with freak days levelled; else null.
-
-    One day of a stuck card reader can outweigh years in a least-squares fit. Such a day takes the median of the week
-    around it. A lasting rise moves that median too, and is kept. Days that aren't known influence nothing.
-    """
-    route, sessions = Window.partitionBy("route", known), F.when(known, F.col("sessions")).cast("double")
-    usual = F.percentile(sessions, 0.5).over(route.orderBy("date").rowsBetween(-3, 3))
-    usual_range = F.percentile(sessions, 0.9).over(route) - F.percentile(sessions, 0.1).over(route) + 1
-    return days.withColumn(name, F.when(sessions > usual + SPIKE_RANGES * usual_range, usual).otherwise(sessions))
+def as_one_route(days: DataFrame, name: str) -> DataFrame:
+    """Add up the :func:`route_days` of several routes as if they were one route of that name."""
+    return days.groupBy(F.lit(name).alias("route"), "date", *MEASURES).agg(F.sum("sessions").alias("sessions"))
 
 
 def sessions_by_sky(days: DataFrame) -> DataFrame:

@@ -15,18 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.layout import local_table
-from ridelens.operators.points import MOST_SUMS, Moments, group_moments, least, map_points, nearest, squared_distances
+from ridelens.operators.points import GroupSums, Moments, group_sums, least, map_points, nearest, squared_distances
 from ridelens.operators.profiles import RiderPoints
 from ridelens.operators.segments import count_distinct_points, fit_kmeans, segment_moments
 from ridelens.operators.splits import SEED
 
 ALL_RIDERS = -1
 
-# A cell is one distance shell around a segment's anchor, in the direction of one feature. With very many
-# features several share a direction, so that the cells' moments still fit in memory.
+# A cell is one distance shell around a segment's anchor, in one of a fixed number of directions. A rider's direction
+# is that of the feature in which they exceed the anchor most.
 _SHELLS_PER_DOUBLING = 4
 _SHELLS = 256
-_USUAL_SHELLS = 32
 _DIRECTIONS = 64
 _CELLS_PER_SEGMENT = _SHELLS * _DIRECTIONS
 
@@ -56,19 +55,18 @@ def mean_silhouettes(points: RiderPoints, models: Sequence[np.ndarray]) -> DataF
     Cluster -1 stands for all riders. Means are typically within 0.002 of the exact ones overall and 0.02 per segment.
     """
     stride = max(map(len, models)) * _CELLS_PER_SEGMENT
-    sums_per_direction = sum(map(len, models)) * _USUAL_SHELLS * (1 + 2 * points.dimensions)
-    directions = min(max(MOST_SUMS // (1 + sums_per_direction), 1), _DIRECTIONS)
 
     def cells_of(batch: np.ndarray) -> np.ndarray:
-        return np.array([n * stride + _cell(batch, anchors, directions) for n, anchors in enumerate(models)])
+        return np.array([n * stride + _cell(batch, anchors) for n, anchors in enumerate(models)])
 
-    cells = group_moments(points.rows, points.dimensions, cells_of, len(models) * stride)
-    by_model = [cells.only(cells.groups // stride == number) for number in range(len(models))]
+    cells = group_sums(points.rows, points.dimensions, cells_of, len(models) * stride)
+    filled = np.unique(cells.places // (1 + 2 * points.dimensions) // _CELLS_PER_SEGMENT)
+    by_model = [filled[filled * _CELLS_PER_SEGMENT // stride == number] for number in range(len(models))]
 
     def score(batch: np.ndarray) -> list:
         columns = []
-        for own_cells, model_cells in zip(cells_of(batch), by_model):
-            columns += [own_cells % stride // _CELLS_PER_SEGMENT, _cell_silhouettes(batch, own_cells, model_cells)]
+        for own, segments in zip(cells_of(batch), by_model):
+            columns += [own % stride // _CELLS_PER_SEGMENT, _cell_silhouettes(batch, own, segments, cells)]
         return columns
 
     numbers = range(len(models))
@@ -99,23 +97,24 @@ def select_k(points: RiderPoints, counts: Sequence[int] = range(2, 11), seed: in
     return local_table(points.rows.sparkSession, rows, columns)
 
 
-def _cell(batch: np.ndarray, anchors: np.ndarray, directions: int) -> np.ndarray:
+def _cell(batch: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     cluster = nearest(batch, anchors)
     offsets = batch - anchors[cluster]
     shell = (np.log2(1 + np.linalg.norm(offsets, axis=1)) * _SHELLS_PER_DOUBLING).astype(int)
-    return (cluster * _SHELLS + shell) * _DIRECTIONS + offsets.argmax(axis=1) % directions
+    return (cluster * _SHELLS + shell) * _DIRECTIONS + offsets.argmax(axis=1) % _DIRECTIONS
 
 
-def _cell_silhouettes(batch: np.ndarray, own_cells: np.ndarray, cells: Moments) -> Sequence:
-    segments, starts = np.unique(cells.groups // _CELLS_PER_SEGMENT, return_index=True)
+def _cell_silhouettes(batch: np.ndarray, own: np.ndarray, segments: np.ndarray, sums: GroupSums) -> Sequence:
+    """Only one segment's cells are spelled out at a time."""
     if len(segments) < 2:
         return [None] * len(batch)
-    own, step = np.searchsorted(cells.groups, own_cells), 1 + _BLOCK // len(cells.groups)
-    blocks = (slice(start, start + step) for start in range(0, len(batch), step))
-    to_cells = (_distance_sums(batch[rows], own[rows], cells) for rows in blocks)
-    sums = np.vstack([np.add.reduceat(block, starts, axis=1) for block in to_cells])
-    sizes = np.add.reduceat(cells.sizes, starts)
-    return _silhouettes(sums / sizes, np.searchsorted(segments, own_cells // _CELLS_PER_SEGMENT), sizes)[1]
+    means, sizes = np.empty((len(batch), len(segments))), np.empty(len(segments), int)
+    for column, segment in enumerate(segments):
+        cells = sums.moments(segment * _CELLS_PER_SEGMENT, (segment + 1) * _CELLS_PER_SEGMENT)
+        sizes[column], step = cells.sizes.sum(), 1 + _BLOCK // len(cells.groups)
+        for rows in (slice(start, start + step) for start in range(0, len(batch), step)):
+            means[rows, column] = _distance_sums(batch[rows], own[rows], cells).sum(axis=1) / sizes[column]
+    return _silhouettes(means, np.searchsorted(segments, own // _CELLS_PER_SEGMENT), sizes)[1]
 
 
 def _distance_sums(batch: np.ndarray, own: np.ndarray, cells: Moments) -> np.ndarray:
@@ -129,7 +128,8 @@ def _distance_sums(batch: np.ndarray, own: np.ndarray, cells: Moments) -> np.nda
     along = batch**2 @ variances.T - 2 * batch @ (means * variances).T + (means**2 * variances).sum(axis=1)
     square_variance = 4 * along.clip(0) + 2 * (variances**2).sum(axis=1)
     # A rider's own cell holds one zero distance, and the others vary only if there are at least two of them.
-    here, size = (np.arange(len(batch)), own), cells.sizes[own]
+    here = np.nonzero(own[:, None] == cells.groups)
+    size = cells.sizes[here[1]]
     square_variance[here] *= (size - 2).clip(0) / size
     inflation = np.sqrt(np.sqrt(1 + square_variance / np.maximum(mean_square**2, 1e-30)))
     mean_square[here] *= (size - 1) / size

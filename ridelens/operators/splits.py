@@ -13,6 +13,11 @@ SEED = 28
 TEST_FRACTION = 0.2
 TRAIN, TEST = "train", "test"
 
+# Session settings, with their defaults, for the number of partitions that each kind of model is fitted on.
+SEGMENT_PARTITIONS = "spark.ridelens.segmentPartitions"
+FOREST_PARTITIONS = "spark.ridelens.forestPartitions"
+MODEL_PARTITIONS = {SEGMENT_PARTITIONS: 8, FOREST_PARTITIONS: 4}
+
 
 def is_drawn(keys: Sequence[str], fraction: float = TEST_FRACTION, seed: int = SEED) -> Column:
     """Whether a row is in a random ``fraction``. That depends on its keys and the seed alone, never on other rows."""
@@ -78,3 +83,13 @@ def imputation_report(days: DataFrame, medians: Mapping[str, float | None], weig
 
 def _side(is_test: Column) -> Column:
     return F.when(is_test, TEST).otherwise(TRAIN)
+
+
+def in_fixed_order(rows: DataFrame, setting: str, *keys: str) -> DataFrame:
+    """Lay training rows out by their keys, in as many partitions as one of the ``MODEL_PARTITIONS`` settings says.
+
+    MLlib draws its random numbers per partition, so that number is part of a model just as its seed is. It is never
+    derived from the cores or the data.
+    """
+    partitions = int(rows.sparkSession.conf.get(setting, str(MODEL_PARTITIONS[setting])))
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)

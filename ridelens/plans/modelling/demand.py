@@ -9,7 +9,7 @@ from ridelens.joins import join_lookup
 from ridelens.operators import forests, splits
 from ridelens.operators.enrichment import weighted_route_days
 from ridelens.operators.evaluation import forecast_metrics
-from ridelens.operators.forests import DEPTH, TREES
+from ridelens.operators.forests import DEPTH, RANKING_DEPTH, TREES
 from ridelens.operators.popularity import daily_popularity
 from ridelens.operators.splits import SEED, TEST_FRACTION
 from ridelens.operators.usage import count_sessions
@@ -47,7 +47,7 @@ def rank_weather_drivers(
     inputs: Inputs,
     output: str | None = None,
     trees: int = TREES,
-    depth: int | None = None,
+    depth: int = RANKING_DEPTH,
     seed: int = SEED,
 ) -> DataFrame:
     """Rank the 12 measures by how much they explain daily route demand, by two tree ensembles and by correlation.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ridelens.operators import evaluation, forecasting
 from ridelens.operators.arima import Order
 from ridelens.operators.forecasting import CHECK_DAYS, HORIZON, STANDARD_ORDER, hold_out, predictions, sarimax_fit
-from ridelens.operators.selection import on_route
+from ridelens.operators.selection import match_route, on_route
+from ridelens.operators.series import as_one_route
 from ridelens.operators.usage import count_sessions
 from ridelens.plans.inputs import MAIN_ROUTE, read_rides, read_route_days, read_weather
 from ridelens.session import concurrently
@@ -41,6 +42,22 @@ def write_forecasts(days: DataFrame, folder: str, steps: int = HORIZON, order: O
     return store_all(outputs, folder)["forecasts"]
 
 
+def selected_route_forecast(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    pattern: str = MAIN_ROUTE,
+    steps: int = HORIZON,
+    order: Order = STANDARD_ORDER,
+) -> DataFrame:
+    """Forecast the pooled daily sessions of the routes that a regular expression finds, such as a whole corridor.
+
+    The pattern stands in ``route``. Result and stored tables are those of ``forecast_route_demand``.
+    """
+    days = as_one_route(match_route(read_route_days(spark, inputs), pattern), pattern)
+    return write_forecasts(days, output_folder(spark, output, "pooled-forecast"), steps, order)
+
+
 def forecast_accuracy(
     spark: SparkSession, inputs: Inputs, steps: int = HORIZON, order: Order = STANDARD_ORDER
 ) -> DataFrame:

@@ -14,9 +14,9 @@ from ridelens.operators.selection import filter_in
 from ridelens.operators.splits import SEED
 from ridelens.plans.inputs import MAIN_ROUTE, SECOND_ROUTE, read_rides
 from ridelens.session import concurrently
-from ridelens.sources.sinks import store, store_all
+from ridelens.sources.sinks import store_all
 from ridelens.sources.tables import Inputs
-from ridelens.workspace import output_folder
+from ridelens.workspace import materialize, output_folder
 
 
 def segment_riders(
@@ -36,16 +36,16 @@ def write_segments(rides: DataFrame, folder: str, k: int = SEGMENTS, seed: int =
     (points, model), stops = concurrently(
         spark, lambda: _fit(rides, k, seed), lambda: profiles.distinct_values(rides, "boarding_stop")
     )
-    labels = store(model.label(points.rows), f"{folder}/labels")
-    described = model.label(profiles.with_profile(points)).drop("distance")
-    described = profiles.with_stop_counts(described, profiles.stop_profiles(rides, stops))
+    labelled = materialize(model.label(profiles.with_profile(points)))
+    labels = labelled.select("user_id", "sessions", "cluster", "distance")
+    described = profiles.with_stop_counts(labelled.drop("distance"), profiles.stop_profiles(rides, stops))
     outputs = {
+        "labels": labels,
         "profiles": profiles.widen(described, route=points.routes, stop=stops),
         "centres": model.to_table(spark).coalesce(1),
         "summary": segments.cluster_summary(labels),
     }
-    store_all(outputs, folder)
-    return labels
+    return store_all(outputs, folder)["labels"]
 
 
 def choose_segment_count(

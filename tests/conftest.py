@@ -9,12 +9,13 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving shows up any place where local times are mistaken for instants.
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("ridelens tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -69,3 +70,14 @@ def setting(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def cores(spark, setting, monkeypatch):
+    """Lays work out as a cluster of so many cores would."""
+
+    def pretend(count):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", count)
+        setting("spark.sql.shuffle.partitions", str(count))
+
+    return pretend

@@ -5,7 +5,11 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
+from ridelens.operators import forests
 from ridelens.plans.modelling import demand
 from ridelens.schemas import MEASURES
 from tests.support import MONDAY, assert_same_rows, boarding, rows_of, stated, weather_day
@@ -67,6 +71,43 @@ def test_the_planted_measure_ranks_first(spark, tables):
     assert not unused[importances.columns].to_numpy().any()
 
 
+def route_days(spark, routes, days, total):
+    """Route days with random weather, and daily totals that an expression makes of it and of the route's ``size``."""
+    weather = (f"pmod(xxhash64(id div {routes}, '{name}'), 1000) / 1000 AS {name}" for name in MEASURES)
+    keys = f"string(id % {routes}) AS route", f"date_from_unix_date(int(id div {routes})) AS date", f"id % {routes} AS size"
+    counts = dict.fromkeys(["total_sessions_daily", "sessions", "rows", "training_rows"], F.expr(f"bigint({total})"))
+    return spark.range(routes * days).selectExpr(*keys, *weather).withColumns(counts)
+
+
+def test_the_planted_measure_ranks_first_among_many_classes(spark):
+    days = route_days(spark, 150, 60, "1 + 4 * size + floor(4 * snow)")
+    assert days.select("sessions").distinct().count() == 600
+    ranking = forests.weather_importance(days, trees=20).toPandas().set_index("feature")
+    assert list(ranking[["forest_importance", "randomized_importance"]].idxmax()) == ["snow", "snow"]
+
+
+def test_weighted_days_rank_the_measures_like_a_forest_over_single_rides(spark):
+    days = route_days(spark, 2, 300, "5 + size + 2 * floor(2 * rain) + 4 * floor(6 * snow)")
+    rides = days.selectExpr(*MEASURES, "sessions - 5 AS label", "explode(sequence(1, sessions))")
+    forest = RandomForestClassifier(numTrees=100, maxDepth=forests.RANKING_DEPTH, maxBins=16, seed=1)
+    by_rides = forest.fit(VectorAssembler(inputCols=MEASURES, outputCol="features").transform(rides)).featureImportances
+    weighted = dict(rows_of(forests.weather_importance(days), "feature", "forest_importance"))
+    by_days = [weighted[name] for name in MEASURES]
+    assert by_days == pytest.approx(by_rides.toArray().tolist(), abs=0.06)
+    for importances in (by_days, by_rides.toArray()):
+        assert [MEASURES[place] for place in np.argsort(importances)[-2:]] == ["rain", "snow"]
+
+
+def test_forests_are_the_same_on_any_number_of_cores(spark, cores):
+    def fitted(count):
+        cores(count)
+        days = route_days(spark, 30, 300, "1 + size + 9 * rain").withColumn("is_test", F.lit(False)).repartition(count)
+        return rows_of(forests.regress_demand(days, trees=3).predictions), rows_of(forests.weather_importance(days, 3))
+
+    for one, many in zip(fitted(1), fitted(6)):
+        assert_same_rows(one, many)
+
+
 def test_the_ranking_is_repeatable_and_its_correlations_are_those_of_the_enriched_rows(spark, awkward_tables, setting):
     ranking = demand.rank_weather_drivers(spark, awkward_tables, trees=5)
     matrix = stated("weather_correlation_matrix", awkward_tables)[1]

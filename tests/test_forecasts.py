@@ -121,18 +121,40 @@ def test_one_step_predictions_beat_the_day_before(spark, larger_sample, series):
     assert 0.4 * rmse(changes) < rmse(found["actual"] - found["predicted"]) < 0.85 * rmse(changes)
 
 
-def test_held_out_counts_and_freak_days_do_not_sway_a_forecast(spark, tables):
+def test_held_out_counts_do_not_sway_a_forecast(spark, tables):
     usual = noisy(160)
-    day = np.arange(160)
-    routes = dict(Usual=usual, Surge=usual + 500 * (day >= 130), Freak=usual + 9000 * (day == 120))
+    routes = dict(Usual=usual, Surge=usual + 500 * (np.arange(160) >= 130))
     inputs = tables(**planted(routes | dict(Steady=[3] * 130, Short=usual[:129])))
     found = forecasts.forecast_route_demand(spark, inputs).toPandas().pivot(index="step", columns="route")["predicted"]
     assert set(found) == {*routes, "Steady"}
     assert list(found["Surge"]) == list(found["Usual"])
-    assert list(found["Freak"]) == pytest.approx(list(found["Usual"]), abs=3)
     assert list(found["Steady"]) == pytest.approx([3] * 30, abs=1e-4)
 
 
+def test_a_peak_on_every_twelfth_day_is_forecast(spark, tables):
+    daily = np.random.default_rng(1).integers(19, 22, 240) + 60 * (np.arange(240) % 12 == 0)
+    found = forecasts.forecast_route_demand(spark, tables(**planted(dict(Market=daily)))).toPandas()
+    assert rmse(found["actual"] - found["predicted"]) < 1.5 * rmse(daily[-30:] - np.resize(daily[-42:-30], 30))
+
+
+def test_the_effect_of_rare_snow_is_recovered(spark, tables):
+    draw = np.random.default_rng(3)
+    snow = 10.0 * (draw.random(len(DAYS)) < 0.06)
+    rows = planted(dict(A=draw.integers(19, 22, len(DAYS)) + 6 * snow.astype(int)))
+    rows["daily_weather"] = [weather_day(day, snow=cm) for day, cm in zip(DAYS, snow)]
+    term = forecasts.sarimax_model_report(spark, tables(**rows)).where("term = 'snow'").first()
+    assert term.coefficient == pytest.approx(6, abs=0.1) and term.p_value < 1e-6
+
+
+def test_the_routes_of_a_pattern_are_forecast_as_their_sum(spark, tables):
+    north, south = noisy(150), noisy(150, seed=1)
+    inputs = tables(**planted({"41N": north, "41S": south, "Both": north + south}))
+    pooled = forecasts.selected_route_forecast(spark, inputs, pattern="^41")
+    summed = forecasts.forecast_route_demand(spark, inputs).where("route = 'Both'")
+    assert rows_of(pooled.drop("route")) == rows_of(summed.drop("route"))
+    assert rows_of(pooled, "route") == [("^41",)] * 30
+
+
 def test_a_failed_route_is_listed_and_stops_no_other(spark, tables, output):
     inputs = tables(**planted(dict(Long=noisy(300), Failing=noisy(140))))
     found = forecasts.forecast_route_demand(spark, inputs, output, order=Order(seasonal_diff=1, period=105))
