@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,13 +27,16 @@ def is_time(text: Column) -> Column:
     return text.rlike(_CLOCK_TEXT)
 
 
-def try_parse_time(text: Column) -> Column:
-    """The seconds since midnight of text that :func:`is_time`. Anything else becomes null."""
+def try_parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
+    """The seconds since midnight of text that :func:`is_time`, or that fits one of the Spark patterns; else null."""
     clock = F.trim(text)
     hours = F.substring_index(clock, ":", 1).cast("int")
     minutes = F.substring(F.substring_index(clock, ":", 2), -2, 2).cast("int")
     seconds = F.when(F.octet_length(clock) > len("HH:mm"), F.substring(clock, -2, 2).cast("int")).otherwise(0)
-    return F.when(is_time(text), hours * HOUR + minutes * MINUTE + seconds)
+    # Read in UTC on the first day of the epoch, a time of day is its own number of seconds in any session time zone.
+    stamps = (F.try_to_timestamp(F.concat(clock, F.lit(" Z")), F.lit(f"{pattern} X")) for pattern in formats)
+    others = (F.pmod(F.unix_seconds(stamp), F.lit(DAY)).cast("int") for stamp in stamps)
+    return F.coalesce(F.when(is_time(text), hours * HOUR + minutes * MINUTE + seconds), *others)
 
 
 def parse_time(text: Column) -> Column:

@@ -12,6 +12,9 @@ from ridelens.functions.checks import or_raise
 
 SUNDAY = 6
 
+# Room for the weeks or the months of one year, in :func:`period_numbers`.
+PERIODS_PER_YEAR = 54
+
 # Months of the three transit seasons; there is no spring.
 SEASON_MONTHS = {"Winter": (12, 1, 2, 3, 4), "Summer": (5, 6, 7, 8), "Fall": (9, 10, 11)}
 
@@ -69,6 +72,16 @@ def calendar_parts(date: Column) -> dict[str, Column]:
     }
 
 
+def period_numbers(pool_years: bool = True) -> dict[str, str]:
+    """SQL that numbers the ISO ``week`` and the ``month`` of ``date``: the same in every year, or with years apart."""
+    if pool_years:
+        return {"week": "weekofyear(date)", "month": "month(date)"}
+    return {
+        "week": f"(extract(YEAROFWEEK FROM date) * {PERIODS_PER_YEAR} + weekofyear(date))",
+        "month": f"(year(date) * {PERIODS_PER_YEAR} + month(date))",
+    }
+
+
 def span_parts(days: Column) -> dict[str, Column]:
     """A number of days as whole 365-day years, whole 30-day months and the days left, by column name."""
     return {

@@ -18,12 +18,17 @@ RIDER_DAY = ("user_id", "route", "start_date")
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """When buses run (both ends inclusive; Monday is weekday 0), and how soon a second tap is a mere repeat."""
+    """When buses run (both ends inclusive; Monday is weekday 0), and how soon a second tap is a mere repeat.
+
+    The formats are Spark patterns for further spellings in an export, such as ``M/d/yyyy`` or ``h:mm:ss a``.
+    """
 
     first_time: str = "06:00"
     last_time: str = "23:00"
     closed_weekdays: Sequence[int] = (SUNDAY,)
     repeat_seconds: int = 300
+    date_formats: Sequence[str] = ()
+    time_formats: Sequence[str] = ()
 
 
 STANDARD_RULES = CleaningRules()
@@ -47,18 +52,20 @@ def on_service_day(rules: CleaningRules = STANDARD_RULES) -> Column:
     return F.weekday("start_date").isin([day for day in range(7) if day not in rules.closed_weekdays])
 
 
-def parse_taps(raw: DataFrame) -> DataFrame:
+def parse_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Replace the date and time texts by a date and seconds since midnight, null where unreadable."""
     return computed_once(
-        raw, start_date=try_parse_date(F.col("start_date")), start_time=try_parse_time(F.col("start_time"))
+        raw,
+        start_date=try_parse_date(F.col("start_date"), rules.date_formats),
+        start_time=try_parse_time(F.col("start_time"), rules.time_formats),
     )
 
 
-def unreadable_taps(raw: DataFrame) -> DataFrame:
+def unreadable_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The raw taps whose date or time is given but can't be read, with the ``reason``."""
     date, time = F.col("start_date"), F.col("start_time")
-    bad_date = (date != "") & try_parse_date(date).isNull()
-    bad_time = (time != "") & ~is_time(time)
+    bad_date = (date != "") & try_parse_date(date, rules.date_formats).isNull()
+    bad_time = (time != "") & ~is_time(time) & try_parse_time(time, rules.time_formats).isNull()
     reason = F.when(bad_date, "unreadable date").otherwise("unreadable time")
     return raw.where(bad_date | bad_time).withColumn("reason", reason)
 
@@ -71,12 +78,13 @@ def screen_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFr
         .when(~in_service_hours(rules), "out_of_hours")
         .when(~on_service_day(rules), "sunday")
     )
-    return parse_taps(raw.withColumn("_complete", is_complete(raw))).withColumn("fault", fault).drop("_complete")
+    parsed = parse_taps(raw.withColumn("_complete", is_complete(raw)), rules)
+    return parsed.withColumn("fault", fault).drop("_complete")
 
 
 def valid_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The complete, readable taps made while buses run, parsed. Works on streams too."""
-    return parse_taps(raw.where(is_complete(raw))).where(in_service_hours(rules) & on_service_day(rules))
+    return parse_taps(raw.where(is_complete(raw)), rules).where(in_service_hours(rules) & on_service_day(rules))
 
 
 def mark_repeats(taps: DataFrame, gap_seconds: int = 300, tiebreak: Sequence[str] = ("session_id",)) -> DataFrame:

@@ -7,60 +7,59 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.dates import calendar_parts
 from ridelens.joins import join_lookup
-from ridelens.operators.popularity import MIN_ROUTE_USAGES, daily_popularity, route_tier_lookup
+from ridelens.operators.popularity import MIN_ROUTE_USAGES, daily_popularity, route_tier
 from ridelens.operators.splits import SEED, TEST_FRACTION, is_drawn
 from ridelens.operators.usage import count_sessions, route_day_usage
-from ridelens.operators.weather import impute_weekly_mean, join_weather, service_days, with_period_means
+from ridelens.operators.weather import impute_weekly_mean, on_days_with_weather, service_days, with_period_means
 from ridelens.schemas import ENRICHED, MEASURES
-from ridelens.session import concurrently
 from ridelens.workspace import materialize
 
 RIDE_COLUMNS = ("session_id", "user_id", "route", "date", "start_time", "boarding_stop")
+FEATURE_COLUMNS = tuple(name for name in ENRICHED.names if name not in RIDE_COLUMNS)
 
 
-def route_day_features(rides: DataFrame, weather: DataFrame, min_usages: int = MIN_ROUTE_USAGES) -> DataFrame:
-    """All 52 added columns, once per route and date. Statistics cover the rides that have weather, repeats included."""
-    counted = join_weather(rides, weather.select("date"))
-    usage, tiers = concurrently(
-        rides.sparkSession,
-        lambda: materialize(route_day_usage(counted)),
-        lambda: materialize(route_tier_lookup(counted, min_usages)),
-    )
-    days = impute_weekly_mean(with_period_means(service_days(usage, weather, "total_sessions_daily")))
+def route_day_features(
+    rides: DataFrame, weather: DataFrame, min_usages: int = MIN_ROUTE_USAGES, pool_years: bool = True
+) -> DataFrame:
+    """All 52 added columns, once per route and date, from one scan of the rides.
+
+    Statistics cover the rides that have weather, repeats included. Unless ``pool_years``, week 41 of one year is
+    another period than week 41 of the next, and likewise for months.
+    """
+    usage = materialize(route_day_usage(on_days_with_weather(rides, weather), pool_years, with_usages=True))
+    tiers = route_tier(usage.select("route", "unique_usages").distinct(), min_usages)
+    days = impute_weekly_mean(with_period_means(service_days(usage, weather, "total_sessions_daily"), pool_years))
     return (
         daily_popularity(usage, "total_sessions_daily")
         .join(days.withColumns(calendar_parts(F.col("date"))), "date")
-        .join(tiers, "route")
-        .selectExpr("route", "date", *(name for name in ENRICHED.names if name not in RIDE_COLUMNS))
+        .join(tiers.drop("unique_usages"), "route")
+        .selectExpr("route", "date", *FEATURE_COLUMNS)
     )
 
 
-def enrich(
-    rides: DataFrame, weather: DataFrame, min_usages: int = MIN_ROUTE_USAGES, already_distinct: bool = False
-) -> DataFrame:
-    """One row per distinct ride that has weather, with the features of its route and date.
+def with_features(distinct_rides: DataFrame, features: DataFrame) -> DataFrame:
+    """The enriched table: each ride that has weather, with the features of its route and date.
 
-    Rides are shuffled only while they are six columns narrow; they become wide in the last step, a lookup.
-    ``already_distinct`` saves the shuffle that removes repeated rows, for input that is known to have none.
+    Rides become wide only in this lookup, after all shuffles.
     """
-    rides = rides.select(*RIDE_COLUMNS)
-    features = route_day_features(rides, weather, min_usages)
-    distinct = rides if already_distinct else rides.distinct()
-    return join_lookup(distinct, features, ["route", "date"]).selectExpr(*ENRICHED.names)
+    return join_lookup(distinct_rides.select(*RIDE_COLUMNS), features, ["route", "date"]).selectExpr(*ENRICHED.names)
 
 
 def weighted_route_days(
-    rides: DataFrame, weather: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED
+    rides: DataFrame,
+    weather: DataFrame,
+    test_fraction: float = TEST_FRACTION,
+    seed: int = SEED,
+    already_distinct: bool = False,
 ) -> DataFrame:
     """What the weather models need of :func:`enrich`, without building it: daily sessions and the filled measures.
 
     There is one row per route and date. It stands for ``rows`` enriched rows, of which ``training_rows`` are on the
-    training side of a repeatable random split.
+    training side of a repeatable random split. ``already_distinct`` saves the shuffle that finds repeated rides.
     """
+    copies = rides.withColumn("sessions", F.lit(1)) if already_distinct else count_sessions(rides, *RIDE_COLUMNS)
     counts = materialize(
-        count_sessions(rides, *RIDE_COLUMNS)
-        .groupBy("route", "date")
-        .agg(
+        copies.groupBy("route", "date").agg(
             F.sum("sessions").alias("total_sessions_daily"),
             F.count("*").alias("rows"),
             F.count_if(~is_drawn(RIDE_COLUMNS, test_fraction, seed)).alias("training_rows"),

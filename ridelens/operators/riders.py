@@ -70,6 +70,7 @@ def transfers(rides: DataFrame, within_minutes: int) -> DataFrame:
     """Per ordered pair of routes: how often a rider's next boarding that day was on the other route, and soon after.
 
     Boardings of one rider, route and second count once, which also bounds the window however busy a shared pass is.
+    Two routes in the same second are no transfer.
     """
     day = Window.partitionBy("user_id", "date").orderBy("start_time", "route")
     gap = F.lead("start_time").over(day) - F.col("start_time")
@@ -77,7 +78,7 @@ def transfers(rides: DataFrame, within_minutes: int) -> DataFrame:
         rides.select("user_id", "date", "start_time", "route")
         .distinct()
         .withColumns({"to_route": F.lead("route").over(day), "gap": gap})
-        .where((F.col("to_route") != F.col("route")) & (F.col("gap") <= within_minutes * MINUTE))
+        .where((F.col("to_route") != F.col("route")) & F.col("gap").between(1, within_minutes * MINUTE))
         .groupBy(F.col("route").alias("from_route"), "to_route")
         .agg(
             F.count("*").alias("transfers"),

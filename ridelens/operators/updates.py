@@ -32,30 +32,38 @@ def latest_versions(taps: DataFrame, **aggregates: Column) -> DataFrame:
     )
 
 
+def with_date(taps: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Raw taps with their parsed ``date``, by which they can be stored; null where it is unreadable."""
+    return taps.withColumn("date", try_parse_date(F.col("start_date"), rules.date_formats))
+
+
 def apply_updates(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """The export with every updated tap replaced by its latest version, and the new taps added."""
     untouched = join_lookup(raw, updates.select("object_id").distinct(), ["object_id"], "left_anti", unique_rows=True)
     return untouched.unionByName(latest_versions(updates).select(*RAW_TAP_COLUMNS))
 
 
-def touched_dates(raw: DataFrame, updates: DataFrame) -> list[date]:
-    """The dates that any version of an updated tap bears, the exported one included.
+def touched_dates(dated: DataFrame, updates: DataFrame, rules: CleaningRules = STANDARD_RULES) -> list[date]:
+    """The dates that any version of an updated tap bears, the one in the export :func:`with_date` included.
 
     Ids rise with time and corrections concern recent taps, so the range of their ids skips most of the export's files.
     """
     ids = updates.select("object_id").distinct()
-    in_range = raw.where(F.col("object_id").between(*updates.agg(F.min("object_id"), F.max("object_id")).first()))
-    versions = join_lookup(in_range, ids, ["object_id"], "left_semi", unique_rows=True).select("start_date")
-    dates = versions.union(updates.select("start_date")).select(try_parse_date(F.col("start_date")).alias("date"))
-    return distinct_dates(dates.dropna(), "date")
+    in_range = dated.where(F.col("object_id").between(*updates.agg(F.min("object_id"), F.max("object_id")).first()))
+    versions = join_lookup(in_range, ids, ["object_id"], "left_semi", unique_rows=True).select("date")
+    return distinct_dates(versions.union(with_date(updates, rules).select("date")).dropna(), "date")
+
+
+def taps_on(dated: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The raw taps of some dates. If they are stored by date, no others are read."""
+    return dated.where(on_dates("date", dates)).select(*RAW_TAP_COLUMNS)
 
 
 def reclean(
-    raw: DataFrame, updates: DataFrame, dates: Sequence[date], rules: CleaningRules = STANDARD_RULES
+    dated: DataFrame, updates: DataFrame, dates: Sequence[date], rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     """The cleaned taps of some dates after the updates. Repeats never reach across dates, so no others are needed."""
-    dated = apply_updates(raw, updates).withColumn("date", try_parse_date(F.col("start_date")))
-    return clean_taps(dated.where(on_dates("date", dates)).drop("date"), rules)
+    return clean_taps(apply_updates(taps_on(dated, dates), updates), rules)
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.dates import month_label
+from ridelens.functions.dates import PERIODS_PER_YEAR, month_label, period_numbers
 from ridelens.functions.numbers import percent
 
 # Weeks of the year that are always reported, because usage has been seen to dip in them.
@@ -38,36 +38,48 @@ def period_usage(rides: DataFrame, *period: str | Column) -> DataFrame:
     return rides.groupBy("route", *period).agg(*sessions_and_riders())
 
 
-def route_day_usage(rides: DataFrame) -> DataFrame:
+def route_day_usage(rides: DataFrame, pool_years: bool = True, with_usages: bool = False) -> DataFrame:
     """Per route and date, the sessions and distinct riders of that day, of its week and of its month.
 
-    A rider's weeks and months on a route fit into two bit masks, so both distinct counts cost one row per rider and
-    route instead of one per rider, route and period. The windows hold one row per day.
+    ``with_usages`` adds ``unique_usages``, the route's distinct sessions. All counts come from one scan. A rider's weeks
+    or months on a route fit into a bit mask, so they cost one row per rider and route instead of one per period too.
+    The windows hold one row per period.
     """
-    masks = rides.groupBy("route", "user_id").agg(
-        F.expr("bit_or(shiftleft(1L, weekofyear(date))) AS weeks"),
-        F.expr("bit_or(shiftleft(1L, month(date))) AS months"),
+    # Each grain: what is counted, the number of its period, and how many periods share a mask.
+    periods = period_numbers(pool_years)
+    grains = {
+        "daily": ("user_id", "unix_date(date)", 1),
+        "weekly": ("user_id", periods["week"], PERIODS_PER_YEAR),
+        "monthly": ("user_id", periods["month"], PERIODS_PER_YEAR),
+        **({"ever": ("session_id", "0", 1)} if with_usages else {}),
+    }
+    entries = (
+        f"struct({grain} AS grain, {counted} AS id, {period} - ({period}) % {shared} AS base,"
+        f" shiftleft(1L, ({period}) % {shared}) AS mask)"
+        for grain, (counted, period, shared) in enumerate(grains.values())
     )
-    riders = masks.groupBy("route").agg(_riders_per_bit("weeks", 53), _riders_per_bit("months", 12))
-    week, month = F.weekofyear("date"), F.month("date")
-    return (
-        period_usage(rides, "date")
-        .join(riders, "route")
-        .select(
-            "route",
-            "date",
-            F.col("sessions").alias("total_sessions_daily"),
-            F.col("riders").alias("unique_users_daily"),
-            F.sum("sessions").over(Window.partitionBy("route", week)).alias("total_sessions_weekly"),
-            F.element_at("weeks", week).alias("unique_users_weekly"),
-            F.sum("sessions").over(Window.partitionBy("route", month)).alias("total_sessions_monthly"),
-            F.element_at("months", month).alias("unique_users_monthly"),
-        )
+    bits = F.expr(f"if(mask = 1, array(0), filter(sequence(1, {PERIODS_PER_YEAR - 1}), bit -> getbit(mask, bit) = 1))")
+    counts = (
+        rides.selectExpr("route", f"inline(array({', '.join(entries)}))")
+        .groupBy("route", "grain", "id", "base")
+        .agg(F.bit_or("mask").alias("mask"), F.count("*").alias("sessions"))
+        .withColumn("bit", F.explode(bits))
+        .groupBy("route", "grain", (F.col("base") + F.col("bit")).alias("period"))
+        .agg(F.count("id").alias("ids"), F.sum("sessions").alias("sessions"))
     )
 
-
-def _riders_per_bit(mask: str, last_bit: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum(getbit({mask}, {bit}))' for bit in range(1, last_bit + 1))}) AS {mask}")
+    def at(grain: str, column: str) -> Column:
+        return F.when(F.col("grain") == list(grains).index(grain), F.col(column))
+
+    columns = {"total_sessions_daily": F.col("sessions"), "unique_users_daily": F.col("ids")}
+    for grain in ("weekly", "monthly"):
+        days_and_total = Window.partitionBy("route", F.coalesce(at(grain, "period"), F.expr(grains[grain][1])))
+        columns[f"total_sessions_{grain}"] = F.sum(at("daily", "sessions")).over(days_and_total)
+        columns[f"unique_users_{grain}"] = F.max(at(grain, "ids")).over(days_and_total)
+    if with_usages:
+        columns["unique_usages"] = F.max(at("ever", "ids")).over(Window.partitionBy("route"))
+    dated = counts.repartition("route").withColumn("date", F.date_from_unix_date(at("daily", "period")))
+    return dated.withColumns(columns).where(F.col("date").isNotNull()).select("route", "date", *columns)
 
 
 def monthly_trend(rides: DataFrame) -> DataFrame:

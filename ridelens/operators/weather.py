@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.clock import hour_of_day, try_parse_time
+from ridelens.functions.dates import period_numbers
 from ridelens.functions.numbers import finite, round_even
 from ridelens.joins import join_lookup
 from ridelens.operators.usage import sessions_and_riders
 from ridelens.schemas import MEASURES, WEATHER_COLUMNS, period_mean_name
 
-_PERIODS = {"week": "weekofyear(date)", "month": "month(date)"}
-
 
 def prepare_weather(export: DataFrame) -> DataFrame:
     """The ``date``, the measures with NaN and infinite values as null, and the hour of sunrise."""
@@ -35,18 +34,23 @@ def join_weather(rides: DataFrame, weather: DataFrame) -> DataFrame:
     return join_lookup(rides, weather, ["date"])
 
 
+def on_days_with_weather(rides: DataFrame, weather: DataFrame) -> DataFrame:
+    """The rides whose date has a weather row. The calendar bounds the list of dates, so it needn't be measured."""
+    return rides.join(F.broadcast(weather.select("date").distinct()), "date", "left_semi")
+
+
 def service_days(counts: DataFrame, weather: DataFrame, sessions: str = "sessions") -> DataFrame:
     """The weather of each date that occurs in a table of session counts, with that date's ``sessions``."""
     return counts.groupBy("date").agg(F.sum(sessions).alias("sessions")).join(weather, "date")
 
 
-def with_period_means(days: DataFrame) -> DataFrame:
-    """Add each measure's mean over the boardings of the same week and month of the year, to two decimals.
+def with_period_means(days: DataFrame, pool_years: bool = True) -> DataFrame:
+    """Add each measure's mean over the boardings of the same week and the same month, to two decimals.
 
     Days are added up in date order, so that the rounded means don't depend on how the data is laid out.
     """
     means = {}
-    for grain, period in _PERIODS.items():
+    for grain, period in period_numbers(pool_years).items():
         over = f"OVER (PARTITION BY {period} ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         for measure in MEASURES:
             mean = F.expr(f"sum({measure} * sessions) {over} / sum(if({measure} IS NULL, NULL, sessions)) {over}")
@@ -59,7 +63,7 @@ def period_means(days: DataFrame) -> DataFrame:
     entries = (
         f"struct('{grain}' AS grain, {period} AS period, '{measure}' AS feature,"
         f" if({measure} IS NULL, 0, sessions) AS present, {period_mean_name(measure, f'{grain}ly')} AS mean_value)"
-        for grain, period in _PERIODS.items()
+        for grain, period in period_numbers().items()
         for measure in MEASURES
     )
     return (

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_taps
+from ridelens.operators.selection import in_months
 from ridelens.operators.series import route_days
 from ridelens.operators.timetable import repair_clock, resolve_departures
 from ridelens.operators.usage import as_rides
@@ -16,9 +19,9 @@ MAIN_ROUTE = "41S Tarnwick"
 SECOND_ROUTE = "41N Quillmere"
 
 
-def read_rides(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The boarding archive."""
-    return as_rides(read_table(spark, inputs, "boardings"))
+def read_rides(spark: SparkSession, inputs: Inputs, months: Sequence[int] | None = None) -> DataFrame:
+    """The boarding archive, or its rides in the chosen months of any year."""
+    return in_months(as_rides(read_table(spark, inputs, "boardings", months)), months)
 
 
 def read_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.layout import spread
+from ridelens.functions.dates import on_dates
+from ridelens.layout import distinct_dates, spread
 from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_taps
 from ridelens.operators.stops import LEAD_MINUTES, assign_boarding_stop, match_departures
 from ridelens.operators.usage import count_sessions
 from ridelens.plans.inputs import read_departures
-from ridelens.schemas import BOARDING_COLUMNS, RAW_TAP_COLUMNS, TABLES
+from ridelens.schemas import BOARDING_COLUMNS, RAW_TAP_COLUMNS, TABLES, TAP_COLUMNS
 from ridelens.sources import files
 from ridelens.sources.csv import csv_scan, finish_replacement, replace_csv
 from ridelens.sources.sinks import write_table
 from ridelens.sources.tables import Inputs, read_table, table_path
-from ridelens.workspace import fingerprint, output_folder
+from ridelens.workspace import fingerprint, materialize, output_folder
 
 
 def append_boarding_archive(
@@ -24,7 +27,8 @@ def append_boarding_archive(
     """Add the export's cleaned taps, with their stops, to ``archive`` exactly once; it starts from ``boardings``.
 
     The archive is stored by year, month and load. A load is named after the content of its export and writes only its
-    own folders, so no other file is touched, and repeating or resuming it can't add a row twice.
+    own folders, so no other file is touched, and repeating or resuming it can't add a row twice. It leaves out the
+    taps that other loads have added, so an export may also overlap an earlier one or have grown since.
     """
     path = f"{output_folder(spark, output, 'archive')}/archive"
     archived = read_table(spark, inputs, "boardings").withColumn("origin", F.lit("archive"))
@@ -38,10 +42,19 @@ def append_boarding_archive(
         write_table(rows.withColumns(partitions), path, list(partitions), only_partitions=True)
         files.write_note(spark, f"{path}/_loads/{load}", {"application": spark.sparkContext.applicationId})
 
+    def without_loaded(taps: DataFrame, load: str) -> DataFrame:
+        if all(folder.endswith(load) for folder in files.matching(spark, f"{path}/*/*/load=export-*")):
+            return taps
+        taps = materialize(taps)
+        months = distinct_dates(taps.select(F.trunc("start_date", "month").alias("first_day")), "first_day")
+        stored = spark.read.parquet(path).withColumn("first_day", F.make_date("year", "month", F.lit(1)))
+        loaded = stored.where(on_dates("first_day", months) & ~F.col("load").isin("archive", load))
+        return materialize(taps.join(loaded, list(TAP_COLUMNS), "left_anti"))
+
     if not is_loaded("archive"):
         add(archived, "archive")
     if not is_loaded(load := f"export-{raw.agg(fingerprint(*RAW_TAP_COLUMNS)).first()[0]}"):
-        boardings = assign_boarding_stop(clean_taps(raw, rules), read_departures(spark, inputs))
+        boardings = assign_boarding_stop(without_loaded(clean_taps(raw, rules), load), read_departures(spark, inputs))
         add(boardings.withColumn("origin", F.lit("new")), load)
     return spark.read.schema(archived.schema).parquet(path).select(*archived.columns)
 
@@ -70,8 +83,9 @@ def reassign_boarding_stops(
     finish_replacement(spark, path)
     if not files.exists(spark, path):
         replace_csv(spread(read_table(spark, inputs, "boardings")), path)
-    stored = csv_scan(spark, path, TABLES["boardings"]).withColumn("old_stop", F.col("boarding_stop"))
-    matched = match_departures(stored, read_departures(spark, inputs), lead_minutes, how="left")
+    stored = partial(csv_scan, spark, path, TABLES["boardings"], quoted_line_breaks=True)
+    before = stored().withColumn("old_stop", F.col("boarding_stop"))
+    matched = match_departures(before, read_departures(spark, inputs), lead_minutes, how="left")
     if not matched.where("NOT old_stop <=> boarding_stop").isEmpty():
         replace_csv(matched.dropna(subset="boarding_stop").select(*BOARDING_COLUMNS), path)
-    return csv_scan(spark, path, TABLES["boardings"])
+    return stored()

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from ridelens.functions.dates import on_dates
 from ridelens.layout import CALENDAR_DAYS, collect_at_most, distinct_dates
 from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_taps
-from ridelens.operators.updates import latest_versions, reclean, row_changes, touched_dates, usage_changes
+from ridelens.operators.updates import (
+    latest_versions,
+    reclean,
+    row_changes,
+    taps_on,
+    touched_dates,
+    usage_changes,
+    with_date,
+)
 from ridelens.operators.usage import as_rides, period_usage
 from ridelens.schemas import CLEAN_TAPS, RAW_TAP_COLUMNS, TAP_COLUMNS
 from ridelens.session import concurrently
@@ -51,30 +59,32 @@ def upsert_tap_updates(spark: SparkSession, inputs: Inputs, output: str | None =
 def reclean_updated_taps(
     spark: SparkSession, inputs: Inputs, output: str | None = None, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
-    """Keep ``clean_taps``, stored per date, in step with all updates so far; return the rows removed and added.
+    """Keep ``clean_taps``, stored per date, in step with all updates so far; return the rows that they remove and add.
 
-    The table starts from the export. Only dates that an update touches are cleaned again, and only those that come out
-    different are rewritten. They are rebuilt from the inputs, so a rerun also mends a write that was cut short.
+    The first run cleans the export and files it by date in ``exported_taps``. From then on only dates that an update
+    touches are read and cleaned again, and only those that come out different are rewritten. The report compares with
+    the export, not with the stored table, so a rerun gives it again and also mends a write that was cut short.
     """
     raw, updates = read_table(spark, inputs, "fare_taps"), read_table(spark, inputs, "tap_updates")
-    path = f"{output_folder(spark, output, 'clean-taps')}/clean_taps"
+    folder = output_folder(spark, output, "clean-taps")
+    path = f"{folder}/clean_taps"
 
     def start() -> None:
         if not files.is_complete(spark, path):
             write_table(clean_taps(raw, rules), path, ["start_date"])
 
-    def clean_touched_dates() -> tuple[list, DataFrame]:
-        dates = touched_dates(raw, updates)
-        return dates, materialize(reclean(raw, updates, dates, rules))
+    def clean_touched_dates() -> tuple[list, DataFrame, DataFrame]:
+        dated = _by_date(raw, folder, rules)
+        dates = touched_dates(dated, updates, rules)
+        return dates, clean_taps(taps_on(dated, dates), rules), materialize(reclean(dated, updates, dates, rules))
 
-    _, (touched, after) = concurrently(spark, start, clean_touched_dates)
-    before = spark.read.schema(CLEAN_TAPS).parquet(path).where(on_dates("start_date", touched)).select(*TAP_COLUMNS)
-    changes = materialize(row_changes(before, after))
-    if changed := distinct_dates(changes, "start_date"):
+    _, (touched, before, after) = concurrently(spark, start, clean_touched_dates)
+    stored = spark.read.schema(CLEAN_TAPS).parquet(path).where(on_dates("start_date", touched)).select(*TAP_COLUMNS)
+    if changed := distinct_dates(row_changes(stored, after), "start_date"):
         write_table(after.where(on_dates("start_date", changed)), path, ["start_date"], only_partitions=True)
         for emptied in set(changed) - set(distinct_dates(after, "start_date")):
             write_table(after.drop("start_date").limit(0), f"{path}/start_date={emptied}")
-    return changes
+    return row_changes(before, after)
 
 
 def refresh_route_daily_usage(
@@ -83,8 +93,8 @@ def refresh_route_daily_usage(
     """Keep the keyed table ``route_daily_usage`` in step with all updates so far.
 
     The table starts from the counts of the cleaned export, which are kept in ``exported_usage`` and stay on as
-    ``sessions_before``. Dates that an update touches are counted again; route days that differ are upserted, and those
-    left without taps are deleted.
+    ``sessions_before``. Dates that an update touches are counted again, from the export as filed by date in
+    ``exported_taps``; route days that differ are upserted, and those left without taps are deleted.
     """
     raw, updates = read_table(spark, inputs, "fare_taps"), read_table(spark, inputs, "tap_updates")
     folder = output_folder(spark, output, "daily-usage")
@@ -99,8 +109,9 @@ def refresh_route_daily_usage(
         return first_counts
 
     def count_touched_dates() -> tuple[list, DataFrame]:
-        dates = touched_dates(raw, updates)
-        return dates, materialize(period_usage(as_rides(reclean(raw, updates, dates, rules)), "date"))
+        dated = _by_date(raw, folder, rules)
+        dates = touched_dates(dated, updates, rules)
+        return dates, materialize(period_usage(as_rides(reclean(dated, updates, dates, rules)), "date"))
 
     before, (touched, recounted) = concurrently(spark, start, count_touched_dates)
     stored = table.read().where(on_dates("date", touched))
@@ -108,3 +119,11 @@ def refresh_route_daily_usage(
     if not changes.isEmpty():
         table.upsert(changes, deleted=F.col("sessions").isNull())
     return table.read()
+
+
+def _by_date(raw: DataFrame, folder: str, rules: CleaningRules) -> DataFrame:
+    """The export with a folder per date, written once. Its own dates are text, by which no file can be skipped."""
+    dated = with_date(raw, rules)
+    if not files.is_complete(raw.sparkSession, path := f"{folder}/exported_taps"):
+        write_table(dated, path, ["date"])
+    return raw.sparkSession.read.schema(dated.schema).parquet(path)

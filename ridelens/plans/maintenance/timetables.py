@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.joins import join_lookup
 from ridelens.operators.timetable import TIMETABLE_COLUMNS, latest_editions, repair_clock, timed_cells
 from ridelens.sources import files
+from ridelens.sources.ledger import Ledger
 from ridelens.sources.sinks import timetable_sink
 from ridelens.sources.tables import Inputs, read_table
 from ridelens.sources.workbooks import HEADER_ROW, unpack_workbooks, workbook_cells
@@ -20,10 +21,12 @@ def upsert_route_timetables(
     """Let each route's latest published sheet replace that route's whole timetable in ``timetable``.
 
     The table is stored per route and starts from the current cells. Only routes with an edition newer than the stored
-    one are rewritten, so workbooks may arrive in any order, and one that can't be opened replaces nothing.
+    one are rewritten, so workbooks may arrive in any order, and one that can't be opened replaces nothing. A run
+    ends by entering its workbooks in ``opened_workbooks``, and later runs don't open those again.
     """
-    path = f"{output_folder(spark, output, 'timetable')}/timetable"
-    workbooks = read_table(spark, inputs, "timetable_workbooks")
+    folder, identity = output_folder(spark, output, "timetable"), ["workbook_id", "published_at"]
+    path, ledger = f"{folder}/timetable", Ledger(spark, f"{folder}/opened_workbooks")
+    workbooks = ledger.without_entered(read_table(spark, inputs, "timetable_workbooks"), identity)
     first = timed_cells(repair_clock(read_table(spark, inputs, "timetable_cells"))).withColumns(
         {"workbook_id": F.lit(None).cast("bigint"), "published_at": F.lit(None).cast("timestamp_ntz")}
     )
@@ -36,6 +39,8 @@ def upsert_route_timetables(
     def converted(chosen: DataFrame) -> DataFrame:
         return timed_cells(repair_clock(workbook_cells(unpack_workbooks(chosen), header_row)))
 
+    if workbooks.isEmpty():
+        return stored().select(*TIMETABLE_COLUMNS, "workbook_id")
     edition = F.struct("published_at", "workbook_id")
     held = stored().groupBy("route").agg(F.max(edition).alias("held"))
     offered = latest_editions(converted(workbooks), workbooks).join(held, "route", "left")
@@ -45,4 +50,5 @@ def upsert_route_timetables(
         winners = join_lookup(workbooks, newer.select("workbook_id"), ["workbook_id"], "left_semi")
         cells = join_lookup(converted(winners), newer, ["route", "workbook_id"])
         timetable_sink(cells.select(*first.columns), path, only_given_routes=True)
+    ledger.enter(workbooks.select(*identity))
     return stored().select(*TIMETABLE_COLUMNS, "workbook_id")

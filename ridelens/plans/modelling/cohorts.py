@@ -1,6 +1,7 @@
 """Seedless rider segments, whose numbers reports can refer to, and the reports that do.
 
-All these jobs keep the model's progress in their ``output`` folder. Given the same folder they share one fit.
+All these jobs keep the model's progress in their ``output`` folder. Given the same folder they share one fit, and
+the reports on chosen months share its labels too, as long as the archive's files stay the same.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from ridelens.operators.silhouette import mean_silhouettes
 from ridelens.operators.usage import as_rides
 from ridelens.plans.inputs import read_clean_taps, read_rides
 from ridelens.sources import files
-from ridelens.sources.sinks import store, store_all
-from ridelens.sources.tables import Inputs
+from ridelens.sources.sinks import store, store_all, write_table
+from ridelens.sources.tables import Inputs, input_fingerprint
 from ridelens.workspace import output_folder
 
 # The segments that cohort reports look at unless told otherwise.
@@ -62,9 +63,8 @@ def cohort_boardings(
     leave_out_months: Sequence[int] = (),
 ) -> DataFrame:
     """Extract the boardings of the riders in chosen segments, in chosen months. ``None`` keeps all."""
-    rides = read_rides(spark, inputs)
-    cohort = filter_in(_labels(rides, output), F.col("cluster"), clusters, leave_out_clusters)
-    chosen = segments.attach_segments(in_months(rides, months, leave_out_months), cohort)
+    cohort = filter_in(_labels(spark, inputs, output), F.col("cluster"), clusters, leave_out_clusters)
+    chosen = segments.attach_segments(in_months(read_rides(spark, inputs, months), None, leave_out_months), cohort)
     return chosen.withColumnRenamed("date", "start_date")
 
 
@@ -85,8 +85,8 @@ def segment_hourly_load(
     spark: SparkSession, inputs: Inputs, output: str | None = None, months: Sequence[int] = STUDY_MONTHS
 ) -> DataFrame:
     """Show which segments fill the buses of each route at each hour of the chosen months."""
-    rides = read_rides(spark, inputs)
-    return shared_hourly_load(segments.attach_segments(in_months(rides, months), _labels(rides, output)), "cluster")
+    labelled = segments.attach_segments(read_rides(spark, inputs, months), _labels(spark, inputs, output))
+    return shared_hourly_load(labelled, "cluster")
 
 
 def segment_stop_usage(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
@@ -125,6 +125,9 @@ def _converge(
     return points, state.model(points.routes)
 
 
-def _labels(rides: DataFrame, output: str | None) -> DataFrame:
-    points, model = _converge(rides, output)
-    return model.label(points.rows)
+def _labels(spark: SparkSession, inputs: Inputs, output: str | None) -> DataFrame:
+    folder = output_folder(spark, output, "cohorts")
+    if not files.is_complete(spark, path := f"{folder}/riders/{input_fingerprint(spark, inputs, ['boardings'])}"):
+        points, model = _converge(read_rides(spark, inputs), folder)
+        write_table(model.label(points.rows).select("user_id", "cluster"), path)
+    return spark.read.schema("user_id bigint, cluster int").parquet(path)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from ridelens.operators import weather
 from ridelens.operators.cleaning import is_complete
-from ridelens.operators.enrichment import enrich
+from ridelens.operators.enrichment import FEATURE_COLUMNS, route_day_features, with_features
 from ridelens.operators.popularity import MIN_ROUTE_USAGES
 from ridelens.operators.usage import count_sessions
 from ridelens.plans.inputs import read_rides, read_weather
 from ridelens.schemas import ENRICHED, MEASURES, REPORT_COLUMNS
+from ridelens.session import concurrently
 from ridelens.sources.csv import csv_scan, csv_sink
 from ridelens.sources.tables import Inputs
-from ridelens.workspace import output_folder
+from ridelens.workspace import materialize, output_folder
 
 
 def prepare_daily_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -46,19 +47,35 @@ def weather_gap_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def enrich_boardings(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, min_usages: int = MIN_ROUTE_USAGES
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    min_usages: int = MIN_ROUTE_USAGES,
+    pool_years: bool = True,
 ) -> DataFrame:
-    """Build the 58-column analysis table from the archive, and overwrite ``enriched`` (CSV) with it."""
-    enriched = enrich(read_rides(spark, inputs), read_weather(spark, inputs), min_usages)
-    csv_sink(enriched, f"{output_folder(spark, output, 'enriched')}/enriched")
-    return enriched
+    """Build the 58-column analysis table from the archive, and overwrite ``enriched`` (CSV) with it.
+
+    The archive is read twice: once for all statistics, and once for its distinct rows.
+    """
+    rides, days = read_rides(spark, inputs), read_weather(spark, inputs)
+    distinct, features = concurrently(
+        spark,
+        lambda: materialize(rides.distinct()),
+        lambda: materialize(route_day_features(rides, days, min_usages, pool_years)),
+    )
+    # Printing numbers is most of the cost of a CSV file, so it is done once per route and day instead of per ride.
+    printed = features.selectExpr("route", "date", *(f"string({name}) AS {name}" for name in FEATURE_COLUMNS))
+    csv_sink(with_features(distinct, printed), f"{output_folder(spark, output, 'enriched')}/enriched")
+    return with_features(distinct, features)
 
 
-def export_enriched_report(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def export_enriched_report(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, pool_years: bool = True
+) -> DataFrame:
     """Store the enriched table as CSV, and read it back with its types as the analysts' 56-column report."""
     folder = output_folder(spark, output, "enriched")
-    enrich_boardings(spark, inputs, folder)
-    return csv_scan(spark, f"{folder}/enriched", ENRICHED).selectExpr(*REPORT_COLUMNS)
+    enrich_boardings(spark, inputs, folder, pool_years=pool_years)
+    return csv_scan(spark, f"{folder}/enriched", ENRICHED, quoted_line_breaks=True).selectExpr(*REPORT_COLUMNS)
 
 
 def _service_days(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.joins import join_lookup
 from ridelens.operators.deliveries import audit_files, check_lines
 from ridelens.schemas import LOADED_TAPS
 from ridelens.sources import files
+from ridelens.sources.ledger import Ledger
 from ridelens.sources.sinks import write_table
-from ridelens.sources.tables import Inputs, read_table
+from ridelens.sources.tables import Inputs, is_parquet, read_table, table_path
+from ridelens.sources.tap_files import tap_folder
 from ridelens.workspace import cached, output_folder
 
 _QUARANTINE_COLUMNS = ("file_id", "file_name", "reason", "line_index", "line")
@@ -20,16 +24,11 @@ def ingest_tap_files(spark: SparkSession, inputs: Inputs, output: str | None = N
     """Load the delivered files that are new into the typed table ``taps``; bad files and lines go to ``quarantine``.
 
     Each run that finds new files is one numbered load. Its file ids are entered in ``loaded_files`` last, so a rerun
-    skips them, and a load that was stopped is written again under the same number.
+    skips them, and a load that was stopped is written again under the same number. In a folder, a file counts as new
+    when its size or modification time has changed.
     """
-    folder, deliveries = output_folder(spark, output, "tap-files"), read_table(spark, inputs, "tap_files")
-    ledger = f"{folder}/loaded_files"
-    if loads := files.complete_folders(spark, ledger):
-        loaded = spark.read.parquet(*(f"{ledger}/{load}" for load in loads)).select("file_id")
-        deliveries = join_lookup(deliveries, loaded, ["file_id"], "left_anti", unique_rows=True)
-    if not (loads and deliveries.isEmpty()):
-        write_load(deliveries, folder, len(loads))
-        write_table(deliveries.select("file_id", "file_name"), f"{ledger}/load={len(loads)}")
+    folder = output_folder(spark, output, "tap-files")
+    load_files(chosen_files(spark, inputs, partial(unloaded, folder=folder)), folder)
     return loaded_taps(spark, folder)
 
 
@@ -38,8 +37,33 @@ def tap_file_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return audit_files(read_table(spark, inputs, "tap_files"))
 
 
-def write_load(tap_files: DataFrame, folder: str, load: int) -> None:
-    """Overwrite one numbered load: its accepted lines in ``taps``, and its rejected ones in ``quarantine``."""
+def chosen_files(session: SparkSession, inputs: Inputs, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The delivered files that a filter on ``file_id`` and ``file_name`` keeps, from a table or a folder."""
+    path = table_path(session, inputs, "tap_files")
+    if is_parquet(session, path):
+        return choose(read_table(session, inputs, "tap_files"))
+    return tap_folder(session, path, choose)
+
+
+def load_ledger(spark: SparkSession, folder: str) -> Ledger:
+    """The ids and names of the files that have been loaded into a folder."""
+    return Ledger(spark, f"{folder}/loaded_files")
+
+
+def unloaded(tap_files: DataFrame, folder: str) -> DataFrame:
+    """The files that no load into the folder has had."""
+    return load_ledger(tap_files.sparkSession, folder).without_entered(tap_files, ["file_id"])
+
+
+def load_files(tap_files: DataFrame, folder: str) -> None:
+    """Make the next load, if there are files: accepted lines go to ``taps``, and rejected ones to ``quarantine``."""
+    if not tap_files.isEmpty():
+        ledger = load_ledger(tap_files.sparkSession, folder)
+        _write_load(tap_files, folder, ledger.next_load())
+        ledger.enter(tap_files.select("file_id", "file_name"))
+
+
+def _write_load(tap_files: DataFrame, folder: str, load: int) -> None:
     outcome = F.col("outcome")
     checked = check_lines(tap_files).withColumn("line", F.when(outcome != "accepted", F.col("line")))
     with cached(checked):

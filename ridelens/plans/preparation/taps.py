@@ -12,12 +12,12 @@ from ridelens.schemas import CLEAN_TAPS
 from ridelens.session import concurrently
 from ridelens.sources.csv import csv_scan, csv_sink
 from ridelens.sources.sinks import store
-from ridelens.sources.tables import Inputs, read_table
+from ridelens.sources.tables import Inputs, malformed_taps, read_table
 from ridelens.workspace import output_folder
 
 
 class UnreadableTapError(ValueError):
-    """Strict cleaning met a tap whose date or time can't be read."""
+    """Strict cleaning met a line, or a tap's date or time, that can't be read."""
 
 
 def clean_fare_taps(
@@ -29,13 +29,16 @@ def clean_fare_taps(
 ) -> DataFrame:
     """Keep the export's complete taps in service hours, Monday to Saturday, and collapse quick repeats.
 
-    Overwrites ``clean_taps`` (CSV) and ``quarantine``, the taps with an unreadable date or time. If ``strict``, any
-    such tap stops the job before ``clean_taps`` is touched.
+    Overwrites ``clean_taps`` (CSV) and ``quarantine``: the taps with an unreadable date or time and, from a CSV
+    export, each malformed ``line``. If ``strict``, any of those stops the job before ``clean_taps`` is touched.
     """
     folder, raw = output_folder(spark, output, "clean-taps"), read_table(spark, inputs, "fare_taps")
 
     def quarantine() -> DataFrame:
-        return store(cleaning.unreadable_taps(raw), f"{folder}/quarantine")
+        rejected = cleaning.unreadable_taps(raw, rules).withColumn("line", F.lit(None).cast("string"))
+        if (lines := malformed_taps(spark, inputs)) is not None:
+            rejected = rejected.unionByName(lines.withColumn("reason", F.lit("malformed line")), allowMissingColumns=True)
+        return store(rejected, f"{folder}/quarantine")
 
     def clean() -> None:
         csv_sink(cleaning.clean_taps(raw, rules), f"{folder}/clean_taps")
@@ -43,12 +46,12 @@ def clean_fare_taps(
     if not strict:
         concurrently(spark, clean, quarantine)
     elif tap := quarantine().first():
-        raise UnreadableTapError(
-            f"Tap {tap.object_id} has an {tap.reason} ({tap.start_date!r}, {tap.start_time!r}); see {folder}/quarantine"
-        )
+        unreadable = f"Tap {tap.object_id} has an {tap.reason} ({tap.start_date!r}, {tap.start_time!r})"
+        problem = unreadable if tap.line is None else f"The line {tap.line!r} is malformed"
+        raise UnreadableTapError(f"{problem}; see {folder}/quarantine")
     else:
         clean()
-    return csv_scan(spark, f"{folder}/clean_taps", CLEAN_TAPS)
+    return csv_scan(spark, f"{folder}/clean_taps", CLEAN_TAPS, quoted_line_breaks=True)
 
 
 def repeat_tap_bursts(spark: SparkSession, inputs: Inputs, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

@@ -14,7 +14,7 @@ from ridelens.operators.bus_load import STUDY_MONTHS, hourly_load
 from ridelens.operators.popularity import MIN_ROUTE_USAGES
 from ridelens.operators.ranking import rank_descending
 from ridelens.operators.riders import route_report
-from ridelens.operators.selection import in_months, match_route, on_route
+from ridelens.operators.selection import match_route, on_route
 from ridelens.plans.inputs import MAIN_ROUTE, read_rides
 from ridelens.schemas import USAGE_COLUMNS
 from ridelens.sources.sinks import store_all
@@ -22,9 +22,9 @@ from ridelens.sources.tables import Inputs
 from ridelens.workspace import materialize, output_folder
 
 
-def route_period_usage(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def route_period_usage(spark: SparkSession, inputs: Inputs, pool_years: bool = True) -> DataFrame:
     """Give each route and day its calendar features and its daily, weekly and monthly sessions and riders."""
-    days = usage.route_day_usage(read_rides(spark, inputs)).withColumns(calendar_parts(F.col("date")))
+    days = usage.route_day_usage(read_rides(spark, inputs), pool_years).withColumns(calendar_parts(F.col("date")))
     return days.select("route", "date", "day", "month", "year", "week_of_year", "season", *USAGE_COLUMNS)
 
 
@@ -89,7 +89,7 @@ def hourly_bus_load(
     last_double_hour: int = LAST_DOUBLE_HOUR,
 ) -> DataFrame:
     """Estimate how many riders board each bus in every service hour of the chosen months, on one route or on all."""
-    rides = on_route(in_months(read_rides(spark, inputs), months), route)
+    rides = on_route(read_rides(spark, inputs, months), route)
     return hourly_load(rides, last_double_hour=last_double_hour)
 
 

@@ -8,5 +8,5 @@ WITH steps AS (
 )
 SELECT from_route, to_route, count(*) AS transfers, count(DISTINCT user_id) AS riders, avg(gap) / 60 AS mean_minutes
 FROM steps
-WHERE from_route <> to_route AND gap <= 90 * 60
+WHERE from_route <> to_route AND gap BETWEEN 1 AND 90 * 60
 GROUP BY ALL

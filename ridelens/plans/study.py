@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.layout import local_table
 from ridelens.operators.bus_load import STUDY_MONTHS, hourly_load
 from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_taps
-from ridelens.operators.enrichment import RIDE_COLUMNS, enrich, weighted_route_days
+from ridelens.operators.enrichment import RIDE_COLUMNS, route_day_features, weighted_route_days, with_features
 from ridelens.operators.forests import weather_importance
 from ridelens.operators.riders import route_report
 from ridelens.operators.selection import in_months, match_route
@@ -131,7 +131,8 @@ class Study:
         return assign_boarding_stop(self.read("clean_taps"), resolve_departures(self.read("timetable")))
 
     def _enriched(self) -> DataFrame:
-        return enrich(as_rides(self.read("boarding_stops")), self.weather, already_distinct=True)
+        rides = as_rides(self.read("boarding_stops"))
+        return with_features(rides, route_day_features(rides, self.weather))
 
     def _rider_segments(self) -> DataFrame:
         return write_segments(self._rides(), f"{self.folder}/models/rider_segments")
@@ -143,7 +144,7 @@ class Study:
         return route_report(match_route(self._rides(), self.pattern))
 
     def _weather_ranking(self) -> DataFrame:
-        return weather_importance(weighted_route_days(self._rides(), self.weather)).coalesce(1)
+        return weather_importance(weighted_route_days(self._rides(), self.weather, already_distinct=True)).coalesce(1)
 
     def _forecasts(self) -> DataFrame:
         return write_forecasts(route_days(self._rides(), self.weather), f"{self.folder}/models/forecasts")

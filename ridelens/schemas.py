@@ -28,7 +28,7 @@ WEATHER_COLUMNS = (*MEASURES[:-1], "sunrise_hh", MEASURES[-1])
 
 
 class SchemaError(ValueError):
-    """An input lacks a required column or holds it with an unusable type."""
+    """An input lacks a required column, holds it with an unusable type, or can't be split into records."""
 
 
 def period_mean_name(measure: str, period: str) -> str:
@@ -61,6 +61,9 @@ TABLES = {
     "daily_weather": _schema(dict(weather_date=DATE, **dict.fromkeys(MEASURES, DOUBLE), sunrise_hhmm=TEXT)),
 }
 
+# Names that exports and the enriched table use in place of a declared column name.
+SYNONYMS = {"weather_date": "date", "start_date": "date"}
+
 CLEAN_TAPS = _schema(_TAP)
 LOADED_TAPS = _schema(dict(file_id=LONG, object_id=LONG, **_TAP))
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ridelens.functions.checks import or_raise
 from ridelens.functions.clock import format_time, parse_time
 from ridelens.functions.dates import parse_date
-from ridelens.schemas import DATE, INT, TEXT, SchemaError
+from ridelens.schemas import DATE, INT, SYNONYMS, TEXT, SchemaError
 from ridelens.sources import files
 from ridelens.sources.sinks import overwriting
 
@@ -22,12 +22,10 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Columns that are seconds since midnight in a DataFrame and HH:mm:ss in a file. Plain seconds are read too.
 _CLOCK_COLUMNS = ("start_time", "departure_time")
 
-# Headings that exports use in place of a declared column name.
-_SYNONYMS = {"weather_date": "date", "start_date": "date"}
+_MALFORMED = "_malformed_line"
 
 # A file with quoted line breaks is read by one task, so written files are kept moderate.
 ROWS_PER_FILE = 1_000_000
-LARGE_FILE_BYTES = 1 << 30
 
 
 def csv_sink(rows: DataFrame, path: str) -> None:
@@ -56,32 +54,58 @@ def finish_replacement(spark: SparkSession, path: str) -> None:
         files.rename(spark, f"{path}.next", path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, lenient: bool = False) -> DataFrame:
+def csv_scan(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    lenient: bool = False,
+    quoted_line_breaks: bool = False,
+) -> DataFrame:
     """Read headered CSV as ``schema``, or with inferred types if there is none.
 
     Columns are found by heading, whatever their case, underscores and order; further columns are ignored and a
-    missing one raises :class:`SchemaError`. A number that can't be read fails the job, or becomes null if ``lenient``.
-    An empty field is null, or empty text in a column that the schema declares as never null.
+    missing one raises :class:`SchemaError`. An empty field is null, or empty text in a column that the schema declares
+    as never null. A malformed record, with too few or too many fields or an unreadable number, fails the job; if
+    ``lenient`` it is a row of nulls instead, and :func:`malformed_lines` has its text.
+
+    Every line is one record, so a stray quote spoils only its own line, LF and CRLF may be mixed, and a file is shared
+    among tasks. With ``quoted_line_breaks`` a record may span lines, and each file is read by one task.
     """
-    options = {**_DIALECT, "multiLine": not _should_split(spark, path), "positiveInf": "inf", "negativeInf": "-inf"}
     if schema is None:
-        return spark.read.options(**options).csv(path, inferSchema=True)
-    headings = spark.read.options(**options).csv(next(files.data_files(spark, path), path)).columns
-    fields = _fields_by_heading(schema, headings, path)
-    stored = T.StructType([T.StructField(heading, _stored_type(fields.get(heading))) for heading in headings])
-    rows = spark.read.options(**options, enforceSchema=False, mode="PERMISSIVE" if lenient else "FAILFAST")
-    rows = rows.csv(path, stored).selectExpr(*(f"`{heading}` AS `{field.name}`" for heading, field in fields.items()))
+        return spark.read.options(**_DIALECT, multiLine=quoted_line_breaks).csv(path, inferSchema=True)
+    rows = _records(spark, path, schema, lenient, quoted_line_breaks)
+    if lenient:
+        rows = rows.select(*(F.when(F.col(_MALFORMED).isNull(), F.col(name)).alias(name) for name in schema.names))
     conversions = {field.name: _conversion(field) for field in schema}
     return rows.withColumns({name: value for name, value in conversions.items() if value is not None})
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task and can be cut at any line end, because no quote spans one."""
-    if files.total_bytes(spark, path) <= LARGE_FILE_BYTES:
-        return False
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def malformed_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The text of each ``line`` that a lenient :func:`csv_scan` gives as nulls."""
+    return _records(spark, path, schema, True, False).select(F.col(_MALFORMED).alias("line")).dropna()
+
+
+def check_quotes(spark: SparkSession, path: str) -> None:
+    """Raise :class:`SchemaError` if a file leaves a quote open, which could swallow all its later lines unnoticed."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    per_file = spark.read.text(path).groupBy(F.col("_metadata.file_path")).agg(F.sum(quotes).alias("quotes"))
+    if unclosed := per_file.where("quotes % 2 = 1").first():
+        raise SchemaError(f"{unclosed[0]} has a double quote that is never closed")
+
+
+def _records(spark: SparkSession, path: str, schema: T.StructType, lenient: bool, multi_line: bool) -> DataFrame:
+    options = {**_DIALECT, "multiLine": multi_line, "positiveInf": "inf", "negativeInf": "-inf"}
+    headings = spark.read.options(**options).csv(next(files.data_files(spark, path), path)).columns
+    fields = _fields_by_heading(schema, headings, path)
+    stored = T.StructType([T.StructField(heading, _stored_type(fields.get(heading))) for heading in headings])
+    named = [F.col(f"`{heading}`").alias(field.name) for heading, field in fields.items()]
+    # With its own column pruning, the parser would overlook malformed records in queries that need few columns.
+    reader = spark.read.options(**options, enforceSchema=False, columnPruning=False)
+    if not lenient:
+        return reader.csv(path, stored, mode="FAILFAST").select(*named)
+    rows = reader.csv(path, stored.add(_MALFORMED, TEXT), mode="PERMISSIVE", columnNameOfCorruptRecord=_MALFORMED)
+    # Only fields that are read can be found unreadable, and a generator makes Spark read all of them.
+    return rows.select(F.inline(F.array(F.struct(*named, _MALFORMED))))
 
 
 def _fields_by_heading(schema: T.StructType, headings: list[str], path: str) -> dict[str, T.StructField]:
@@ -89,7 +113,7 @@ def _fields_by_heading(schema: T.StructType, headings: list[str], path: str) ->
         return re.sub(r"[\W_]", "", name).lower()
 
     present = {plain(heading): heading for heading in headings}
-    found = {name: present.get(plain(name)) or present.get(_SYNONYMS.get(name)) for name in schema.names}
+    found = {name: present.get(plain(name)) or present.get(SYNONYMS.get(name)) for name in schema.names}
     if missing := [name for name, heading in found.items() if heading is None]:
         raise SchemaError(f"{path} lacks the required column(s) {', '.join(missing)}; it has {', '.join(headings)}")
     return {heading: schema[name] for name, heading in found.items()}

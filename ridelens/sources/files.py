@@ -62,12 +62,6 @@ def _visible_files(system, status) -> Iterator[str]:
             yield from _visible_files(system, child)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of everything under a file, folder or pattern."""
-    system, location = _locate(spark, path)
-    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(location) or ())
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that nothing has yet."""
     system, location = _locate(spark, source)

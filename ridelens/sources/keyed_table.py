@@ -26,7 +26,8 @@ class KeyedTable:
 
     Of a key's versions, the greatest by the ``newest_by`` columns wins, then the one written last. ``accumulated``
     columns instead combine all versions, by ``sum`` or ``max``. After ``compact_after`` batches they are folded into a
-    new snapshot, which keeps reading cheap.
+    new snapshot, which keeps reading cheap. With ``buckets``, rows are filed by a hash of their first key column, so
+    that a few keys can be looked up without reading the whole table.
     """
 
     spark: SparkSession
@@ -36,6 +37,7 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     accumulated: Mapping[str, str] = field(default_factory=dict)
     compact_after: int = 32
+    buckets: int | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
@@ -60,17 +62,22 @@ class KeyedTable:
             self._write(self.read(), _SNAPSHOT)
         return True
 
-    def read(self) -> DataFrame:
-        """The current rows. Those of the snapshot that no batch touches go through no aggregation."""
-        parts = _current(self._parts())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those in the buckets of the keys in ``near``.
+
+        Rows of the snapshot that no batch touches go through no aggregation.
+        """
+        parts, wanted = _current(self._parts()), None
         if not parts:
             return self.spark.createDataFrame([], self.schema)
+        if near is not None and (bucket := self._bucket()) is not None:
+            wanted = {row[0] for row in near.select(bucket).distinct().collect()}
         if _name(parts[0]) != _SNAPSHOT:
-            return self._merged(self._scan(parts))
-        snapshot = self._scan(parts[:1])
+            return self._merged(self._scan(parts, wanted))
+        snapshot = self._scan(parts[:1], wanted)
         if len(parts) == 1:
             return snapshot.select(*self.schema.names)
-        batches = self._scan(parts[1:])
+        batches = self._scan(parts[1:], wanted)
         changed_keys = batches.select(*self.keys, F.lit(True).alias("_changed")).distinct()
         marked = join_lookup(snapshot, changed_keys, self.keys, "left", unique_rows=True)
         changed = self._merged(marked.where("_changed").drop("_changed").unionByName(batches))
@@ -100,15 +107,26 @@ class KeyedTable:
     def _write(self, rows: DataFrame, name: str, deleted: Column | None = None) -> None:
         if not files.exists(self.spark, note := f"{self.path}/_layout.json"):
             layout = {"keys": self.keys, "newest_by": self.newest_by, "accumulated": self.accumulated}
-            files.write_note(self.spark, note, {"schema": self.schema.jsonValue(), **layout})
+            files.write_note(self.spark, note, {"schema": self.schema.jsonValue(), "buckets": self.buckets, **layout})
         number = max((int(part.partition("-")[0]) for part in self._parts()), default=0) + 1
         removed = F.lit(False) if deleted is None else deleted
         stored = rows.select(*self.schema.names, F.lit(number).alias("_part"), removed.alias("_deleted"))
-        write_table(stored, f"{self.path}/{number:09d}-{name}")
+        if (bucket := self._bucket()) is None:
+            write_table(stored, f"{self.path}/{number:09d}-{name}")
+        else:
+            write_table(stored.withColumn("key_bucket", bucket), f"{self.path}/{number:09d}-{name}", ["key_bucket"])
+
+    def _bucket(self) -> Column | None:
+        buckets = files.read_note(self.spark, f"{self.path}/_layout.json").get("buckets")
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)) if buckets else None
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, parts: Sequence[str], buckets: set[int] | None = None) -> DataFrame:
         stored = T.StructType(list(self.schema)).add("_part", T.IntegerType()).add("_deleted", T.BooleanType())
-        return self.spark.read.schema(stored).parquet(*(f"{self.path}/{part}" for part in parts))
+        folders = [f"{self.path}/{part}" for part in parts]
+        if buckets is not None:
+            filed = (found for folder in folders for found in files.matching(self.spark, f"{folder}/key_bucket=*"))
+            folders = [folder for folder in filed if int(folder.rpartition("=")[2]) in buckets]
+        return self.spark.read.schema(stored).parquet(*folders, recursiveFileLookup=True)
 
     def _parts(self) -> list[str]:
         """The completely written folders, oldest first. Each is named ``NUMBER-NAME``."""

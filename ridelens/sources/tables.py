@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelens.schemas import TABLES, SchemaError
+from ridelens.operators.timetable import unpivot_timetable
+from ridelens.schemas import SYNONYMS, TABLES, SchemaError
 from ridelens.sources import files
-from ridelens.sources.csv import csv_scan
-from ridelens.sources.tap_files import tap_file_scan
+from ridelens.sources.csv import check_quotes, csv_scan, malformed_lines
+from ridelens.sources.tap_files import tap_folder
 from ridelens.sources.workbooks import workbook_scan
 from ridelens.workspace import fingerprint
 
@@ -21,6 +22,10 @@ Inputs = str | Mapping[str, str]
 # In a mapping, the key of a folder that holds the tables which are not named.
 DEFAULT_FOLDER = "*"
 
+# The tables whose CSV files may have line breaks inside quotes: by default those with names or remarks typed by people.
+MULTI_LINE_SETTING = "spark.ridelens.csv.quotedLineBreaks"
+_MULTI_LINE_TABLES = "boardings,daily_weather,timetable_cells"
+
 # Stored types that convert to a declared type without loss.
 _WIDENINGS = {
     "int": {"tinyint", "smallint"},
@@ -48,22 +53,43 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return path.endswith(".parquet") or next(files.data_files(spark, path), "").endswith(".parquet")
 
 
-def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+def read_table(spark: SparkSession, inputs: Inputs, name: str, months: Sequence[int] | None = None) -> DataFrame:
     """Open an input table and check it against its declared schema.
 
     Any table may be Parquet. Otherwise ``tap_files`` is a folder of delivered files, ``timetable_workbooks`` a folder
-    of workbooks, and the others are headered CSV.
+    of workbooks, and the others are headered CSV. In Parquet, ``timetable_cells`` may also be a grid with a column per
+    stop. ``months`` says that the caller needs no others; of a table stored by year and month, they aren't opened.
     """
     path = table_path(spark, inputs, name)
     if is_parquet(spark, path):
-        return conform(spark.read.parquet(path), TABLES[name], path)
+        stored = spark.read.parquet(path)
+        if months is not None and {("year", "int"), ("month", "int")} <= set(stored.dtypes):
+            stored = stored.where(~F.coalesce("month", F.lit(0)).isin([n for n in range(1, 13) if n not in months]))
+        if name == "timetable_cells" and set(stored.columns) & set(TABLES[name].names) == {"route", "trip_idx"}:
+            stored = unpivot_timetable(stored, stored.drop("route", "trip_idx").columns)
+        return conform(stored, TABLES[name], path)
     if name == "tap_files":
-        return tap_file_scan(spark.read, path)
+        return tap_folder(spark, path)
     if name == "timetable_workbooks":
         return workbook_scan(spark, path)
+    if _spans_lines(spark, name):
+        check_quotes(spark, path)
+        return csv_scan(spark, path, TABLES[name], quoted_line_breaks=True)
     return csv_scan(spark, path, TABLES[name], lenient=name == "fare_taps")
 
 
+def malformed_taps(spark: SparkSession, inputs: Inputs) -> DataFrame | None:
+    """The lines of a CSV fare export that are no tap and are read as nulls; ``None`` if the export can't have any."""
+    path = table_path(spark, inputs, "fare_taps")
+    if is_parquet(spark, path) or _spans_lines(spark, "fare_taps"):
+        return None
+    return malformed_lines(spark, path, TABLES["fare_taps"])
+
+
+def _spans_lines(spark: SparkSession, name: str) -> bool:
+    return name in map(str.strip, spark.conf.get(MULTI_LINE_SETTING, _MULTI_LINE_TABLES).split(","))
+
+
 def input_fingerprint(spark: SparkSession, inputs: Inputs, names: Sequence[str]) -> str:
     """A short name for the files of the named tables, by their paths, sizes and times. No content is read."""
     paths = [table_path(spark, inputs, name) for name in names]
@@ -73,6 +99,9 @@ def input_fingerprint(spark: SparkSession, inputs: Inputs, names: Sequence[str])
 
 def conform(rows: DataFrame, schema: T.StructType, source: str) -> DataFrame:
     """The declared columns of ``rows`` under their declared names; :class:`SchemaError` if they don't fit."""
+    absent = set(schema.names) - {name.lower() for name in rows.columns}
+    if renamed := {synonym: name for name, synonym in SYNONYMS.items() if name in absent}:
+        rows = rows.withColumnsRenamed(renamed)
     stored = {name.lower(): kind for name, kind in rows.dtypes}
     if missing := [name for name in schema.names if name not in stored]:
         raise SchemaError(f"{source} lacks the required column(s) {', '.join(missing)}; it has {', '.join(stored)}")

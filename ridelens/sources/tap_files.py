@@ -1,17 +1,51 @@
-"""A folder of delivered CSV tap files, each read whole so that it can be accepted or rejected as one."""
+"""A folder of delivered CSV tap files, each read whole so that it can be accepted or rejected as one.
+
+A file's id is a hash of its path, size and modification time, so a file that is sent again under its old name is a new
+delivery.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ridelens.layout import local_table
+
+_CHANGED = "_metadata.file_modification_time"
+
+
+def tap_file_scan(reader: DataFrameReader | DataStreamReader, folder: str, since: Column | None = None) -> DataFrame:
+    """One row per non-empty file, in the layout of ``tap_files``. Files older than ``since`` aren't opened."""
+    found = reader.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
+    recent = found if since is None else found.where(F.col(_CHANGED) >= since)
+    return recent.select(*_identity(), F.col("value").alias("csv_text"))
+
+
+def tap_folder(spark: SparkSession, folder: str, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """One row per file, empty ones too.
+
+    ``choose`` filters files by ``file_id`` and ``file_name``. It is tried on the listing first, so that files older
+    than all chosen ones are not read.
+    """
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    filled = listing.select(*_identity(), F.unix_micros(F.col(_CHANGED)).alias("changed"))
+    # Spark lists files of zero bytes but never scans them.
+    names = local_table(spark, zip(listing.inputFiles()), "path string").select(_file_name(F.col("path")))
+    empty = names.join(filled, "file_name", "left_anti").select(F.xxhash64("file_name"), "file_name", F.lit(""))
+    if choose is None:
+        return tap_file_scan(spark.read, folder).union(empty)
+    oldest = F.lit(choose(filled).agg(F.min("changed")).first()[0]).cast("long")
+    return choose(tap_file_scan(spark.read, folder, F.timestamp_micros(oldest)).union(empty))
+
+
+def _identity() -> tuple[Column, Column]:
+    name = _file_name(F.col("_metadata.file_path"))
+    return F.xxhash64(name, "_metadata.file_size", _CHANGED).alias("file_id"), name
+
 
-def tap_file_scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One row per non-empty file of a folder, in the layout of ``tap_files``. A file's id is a hash of its path."""
-    path = F.col("_metadata.file_path")
-    return (
-        reader.schema("value string")
-        .text(folder, wholetext=True, recursiveFileLookup=True)
-        .select(F.xxhash64(path).alias("file_id"), path.alias("file_name"), F.col("value").alias("csv_text"))
-    )
+def _file_name(path: Column) -> Column:
+    """Listings and scans differ in how many slashes they put after a scheme without a host."""
+    return F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("file_name")

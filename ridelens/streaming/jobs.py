@@ -19,7 +19,7 @@ from ridelens.operators.stops import assign_boarding_stop
 from ridelens.operators.updates import latest_versions
 from ridelens.operators.usage import as_rides
 from ridelens.plans.inputs import read_departures, read_weather
-from ridelens.plans.preparation.tap_files import loaded_taps, write_load
+from ridelens.plans.preparation.tap_files import chosen_files, load_files, load_ledger, loaded_taps, unloaded
 from ridelens.schemas import CLEAN_TAPS, TAP_COLUMNS
 from ridelens.session import concurrently
 from ridelens.sources.keyed_table import KeyedTable
@@ -34,9 +34,28 @@ from ridelens.workspace import output_folder
 def stream_tap_files(
     spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Load tap files into ``taps`` as they land, each exactly once; bad files and lines go to ``quarantine``."""
+    """Load tap files into ``taps`` as they land, each exactly once; bad files and lines go to ``quarantine``.
+
+    A stream notices only new names. Files that were sent again under their old name are found by comparing the
+    folder's listing with ``loaded_files``, when the job starts and, while it polls, after every batch.
+    """
     feed = Feed(spark, inputs, "tap_files", output_folder(spark, output, "tap-file-stream"), pace)
-    feed.run(feed.rows(), lambda landed, batch: write_load(landed, feed.folder, batch))
+    ledger = load_ledger(spark, feed.folder)
+
+    def resent(listed: DataFrame) -> DataFrame:
+        return unloaded(ledger.only_entered(listed, ["file_name"]), feed.folder)
+
+    def load_resent() -> None:
+        if ledger.next_load():
+            load_files(chosen_files(spark, inputs, resent), feed.folder)
+
+    def write(landed: DataFrame, batch: int) -> None:
+        load_files(unloaded(landed, feed.folder), feed.folder)
+        if pace.poll_seconds:
+            load_resent()
+
+    load_resent()
+    feed.run(feed.rows(), write)
     return loaded_taps(spark, feed.folder)
 
 
@@ -61,7 +80,7 @@ def stream_clean_taps(
             table.upsert(mark_repeats(taps, rules.repeat_seconds), batch_name(batch), deleted=F.col("is_repeat"))
 
         def quarantine() -> None:
-            write_table(unreadable_taps(raw), f"{feed.folder}/quarantine/batch={batch}")
+            write_table(unreadable_taps(raw, rules), f"{feed.folder}/quarantine/batch={batch}")
 
         concurrently(spark, clean, quarantine)
 
@@ -119,21 +138,22 @@ def stream_hourly_load(
 
 
 def stream_rider_profiles(
-    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, inputs: Inputs, output: str | None = None, pace: Pace = CATCH_UP, buckets: int = 16
 ) -> DataFrame:
     """Keep every rider's usage profile current in the keyed table ``riders``.
 
-    The stream counts per rider and route, into ``rider_routes``. The riders that a batch changes are added up anew.
+    The stream counts per rider and route, into ``rider_routes``. The riders that a batch changes are added up anew,
+    from those of that table's ``buckets`` that hold them. The table keeps the number that it was started with.
     """
     feed = Feed(spark, inputs, "boardings", output_folder(spark, output, "rider-profile-stream"), pace)
     totals = aggregates.rider_route_totals(as_rides(feed.rows()))
-    by_route = KeyedTable(spark, f"{feed.folder}/rider_routes", totals.schema, ["user_id", "route"])
+    by_route = KeyedTable(spark, f"{feed.folder}/rider_routes", totals.schema, ["user_id", "route"], buckets=buckets)
     riders = KeyedTable(spark, f"{feed.folder}/riders", aggregates.rider_totals(totals).schema, ["user_id"])
 
     def write(changes: DataFrame, batch: int) -> None:
         upsert_aggregate(by_route, changes, batch)
         changed = by_route.batch(batch_name(batch)).select("user_id").distinct()
-        theirs = join_lookup(by_route.read(), changed, ["user_id"], "left_semi")
+        theirs = join_lookup(by_route.read(near=changed), changed, ["user_id"], "left_semi")
         riders.upsert(aggregates.rider_totals(theirs), batch_name(batch))
 
     feed.run(totals, write, stateful=True)

@@ -5,12 +5,25 @@ from pathlib import Path
 
 import pytest
 
+from ridelens.operators.updates import taps_on
+from ridelens.plans.maintenance import tap_updates, timetables
 from ridelens.plans.maintenance.archive import append_boarding_archive, reassign_boarding_stops
 from ridelens.plans.maintenance.tap_updates import reclean_updated_taps, refresh_route_daily_usage, upsert_tap_updates
 from ridelens.plans.maintenance.timetables import upsert_route_timetables
 from ridelens.sources import files
 from tests import awkward
-from tests.support import assert_as_stated, boarding, raw_taps, rows_of, sheet_cells, stored_files, workbook
+from tests.support import (
+    MONDAY,
+    assert_as_stated,
+    assert_same_rows,
+    boarding,
+    raw_taps,
+    rows_of,
+    sheet_cells,
+    stated,
+    stored_files,
+    workbook,
+)
 
 EXPORT = [
     *raw_taps("8:00", "8:02"),
@@ -49,8 +62,9 @@ def test_recleaning_rewrites_only_the_dates_that_change(spark, tables, output):
     changes = rows_of(reclean_updated_taps(spark, inputs, output), "change", "session_id")
     assert changes == [("added", 1), ("added", 2), ("added", 3), ("removed", 2), ("removed", 3)]
     after = stored_files(output)
-    assert {Path(name).parent.name for name in before & after} == {"start_date=2021-03-03", "start_date=2021-03-04"}
-    assert reclean_updated_taps(spark, inputs, output).isEmpty()
+    untouched = {Path(name).parent.name for name in before & after if name.startswith("clean_taps")}
+    assert untouched == {"start_date=2021-03-03", "start_date=2021-03-04"}
+    assert rows_of(reclean_updated_taps(spark, inputs, output), "change", "session_id") == changes
     assert stored_files(output) == after
 
     next(Path(output).glob("clean_taps/start_date=2021-03-01/part-*")).unlink()
@@ -59,6 +73,31 @@ def test_recleaning_rewrites_only_the_dates_that_change(spark, tables, output):
     assert [(session, day.day) for session, day in stored] == [(1, 1), (2, 1), (3, 5), (4, 3), (5, 4)]
 
 
+def test_a_reclean_that_is_stopped_after_its_write_still_reports_its_changes(spark, tables, output):
+    inputs, write = tables(fare_taps=EXPORT, tap_updates=UPDATES), tap_updates.write_table
+
+    def write_and_stop(*arguments, only_partitions=False):
+        write(*arguments, only_partitions=only_partitions)
+        if only_partitions:
+            raise OSError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(tap_updates, "write_table", write_and_stop)
+        reclean_updated_taps(spark, inputs, output)
+    assert_as_stated(reclean_updated_taps(spark, inputs, output), "reclean_updated_taps", inputs)
+
+
+@pytest.mark.parametrize("job", [reclean_updated_taps, refresh_route_daily_usage])
+def test_later_runs_read_no_taps_of_untouched_dates(spark, tables, output, job):
+    job(spark, tables(fare_taps=EXPORT), output)
+    expected = stated(job.__name__, tables(fare_taps=EXPORT, tap_updates=UPDATES))[1]
+    assert_same_rows(job(spark, tables(tap_updates=UPDATES), output).collect(), expected)
+    touched = taps_on(spark.read.parquet(f"{output}/exported_taps"), [MONDAY])
+    # The file of another date is spoiled on purpose.
+    next(Path(output).glob("exported_taps/date=2021-03-04/part-*")).write_bytes(b"unreadable")
+    assert rows_of(touched, "object_id") == [(1,), (2,)]
+
+
 def test_daily_usage_follows_updates_and_deletes_emptied_days(spark, tables, output):
     def refreshed(updates):
         usage = refresh_route_daily_usage(spark, tables(fare_taps=EXPORT, tap_updates=updates), output)
@@ -89,6 +128,13 @@ def test_an_export_enters_the_archive_once_and_disturbs_no_other_file(spark, tab
     assert loaded(EXPORT) == {"archive": 3, "new": 5}
 
 
+def test_an_export_that_has_grown_adds_only_its_new_taps(spark, tables, output):
+    for times in (["7:00", "8:00"], ["7:00", "8:00", "9:00"], ["7:00"]):
+        inputs = tables(fare_taps=raw_taps(*times), timetable_cells=sheet_cells("A", Quay=["11:00"]))
+        archive = append_boarding_archive(spark, inputs, output)
+    assert rows_of(archive, "session_id", "origin") == [(1, "new"), (2, "new"), (3, "new")]
+
+
 @pytest.mark.parametrize("renames_before_the_stop", [0, 1])
 def test_reassigning_in_place_survives_a_stop_and_then_changes_nothing(
     spark, tables, tmp_path, renames_before_the_stop
@@ -128,13 +174,16 @@ def test_only_a_newer_edition_replaces_a_route_and_then_wholly(spark, tables, ou
         return rows_of(upsert_route_timetables(spark, inputs, output), "route", "stop_name", "workbook_id")
 
     assert len(upserted()) == 6
-    first = stored_files(output)
+    first = stored_files(f"{output}/timetable")
     # The latest workbook is cut off on purpose.
     damaged = (*edition(9, 9, B="9:00")[:3], edition(9, 9, B="9:00")[3][:100])
     arrivals = [edition(1, 5, A="8:00"), edition(2, 5, A="8:10", C="--"), edition(3, 2, A="8:20", D="9:00"), damaged]
     kept = [(route, stop, None) for route in "BC" for stop in ("Old", "Older")]
     assert upserted(*arrivals) == [("A", "New", 2), *kept, ("D", "New", 3)]
-    second = stored_files(output)
+    second = stored_files(f"{output}/timetable")
     assert len(first & second) == 2
     assert upserted(*arrivals) == upserted(edition(4, 1, A="6:00")) == [("A", "New", 2), *kept, ("D", "New", 3)]
-    assert stored_files(output) == second
+    assert stored_files(f"{output}/timetable") == second
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(timetables, "unpack_workbooks")
+        assert upserted(*arrivals) == [("A", "New", 2), *kept, ("D", "New", 3)]

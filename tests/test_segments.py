@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from ridelens.operators import segments as segment_operators
+from ridelens.operators.profiles import rider_points
+from ridelens.operators.silhouette import select_k
 from ridelens.plans.modelling import cohorts, segments
 from ridelens.sources.tables import read_table
 from tests.support import assert_same_rows, boarding, raw_taps, rows_of, stated
@@ -212,3 +214,40 @@ def test_new_riders_are_scored_with_the_saved_centres(spark, tables, output):
     assert spark.read.parquet(f"{output}/centres").count() == 2 * 5
     unlearned = cohorts.score_new_riders(spark, tables(fare_taps=taps[:1]))
     assert rows_of(unlearned) == [(1, 1, None, None, None)]
+
+
+def habitual_rides(spark, riders, routes):
+    """Riders with a favourite route, few of which are busy, and some rides elsewhere."""
+    favourite = f"int({routes} * pow(pmod(xxhash64(user_id), 1000) / 1000, 3))"
+    trips = spark.range(riders).selectExpr("id AS user_id", "explode(sequence(0, pmod(xxhash64(id, 1), 12))) AS trip")
+    return trips.selectExpr(
+        "user_id",
+        f"string(if(trip % 4 = 3, pmod(xxhash64(user_id, trip), {routes}), {favourite})) AS route",
+        "int(3600 * (6 + pmod(xxhash64(user_id, trip % 2), 17))) AS start_time",
+    )
+
+
+def test_segments_are_the_same_on_any_number_of_cores(spark, cores):
+    def labels(count):
+        cores(count)
+        points = rider_points(habitual_rides(spark, 45_000, 6))
+        return rows_of(segment_operators.seeded_segments(points, k=4).label(points.rows), "user_id", "cluster")
+
+    assert labels(1) == labels(6)
+
+
+def test_the_silhouette_stays_close_with_five_hundred_routes(spark):
+    points = rider_points(habitual_rides(spark, 2500, 500))
+    matrix = np.array([row.point for row in points.rows.collect()], float)
+    squares = np.square(matrix).sum(axis=1)
+    between = np.sqrt(squares[:, None] + squares - 2 * matrix @ matrix.T)
+    assert len(points.routes) == 500
+    for row in select_k(points, [2, 10]).collect():
+        exact = silhouettes(between, distances(matrix, np.array(row.centres)).argmin(axis=1))[0]
+        assert row.silhouette == pytest.approx(exact.mean(), abs=0.005)
+
+
+def test_reports_reuse_the_stored_labels(spark, sample, output, monkeypatch):
+    first = rows_of(cohorts.cohort_hourly_load(spark, sample, output))
+    monkeypatch.delattr(cohorts, "rider_points")
+    assert rows_of(cohorts.cohort_hourly_load(spark, sample, output)) == first

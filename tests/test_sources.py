@@ -1,28 +1,43 @@
 """CSV and Parquet inputs, delivered files and keyed tables."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridelens.layout import local_table
+from ridelens.operators.cleaning import CleaningRules
 from ridelens.operators.deliveries import HEADER
 from ridelens.plans.preparation.enrichment import enrich_boardings, prepare_daily_weather
-from ridelens.plans.preparation.tap_files import ingest_tap_files
-from ridelens.plans.preparation.taps import clean_fare_taps
+from ridelens.plans.preparation.tap_files import ingest_tap_files, tap_file_audit
+from ridelens.plans.preparation.taps import UnreadableTapError, clean_fare_taps
+from ridelens.plans.reports.routes import top_routes
+from ridelens.plans.study import prepare_ridership_from_raw
 from ridelens.schemas import MEASURES, TABLES, SchemaError
 from ridelens.sources import csv
 from ridelens.sources.keyed_table import KeyedTable
-from ridelens.sources.tables import read_table
+from ridelens.sources.tables import MULTI_LINE_SETTING, read_table
+from ridelens.streaming.jobs import stream_tap_files
 from tests import awkward
-from tests.support import MONDAY, assert_as_stated, assert_same_rows, rows_of, stated, stored_files
+from tests.support import (
+    MONDAY,
+    assert_as_stated,
+    assert_same_rows,
+    raw_taps,
+    rows_of,
+    sheet_cells,
+    stated,
+    stored_files,
+    weather_day,
+)
 
 
 def test_csv_keeps_every_name_and_id(spark, awkward_tables, output):
     boardings = read_table(spark, awkward_tables, "boardings")
     csv.csv_sink(boardings, output)
-    assert_same_rows(csv.csv_scan(spark, output, TABLES["boardings"]).collect(), boardings.collect())
-    assert dict(csv.csv_scan(spark, output).dtypes)["user_id"] == "bigint"
+    assert_same_rows(csv.csv_scan(spark, output, TABLES["boardings"], quoted_line_breaks=True).collect(), boardings.collect())
+    assert dict(csv.csv_scan(spark, output, quoted_line_breaks=True).dtypes)["user_id"] == "bigint"
 
 
 def test_the_fare_export_is_read_under_its_own_headings(spark, tmp_path):
@@ -49,16 +64,60 @@ def test_enrichment_accepts_csv_for_both_inputs(spark, awkward_tables, tmp_path)
     assert_as_stated(enrich_boardings(spark, str(tmp_path)), "enrich_boardings", awkward_tables)
 
 
-@pytest.mark.parametrize("route, is_split", [('"A,B"', True), ('"A\nB"', False)])
-def test_a_large_csv_file_is_shared_among_tasks_where_that_is_safe(
-    spark, tmp_path, setting, monkeypatch, route, is_split
-):
-    monkeypatch.setattr(csv, "LARGE_FILE_BYTES", 1000)
-    setting("spark.sql.files.maxPartitionBytes", "1000")
-    (tmp_path / "fare_taps.csv").write_text(HEADER + f"\n1,2,3,{route},2021-03-01,8:00" * 200)
+def export_lines(count):
+    return [f'{n},{n},{n},"A,B",2021-03-01,8:00' for n in range(count)]
+
+
+@pytest.mark.parametrize("bytes_per_task", ["2000", "1g"])
+def test_a_malformed_line_costs_no_other_and_is_quarantined(spark, tmp_path, output, setting, bytes_per_task):
+    setting("spark.sql.files.maxPartitionBytes", bytes_per_task)
+    # These lines are spoiled on purpose: a stray quote, a field too many, and an id that is no number.
+    spoiled = {9: '9,9,9,"A,2021-03-01,8:00', 600: "600,600,600,A,2021-03-01,8:00,x", 700: "x,7,7,A,2021-03-01,8:00"}
+    lines = [spoiled.get(number, line) for number, line in enumerate(export_lines(1000))]
+    mixed_ends = "\r\n".join([HEADER, *lines[:500], "\n".join(lines[500:])])
+    (tmp_path / "fare_taps.csv").write_bytes(mixed_ends.encode())
+    with pytest.raises(UnreadableTapError, match="is malformed"):
+        clean_fare_taps(spark, str(tmp_path), output, strict=True)
+    kept = rows_of(clean_fare_taps(spark, str(tmp_path), output), "session_id", "route")
+    assert kept == [(number, "A,B") for number in range(1000) if number not in spoiled]
+    quarantined = rows_of(spark.read.parquet(f"{output}/quarantine"), "line", "reason")
+    assert quarantined == sorted((line, "malformed line") for line in spoiled.values())
     taps = read_table(spark, str(tmp_path), "fare_taps")
-    assert (taps.rdd.getNumPartitions() > 1) == is_split
-    assert rows_of(taps, "route") == [(route.strip('"'),)] * 200
+    assert taps.count() == 1000 and (taps.rdd.getNumPartitions() > 1) == (bytes_per_task == "2000")
+
+
+def test_an_export_may_be_declared_to_have_quoted_line_breaks(spark, tmp_path, setting):
+    setting(MULTI_LINE_SETTING, "fare_taps")
+    (tmp_path / "fare_taps.csv").write_text(HEADER + '\n1,2,3,"A\nB",2021-03-01,8:00')
+    assert rows_of(clean_fare_taps(spark, str(tmp_path)), "route") == [("A\nB",)]
+
+
+def test_an_open_quote_stops_a_table_whose_records_may_span_lines(spark, tmp_path):
+    lines = [",".join(TABLES["boardings"].names), '1,1,A,2021-03-01,8:00,"Mill', "2,1,A,2021-03-01,9:00,Quay"]
+    (tmp_path / "boardings.csv").write_text("\n".join(lines))
+    with pytest.raises(SchemaError, match="never closed"):
+        read_table(spark, str(tmp_path), "boardings")
+
+
+def test_other_spellings_of_dates_and_times_can_be_named(spark, tables, output):
+    inputs = tables(fare_taps=raw_taps("8:05:00 AM", "1:05:09 PM", "14:00", "noon", day="6/18/2021"))
+    assert clean_fare_taps(spark, inputs).isEmpty()
+    rules = CleaningRules(date_formats=["M/d/yyyy"], time_formats=["h:mm:ss a"])
+    kept = rows_of(clean_fare_taps(spark, inputs, output, rules=rules), "start_date", "start_time")
+    assert kept == [(date(2021, 6, 18), seconds) for seconds in (29100, 47109, 50400)]
+    assert rows_of(spark.read.parquet(f"{output}/quarantine"), "start_time") == [("noon",)]
+
+
+def test_the_enriched_table_serves_as_an_archive(spark, tables, output):
+    taps, cells = raw_taps("8:00", "9:00"), sheet_cells("A", Mill=["10:00"])
+    prepare_ridership_from_raw(spark, tables(fare_taps=taps, timetable_cells=cells, daily_weather=[weather_day(MONDAY)]), output)
+    assert rows_of(top_routes(spark, {"boardings": f"{output}/enriched"})) == [(1, "A", 2)]
+
+
+def test_a_timetable_may_be_stored_as_a_grid(spark, output):
+    local_table(spark, [("R", 0, "8:00", "8:10")], "route string, trip_idx int, Mill string, Quay string").write.parquet(output)
+    cells = read_table(spark, {"timetable_cells": output}, "timetable_cells")
+    assert rows_of(cells) == [("R", 0, 0, "Mill", "8:00"), ("R", 0, 1, "Quay", "8:10")]
 
 
 def test_parquet_inputs_are_checked_and_narrow_types_widened(spark, sample, tmp_path):
@@ -104,6 +163,41 @@ def test_tap_files_are_loaded_once_and_rejects_are_kept(spark, tables, output):
     assert stored_files(output) > before
 
 
+@pytest.mark.parametrize("load", [ingest_tap_files, stream_tap_files])
+def test_a_file_resent_under_its_old_name_is_loaded_again(spark, tmp_path, output, load):
+    (landing := tmp_path / "landing").mkdir()
+    (landing / "other.csv").write_text(f"{HEADER}\n7,,,,,")
+
+    def loaded_after(lines):
+        if lines:
+            (landing / "day 1.csv").write_text("\n".join([HEADER, *lines]))
+        return [row[0] for row in rows_of(load(spark, {"tap_files": landing}, output), "object_id")]
+
+    assert loaded_after(export_lines(1)) == loaded_after(None) == [0, 7]
+    assert loaded_after(export_lines(2)) == loaded_after(None) == [0, 0, 1, 7]
+
+
+def test_a_file_of_zero_bytes_is_audited_and_quarantined(spark, tmp_path, output):
+    (landing := tmp_path / "landing zone").mkdir()
+    (landing / "empty.csv").touch()
+    (landing / "día 100%.csv").write_text(f"{HEADER}\n7,,,,,")
+    assert rows_of(tap_file_audit(spark, {"tap_files": landing}), "header_ok", "data_lines") == [(False, 0), (True, 1)]
+    for _ in range(2):
+        assert ingest_tap_files(spark, {"tap_files": landing}, output).count() == 1
+    assert [Path(name).name for name, in rows_of(spark.read.parquet(f"{output}/quarantine"), "file_name")] == ["empty.csv"]
+
+
+def test_a_bucketed_table_opens_only_the_buckets_of_the_given_keys(spark, output):
+    rows = spark.range(100).selectExpr("id AS key", "0 AS value")
+    table = KeyedTable(spark, output, rows.schema, ["key"], buckets=8)
+    table.upsert(rows)
+    table.upsert(rows.where("key = 5").withColumn("value", F.lit(1)))
+    near = KeyedTable.open(spark, output).read(near=rows.where("key = 5"))
+    assert len({Path(name).parent.name for name in near.inputFiles()}) == 1
+    assert (5, 1) in rows_of(near) and near.count() < 30 and table.read().count() == 100
+    assert table.read(near=rows.limit(0)).isEmpty()
+
+
 def test_a_keyed_table_applies_whole_batches_once_and_compacts(spark, output):
     def rows(**values):
         return local_table(spark, values.items(), "key string, value int")
