@@ -1,6 +1,7 @@
 """The properties that the jobs rely on with far more data: bounded groups, checked broadcasts and lean plans."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,8 +11,10 @@ from ridelens.cli import jobs
 from ridelens.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from ridelens.layout import collect_at_most
 from ridelens.operators.ranking import rank_descending
-from ridelens.workspace import output_folder, shared_folder
-from tests.support import assert_as_stated, rows_of
+from ridelens.operators.usage import route_day_usage
+from ridelens.plans.inputs import read_rides
+from ridelens.workspace import LOCAL_FOLDER_VARIABLE, output_folder, shared_folder
+from tests.support import assert_as_stated, assert_same_rows, rows_of
 
 JOBS = jobs()
 
@@ -91,19 +94,38 @@ def test_scans_read_only_what_a_report_needs(spark, sample, plan_of):
     assert re.search(r"row_number\(\), 11, Partial", plan_of(JOBS["first_and_last_boardings"](spark, sample)))
 
 
+def test_a_report_on_one_month_opens_no_other_month_of_the_archive(spark, sample, output, plan_of):
+    JOBS["append_boarding_archive"](spark, sample, output).write.parquet(f"{output}/flat")
+    # The files of September are spoiled on purpose.
+    for stored in Path(output).glob("archive/year=2020/month=9/*/part-*"):
+        stored.write_bytes(b"unreadable")
+    report = JOBS["hourly_bus_load"](spark, {"boardings": f"{output}/archive"})
+    assert re.search(r"PartitionFilters: \[.*month", plan_of(report))
+    assert_same_rows(report.collect(), JOBS["hourly_bus_load"](spark, {"boardings": f"{output}/flat"}).collect())
+
+
+def test_enrichment_takes_all_its_statistics_from_one_scan(spark, sample, plan_of):
+    statistics = route_day_usage(read_rides(spark, sample), with_usages=True)
+    assert plan_of(statistics).count("ReadSchema") == 1
+    assert "ReadSchema" not in plan_of(JOBS["enrich_boardings"](spark, sample))
+
+
 def test_a_table_that_is_too_large_to_fetch_fails_instead_of_being_cut(spark):
     assert len(collect_at_most(spark.range(3), 3, "routes")) == 3
     with pytest.raises(ValueError, match="more than 3 routes"):
         collect_at_most(spark.range(4), 3, "routes")
 
 
-def test_intermediate_results_go_to_the_folder_that_the_cluster_names():
+def test_intermediate_results_go_to_the_folder_that_the_cluster_names(monkeypatch):
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     named = session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert output_folder(named, None, "job").startswith("hdfs:///shared/job-")
-    assert shared_folder(session("local[2]", {}))
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE, raising=False)
+    assert shared_folder(session("local[2]", {"spark.sql.warehouse.dir": "/tables"})) == "/tables/ridelens-work"
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/scratch")
+    assert shared_folder(session("local[2]", {})) == "/scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", {}))
