@@ -21,7 +21,7 @@ from ridelens.workspace import materialize, materialize_measuring
 LINK_COLUMNS = "node long, root long"
 LINKS_PER_TASK = 1_000_000
 
-Links = tuple[np.ndarray, np.ndarray]
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -29,17 +29,17 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` has two integer columns; null, repeated and self links don't matter. A task holds about
     ``links_per_task`` links. The first round deals them out evenly and leaves each node one link per task; later rounds
-    deal by the larger end. So a hub's links never meet in one task.
+    deal by the larger end. So a hub's links meet in one task only once all remaining links fit into one.
     """
     left, right = (F.col(end).cast("long") for end in ("left", "right"))
     ends = links.toDF("left", "right").where(left != right).select(F.greatest(left, right), F.least(left, right))
     forest, found = materialize_measuring(ends.toDF("node", "root").distinct(), links=F.count("*"))
     keys = ["node", "root"]
     while found["links"]:
-        tasks = math.ceil(found["links"] / links_per_task)
-        united, keys = materialize(forest.repartition(tasks, *keys).mapInArrow(_unite_task, LINK_COLUMNS)), ["node"]
-        if tasks == 1:
-            return united
+        if found["links"] <= links_per_task:
+            return materialize(forest.coalesce(1).mapInArrow(_unite_task, LINK_COLUMNS))
+        dealt, keys = forest.repartition(math.ceil(found["links"] / links_per_task), *keys), ["node"]
+        united = materialize(dealt.mapInArrow(_unite_task, LINK_COLUMNS))
         forest, found = materialize_measuring(_lift(united), links=F.count("*"), moved=F.count_if("moved"))
         forest = forest.drop("moved")
         if not found["moved"] and united.groupBy("node").count().where("count > 1").isEmpty():
@@ -47,35 +47,29 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return forest
 
 
-def spanning_links(links: Iterable[Links]) -> pa.RecordBatch:
-    """Links that connect what the given ones do: one from each node to the smallest node that it can reach."""
-    held, size, limit = [(np.empty(0, np.int64),) * 2], 0, LINKS_PER_TASK
-    for more in links:
-        held.append(more)
-        if (size := size + len(more[0])) > limit:
-            held = [_unite(held)]
-            size = len(held[0][0])
-            limit = max(limit, 2 * size)
-    return pa.record_batch(list(_unite(held)), names=["node", "root"])
+def spanning_links(nodes: np.ndarray, pairs: Iterable[Pairs]) -> pa.RecordBatch:
+    """Unite pairs of places in ``nodes``, and link each node to the smallest one that it can reach.
 
-
-def _unite(links: list[Links]) -> Links:
-    ends = np.concatenate([pair[side] for side in (0, 1) for pair in links])
-    nodes, ends = np.unique(ends, return_inverse=True)
-    left, right = ends.reshape(2, -1)
+    Memory follows the nodes, however many pairs there are.
+    """
+    nodes, number = np.unique(nodes, return_inverse=True)
     parent = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(higher := parent[parent], parent):
-            parent = higher
-        apart = parent[left] != parent[right]
-        left, right = parent[left[apart]], parent[right[apart]]
+    for places in pairs:
+        left, right = (parent.take(number.take(side)) for side in places)
+        while (apart := left != right).any():
+            left, right = left[apart], right[apart]
+            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(higher := parent.take(parent), parent):
+                parent = higher
+            left, right = parent.take(left), parent.take(right)
     below = parent != np.arange(len(nodes))
-    return nodes[below], nodes[parent[below]]
+    return pa.record_batch([nodes[below], nodes[parent[below]]], names=["node", "root"])
 
 
 def _unite_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield spanning_links((batch["node"].to_numpy(), batch["root"].to_numpy()) for batch in batches)
+    if links := [np.column_stack([batch["node"], batch["root"]]) for batch in batches]:
+        ends = np.concatenate(links).ravel()
+        yield spanning_links(ends, [(np.arange(0, len(ends), 2), np.arange(1, len(ends), 2))])
 
 
 def _lift(forest: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ def _verified_links(cells: DataFrame, rules: LineRules) -> DataFrame:
         for batch in batches:
             roots, wordings, probes = batch["cell"].flatten().flatten()
             bounds = bounds_of(batch["cell"].value_lengths().to_numpy())
-            pairs, root = similar_pairs(wordings, bounds, probes.to_numpy(zero_copy_only=False), rules), roots.to_numpy()
-            yield spanning_links((root[left], root[right]) for left, right in pairs)
+            pairs = similar_pairs(wordings, bounds, probes.to_numpy(zero_copy_only=False), rules)
+            yield spanning_links(roots.to_numpy(), pairs)
 
     return cells.mapInArrow(verify, LINK_COLUMNS)

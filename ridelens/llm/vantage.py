@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.joins import join_lookup
-from ridelens.llm.components import LINK_COLUMNS, Links, spanning_links
+from ridelens.llm.components import LINK_COLUMNS, Pairs, spanning_links
 from ridelens.workspace import materialize, materialize_measuring
 
 SHARD_SIZE = 1 << 15
@@ -40,15 +40,16 @@ def hamming_links(points: DataFrame, reach: int, shard_size: int = SHARD_SIZE, s
     """
 
     def search(shard: pa.Table) -> pa.Table:
-        pairs = close_pairs(shard["point"].to_numpy(), reach)
-        batches = [spanning_links(pairs)] if spanning else [pa.record_batch([*p], ["node", "root"]) for p in pairs]
-        return pa.Table.from_batches(batches)
+        pairs = close_pairs(own := np.sort(shard["point"].to_numpy()), reach)
+        if spanning:
+            return pa.table(spanning_links(own, (own.searchsorted(pair) for pair in pairs)))
+        return pa.Table.from_batches(pa.record_batch(list(pair), ["node", "root"]) for pair in pairs)
 
     links = _shards(points, reach, shard_size).groupBy("shard").applyInArrow(search, LINK_COLUMNS)
     return links if spanning else links.distinct()
 
 
-def close_pairs(points: np.ndarray, reach: int) -> Iterator[Links]:
+def close_pairs(points: np.ndarray, reach: int) -> Iterator[Pairs]:
     """Every pair of the distinct points within ``reach`` bits, in batches. A pair near a boundary may come twice."""
     random, branches = np.random.default_rng(0), [np.sort(points)]
     while branches:
