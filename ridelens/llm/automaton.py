@@ -15,7 +15,7 @@ _RUN_UP_BYTES = 64
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """The smallest automaton that accepts exactly the substrings of a text, as a list of edges. State 0 is the start."""
+    """An automaton whose paths from state 0 spell exactly the substrings of a text, as a list of edges."""
 
     text_bytes: int
     sources: np.ndarray

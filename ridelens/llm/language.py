@@ -21,6 +21,7 @@ from ridelens.llm.arrays import count_within
 from ridelens.llm.automaton import SEPARATOR, SuffixAutomaton
 from ridelens.llm.blocks import annotate, share, text_of
 from ridelens.llm.learning import softmax
+from ridelens.llm.samples import draw, is_contender
 from ridelens.llm.words import flat_characters, translate
 
 UNDETERMINED = "und"
@@ -80,12 +81,11 @@ def fit_language_model(
 
     rows = labelled.select(F.col(label).cast("string").alias("language"), text_of(text).alias("text"))
     rows = rows.where(F.col("language").isNotNull() & F.col("text").rlike(_LETTER))
-    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit(examples.seed)), 1))
+    rows = rows.withColumn("draw", draw("text", examples.seed))
     counted = rows.groupBy("language").agg(F.approx_count_distinct("draw"))
     counts = collect_at_most(counted, examples.max_languages, "languages")
     sizes = F.broadcast(local_table(labelled.sparkSession, counts, "language string, documents long"))
-    # Twice as many documents as are needed pass, and the task takes those with the lowest draws.
-    drawn = rows.join(sizes, "language").where(F.col("draw") / 2.0**63 < 2 * examples.passages / F.col("documents"))
+    drawn = rows.join(sizes, "language").where(is_contender(examples.passages, F.col("documents")))
     start = 1 + F.col("draw") % F.greatest(F.length("text") - examples.passage_chars + 1, F.lit(1))
     passage = F.substring("text", start.cast("int"), examples.passage_chars).alias("passage")
     columns = "language string, text_bytes long, " + ", ".join(f"{name} binary" for name in _EDGE_COLUMNS)

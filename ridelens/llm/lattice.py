@@ -75,8 +75,8 @@ class Lattice:
 
     No piece crosses a pair of bytes that aren't joinable, so the bytes fall into independent words, and equal words
     share their part of the lattice. A node is a position in such a word; ``end`` stands for the end of any word. The
-    edges that leave node ``n`` are ``first[n]:first[n + 1]``. Each has a ``piece``, its ``width`` in bytes, a ``target``
-    node and ``log_chance``, the exact log-probability that a segmentation takes it once it has reached the node.
+    edges that leave node ``n`` are ``first[n]:first[n + 1]``. Each has a ``piece``, its ``width`` in bytes, a
+    ``target`` node and ``log_chance``, the exact log-probability that a segmentation which reaches the node takes it.
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, model: PieceModel, alpha: float):

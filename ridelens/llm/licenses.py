@@ -23,6 +23,7 @@ from ridelens.llm.arrays import distinct, owners, starts_run
 from ridelens.llm.blocks import annotate, text_of
 from ridelens.llm.learning import Weights, minimize, softmax
 from ridelens.llm.license_texts import LICENSES, MENTION_FORMS, NO_NAMES, NOTICE_FORMS, OTHER_NAMES, License
+from ridelens.llm.samples import draw, lowest_draws
 from ridelens.llm.words import Words, flat_characters, plain_words
 
 NONE, UNKNOWN = "none", "unknown"
@@ -221,11 +222,11 @@ def _notices(known: License) -> list[str]:
 
 
 def _prose_sample(docs: DataFrame, text: str, training: LicenseTraining) -> list[str]:
-    texts = docs.select(text_of(text).alias("text")).where(F.col("text") != "")
-    draw = F.xxhash64("text", F.lit(training.seed))
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - _PROSE_CHARS, F.lit(1))).cast("int")
-    passages = texts.select(F.inline(F.array(F.struct(draw, F.substring("text", start, _PROSE_CHARS))))).toDF("draw", "text")
-    return list(dict.fromkeys(row.text for row in passages.orderBy("draw").take(training.prose_passages)))
+    texts = docs.select(text_of(text).alias("text")).withColumn("draw", draw("text", training.seed))
+    start = 1 + F.col("draw") % F.greatest(F.length("text") - _PROSE_CHARS, F.lit(1))
+    passages = texts.withColumn("text", F.substring("text", start.cast("int"), _PROSE_CHARS))
+    drawn = lowest_draws(passages, training.prose_passages, docs.count()).collect()
+    return list(dict.fromkeys(row.text for row in drawn))
 
 
 def _examples(

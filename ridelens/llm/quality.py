@@ -19,6 +19,7 @@ from ridelens.llm.arrays import bounds_of, owners, ranges
 from ridelens.llm.blocks import annotate, text_of
 from ridelens.llm.learning import Weights, minimize, sigmoid
 from ridelens.llm.passages import WORD_BUCKETS, passage_features
+from ridelens.llm.samples import draw, lowest_draws
 
 
 @dataclass(frozen=True)
@@ -175,8 +176,8 @@ def _labelled_sample(
     marks = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("target"))
     texts = docs.select(F.col(id_column).alias("id"), text_of(text).alias("text"))
     targets = marks.where(F.col("target").isin(0, 1)).groupBy("id").agg(F.avg("target").alias("target"))
-    present = targets.join(texts.select("id").distinct(), "id")
-    drawn = present.orderBy(F.xxhash64("id", F.lit(training.seed)), "id").limit(training.max_documents)
+    present = targets.join(texts.select("id").distinct(), "id").withColumn("draw", draw("id", training.seed))
+    drawn = lowest_draws(present, training.max_documents, present.count()).drop("draw")
     sample = texts.join(F.broadcast(drawn), "id").distinct().withColumn("draw", F.xxhash64("id", "text"))
     passages = F.floor(F.octet_length("text") / training.passage_bytes) + 1
     so_far = F.sum(passages).over(Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0))

@@ -46,7 +46,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def held_out() -> Column:
-    """Whether a document is in the fifth that no model learns from. It is null, and so in neither part, for a null id."""
+    """Whether a document is in the fifth that no model learns from. A null id gives null, and is in neither part."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 

@@ -63,7 +63,7 @@ def test_chunks_cover_the_text_up_to_its_last_byte(spark):
 
 
 def test_bands_can_be_fitted_to_another_kind_of_text(spark):
-    logs = documents(spark, [" ".join(f"request={n * seed}&status=ok" for n in range(60 * seed)) for seed in range(1, 9)])
+    logs = documents(spark, [" ".join(f"request={n * k}&status=ok" for n in range(60 * k)) for k in range(1, 9)])
     assert not any(row.kept for row in apply_quality_rules(logs).collect())
     fitted = fit_bands(logs)
     assert all(row.kept for row in apply_quality_rules(logs, rules=fitted).collect())

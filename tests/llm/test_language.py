@@ -54,7 +54,8 @@ def test_texts_without_letters_ties_and_missing_examples(spark):
     docs = documents(spark, [None, "", "12 ?! ½", "́", "same", "漢"])
     found = identify_language(docs, fit_language_model(twins))
     assert [row[1:] for row in rows_of(found, "doc_id", "lang_pred", "score")] == [("und", 0)] * 4 + [("a", 0.5)] * 2
-    assert set(rows_of(identify_language(docs, fit_language_model(twins.limit(0))), "lang_pred", "score")) == {("und", 0)}
+    untaught = identify_language(docs, fit_language_model(twins.limit(0)))
+    assert set(rows_of(untaught, "lang_pred", "score")) == {("und", 0)}
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_language_model(twins, examples=Examples(max_languages=1))
 

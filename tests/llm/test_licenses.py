@@ -33,7 +33,8 @@ ORDINARY = [
 @pytest.fixture(scope="module")
 def model(spark):
     # A third of the corpus is one notice, which must not be learned as ordinary text.
-    return fit_license_model(documents(spark, [prose(n) for n in range(100)] + ["Released under the MIT License."] * 50))
+    corpus = [prose(n) for n in range(100)] + ["Released under the MIT License."] * 50
+    return fit_license_model(documents(spark, corpus))
 
 
 def test_notices_are_classified_confirmed_and_located(spark, model):
@@ -55,7 +56,7 @@ def test_other_licences_are_unknown_and_ordinary_text_has_none(spark, model):
 
 def test_a_prediction_without_a_matching_template_is_not_confirmed(spark, model):
     row = scan_licenses(documents(spark, ["Licensed under Mozilla MPL terms."]), model).first()
-    assert [(finding.family, finding.confirmed, finding.license_id) for finding in row.findings] == [("MPL", False, None)]
+    assert [(found.family, found.confirmed, found.license_id) for found in row.findings] == [("MPL", False, None)]
     assert row.license_family == "unknown"
 
 
@@ -65,13 +66,14 @@ def test_a_grant_outranks_reserved_rights(spark, model):
 
 
 def test_a_licence_of_ones_own_is_learned_even_without_a_corpus(spark):
-    own = fit_license_model(documents(spark, []), licenses=[*LICENSES, License("Q-1", "Q", ("Quillmere Community License",))])
+    added = License("Q-1", "Q", ("Quillmere Community License",))
+    own = fit_license_model(documents(spark, []), licenses=[*LICENSES, added])
     found = scan_licenses(documents(spark, ["Licensed under the Quillmere Community License.", prose(1)]), own)
     assert [row.license_family for _, row in sorted(by_id(found).items())] == ["Q", "none"]
 
 
 def test_the_sample_corpus(spark, larger_sample):
     marks = {"MIT L": "MIT", "Apache L": "Apache", "GNU G": "GPL", "BY-NC": "CC-BY-NC", "rights res": "proprietary"}
-    rows = document_licenses(spark, larger_sample).join(spark.read.parquet(f"{larger_sample}/documents.parquet"), "doc_id")
-    for row in rows.collect():
+    texts = spark.read.parquet(f"{larger_sample}/documents.parquet")
+    for row in document_licenses(spark, larger_sample).join(texts, "doc_id").collect():
         assert {finding.family for finding in row.findings} == {marks[mark] for mark in marks if mark in row.text}

@@ -52,13 +52,15 @@ def test_attention_finds_the_one_passage_that_spoils_a_document(spark):
 
 
 def test_awkward_texts_and_labels(spark):
-    docs, quick = documents(spark, [*AWKWARD, prose(1, 200_000), (None, "no id")]), quality.Training(steps=50, max_passages=6)
+    docs = documents(spark, [*AWKWARD, prose(1, 200_000), (None, "no id")])
+    quick = quality.Training(steps=50, max_passages=6)
     marks = labels(spark, [(n, n % 2) for n in range(12)] + [(1, 0), (2, None), (None, 1), (3, 7)])
     scores = by_id(quality.score_quality(docs, quality.fit_quality_model(docs, marks, training=quick)))
     assert len(scores) == len(AWKWARD) + 2 and all(0 <= row.score <= 1 for row in scores.values())
     assert scores[0].score == scores[1].score and scores[8].score == scores[9].score
     assert len(scores[10].attention) == len(scores[10].text) // 512 + 1
-    assert set(rows_of(quality.score_quality(docs, quality.fit_quality_model(docs, marks.limit(0))), "score")) == {(0.5,)}
+    untaught = quality.fit_quality_model(docs, marks.limit(0))
+    assert set(rows_of(quality.score_quality(docs, untaught), "score")) == {(0.5,)}
 
 
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, larger_sample):

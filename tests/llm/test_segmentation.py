@@ -76,7 +76,7 @@ def test_samples_are_distinct_and_the_sentencepiece_library_decodes_them(spark,
     assert all(row.round_trip and row.decoded == library.decode(row.ids) == (row.text or "") for row in rows if row.ids)
     assert len({(row.doc_id, tuple(row.ids)) for row in rows}) == len(rows)
     counts = Counter(row.doc_id for row in rows)
-    assert (counts[0], counts[1], counts[texts.index("x")], counts[len(texts) - 3], counts[len(texts) - 1]) == (1, 1, 2, 3, 1)
+    assert [counts[texts.index(text)] for text in (None, "", "x", *texts[-3:])] == [1, 1, 2, 3, 3, 1]
     assert [(row.decoded, row.log_inclusion) for row in rows if not row.ids] == [("", 0)] * 2
 
 
@@ -89,5 +89,6 @@ def test_samples_depend_on_the_key_and_not_on_the_layout(spark, piece_model):
 
 def test_decoding_skips_what_spells_nothing(spark, piece_model):
     hello, broken = sampled(["hello"], piece_model, Sampling(1))[0][0]["ids"], int(piece_model.byte_ids[0xC3])
-    lists = local_table(spark, enumerate([None, [], [1, *hello, None, -4, 10**6, 2], [broken]]), "n int, ids array<int>")
+    ids = [None, [], [1, *hello, None, -4, 10**6, 2], [broken]]
+    lists = local_table(spark, enumerate(ids), "n int, ids array<int>")
     assert rows_of(decode_pieces(lists, piece_model), "n", "decoded") == list(enumerate([None, "", "hello", "�"]))
