@@ -103,7 +103,12 @@ def embed(symbols: np.ndarray, bounds: np.ndarray, seed: int) -> tuple[np.ndarra
 
 
 def best_alignments(
-    symbols: np.ndarray, spans: np.ndarray, budgets: np.ndarray, text: np.ndarray, starts: np.ndarray, limits: np.ndarray
+    symbols: np.ndarray,
+    spans: np.ndarray,
+    budgets: np.ndarray,
+    text: np.ndarray,
+    starts: np.ndarray,
+    limits: np.ndarray,
 ) -> np.ndarray:
     """Exact edit distances of candidates: rows of (candidate, edits, start, end) for those within their budget.
 

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.joins import join_lookup
 from ridelens.llm.arrays import bounds_of, distinct, starts_run, tuple_codes
 from ridelens.llm.blocks import annotate, share, text_of, unused_name
 from ridelens.llm.cgk import PART_SYMBOLS, Embedding, best_alignments
@@ -118,19 +119,25 @@ def find_leaks(
         raise ValueError("max_edit_rate must be at least 0 and below 0.5")
     items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
-    parts = [unused_name() for _ in range(math.ceil(size / rules.index_bytes))]
+    parts = math.ceil(size / rules.index_bytes)
     numbers = ", ".join(f"{name}: int" for name in _MATCH_FIELDS[1:])
-    kind = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, {numbers}>>"
+    field = f"{into} array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, {numbers}>>"
 
-    def search_part(rows: DataFrame, number: int) -> DataFrame:
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(len(parts))) == number).toArrow()
+    def search(rows: DataFrame, number: int) -> DataFrame:
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).toArrow()
         part = part.sort_by([("item_id", "ascending"), ("text", "ascending")])
         built = BenchmarkIndex.of(part["item_id"].combine_chunks(), part["text"].combine_chunks(), rules)
-        index, name = share(docs.sparkSession, built), parts[number]
-        return annotate(rows, text, f"{name} {kind}", lambda texts: {name: index.value.matches(texts)})
+        index = share(docs.sparkSession, built)
+        return annotate(rows, text, field, lambda texts: {into: index.value.matches(texts)})
 
-    searched = reduce(search_part, range(len(parts)), docs)
-    return searched.withColumn(into, F.sort_array(F.concat(*parts))).drop(*parts)
+    if parts == 1:
+        return search(docs, 0).withColumn(into, F.sort_array(into))
+    # Each index has a pass of its own, so that a task holds only one. The hits find their texts again by a digest.
+    key, digest = unused_name(), F.unhex(F.md5(text_of(text)))
+    passes = (search(docs.select(text), number).select(digest.alias(key), F.explode(into)) for number in range(parts))
+    hits = reduce(lambda some, more: some.union(more), passes).groupBy(key).agg(F.collect_set("col").alias(into))
+    matched = join_lookup(docs.drop(into).withColumn(key, digest), hits, [key], "left")
+    return matched.withColumn(into, F.coalesce(F.sort_array(into), F.array())).drop(key)
 
 
 def drop_contaminated(
@@ -142,7 +149,7 @@ def drop_contaminated(
 
 
 def _enough_embeddings(index: BenchmarkIndex, rules: LeakRules) -> tuple[Embedding, ...]:
-    """Add embeddings until, for each size of item, the recall on edited items exceeds the target by a standard error."""
+    """Add embeddings until the recall on edited items of each size exceeds the target by a standard error."""
     random = np.random.default_rng(rules.seed)
     sizes = np.log2(np.minimum(np.diff(index.bounds), _TRIAL_WORDS)).astype(int)
     tried = np.concatenate([random.choice(np.flatnonzero(sizes == size), _TRIALS_PER_SIZE) for size in distinct(sizes)])

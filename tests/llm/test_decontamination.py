@@ -59,7 +59,8 @@ def test_recall_reaches_its_target_and_every_match_is_exact(rate):
     dice = random.Random(1)
     items = [prose(n, dice.choice([10, 20, 40, 90])) for n in range(60)]
     leaked = [(n % 60, int(rate * len(items[n % 60].split()))) for n in range(360)]
-    texts = [f"{prose(100 + n, 15)} {corrupted(items[i], k, dice)} {prose(-n - 900, 15)}" for n, (i, k) in enumerate(leaked)]
+    edited = [corrupted(items[item], budget, dice) for item, budget in leaked]
+    texts = [f"{prose(100 + n, 15)} {leak} {prose(-n - 900, 15)}" for n, leak in enumerate(edited)]
     index = BenchmarkIndex.of(pa.array(range(60)), pa.array(items), LeakRules(max_edit_rate=rate))
     found = index.matches(pa.array(texts)).to_pylist()
     assert np.mean([len(matches) for matches in found]) >= 0.95
