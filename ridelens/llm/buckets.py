@@ -53,7 +53,8 @@ def shared_buckets(lines: DataFrame, rules: LineRules) -> DataFrame:
             for bucket, line in (entries[~at_home].T, _with_company(entries.compress(at_home, axis=0))):
                 yield pa.record_batch([bucket, line], ["bucket", "line"])
 
-    packed = lines.select("line", "wording").mapInArrow(pack, "slot long, parcel binary")
+    # Where an entry goes depends on its batch. Sorted, a task that is run again forms the same batches.
+    packed = lines.select("line", "wording").sortWithinPartitions("line").mapInArrow(pack, "slot long, parcel binary")
     return packed.repartition("slot").sortWithinPartitions("slot").mapInArrow(meet, "bucket long, line long").distinct()
 
 

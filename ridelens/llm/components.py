@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     left, right = (F.col(end).cast("long") for end in ("left", "right"))
     ends = links.toDF("left", "right").where(left != right).select(F.greatest(left, right), F.least(left, right))
-    forest, found = materialize_measuring(ends.toDF("node", "root").distinct(), links=F.count("*"))
+    forest, found = materialize_measuring(ends.toDF("node", "root"), links=F.count("*"))
     keys = ["node", "root"]
     while found["links"]:
         if found["links"] <= links_per_task:

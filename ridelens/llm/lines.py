@@ -61,7 +61,7 @@ def dedup_lines(
 def repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", rules: LineRules = LineRules()
 ) -> DataFrame:
-    """The lines that :func:`dedup_lines` removes: ``document``, ``line_no`` from 0, and the place of the ``kept`` one."""
+    """The lines that :func:`dedup_lines` removes: ``document``, ``line_no`` from 0, and where the ``kept`` one is."""
     lines = _lines(docs, id_column, text)
     members = _stored(shared_buckets(lines, rules))
     company = members.groupBy("line").agg(F.count("*").alias("buckets"))
@@ -110,10 +110,13 @@ def _entry(root: str, wording: str, probe: Column) -> Column:
 
 
 def _central_pairs(members: DataFrame, wordings: DataFrame) -> DataFrame:
-    """Cells of two: each line with the centre of its bucket, which is the line that shares the most buckets."""
+    """Cells of two: each line with the centre of its bucket, which is the line that shares the most buckets.
+
+    Both sides of the last join come straight from a shuffle, so Spark splits the partners of a popular centre.
+    """
     rank = F.shiftleft("buckets", 48) + F.shiftrightunsigned("line", 16)
     centres = members.groupBy("bucket").agg(F.max_by("line", rank).alias("centre"))
-    pairs = members.join(centres, "bucket").where("line != centre").select("line", "centre").distinct()
+    pairs = join_lookup(members, centres, ["bucket"]).where("line != centre").select("line", "centre").distinct()
     worded = pairs.join(wordings, "line").join(wordings.toDF("centre", "central_wording"), "centre")
     entries = _entry("centre", "central_wording", F.lit(True)), _entry("line", "wording", F.lit(False))
     return worded.select(F.array(*entries).alias("cell"))

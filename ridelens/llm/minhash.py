@@ -30,7 +30,9 @@ LINE_BYTES = 256
 class LineRules:
     """When lines count as alike, and how such lines are searched for.
 
-    ``slice_bytes`` bounds the text that one task compares at a time and doesn't change the result.
+    Chance collisions of unrelated lines cost time and grow with the square of the corpus. For billions of lines, take
+    more rows per band and enough bands to keep :meth:`recall`, such as 10 and 44. ``slice_bytes`` bounds the text that
+    one task compares at a time and doesn't change the result.
     """
 
     shingle_chars: int = 5

@@ -84,7 +84,7 @@ def _groups(docs: DataFrame, id_column: str, text: str, rules: SimHashRules) ->
     roots = connected_components(links)
     members = roots.union(roots.select("root", "root").distinct())
     pooled = F.min("first").alias("first"), F.sum("group_size").alias("group_size")
-    linked = members.join(members.join(points, "node").groupBy("root").agg(*pooled), "root").drop("root")
+    linked = join_lookup(members, members.join(points, "node").groupBy("root").agg(*pooled), ["root"]).drop("root")
     shared = linked.unionByName(points.where("group_size > 1").join(members, "node", "left_anti"))
     labelled = join_lookup(prints, shared.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     alone = {"first": F.coalesce("first", "document"), "group_size": F.coalesce("group_size", F.lit(1))}
