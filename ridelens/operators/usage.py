@@ -41,8 +41,8 @@ def period_usage(rides: DataFrame, *period: str | Column) -> DataFrame:
 def route_day_usage(rides: DataFrame, pool_years: bool = True, with_usages: bool = False) -> DataFrame:
     """Per route and date, the sessions and distinct riders of that day, of its week and of its month.
 
-    ``with_usages`` adds ``unique_usages``, the route's distinct sessions. All counts come from one scan. A rider's weeks
-    or months on a route fit into a bit mask, so they cost one row per rider and route instead of one per period too.
+    ``with_usages`` adds ``unique_usages``, the route's distinct sessions. All counts come from one scan. A rider's
+    weeks or months on a route fit into a bit mask, so they cost one row per rider and route, not one per period too.
     The windows hold one row per period.
     """
     # Each grain: what is counted, the number of its period, and how many periods share a mask.

@@ -37,7 +37,8 @@ def clean_fare_taps(
     def quarantine() -> DataFrame:
         rejected = cleaning.unreadable_taps(raw, rules).withColumn("line", F.lit(None).cast("string"))
         if (lines := malformed_taps(spark, inputs)) is not None:
-            rejected = rejected.unionByName(lines.withColumn("reason", F.lit("malformed line")), allowMissingColumns=True)
+            malformed = lines.withColumn("reason", F.lit("malformed line"))
+            rejected = rejected.unionByName(malformed, allowMissingColumns=True)
         return store(rejected, f"{folder}/quarantine")
 
     def clean() -> None:

@@ -74,7 +74,7 @@ def test_the_planted_measure_ranks_first(spark, tables):
 def route_days(spark, routes, days, total):
     """Route days with random weather, and daily totals that an expression makes of it and of the route's ``size``."""
     weather = (f"pmod(xxhash64(id div {routes}, '{name}'), 1000) / 1000 AS {name}" for name in MEASURES)
-    keys = f"string(id % {routes}) AS route", f"date_from_unix_date(int(id div {routes})) AS date", f"id % {routes} AS size"
+    keys = f"id % {routes} AS size", "string(size) AS route", f"date_from_unix_date(int(id div {routes})) AS date"
     counts = dict.fromkeys(["total_sessions_daily", "sessions", "rows", "training_rows"], F.expr(f"bigint({total})"))
     return spark.range(routes * days).selectExpr(*keys, *weather).withColumns(counts)
 

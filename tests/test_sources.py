@@ -36,7 +36,8 @@ from tests.support import (
 def test_csv_keeps_every_name_and_id(spark, awkward_tables, output):
     boardings = read_table(spark, awkward_tables, "boardings")
     csv.csv_sink(boardings, output)
-    assert_same_rows(csv.csv_scan(spark, output, TABLES["boardings"], quoted_line_breaks=True).collect(), boardings.collect())
+    stored = csv.csv_scan(spark, output, TABLES["boardings"], quoted_line_breaks=True)
+    assert_same_rows(stored.collect(), boardings.collect())
     assert dict(csv.csv_scan(spark, output, quoted_line_breaks=True).dtypes)["user_id"] == "bigint"
 
 
@@ -110,12 +111,14 @@ def test_other_spellings_of_dates_and_times_can_be_named(spark, tables, output):
 
 def test_the_enriched_table_serves_as_an_archive(spark, tables, output):
     taps, cells = raw_taps("8:00", "9:00"), sheet_cells("A", Mill=["10:00"])
-    prepare_ridership_from_raw(spark, tables(fare_taps=taps, timetable_cells=cells, daily_weather=[weather_day(MONDAY)]), output)
+    inputs = tables(fare_taps=taps, timetable_cells=cells, daily_weather=[weather_day(MONDAY)])
+    prepare_ridership_from_raw(spark, inputs, output)
     assert rows_of(top_routes(spark, {"boardings": f"{output}/enriched"})) == [(1, "A", 2)]
 
 
 def test_a_timetable_may_be_stored_as_a_grid(spark, output):
-    local_table(spark, [("R", 0, "8:00", "8:10")], "route string, trip_idx int, Mill string, Quay string").write.parquet(output)
+    grid = local_table(spark, [("R", 0, "8:00", "8:10")], "route string, trip_idx int, Mill string, Quay string")
+    grid.write.parquet(output)
     cells = read_table(spark, {"timetable_cells": output}, "timetable_cells")
     assert rows_of(cells) == [("R", 0, 0, "Mill", "8:00"), ("R", 0, 1, "Quay", "8:10")]
 
@@ -184,7 +187,7 @@ def test_a_file_of_zero_bytes_is_audited_and_quarantined(spark, tmp_path, output
     assert rows_of(tap_file_audit(spark, {"tap_files": landing}), "header_ok", "data_lines") == [(False, 0), (True, 1)]
     for _ in range(2):
         assert ingest_tap_files(spark, {"tap_files": landing}, output).count() == 1
-    assert [Path(name).name for name, in rows_of(spark.read.parquet(f"{output}/quarantine"), "file_name")] == ["empty.csv"]
+    assert [Path(row.file_name).name for row in spark.read.parquet(f"{output}/quarantine").collect()] == ["empty.csv"]
 
 
 def test_a_bucketed_table_opens_only_the_buckets_of_the_given_keys(spark, output):

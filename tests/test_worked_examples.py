@@ -38,7 +38,8 @@ def test_waits_trip_loads_and_stops(run):
     rows = dict(fare_taps=taps, timetable_cells=sheet_cells("A", Mill=["8:10:30", "10:00"], Quay=["9:05", "11:00"]))
     waits = [("A", 8, 4, 175, 250, 325, 400), ("A", 9, 1, 300, 300, 300, 300)]
     assert rows_of(run("boarding_wait_quartiles", **rows)) == waits
-    assert rows_of(run("scheduled_trip_loads", **rows)) == [("A", 0, 5, 2, 2.5, 4, MONDAY), ("A", 1, 0, 0, None, 0, None)]
+    loads = [("A", 0, 5, 2, 2.5, 4, MONDAY), ("A", 1, 0, 0, None, 0, None)]
+    assert rows_of(run("scheduled_trip_loads", **rows)) == loads
     assert rows_of(run("stop_boardings", **rows)) == [("A", "Mill", 4, 4), ("A", "Quay", 1, 1)]
     assert rows_of(run("unscheduled_route_taps", **rows)) == [("a", 1, 1, MONDAY, MONDAY)]
 
@@ -70,7 +71,8 @@ def test_repeated_sessions_and_coverage(run):
         (2, 2, 2, 1, 2, "reused"),
         (3, 3, 2, 2, 1, "both"),
     ]
-    assert rows_of(run("ridership_coverage", boardings=rows)) == [(8, 6, 2, 2, 4, "01-Mar-2021", "10-May-2023", 2, 2, 10)]
+    coverage = (8, 6, 2, 2, 4, "01-Mar-2021", "10-May-2023", 2, 2, 10)
+    assert rows_of(run("ridership_coverage", boardings=rows)) == [coverage]
     assert [row[-1] for row in rows_of(run("distinct_boardings", boardings=rows))] == [2, 1, 1, 2, 1, 1]
 
 
@@ -85,7 +87,8 @@ def test_first_and_last_boardings(run):
 def test_weekly_dips(run):
     sessions = {(2020, 39): 2, (2021, 39): 1, (2021, 40): 2, (2021, 41): 2, (2021, 43): 1}
     rows = [ride for week, count in sessions.items() for ride in rides(count, day=date.fromisocalendar(*week, 1))]
-    assert rows_of(run("weekly_usage_dips", boardings=rows)) == [("A", 40, 2, 3, True, False), ("A", 41, 2, 2, False, True)]
+    dips = [("A", 40, 2, 3, True, False), ("A", 41, 2, 2, False, True)]
+    assert rows_of(run("weekly_usage_dips", boardings=rows)) == dips
 
 
 def test_monthly_trend(run):
@@ -133,9 +136,10 @@ def test_wet_days_and_weather_gaps(run):
     days = {MONDAY: (3, 0.0, 0.0), TUESDAY: (5, 0.0, 0.0), WEDNESDAY: (2, 4.0, 0.0), THURSDAY: (1, 4.0, 1.0)}
     days[FRIDAY] = (6, None, 1.0)
     rows = dict(
-        boardings=[ride for day, (count, *_) in days.items() for ride in rides(count, day=day)] + rides(1, day=date(2021, 4, 1)),
+        boardings=[ride for day, (count, *_) in days.items() for ride in rides(count, day=day)],
         daily_weather=[weather_day(day, rain=rain, snow=snow) for day, (_, rain, snow) in days.items()],
     )
+    rows["boardings"] += rides(1, day=date(2021, 4, 1))
     skies = [("dry", 2, 4, 1), ("rain", 1, 2, 0.5), ("snow", 1, 1, 0.25), ("unknown", 1, 6, 1.5)]
     assert rows_of(run("wet_day_ridership", **rows)) == [("A", "Winter", *sky) for sky in skies]
     gaps = [(FRIDAY, "incomplete", 1, 6, 6), (date(2021, 4, 1), "absent", 12, 1, 1)]
@@ -150,7 +154,7 @@ def test_correlations_weigh_rides_or_days(run):
     days = {MONDAY: (1, 0.0), TUESDAY: (2, 1.0), WEDNESDAY: (3, 0.0)}
     rows = dict(
         boardings=[ride for day, (count, _) in days.items() for ride in rides(count, day=day)],
-        daily_weather=[weather_day(day, rain=rain, max_temperature=10.0 - count) for day, (count, rain) in days.items()],
+        daily_weather=[weather_day(day, rain=mm, max_temperature=10.0 - count) for day, (count, mm) in days.items()],
     )
     matrix = {row[:2]: row[2:] for row in rows_of(run("weather_correlation_matrix", **rows))}
     assert len(matrix) == 169 and matrix["rain", "total_sessions_daily"] == (6, pytest.approx(-(0.1**0.5)))
