@@ -4,7 +4,7 @@ Services often log a conversation anew after every reply, so a log is full of sn
 Rendering them all would teach the first turns many times over. Every turn gets a rolling hash of the conversation up
 to it, and an anti-join removes each conversation whose final hash is also that of an earlier turn of another.
 
-Conversations are handled in parts of ``part_turns`` turn numbers, so no task needs a whole one, however long.
+Conversations are handled in parts of about ``part_turns`` turns, so no task needs a whole one, however long.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.joins import join_lookup
 from ridelens.workspace import materialize
 
 PART_TURNS = 1024
 
-_SPEAKING_ORDER = ["system", "user", "assistant"]
+_SPEAKERS = ["system", "user", "assistant"]
 _UNNUMBERED = 1 << 62
-_PART = ["conv_id", "stretch"]
+_PART = ["conv_id", "block", "slice"]
 _ORDER = ["turn", "speaker", "digest", "check"]
 _PREFIX = ["length", "low", "high"]
 
@@ -46,49 +47,67 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
     a null text empty. Turns without a number come last; those that share one go system, user, assistant,
     other roles, and then by a hash.
     """
-    return _maximal(_prefixes(_messages(turns, part_turns)))
+    return _maximal(_prefixes(_in_stretches(turns, part_turns)[1]))
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS) -> DataFrame:
     """Render the :func:`maximal_conversations`: their columns, and ``part``, ``text`` and ``trained_spans``.
 
-    A conversation is one row, with ``part`` 0, unless its turn numbers cross a multiple of ``part_turns`` or some are
-    null. Then it has several rows, whose texts in the order of ``part`` are the whole conversation. ``trained_spans``
-    are the character ranges of a row's trained turns, closing marks included, from 0 and with the end excluded.
+    A conversation is one row, with ``part`` 0, unless it has more than ``part_turns`` turns, or their numbers cross a
+    multiple of that or are partly null. Then it has several rows, whose texts in the order of ``part`` are the whole
+    conversation. ``trained_spans`` are the character ranges of a row's trained turns, closing marks included, from 0
+    and with the end excluded. Marks that a text itself contains are left as they are.
     """
-    messages = _messages(turns, part_turns)
-    prefixes = materialize(_prefixes(messages))
+    messages, digests = _in_stretches(turns, part_turns)
+    prefixes = materialize(_prefixes(digests))
     parts = prefixes.select(*_PART, "part").distinct().join(_maximal(prefixes), "conv_id")
-    gathered = messages.groupBy(*_PART).agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "role", "text"))).alias("turns"))
-    return _render(gathered.join(parts, _PART), template).select(
-        "conv_id", "part", "n_turns", "n_copies", "text", "trained_spans"
-    )
+    in_order = F.sort_array(F.collect_set(F.struct(*_ORDER, "role", "text")))
+    rendered = _render(messages.groupBy(*_PART).agg(in_order.alias("turns")).join(parts, _PART), template)
+    return rendered.select("conv_id", "part", "n_turns", "n_copies", "text", "trained_spans")
+
 
+def _in_stretches(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
+    """All turns with their text, and the distinct ones without it, each under the bounded stretch that it is in.
 
-def _messages(turns: DataFrame, part_turns: int) -> DataFrame:
-    turn = F.col("turn").cast("long")
+    A stretch is a ``block`` of turn numbers. If numbers recur so often that a block is too full, it is cut into a
+    ``slice`` per number, and these further by speaker and leading digest bits, which keeps the order of the turns.
+    """
     role, text = F.coalesce(F.col("role"), F.lit("unknown")), F.coalesce(F.col("text"), F.lit(""))
-    speaker = F.pmod(F.array_position(F.lit(_SPEAKING_ORDER), role) - 1, F.lit(len(_SPEAKING_ORDER) + 1))
-    digest, check = F.xxhash64(role, text), F.xxhash64(F.lit(1), role, text)
-    # Unnumbered turns are ordered by speaker and digest, so the digest's leading bits divide them into stretches too.
-    stretch = F.coalesce(F.floor(turn / part_turns), _UNNUMBERED + speaker * 1024 + F.shiftright(digest, 54))
-    named = dict(stretch=stretch, turn=turn, speaker=speaker, digest=digest, check=check, role=role, text=text)
-    return turns.dropna(subset="conv_id").select("conv_id", *(value.alias(name) for name, value in named.items()))
+    messages = turns.dropna(subset="conv_id").select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED)).alias("turn"),
+        F.pmod(F.array_position(F.lit(_SPEAKERS), role) - 1, F.lit(len(_SPEAKERS) + 1)).alias("speaker"),
+        F.xxhash64(role, text).alias("digest"),
+        F.xxhash64(F.lit(1), role, text).alias("check"),
+        role.alias("role"),
+        text.alias("text"),
+    )
+    digests = materialize(messages.drop("role", "text").distinct())
+    block = F.expr(f"(turn - pmod(turn, {part_turns})) div {part_turns}")
+    too_full = F.sum("count").over(Window.partitionBy("conv_id", block)) > part_turns
+    bits = F.when(too_full, F.ceil(F.log2(F.ceil(F.col("count") / part_turns))).cast("int"))
+    crowded = materialize(digests.groupBy("conv_id", "turn").count().withColumn("bits", bits).drop("count").dropna())
+    share = F.expr("if(bits = 0, 0, shiftleft(2 * speaker + 1, 40) + shiftright(digest, 64 - bits))")
+    sliced = F.shiftleft(F.pmod("turn", F.lit(part_turns)), 44) + share
+    stretch = {"block": block, "slice": F.coalesce(sliced, F.lit(0))}
+    return tuple(
+        join_lookup(rows, crowded, ["conv_id", "turn"], "left").withColumns(stretch).drop("bits")
+        for rows in (messages, digests)
+    )
 
 
-def _prefixes(messages: DataFrame) -> DataFrame:
+def _prefixes(digests: DataFrame) -> DataFrame:
     """For every turn: the ``length`` and 128-bit hash of the conversation up to it, and whether it is the ``last``."""
-    digests = messages.drop("role", "text").distinct()
     numbered = _running(digests, F.sum, operator.add, length=F.lit(1))
     # Each term depends on the turn's place, so that their exclusive or depends on the order of the turns.
     terms = {"low": F.xxhash64("digest", "length"), "high": F.xxhash64("check", "length")}
-    rolled = _running(materialize(numbered.drop("part", "last")), F.bit_xor, lambda a, b: a.bitwiseXOR(b), **terms)
+    rolled = _running(numbered.drop("part", "last"), F.bit_xor, lambda a, b: a.bitwiseXOR(b), **terms)
     return rolled.select(*_PART, "part", "last", *_PREFIX)
 
 
 def _running(turns: DataFrame, total: Callable, combine: Callable, **terms: Column) -> DataFrame:
-    """Running totals along each conversation: within a stretch by a window, and before it from the stretches' totals."""
-    along = Window.partitionBy("conv_id").orderBy("stretch")
+    """Running totals along each conversation: within a stretch by a window, before it from stretch totals."""
+    along = Window.partitionBy("conv_id").orderBy("block", "slice")
     within = Window.partitionBy(*_PART).orderBy(*_ORDER)
     earlier, so_far = along.rowsBetween(Window.unboundedPreceding, -1), within.rowsBetween(Window.unboundedPreceding, 0)
     stretches = turns.groupBy(*_PART).agg(*(total(term).alias(name) for name, term in terms.items()))

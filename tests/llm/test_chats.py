@@ -11,6 +11,8 @@ from ridelens.llm.chats import ChatTemplate, format_chats, maximal_conversations
 from ridelens.llm.queries import formatted_chats
 from tests.support import rows_of
 
+COLUMNS = ("conv_id", "turn", "role", "text")
+
 
 def turns(spark, rows):
     return local_table(spark, rows, "conv_id long, turn long, role string, text string").repartition(3)
@@ -49,12 +51,20 @@ def test_nulls_ties_and_long_texts(spark):
 
 
 def test_a_huge_conversation_comes_in_bounded_parts(spark):
-    huge = spark.range(30_000).selectExpr("id div 20000 AS conv_id", "id % 20000 AS turn", "'user' AS role", "'x' AS text")
+    huge = spark.range(30_000).selectExpr("id div 20000", "id % 20000", "'user'", "'x'").toDF(*COLUMNS)
     parts = format_chats(huge, ChatTemplate("", "", "")).collect()
     assert sorted((row.conv_id, row.part, row.n_turns) for row in parts) == [(0, part, 20_000) for part in range(20)]
     assert sum(row.text.count("x") for row in parts) == 20_000
 
 
+def test_thousands_of_turns_under_one_number_come_in_bounded_parts_and_in_the_same_order(spark):
+    values = "1", "nullif(least(id % 50, 3), 2)", "if(id % 3 = 0, 'tool', 'user')", "string(id)"
+    crowded, template = spark.range(6000).selectExpr(*values).toDF(*COLUMNS), ChatTemplate("", "", ";")
+    small, large = ([row.text for row in sorted(format_chats(crowded, template, n).collect())] for n in (100, 10_000))
+    assert "".join(small) == "".join(large) and "".join(small).count(";") == 6000
+    assert max(text.count(";") for text in small) <= 100
+
+
 def test_other_columns_and_empty_tables_do_no_harm(spark):
     table = turns(spark, [(1, 0, "user", "hi")]).selectExpr("*", "1 AS part", "2 AS digest", "3 AS length")
     assert rows_of(format_chats(table), "part", "text") == [(0, "<|im_start|>user\nhi<|im_end|>\n")]
