@@ -35,7 +35,7 @@ def apply_edits(
 ) -> DataFrame:
     """Update text, count and tree of every row, and add ``n_edits``, ``n_refused_edits`` and ``n_encoded_chars``.
 
-    An edit has the document's id, and a ``replacement`` (null: nothing) for the characters from ``start`` up to ``end``.
+    An edit has a document's id and a ``replacement`` (null: nothing) for the characters from ``start`` up to ``end``.
     As in a patch, positions count from 0 in the text before any of the edits; a later revision is another call.
     Repeated edits count once. An edit is refused if a position is null or outside the text, if it overlaps one that
     starts earlier, or if another with the same start ends later or, failing that, has a greater replacement. So a
@@ -47,9 +47,11 @@ def apply_edits(
     shared, patch, edited = share(counted.sparkSession, vocabulary), unused_name(), unused_name()
 
     def compute(*columns: pa.Array) -> dict:
-        trees, *tallies = zip(*(_patched(*row, shared.value) for row in zip(*(c.to_pylist() for c in columns))))
-        changed = [tree.text if applied else None for tree, applied in zip(trees, tallies[0])]
-        return {**_columns(trees), **dict(zip(("n_edits", "n_refused_edits", "n_encoded_chars"), tallies)), edited: changed}
+        rows = zip(*(column.to_pylist() for column in columns))
+        trees, applied, refused, encoded = zip(*(_patched(*row, shared.value) for row in rows))
+        changed = [tree.text if count else None for tree, count in zip(trees, applied)]
+        tallies = {"n_edits": applied, "n_refused_edits": refused, "n_encoded_chars": encoded}
+        return {**_columns(trees), **tallies, edited: changed}
 
     patches = _patches(edits, id_column).withColumnRenamed("patch", patch)
     joined = join_lookup(counted, patches, [id_column], "left").select(counted["*"], patch)
@@ -62,7 +64,8 @@ def _patches(edits: DataFrame, id_column: str) -> DataFrame:
     """Per document, the winning edit at each start in order, with the number of different edits that start there."""
     places = F.col("start").cast("long"), F.col("end").cast("long")
     different = edits.select(F.col(id_column).alias("id"), *places, text_of("replacement").alias("new")).distinct()
-    winners = different.groupBy("id", "start").agg(F.max(F.struct("end", "new")).alias("edit"), F.count("*").alias("rivals"))
+    winner = F.max(F.struct("end", "new")).alias("edit")
+    winners = different.groupBy("id", "start").agg(winner, F.count("*").alias("rivals"))
     patch = F.sort_array(F.collect_list(F.struct("start", "edit.end", "edit.new", "rivals")))
     return winners.groupBy("id").agg(patch.alias("patch")).withColumnRenamed("id", id_column)
 

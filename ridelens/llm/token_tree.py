@@ -16,11 +16,12 @@ import regex
 import tiktoken
 
 # The pre-token pattern of GPT-2 vocabularies, and the seams that follow from it.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 _SEAM = regex.compile(r"(?<=\S)(?=[ \n])|(?<=[0-9A-Za-zぁ-ゖ一-龥])(?=[,./:;、。，])")
 
 # How much longer than usual leaves may grow before the tree is laid out anew.
 _CROWDING = 3
+_HUGE_LEAF = 100_000
 
 
 @dataclass(frozen=True)
@@ -43,10 +44,15 @@ class Vocabulary:
         while start < len(text):
             seam = _SEAM.search(text, start + least_chars)
             end = seam.start() if seam else len(text)
-            leaves.append((end - start, len(self.encoding.encode_ordinary(text[start:end]))))
+            leaves.append((end - start, self._count(text[start:end])))
             start = end
         return leaves
 
+    def _count(self, leaf: str) -> int:
+        """tiktoken's own matcher runs out of stack on a huge run of white space, unless that run is all it is given."""
+        pieces = regex.findall(PRE_TOKEN, leaf) if len(leaf) > _HUGE_LEAF else [leaf]
+        return sum(len(self.encoding.encode_ordinary(piece)) for piece in pieces)
+
 
 @dataclass
 class TokenTree:

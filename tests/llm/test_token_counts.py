@@ -5,9 +5,10 @@ from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ridelens.layout import local_table
-from ridelens.llm.queries import document_token_counts
+from ridelens.llm.queries import document_token_counts, tokenizer_file
 from ridelens.llm.token_counts import apply_edits, count_tokens
 from ridelens.llm.token_tree import TokenTree
 from tests.llm.support import AWKWARD, by_id, documents, prose
@@ -35,13 +36,22 @@ def test_the_count_stays_exact_through_any_edits(vocabulary, leaf_chars):
             end, new = min(len(text), start + dice.choice([0, 1, 3, 500])), fragments(dice.choice([0, 1, 2, 90]))
             tree.replace(start, end, new, small)
             text = text[:start] + new + text[end:]
-            assert (tree.text, tree.chars[1], tree.tokens[1]) == (text, len(text), len(small.encoding.encode_ordinary(text)))
+            assert (tree.text, tree.chars[1]) == (text, len(text))
+            assert tree.tokens[1] == len(small.encoding.encode_ordinary(text))
+
+
+def test_counts_agree_with_another_library_even_on_huge_runs(vocabulary):
+    other, dice = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), random.Random(0)
+    texts = ["".join(dice.choices(FRAGMENTS, k=300)) for _ in range(50)] + [" " * 1_100_000 + "a", "x" * 1_100_000]
+    for text in texts:
+        assert TokenTree.of(text, vocabulary).tokens[1] == len(other.encode(text, add_special_tokens=False))
 
 
 def test_stored_trees_take_one_revision_after_another_at_little_cost(spark, vocabulary, output, no_broadcasts):
     texts = [prose(1, 100_000), *AWKWARD]
     count_tokens(documents(spark, texts), vocabulary).write.parquet(output)
-    first = apply_edits(spark.read.parquet(output), edits(spark, [(0, 5, 9, "'s "), (0, 300_000, 300_050, None)]), vocabulary)
+    revision = edits(spark, [(0, 5, 9, "'s "), (0, 300_000, 300_050, None)])
+    first = apply_edits(spark.read.parquet(output), revision, vocabulary)
     found = by_id(apply_edits(first, edits(spark, [(0, 0, 0, "New"), (2, 0, 0, "filled in")]), vocabulary))
     texts[0], texts[2] = f"New{texts[0][:5]}'s {texts[0][9:300_000]}{texts[0][300_050:]}", "filled in"
     expected = [(text, len(vocabulary.encoding.encode_ordinary(text or ""))) for text in texts]
@@ -52,7 +62,8 @@ def test_stored_trees_take_one_revision_after_another_at_little_cost(spark, voca
 def test_edits_that_cannot_be_applied_are_refused_and_counted(spark, vocabulary):
     counted = count_tokens(documents(spark, [(1, "0123456789"), (1, "0123456789"), (None, "alone")]), vocabulary)
     good = [(1, 2, 5, "b"), (1, 2, 5, "b"), (1, 5, 5, "c"), (1, 10, 10, "!")]
-    bad = [(1, 2, 5, "a"), (1, 2, 3, "z"), (1, 4, 6, "x"), (1, None, 1, "x"), (1, -1, 1, "x"), (1, 8, 7, ""), (1, 9, 11, "")]
+    bad = [(1, 2, 5, "a"), (1, 2, 3, "z"), (1, 4, 6, "x")]
+    bad += [(1, None, 1, "x"), (1, -1, 1, "x"), (1, 8, 7, ""), (1, 9, 11, "")]
     found = apply_edits(counted, edits(spark, [*good, *bad, (None, 0, 1, "x"), (7, 0, 1, "x")]), vocabulary)
     assert rows_of(found, "text", "n_edits", "n_refused_edits") == [("01bc56789!", 3, 7)] * 2 + [("alone", 0, 0)]
 
