@@ -20,6 +20,7 @@ from ridelens.llm.blocks import annotate, text_of
 from ridelens.llm.learning import Weights, minimize, sigmoid
 from ridelens.llm.passages import WORD_BUCKETS, passage_features
 from ridelens.llm.samples import draw, lowest_draws
+from ridelens.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -178,7 +179,7 @@ def _labelled_sample(
     targets = marks.where(F.col("target").isin(0, 1)).groupBy("id").agg(F.avg("target").alias("target"))
     present = targets.join(texts.select("id").distinct(), "id").withColumn("draw", draw("id", training.seed))
     drawn = lowest_draws(present, training.max_documents, present.count()).drop("draw")
-    sample = texts.join(F.broadcast(drawn), "id").distinct().withColumn("draw", F.xxhash64("id", "text"))
+    sample = materialize(texts.join(F.broadcast(drawn), "id").distinct().withColumn("draw", F.xxhash64("id", "text")))
     passages = F.floor(F.octet_length("text") / training.passage_bytes) + 1
     so_far = F.sum(passages).over(Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0))
     fitting = sample.where(passages <= training.max_passages).select("draw", so_far.alias("so_far"))
