@@ -6,6 +6,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ridelens.llm import queries
 from ridelens.llm.decontamination import drop_contaminated
 from ridelens.llm.lines import dedup_lines
 from ridelens.llm.simhash import drop_near_duplicates
+from ridelens.session import build_session
 from ridelens.sources import files
 from ridelens.workspace import output_folder
 
@@ -25,14 +28,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines, and update ``n_chars``. Documents that this leaves blank go."""
-    shortened = F.col("n_removed_lines") > 0
-    kept = dedup_lines(_packed(docs)).where(~shortened | F.col("text").rlike(r"\S"))
-    row = F.col("row").withField("text", F.col("text"))
+    """Keep one of each group of similar lines, and update ``n_chars``.
+
+    No document goes. Copies are left blank, which makes them all one group for the next stage.
+    """
+    row, shortened = F.col("row").withField("text", F.col("text")), F.col("n_removed_lines") > 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(shortened, length).otherwise(F.col("row.n_chars")))
-    return kept.select(row.alias("row")).select("row.*")
+    return dedup_lines(_packed(docs)).select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 def _packed(docs: DataFrame) -> DataFrame:
     """Id and text, with the whole row out of the way of the columns that an operator adds."""
     return spread(docs, "doc_id").select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="where to store the result of every stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.input, options.output)
