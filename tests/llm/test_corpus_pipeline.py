@@ -25,7 +25,7 @@ def test_every_stage_removes_what_it_is_for(spark, tmp_path, output, piece_model
     # Documents 40 to 60 are junk made up for the test.
     texts = {n: prose(n) if n < 40 else "$$$ ".join(prose(n).upper().split()) for n in range(61)}
     item, words = prose(100, 30), texts[3].split()
-    texts |= {61: texts[1], 62: f"{prose(62)}\n{texts[2]}!", 64: f"{prose(64)} {item}", None: prose(65)}
+    texts |= {61: texts[1], 62: f"{prose(62)}\n{texts[2]}!", 64: f"{prose(64)} {item}", 65: texts[4], None: prose(65)}
     texts[63] = "\n".join(" ".join(words[start : start + 40]) for start in (0, 40, 80))
     rows = [(n, text, None, "mine", len(text), "mine", 7) for n, text in texts.items()]
     labels = [(n, int(n < 40)) for n in range(60)]
@@ -37,9 +37,10 @@ def test_every_stage_removes_what_it_is_for(spark, tmp_path, output, piece_model
         stored = spark.read.parquet(f"{output}/{name}/attempt-0")
         assert stored.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes
         losses.append(before - (before := {row.doc_id for row in stored.collect()}))
-    assert losses == [set(range(40, 61)), {61}, {63}, {64}]
-    texts[62] = prose(62)
-    assert rows_of(stored) == [(n, texts[n], None, "mine", len(texts[n]), "mine", 7) for n in [None, *range(40), 62]]
+    assert losses == [set(range(40, 61)), set(), {63, 65}, {64}]
+    texts |= {61: "", 62: prose(62)}
+    kept = [None, *range(40), 61, 62]
+    assert rows_of(stored) == [(n, texts[n], None, "mine", len(texts[n]), "mine", 7) for n in kept]
     decoded = decode_pieces(encoded, piece_model).select("doc_id", "decoded").distinct()
     assert rows_of(decoded) == rows_of(stored, "doc_id", "text")
 
