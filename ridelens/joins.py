@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.workspace import materialize_measuring
@@ -30,14 +30,19 @@ def join_lookup(
     no key recurs among the rows, which saves the search for frequent ones.
     """
     lookup, measured = materialize_measuring(lookup, size=F.sum(_row_bytes(lookup)))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if (measured["size"] or 0) <= limit:
+    if (measured["size"] or 0) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if unique_rows:
         return rows.join(lookup.hint("merge"), list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """A broadcast is built in the session's own JVM, in several copies, so a small heap lowers the default."""
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(min(DEFAULT_BROADCAST_LIMIT, heap // 16))))
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     salts = min(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2), _MOST_SALTS)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys))

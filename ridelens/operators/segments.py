@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,7 +109,11 @@ def fit_kmeans(points: RiderPoints, counts: Sequence[int], seed: int = SEED) ->
             model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, initSteps=k).fit(features)
         return Fit(np.array(model.clusterCenters()), model.summary.trainingCost)
 
-    with cached(ordered.select(array_to_vector("point").alias("features"))) as features:
+    # The assembler stores each vector sparse if that is smaller, which it is for nearly every rider.
+    vectors = ordered.select(array_to_vector("point").alias("dense"))
+    sized = vectors.withMetadata("dense", {"ml_attr": {"num_attrs": points.dimensions}})
+    compact = VectorAssembler(inputCols=["dense"], outputCol="features").transform(sized).drop("dense")
+    with cached(compact) as features:
         return concurrently(spark, *(partial(fit, features, k) for k in counts))
 
 

@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("ridelens tests", "local[*]", settings)
+    session = build_session("ridelens tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
