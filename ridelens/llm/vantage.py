@@ -21,12 +21,13 @@ from ridelens.joins import join_lookup
 from ridelens.llm.components import LINK_COLUMNS, Pairs, spanning_links
 from ridelens.workspace import materialize, materialize_measuring
 
-SHARD_SIZE = 1 << 15
+SHARD_SIZE = 1 << 17
 
+_SMALLEST_SHARD = 2048
 _LEAF_SIZE = 384
 _VANTAGE_TRIALS = 4
-_LEVELS_PER_ROUND = 6
-_SAMPLE_PER_SHARD = 4096
+_LEVELS_PER_ROUND = 10
+_SAMPLE_PER_SHARD = 16_384
 _COMPARISONS_AT_ONCE = 1 << 20
 # A split is made only if it leaves at most this share of the pairs to compare.
 _WORTHWHILE = 0.9
@@ -45,7 +46,10 @@ def hamming_links(points: DataFrame, reach: int, shard_size: int = SHARD_SIZE, s
             return pa.table(spanning_links(own, (own.searchsorted(pair) for pair in pairs)))
         return pa.Table.from_batches(pa.record_batch(list(pair), ["node", "root"]) for pair in pairs)
 
-    links = _shards(points, reach, shard_size).groupBy("shard").applyInArrow(search, LINK_COLUMNS)
+    # Shards are made smaller than they have to be if some tasks would otherwise get none.
+    per_task = points.count() // int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = _shards(points, reach, min(shard_size, max(per_task, _SMALLEST_SHARD)))
+    links = shards.groupBy("shard").applyInArrow(search, LINK_COLUMNS)
     return links if spanning else links.distinct()
 
 
@@ -90,7 +94,7 @@ def _shards(points: DataFrame, reach: int, shard_size: int) -> DataFrame:
     def grow(sample: pa.Table) -> pa.Table:
         """The next levels under one shard. Node ``n`` has the branches ``2n + 1`` and ``2n + 2``; null is a leaf."""
         random, nodes = np.random.default_rng(0), 2**_LEVELS_PER_ROUND - 1
-        small_enough = max(1, 0.8 * shard_size * sample.num_rows / sample["size"][0].as_py())
+        small_enough = max(1, 0.7 * shard_size * sample.num_rows / sample["size"][0].as_py())
         held, splits = {0: np.sort(sample["point"].to_numpy())}, [None] * nodes
         for node in range(nodes):
             if len(held.get(node, ())) > small_enough and (split := _best_split(held[node], reach, random)):
@@ -99,7 +103,8 @@ def _shards(points: DataFrame, reach: int, shard_size: int) -> DataFrame:
         tree = pa.array([splits], pa.list_(pa.struct([("vantage", pa.int64()), ("radius", pa.int32())])))
         return pa.table({"shard": sample["shard"][:1], "tree": tree}).slice(0, int(splits[0] is not None))
 
-    placed = points.select(F.xxhash64(F.col("point").isNull()).alias("shard"), "point")
+    # All points start in one shard. As a literal, its number would be folded away and turn the joins into loops.
+    placed = points.select(F.xxhash64(F.bit_count("point") < 0).alias("shard"), "point")
     while True:
         sizes = placed.groupBy("shard").agg(F.count("*").alias("size"))
         large, found = materialize_measuring(sizes.where(F.col("size") > shard_size), shards=F.count("*"))
