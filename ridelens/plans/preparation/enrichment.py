@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.joins import join_lookup
 from ridelens.operators import weather
 from ridelens.operators.cleaning import is_complete
-from ridelens.operators.enrichment import FEATURE_COLUMNS, route_day_features, with_features
+from ridelens.operators.enrichment import FEATURE_COLUMNS, RIDE_COLUMNS, route_day_features, with_features
 from ridelens.operators.popularity import MIN_ROUTE_USAGES
 from ridelens.operators.usage import count_sessions
 from ridelens.plans.inputs import read_rides, read_weather
 from ridelens.schemas import ENRICHED, MEASURES, REPORT_COLUMNS
 from ridelens.session import concurrently
-from ridelens.sources.csv import csv_scan, csv_sink
+from ridelens.sources.csv import csv_fields, csv_records_sink, csv_scan
 from ridelens.sources.tables import Inputs
 from ridelens.workspace import materialize, output_folder
 
@@ -64,9 +65,14 @@ def enrich_boardings(
         lambda: materialize(route_day_features(rides, days, min_usages, pool_years)),
     )
     # Printing numbers is most of the cost of a CSV file, so it is done once per route and day instead of per ride.
-    printed = features.selectExpr("route", "date", *(f"string({name}) AS {name}" for name in FEATURE_COLUMNS))
-    csv_sink(with_features(distinct, printed), f"{output_folder(spark, output, 'enriched')}/enriched")
-    return with_features(distinct, features)
+    printed = features.select("route", "date", csv_fields(features, FEATURE_COLUMNS).alias("printed"))
+
+    def write() -> None:
+        record = F.concat_ws(",", csv_fields(distinct, RIDE_COLUMNS), "printed").alias("record")
+        records = join_lookup(distinct, printed, ["route", "date"]).select(record)
+        csv_records_sink(records, ENRICHED.names, f"{output_folder(spark, output, 'enriched')}/enriched")
+
+    return concurrently(spark, write, lambda: with_features(distinct, features))[1]
 
 
 def export_enriched_report(

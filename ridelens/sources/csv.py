@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,22 @@ def csv_sink(rows: DataFrame, path: str) -> None:
     overwriting(text).options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
+def csv_fields(rows: DataFrame, names: Sequence[str]) -> Column:
+    """Some columns as the part of a record that :func:`csv_sink` would make of them."""
+    values = (format_time(F.col(name)) if _is_clock(rows.schema[name]) else F.col(name) for name in names)
+    return F.to_csv(F.struct(*values), {option: str(value) for option, value in _DIALECT.items()})
+
+
+def csv_records_sink(records: DataFrame, headings: Sequence[str], path: str) -> None:
+    """Like :func:`csv_sink`, for one column of finished records. The first file holds just the header."""
+    header, record = ",".join(headings).lower(), F.col(records.columns[0])
+    # The low 33 bits of the id count a task's rows, and so tell which of them open a file.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) % ROWS_PER_FILE == 0
+    headed = records.select(F.concat(F.when(opens_file, f"{header}\n").otherwise(""), record))
+    lines = records.sparkSession.range(0, 1, 1, 1).select(F.lit(header)).union(headed)
+    overwriting(lines).option("maxRecordsPerFile", ROWS_PER_FILE).text(path, lineSep="\n")
+
+
 def replace_csv(rows: DataFrame, path: str) -> None:
     """Put CSV files in place of those at ``path``, which ``rows`` may be read from, without ever losing either.
 

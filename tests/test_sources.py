@@ -1,5 +1,6 @@
 """CSV and Parquet inputs, delivered files and keyed tables."""
 
+from csv import reader
 from datetime import date
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from ridelens.plans.preparation.tap_files import ingest_tap_files, tap_file_audi
 from ridelens.plans.preparation.taps import UnreadableTapError, clean_fare_taps
 from ridelens.plans.reports.routes import top_routes
 from ridelens.plans.study import prepare_ridership_from_raw
-from ridelens.schemas import MEASURES, TABLES, SchemaError
+from ridelens.schemas import ENRICHED, MEASURES, TABLES, SchemaError
 from ridelens.sources import csv
 from ridelens.sources.keyed_table import KeyedTable
 from ridelens.sources.tables import MULTI_LINE_SETTING, read_table
@@ -65,6 +66,17 @@ def test_enrichment_accepts_csv_for_both_inputs(spark, awkward_tables, tmp_path)
     assert_as_stated(enrich_boardings(spark, str(tmp_path)), "enrich_boardings", awkward_tables)
 
 
+def test_the_enriched_csv_is_what_the_ordinary_writer_gives(spark, awkward_tables, output, monkeypatch):
+    def records(folder):
+        tables = [list(reader(path.open(newline=""))) for path in Path(folder).glob("part-*")]
+        assert all(table[0] == ENRICHED.names for table in tables)
+        return sorted(record for table in tables for record in table[1:])
+
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 70)
+    csv.csv_sink(enrich_boardings(spark, awkward_tables, output), f"{output}/ordinary")
+    assert records(f"{output}/enriched") == records(f"{output}/ordinary") != []
+
+
 def export_lines(count):
     return [f'{n},{n},{n},"A,B",2021-03-01,8:00' for n in range(count)]
 
