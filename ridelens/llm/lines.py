@@ -61,7 +61,7 @@ def dedup_lines(
 def repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", rules: LineRules = LineRules()
 ) -> DataFrame:
-    """The lines that :func:`dedup_lines` removes: ``document``, ``line_no`` from 0, and where the ``kept`` one is."""
+    """The lines that :func:`dedup_lines` removes: their ``document``, and ``line_no`` from 0."""
     lines = _lines(docs, id_column, text)
     members = _stored(shared_buckets(lines, rules))
     company = members.groupBy("line").agg(F.count("*").alias("buckets"))
@@ -78,9 +78,9 @@ def repeated_lines(
 
     places = _with_root(places.drop("wording"), roots)
     place = F.struct("document", "line_no")
-    firsts = places.groupBy("root").agg(F.min(place).alias("kept"), F.count("*").alias("places"))
+    firsts = places.groupBy("root").agg(F.xxhash64(F.min(place)).alias("kept"), F.count("*").alias("places"))
     repeats = join_lookup(places, firsts.where("places > 1").drop("places"), ["root"])
-    return repeats.where(place != F.col("kept")).select("document", "line_no", "kept")
+    return repeats.where(F.xxhash64(place) != F.col("kept")).select("document", "line_no")
 
 
 def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
