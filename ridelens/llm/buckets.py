@@ -27,7 +27,8 @@ def shared_buckets(lines: DataFrame, rules: LineRules) -> DataFrame:
 
     ``lines`` has ``wording`` and its hash, ``line``. A batch sends at most two lines of a bucket to the bucket's slot,
     which shows all who meet them there that they have company. Its other lines scatter and are accepted wherever they
-    land, so a huge bucket weighs on no task.
+    land, so a huge bucket weighs on no task. Where an entry goes thus depends on its batch, so a task that is run again
+    must get its lines in the same order.
     """
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mask = (1 << (max(_SLOTS_PER_PARTITION * partitions, _FEWEST_SLOTS) - 1).bit_length()) - 1
@@ -53,8 +54,7 @@ def shared_buckets(lines: DataFrame, rules: LineRules) -> DataFrame:
             for bucket, line in (entries[~at_home].T, _with_company(entries.compress(at_home, axis=0))):
                 yield pa.record_batch([bucket, line], ["bucket", "line"])
 
-    # Where an entry goes depends on its batch. Sorted, a task that is run again forms the same batches.
-    packed = lines.select("line", "wording").sortWithinPartitions("line").mapInArrow(pack, "slot long, parcel binary")
+    packed = lines.select("line", "wording").mapInArrow(pack, "slot long, parcel binary")
     return packed.repartition("slot").sortWithinPartitions("slot").mapInArrow(meet, "bucket long, line long").distinct()
 
 

@@ -62,10 +62,10 @@ def repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text: str = "text", rules: LineRules = LineRules()
 ) -> DataFrame:
     """The lines that :func:`dedup_lines` removes: their ``document``, and ``line_no`` from 0."""
-    lines = _lines(docs, id_column, text)
-    members = _stored(shared_buckets(lines, rules))
+    in_order = docs.select(id_column, text).sortWithinPartitions(id_column, text)
+    members = _stored(shared_buckets(_lines(in_order, id_column, text), rules))
     company = members.groupBy("line").agg(F.count("*").alias("buckets"))
-    marked = join_lookup(lines, company, ["line"], "left")
+    marked = join_lookup(_lines(docs, id_column, text), company, ["line"], "left")
     places = _stored(marked.withColumn("wording", F.when(F.col("buckets") > 0, F.col("wording"))))
     candidates = places.where("buckets > 0").select("line", "buckets", "wording").distinct()
     candidates = _stored(candidates.withColumn("weight", F.octet_length("wording") + LINE_BYTES))
