@@ -115,8 +115,12 @@ def _central_pairs(members: DataFrame, wordings: DataFrame) -> DataFrame:
     Both sides of the last join come straight from a shuffle, so Spark splits the partners of a popular centre.
     """
     rank = F.shiftleft("buckets", 48) + F.shiftrightunsigned("line", 16)
-    centres = members.groupBy("bucket").agg(F.max_by("line", rank).alias("centre"))
-    pairs = join_lookup(members, centres, ["bucket"]).where("line != centre").select("line", "centre").distinct()
+    ends = F.max_by("line", rank).alias("centre"), F.bit_xor("line").alias("content"), F.count("*").alias("lines")
+    centres = _stored(members.groupBy("bucket").agg(*ends))
+    # Most buckets hold two lines, and then the exclusive or gives away the other one.
+    twins = centres.where("lines = 2").selectExpr("content ^ centre AS line", "centre")
+    crowds = join_lookup(members, centres.where("lines > 2").select("bucket", "centre"), ["bucket"])
+    pairs = twins.union(crowds.where("line != centre").select("line", "centre")).distinct()
     worded = pairs.join(wordings, "line").join(wordings.toDF("centre", "central_wording"), "centre")
     entries = _entry("centre", "central_wording", F.lit(True)), _entry("line", "wording", F.lit(False))
     return worded.select(F.array(*entries).alias("cell"))
