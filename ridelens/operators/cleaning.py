@@ -33,6 +33,9 @@ class CleaningRules:
 
 STANDARD_RULES = CleaningRules()
 
+# Also reads month-first dates, dates with a month's name, and the 12-hour clock.
+MIXED_SPELLINGS = CleaningRules(date_formats=("M/d/yyyy", "d-MMM-yyyy"), time_formats=("h:mm:ss a", "h:mm a"))
+
 
 def is_complete(rows: DataFrame, subset: Sequence[str] | None = None) -> Column:
     """Whether a row has no null and no zero-length value."""
@@ -109,6 +112,15 @@ def clean_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFra
     return debounce_taps(valid_taps(raw, rules), rules.repeat_seconds).select(*TAP_COLUMNS)
 
 
+def standardise_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Every tap with its ``date_text`` and ``time_text``, their values, and whether cleaning keeps it."""
+    parsed = parse_taps(raw.withColumns({"date_text": F.col("start_date"), "time_text": F.col("start_time")}), rules)
+    kept = debounce_taps(valid_taps(raw, rules), rules.repeat_seconds, ("session_id", "object_id"))
+    marked = parsed.join(kept.select("object_id", F.lit(True).alias("is_kept")).hint("merge"), "object_id", "left")
+    columns = "object_id", "session_id", "user_id", "route", "date_text", "time_text", "start_date", "start_time"
+    return marked.select(*columns, F.col("is_kept").isNotNull().alias("is_kept"))
+
+
 def repeat_bursts(taps: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """One row per chain of two or more taps that :func:`debounce_taps` collapses."""
     day = _through_the_day()

@@ -44,6 +44,15 @@ def as_one_route(days: DataFrame, name: str) -> DataFrame:
     return days.groupBy(F.lit(name).alias("route"), "date", *MEASURES).agg(F.sum("sessions").alias("sessions"))
 
 
+def typical_route_days(rides: DataFrame, weather: DataFrame, name: str) -> DataFrame:
+    """One series under that name. ``sessions`` is the mean, over a day's distinct rides, of their route's total."""
+    by_route = count_sessions(rides, *rides.columns).groupBy("route", "date")
+    totals = by_route.agg(F.sum("sessions").cast("double").alias("total"), F.count("*").alias("rides"))
+    mean = (F.sum(F.col("total") * F.col("rides")) / F.sum("rides")).alias("sessions")
+    days = totals.groupBy("date").agg(mean).join(weather, "date")
+    return days.select(F.lit(name).alias("route"), "date", "sessions", *MEASURES)
+
+
 def sessions_by_sky(days: DataFrame) -> DataFrame:
     """A route's mean daily sessions on snowy, rainy and dry days of each season, and their ratio to the dry ones."""
     snow, rain, mean = F.col("snow"), F.col("rain"), F.col("mean_sessions")

@@ -9,7 +9,7 @@ from ridelens.operators import evaluation, forecasting
 from ridelens.operators.arima import Order
 from ridelens.operators.forecasting import CHECK_DAYS, HORIZON, STANDARD_ORDER, hold_out, predictions, sarimax_fit
 from ridelens.operators.selection import match_route, on_route
-from ridelens.operators.series import as_one_route
+from ridelens.operators.series import as_one_route, typical_route_days
 from ridelens.operators.usage import count_sessions
 from ridelens.plans.inputs import MAIN_ROUTE, read_rides, read_route_days, read_weather
 from ridelens.session import concurrently
@@ -58,6 +58,32 @@ def selected_route_forecast(
     return write_forecasts(days, output_folder(spark, output, "pooled-forecast"), steps, order)
 
 
+def forecast_selected_routes(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    pattern: str = MAIN_ROUTE,
+    steps: int = HORIZON,
+    order: Order = STANDARD_ORDER,
+) -> DataFrame:
+    """Forecast and score how busy the route of an average ride is, among the routes that a regular expression finds.
+
+    Overwrites ``forecasts``, ``coefficients``, ``fit_statistics`` and ``skipped_routes``, which reports a short series.
+    """
+    rides = match_route(read_rides(spark, inputs), pattern)
+    days = materialize(typical_route_days(rides, read_weather(spark, inputs), pattern))
+    fits = materialize(sarimax_fit(hold_out(days, steps), order))
+    pairs = predictions(fits).drop("actual").join(days.select("date", F.col("sessions").alias("actual")), "date")
+    scored = pairs.join(evaluation.forecast_metrics(pairs), "route")
+    outputs = {
+        "forecasts": scored.select("date", "step", "actual", "predicted", "rmse", "rmse_pct", "accuracy"),
+        "coefficients": evaluation.coefficient_table(fits),
+        "fit_statistics": evaluation.fit_statistics(fits),
+        "skipped_routes": forecasting.skipped_routes(fits),
+    }
+    return store_all(outputs, output_folder(spark, output, "selected-forecast"))["forecasts"]
+
+
 def forecast_accuracy(
     spark: SparkSession, inputs: Inputs, steps: int = HORIZON, order: Order = STANDARD_ORDER
 ) -> DataFrame:

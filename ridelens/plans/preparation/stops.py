@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.operators import stops
+from ridelens.operators import editions, stops
 from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules
 from ridelens.operators.stops import LEAD_MINUTES
+from ridelens.operators.timetable import repair_clock, timed_cells
 from ridelens.operators.usage import sessions_and_riders
 from ridelens.plans.inputs import read_clean_taps, read_departures
+from ridelens.plans.preparation.timetables import convert_timetable_workbooks
 from ridelens.schemas import BOARDING_COLUMNS
+from ridelens.sources.sinks import store
 from ridelens.sources.tables import Inputs, read_table
+from ridelens.workspace import output_folder
 
 
 def infer_boarding_stops(
@@ -53,3 +57,24 @@ def unscheduled_route_taps(spark: SparkSession, inputs: Inputs, rules: CleaningR
 
 def _matched(spark: SparkSession, inputs: Inputs, lead_minutes: int, rules: CleaningRules) -> DataFrame:
     return stops.match_departures(read_clean_taps(spark, inputs, rules), read_departures(spark, inputs), lead_minutes)
+
+
+def match_taps_to_editions(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    lead_minutes: int = LEAD_MINUTES,
+    rules: CleaningRules = STANDARD_RULES,
+) -> DataFrame:
+    """Give each cleaned tap the stop from the edition of its route's timetable that was in force at the time.
+
+    Before a route's first edition, the current timetable applies and ``workbook_id`` is null. Overwrites ``editions``
+    with the periods, ``boarding_stops``, and what ``convert_timetable_workbooks`` stores.
+    """
+    folder = output_folder(spark, output, "edition-stops")
+    published = convert_timetable_workbooks(spark, inputs, folder)
+    periods = editions.edition_periods(published, read_table(spark, inputs, "timetable_workbooks"))
+    taps = editions.with_edition(read_clean_taps(spark, inputs, rules), store(periods, f"{folder}/editions"))
+    current = timed_cells(repair_clock(read_table(spark, inputs, "timetable_cells")))
+    timetables = published.unionByName(current, allowMissingColumns=True)
+    return store(editions.match_edition_departures(taps, timetables, lead_minutes), f"{folder}/boarding_stops")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators import cleaning, funnel
-from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules
+from ridelens.operators.cleaning import MIXED_SPELLINGS, STANDARD_RULES, CleaningRules
 from ridelens.plans.inputs import read_weather
 from ridelens.schemas import CLEAN_TAPS
 from ridelens.session import concurrently
@@ -55,6 +55,17 @@ def clean_fare_taps(
     return csv_scan(spark, f"{folder}/clean_taps", CLEAN_TAPS, quoted_line_breaks=True)
 
 
+def standardise_tap_export(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, rules: CleaningRules = MIXED_SPELLINGS
+) -> DataFrame:
+    """Type an export whose dates and times are spelled in several ways, and mark the taps that cleaning keeps.
+
+    Overwrites ``taps``, in which every tap also keeps its original texts.
+    """
+    typed = cleaning.standardise_taps(read_table(spark, inputs, "fare_taps"), rules)
+    return store(typed, f"{output_folder(spark, output, 'standard-taps')}/taps")
+
+
 def repeat_tap_bursts(spark: SparkSession, inputs: Inputs, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """List the chains of quick repeat taps that cleaning collapses, with their length and the tap that survives."""
     taps = cleaning.valid_taps(read_table(spark, inputs, "fare_taps"), rules)

@@ -23,6 +23,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Columns that are seconds since midnight in a DataFrame and HH:mm:ss in a file. Plain seconds are read too.
 _CLOCK_COLUMNS = ("start_time", "departure_time")
 
+# Further Spark patterns for date columns, such as a weather export's, separated by "|".
+DATE_FORMATS_SETTING = "spark.ridelens.csv.dateFormats"
+
 _MALFORMED = "_malformed_line"
 
 # A file with quoted line breaks is read by one task, so written files are kept moderate.
@@ -93,7 +96,8 @@ def csv_scan(
     rows = _records(spark, path, schema, lenient, quoted_line_breaks)
     if lenient:
         rows = rows.select(*(F.when(F.col(_MALFORMED).isNull(), F.col(name)).alias(name) for name in schema.names))
-    conversions = {field.name: _conversion(field) for field in schema}
+    date_formats = list(filter(None, spark.conf.get(DATE_FORMATS_SETTING, "").split("|")))
+    conversions = {field.name: _conversion(field, date_formats) for field in schema}
     return rows.withColumns({name: value for name, value in conversions.items() if value is not None})
 
 
@@ -144,10 +148,10 @@ def _stored_type(field: T.StructField | None) -> T.DataType:
     return TEXT if field is None or field.dataType == DATE or _is_clock(field) else field.dataType
 
 
-def _conversion(field: T.StructField) -> Column | None:
+def _conversion(field: T.StructField, date_formats: Sequence[str]) -> Column | None:
     """How a column gets from its stored to its declared form, if they differ."""
     if field.dataType == DATE:
-        return parse_date(F.col(field.name))
+        return parse_date(F.col(field.name), date_formats)
     if _is_clock(field):
         text = F.col(field.name)
         return F.when(text.contains(":"), parse_time(text)).otherwise(or_raise(text.try_cast("int"), text, "time"))
