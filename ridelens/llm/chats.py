@@ -124,7 +124,8 @@ def _running(turns: DataFrame, total: Callable, combine: Callable, **terms: Colu
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """Both sides of the anti-join have each hash once, so a first turn that most conversations share is one row."""
-    whole = prefixes.where("last").groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    equal = prefixes.where("last").groupBy(*_PREFIX)
+    whole = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.where("NOT last").select(*_PREFIX).distinct()
     return whole.join(continued, _PREFIX, "left_anti").select("conv_id", F.col("length").alias("n_turns"), "n_copies")
 
