@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelens.layout import spread
 from ridelens.llm import queries
-from ridelens.llm.decontamination import drop_contaminated
+from ridelens.llm.decontamination import drop_contaminated, with_item_lines
 from ridelens.llm.lines import dedup_lines
 from ridelens.llm.simhash import drop_near_duplicates
 from ridelens.session import build_session
@@ -45,8 +45,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, as it is or lightly edited."""
-    return drop_contaminated(spread(docs, "doc_id"), queries.read(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or what line dedup left of one, as it is or lightly edited."""
+    return drop_contaminated(spread(docs, "doc_id"), with_item_lines(queries.read(spark, sf_dir, "benchmark")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ _TRIAL_MARGIN = 8
 _MOST_EMBEDDINGS = 64
 # What an item counts for in an index besides its text.
 _ITEM_BYTES = 256
+# A character of a script that is written without spaces, or a run of letters and digits.
+_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]|[\p{L}\p{M}\p{N}]+"
 
 
 @dataclass(frozen=True)
@@ -148,6 +150,20 @@ def drop_contaminated(
     return find_leaks(docs, benchmark, text, rules, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
+def with_item_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """``item_id`` and ``text`` of the items, and under the same id of each of their lines that gives the item away.
+
+    Line dedup cuts a leaked item apart wherever one of its lines occurs elsewhere, and what is left no longer resembles
+    the whole. A line counts if it has ``min_words`` words or more and no item with another text has it, since a shared
+    line is an instruction or a template. A null text has no lines.
+    """
+    items = benchmark.select("item_id", text_of("text").alias("text"))
+    lines = items.withColumn("item", F.xxhash64("text")).withColumn("text", F.explode(F.split("text", r"\r?\n")))
+    long_lines = lines.where(F.regexp_count("text", F.lit(_WORD)) >= min_words).groupBy("text")
+    owned = long_lines.agg(F.min("item_id").alias("item_id"), (F.min("item") == F.max("item")).alias("unique"))
+    return items.unionByName(owned.where("unique").drop("unique"))
+
+
 def _enough_embeddings(index: BenchmarkIndex, rules: LeakRules) -> tuple[Embedding, ...]:
     """Add embeddings until the recall on edited items of each size exceeds the target by a standard error."""
     random = np.random.default_rng(rules.seed)

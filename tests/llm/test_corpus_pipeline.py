@@ -5,7 +5,7 @@ from pathlib import Path
 import corpus_pipeline
 from ridelens.layout import local_table
 from ridelens.llm.segmentation import decode_pieces
-from tests.llm.support import prose
+from tests.llm.support import documents, prose
 from tests.support import rows_of, stored_files
 
 COLUMNS = {
@@ -50,6 +50,13 @@ def test_every_stage_removes_what_it_is_for(spark, tmp_path, output, piece_model
     assert {str(Path(name).parent) for name in stored_files(output) - finished} == {"sentencepiece_encoding/attempt-1"}
 
 
+def test_a_leak_is_caught_after_line_dedup_has_cut_its_middle_out(spark, tmp_path):
+    first, middle, last = prose(1, 12), prose(2, 30), prose(3, 5)
+    folder = corpus(spark, tmp_path, benchmark=[(1, f"{first}\n{middle}\n{last}")])
+    docs = documents(spark, [f"{prose(4)} {first}\n{last} {prose(5)}", f"{prose(6)} {last}"])
+    assert rows_of(corpus_pipeline.remove_benchmark_leaks(spark, docs, folder), "doc_id") == [(1,)]
+
+
 def test_empty_tables_and_empty_texts(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(spark, tmp_path / "empty")).collect() == []
     blanks = [(n, text, *[None] * 5) for n, text in enumerate([None, "", " \n", "word"])]

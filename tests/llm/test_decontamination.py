@@ -9,7 +9,7 @@ import pytest
 
 from ridelens.layout import local_table
 from ridelens.llm import cgk
-from ridelens.llm.decontamination import BenchmarkIndex, LeakRules, drop_contaminated, find_leaks
+from ridelens.llm.decontamination import BenchmarkIndex, LeakRules, drop_contaminated, find_leaks, with_item_lines
 from ridelens.llm.queries import benchmark_leaks
 from tests.llm.support import AWKWARD, by_id, documents, prose
 
@@ -103,6 +103,18 @@ def test_leaks_are_found_whatever_their_case_place_and_script(spark):
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(texts)
 
 
+def test_one_long_line_gives_an_item_away_but_a_short_or_shared_one_does_not(spark):
+    instruction, question, answer, short = prose(1, 12), prose(2, 30), prose(3, 8), prose(4, 7)
+    first, second = "\r\n".join([instruction, question, short, answer]), f"{instruction}\n天地玄黄宇宙洪荒日月"
+    items = benchmark(spark, [(1, first), (1, first), (2, first), (None, second), (4, None), (5, "\n")])
+    leaked = [question, corrupted(question, 1, random.Random(0)), answer, "天地玄黄宇宙洪荒日月"]
+    texts = [*(f"{prose(5)} {part} {prose(6)}" for part in [*leaked, short, instruction]), *AWKWARD]
+    docs = documents(spark, texts)
+    assert drop_contaminated(docs, items).count() == len(texts)
+    assert set(by_id(drop_contaminated(docs, with_item_lines(items)))) == set(range(len(leaked), len(texts)))
+    assert with_item_lines(benchmark(spark, [])).isEmpty()
+
+
 def test_the_sample_corpus_has_exactly_the_leaks_that_a_full_comparison_finds(spark, sample):
     items, texts = (
         {row[0]: words_of(row.text) for row in spark.read.parquet(f"{sample}/{name}.parquet").collect()}
