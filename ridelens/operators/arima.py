@@ -24,7 +24,10 @@ _NUDGE = 1e-4
 
 
 class Order(NamedTuple):
-    """The orders of a model. The constant is the mean of the differenced series."""
+    """The orders of a model. The constant is the mean of the differenced series.
+
+    With ``events``, a lone day that dwarfs everything else the model leaves unexplained gets a coefficient of its own.
+    """
 
     ar: int = 0
     diff: int = 0
@@ -34,6 +37,7 @@ class Order(NamedTuple):
     seasonal_ma: int = 0
     period: int = 12
     constant: bool = False
+    events: bool = False
 
     def lags(self) -> list[tuple[str, int]]:
         """The polynomial and the lag of each autoregressive and moving-average coefficient."""

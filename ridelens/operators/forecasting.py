@@ -19,7 +19,9 @@ from ridelens.functions.dates import SUNDAY
 from ridelens.operators.arima import Model, Order
 from ridelens.schemas import MEASURES
 
-STANDARD_ORDER = Order(ar=2, diff=1, ma=4, seasonal_ar=1, seasonal_diff=1, seasonal_ma=1, period=12, constant=True)
+STANDARD_ORDER = Order(
+    ar=2, diff=1, ma=4, seasonal_ar=1, seasonal_diff=1, seasonal_ma=1, period=12, constant=True, events=True
+)
 
 # Orders 0 to 2 and seasonal orders 0 to 1, without a constant. A configuration's id is its place here.
 STANDARD_GRID = tuple(Order(*orders) for orders in product(*[range(3)] * 3, *[range(2)] * 3))
@@ -31,6 +33,9 @@ MIN_TRAINING_DAYS = 100
 
 OK, TOO_SHORT, FAILED = "ok", "too_short", "failed"
 
+# How many standard errors a day's own effect must reach to make it an event.
+_EVENT_SIZE = 10
+
 # Tasks among which one route's grid is dealt out.
 _GRID_SHARES = 9
 
@@ -98,8 +103,8 @@ def sarimax_fit(
             row.update(dates=steps["date"].tolist(), actual=actual)
             chosen = order if isinstance(order, Order) else order[days["config_id"].iloc[0]]
             try:
-                model, coefficients, predicted = _fit_and_predict(days, chosen, one_step, exact=True)
-                row.update(_estimates(model, coefficients, chosen), status=OK, predicted=predicted)
+                model, coefficients, predicted, terms = _fit_and_predict(days, chosen, one_step, exact=True)
+                row.update(_estimates(model, coefficients), terms=terms, status=OK, predicted=predicted)
             except (ValueError, FloatingPointError) as error:
                 row.update(status=FAILED, problem=str(error))
         return pd.DataFrame([row])
@@ -183,24 +188,56 @@ def _apply(rows: DataFrame, keys: list[str], work: Callable[[pd.DataFrame], pd.D
 
 def _fit_and_predict(
     days: pd.DataFrame, order: Order, one_step: bool, exact: bool
-) -> tuple[Model, np.ndarray, np.ndarray]:
+) -> tuple[Model, np.ndarray, np.ndarray, list[str]]:
     demand, weather = np.nan_to_num(days["demand"].to_numpy()), days[list(MEASURES)].to_numpy(float)
     training, steps = days["is_training"].to_numpy(), days["step"].count()
     with np.errstate(over="raise", invalid="raise", divide="raise"):
-        model = Model(order, demand[training], weather[training])
+        events = _event_days(order, demand[training], weather[training]) if order.events else []
+        regressors = _with_events(weather, events)
+        model = Model(order, demand[training], regressors[training])
         coefficients = model.fit(exact)
-        errors = Model(order, demand, weather).errors(coefficients, steps, one_step, exact) if steps else np.zeros(0)
-    return model, coefficients, np.asarray_chkfinite(demand[len(demand) - steps :] - errors)
+        errors = Model(order, demand, regressors).errors(coefficients, steps, one_step, exact) if steps else np.zeros(0)
+    terms = [f"{name}_lag_{lag}" for name, lag in order.lags()] + list(MEASURES)
+    # An event is known only afterwards, so its effect is no part of the prediction for its own day.
+    foreseeable = demand - np.bincount(events, coefficients[len(terms) :][: len(events)], len(demand))
+    terms += [f"event_{date}" for date in days["date"].iloc[events]] + ["constant"] * order.constant
+    return model, coefficients, np.asarray_chkfinite(foreseeable[len(demand) - steps :] - errors), terms
+
 
+def _event_days(order: Order, demand: np.ndarray, weather: np.ndarray) -> list[int]:
+    """Additive outliers (Chang, Tiao and Chen, 1988), chosen one by one in a regression on the differenced series.
 
-def _estimates(model: Model, coefficients: np.ndarray, order: Order) -> dict:
-    """Named coefficients, their standard errors from the curvature of the fit, and the residuals."""
+    Least squares would otherwise bend every coefficient towards one enormous day. Peaks that the weather or the season
+    explains leave no residual, and frequent ones raise the standard error, so neither kind is an event.
+    """
+    events: list[int] = []
+    while True:
+        model = Model(order, demand, _with_events(weather, events))
+        scale = np.maximum(np.linalg.norm(model.data[1:], axis=1, keepdims=True), 1e-9)
+        _, sizes, axes = np.linalg.svd(model.data[1:] / scale, full_matrices=False)
+        axes, pulse = axes[sizes > 1e-8], model.differencing[::-1]
+        rest = model.data[0] - axes @ model.data[0] @ axes
+        explained = sum(np.square(np.convolve(axis, pulse)) for axis in axes)
+        free = np.convolve(np.ones(model.length), np.square(pulse)) - explained
+        gains = np.square(np.convolve(rest, pulse)) / np.maximum(free, 1e-6)
+        # Counts are taken to vary by at least one, however steady they have been.
+        variance = max((rest @ rest - gains.max()) / (model.length - len(axes) - 1), 1)
+        if gains.max() < _EVENT_SIZE**2 * variance:
+            return sorted(events)
+        events.append(int(gains.argmax()))
+
+
+def _with_events(weather: np.ndarray, events: list[int]) -> np.ndarray:
+    return np.column_stack([weather, np.arange(len(weather))[:, None] == np.array(events, int)])
+
+
+def _estimates(model: Model, coefficients: np.ndarray) -> dict:
+    """The coefficients, their standard errors from the curvature of the fit, and the residuals."""
     rows = model.whitened(coefficients, True)
     lengths = np.maximum(np.linalg.norm(rows[1:], axis=1), 1e-30)
     slopes = rows[1:] / lengths[:, None]
     variances = np.linalg.pinv(slopes @ slopes.T, hermitian=True).diagonal().clip(0) * np.mean(rows[0] ** 2)
     return {
-        "terms": [f"{name}_lag_{lag}" for name, lag in order.lags()] + list(MEASURES) + ["constant"] * order.constant,
         "coefficients": coefficients,
         "std_errors": np.sqrt(variances) / lengths * slopes.any(axis=1),
         "residuals": rows[0],

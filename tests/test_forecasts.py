@@ -146,6 +146,32 @@ def test_the_effect_of_rare_snow_is_recovered(spark, tables):
     assert term.coefficient == pytest.approx(6, abs=0.1) and term.p_value < 1e-6
 
 
+def test_a_day_with_a_third_of_all_rides_does_not_derail_the_forecast(spark, tables):
+    usual = np.random.default_rng(4).poisson(20, 240)
+    routes = {f"Day {day}": usual + usual.sum() // 2 * (np.arange(240) == day) for day in (0, 5, 100, 180, 209)}
+    found = forecasts.forecast_route_demand(spark, tables(**planted(routes))).toPandas()
+    errors = (found["actual"] - found["predicted"]).groupby(found["route"]).apply(rmse)
+    assert len(errors) == len(routes) and all(errors < rmse(usual[-30:] - np.resize(usual[-42:-30], 30)))
+
+
+def test_only_lone_unexplained_days_are_reported_as_events(spark, tables):
+    usual, day = np.random.default_rng(4).poisson(20, 240), np.arange(240)
+    routes = dict(
+        Fair=usual + 900 * (day == 50) + 300 * (day == 235),
+        Market=usual + 100 * (day % 12 == 0),
+        Matches=usual + 100 * (day % 17 == 0),
+        Plain=usual,
+    )
+    inputs = tables(**planted(routes))
+    events = forecasts.sarimax_model_report(spark, inputs).where("term LIKE 'event%'")
+    assert rows_of(events, "route", "term") == [("Fair", f"event_{DAYS[50]}"), ("Fair", f"event_{DAYS[235]}")]
+    assert sorted(row.coefficient for row in events.collect()) == pytest.approx([300, 900], abs=15)
+    checked = forecasts.sarimax_one_step(spark, inputs).where("route = 'Fair'").toPandas()
+    assert checked["actual"].max() > 300 and checked["predicted"].between(10, 30).all()
+    plain = forecasts.sarimax_model_report(spark, inputs, forecasting.STANDARD_ORDER._replace(events=False))
+    assert plain.where("term LIKE 'event%'").isEmpty()
+
+
 def test_the_routes_of_a_pattern_are_forecast_as_their_sum(spark, tables):
     north, south = noisy(150), noisy(150, seed=1)
     inputs = tables(**planted({"41N": north, "41S": south, "Both": north + south}))
