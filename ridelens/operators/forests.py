@@ -26,7 +26,9 @@ TREES = 100
 DEPTH = 6
 RANKING_DEPTH = 5
 BOOTSTRAP_SHARES = 8
+PEAK_RATIO = 3.0
 
+_LEAF_DAYS = 5
 _TARGET = "total_sessions_daily"
 _DEMAND_FEATURES = {**{name: name for name in MEASURES}, "route": "route_level", "day_of_week": "day_of_week"}
 
@@ -80,18 +82,27 @@ def weather_importance(days: DataFrame, trees: int = TREES, depth: int = RANKING
     )
 
 
-def regress_demand(days: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> ForestResult:
-    """Learn ``sessions`` from the weather, route and weekday of the days without ``is_test``, and predict all days."""
+def regress_demand(
+    days: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED, peak_ratio: float = PEAK_RATIO
+) -> ForestResult:
+    """Learn ``sessions`` from the weather, route and weekday of the days without ``is_test``, and predict all days.
+
+    Every count is learned as it is. But a day beyond ``peak_ratio`` times its route's 95th percentile gets a weight
+    that bounds its part in the squared error; otherwise the trees would expect one enormous day again whenever its
+    weather recurs. An infinite ratio weighs all days alike.
+    """
     learner = RandomForestRegressor(**_demand_settings(trees, depth, seed))
     labelled = days.withColumn("label", F.col("sessions").cast("double")).withColumnRenamed("sessions", "actual")
-    return _learn_demand(labelled, learner, F.col("prediction"))
+    busy = F.percentile(F.when(~F.col("is_test"), F.col("label")), 0.95).over(Window.partitionBy("route"))
+    weight = F.least(F.try_divide(peak_ratio * busy, F.col("label")), F.lit(1.0)) ** 2
+    return _learn_demand(labelled.withColumn("weight", weight), learner, F.col("prediction"))
 
 
 def classify_popularity(days: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> ForestResult:
     """Like :func:`regress_demand`, for the ``daily_popularity`` level."""
     levels = F.lit(list(POPULARITY_LEVELS))
     labelled = days.withColumnRenamed("daily_popularity", "actual")
-    labelled = labelled.withColumn("label", F.array_position(levels, F.col("actual")) - 1)
+    labelled = labelled.withColumns({"label": F.array_position(levels, F.col("actual")) - 1, "weight": F.lit(1.0)})
     learner = RandomForestClassifier(**_demand_settings(trees, depth, seed), probabilityCol="", rawPredictionCol="")
     predicted = levels[F.col("prediction").cast("int")]
     return _learn_demand(_with_classes(labelled, len(POPULARITY_LEVELS)), learner, predicted)
@@ -99,17 +110,19 @@ def classify_popularity(days: DataFrame, trees: int = TREES, depth: int = DEPTH,
 
 def _demand_settings(trees: int, depth: int, seed: int) -> dict:
     # The route explains far more than any measure, so most splits must be free to use it.
-    return dict(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="0.7", minInstancesPerNode=5)
+    splitting = dict(featureSubsetStrategy="0.7", minInstancesPerNode=_LEAF_DAYS)
+    return dict(numTrees=trees, maxDepth=depth, seed=seed, weightCol="weight", **splitting)
 
 
 def _learn_demand(days: DataFrame, learner: Estimator, predicted: Column) -> ForestResult:
     """Fit on the training days and predict all.
 
-    A route enters as the mean of its training labels. That lets a tree part busy routes from quiet ones in one split,
-    and puts no limit on the number of routes.
+    A route enters as the mean of its training labels, by ``weight``. That lets a tree part busy routes from quiet ones
+    in one split, and puts no limit on the number of routes.
     """
     spark, label = days.sparkSession, F.when(~F.col("is_test"), F.col("label"))
-    route_level = F.avg(label).over(Window.partitionBy("route"))
+    weight, route = F.when(label.isNotNull(), F.col("weight")), Window.partitionBy("route")
+    route_level = F.try_divide(F.sum(weight * label).over(route), F.sum(weight).over(route))
     described = days.withColumns({"route_level": route_level, "day_of_week": F.weekday("date")})
     days, seen = materialize_measuring(described, count=F.count(label), least=F.min(label), greatest=F.max(label))
     columns = list(_DEMAND_FEATURES.values())
@@ -117,8 +130,10 @@ def _learn_demand(days: DataFrame, learner: Estimator, predicted: Column) -> For
     if seen["count"]:
         filled = impute_median(days, learn_medians(days.where("NOT is_test"), columns), otherwise=0.0)
         examples = _assemble(filled, columns)
+        # Days that weigh next to nothing can't make up a leaf by themselves.
+        leaf_share = {learner.minWeightFractionPerNode: (_LEAF_DAYS - 1) / max(seen["count"], 2 * _LEAF_DAYS)}
         with cached(in_fixed_order(examples.where("NOT is_test"), FOREST_PARTITIONS, "route", "date")) as training:
-            model = learner.fit(training)
+            model = learner.fit(training, leaf_share)
         importances = model.featureImportances.toArray().tolist()
         # Averaging over trees can overshoot the range of the labels by a rounding error.
         within_range = F.least(F.greatest("prediction", F.lit(seen["least"])), F.lit(seen["greatest"]))

@@ -66,13 +66,15 @@ def forest_demand_regression(
     trees: int = TREES,
     depth: int = DEPTH,
     seed: int = SEED,
+    peak_ratio: float = forests.PEAK_RATIO,
 ) -> DataFrame:
     """Predict daily route sessions as a quantity, testing on a random fifth of the dates.
 
+    Days beyond ``peak_ratio`` times their route's 95th percentile weigh less in training.
     Overwrites ``importances`` and ``test_error``.
     """
     days = splits.draw_test_dates(materialize(read_route_days(spark, inputs)), seed=seed)
-    predictions, importances = forests.regress_demand(days, trees, depth, seed)
+    predictions, importances = forests.regress_demand(days, trees, depth, seed, peak_ratio)
     outputs = {"importances": importances.coalesce(1), "test_error": forecast_metrics(predictions.where("is_test"), [])}
     store_all(outputs, output_folder(spark, output, "demand-forest"))
     return predictions

@@ -9,6 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from ridelens.layout import local_table
 from ridelens.operators import forests
 from ridelens.plans.modelling import demand
 from ridelens.schemas import MEASURES
@@ -131,6 +132,26 @@ def test_the_regression_forest_learns_and_never_sees_test_counts(spark, tables,
     assert [row[2] for row in rows_of(changed, "route", "date", "predicted")] == pytest.approx(list(days["predicted"]))
 
 
+def test_the_regression_forest_does_not_expect_an_enormous_day_whenever_its_weather_recurs(spark):
+    draw = np.random.default_rng(6)
+    readings, sessions = draw.uniform(0, 30, (120, 12)), draw.poisson(np.arange(10, 90, 10), (120, 8))
+    readings[10], sessions[7] = readings[7], 60 * sessions[7]
+    rows = [
+        (str(route), DAYS[day], day % 5 == 0, int(count), *readings[day])
+        for (day, route), count in np.ndenumerate(sessions)
+    ]
+    measures = ", ".join(f"{name} double" for name in MEASURES)
+    days = local_table(spark, rows, f"route string, date date, is_test boolean, sessions long, {measures}")
+
+    def error_against_route_means(**settings):
+        found = forests.regress_demand(days, trees=20, **settings).predictions.toPandas()
+        assert found["actual"].sum() == sessions.sum()
+        test, means = found[found["is_test"]], found[~found["is_test"]].groupby("route")["actual"].mean()
+        return rmse(test["actual"] - test["predicted"]) / rmse(test["actual"] - test["route"].map(means))
+
+    assert error_against_route_means() < 1 < error_against_route_means(peak_ratio=math.inf)
+
+
 def test_the_popularity_forest_beats_each_routes_commonest_level(spark, larger_sample, output):
     days = demand.classify_daily_popularity(spark, larger_sample, output).toPandas()
     levels = {row[:2]: row[-1] for row in stated("daily_route_popularity", larger_sample)[1]}
