@@ -22,6 +22,7 @@ from ridelens.llm.blocks import annotate
 from ridelens.llm.words import flat_bytes, in_repeated_window, spaced_words
 
 # Text length in bytes, and the lowest and highest ratio of compressed to raw size that count as prose at that length.
+# They are wide enough for any language, and so for some noise and spam; `narrow_bands` tightens them to one corpus.
 PROSE_BANDS = (
     (64, 0.55, 1.30),
     (256, 0.42, 0.92),
@@ -31,6 +32,18 @@ PROSE_BANDS = (
     (262144, 0.14, 0.62),
 )
 
+# Ratios are tallied in thousandths, and lengths in quarters of a doubling.
+_RATIO_STEPS = 1000
+_LENGTH_STEPS = 4
+# A text's weight in a tally. Its chunks share it in whole numbers, whose sum doesn't depend on the order of rows.
+_TEXT_WEIGHT = 1 << 20
+# Fewer texts than this give no steady spread.
+_FEWEST_TEXTS = 50
+# Near copies have next to no spread, so a deviation counts as at least this share of the median.
+_LEAST_DEVIATION = 0.02
+# The standard deviation of a normal distribution, in median absolute deviations.
+_NORMAL_SCALE = 1.4826
+
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
 _MEASURES = (
@@ -41,7 +54,10 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class CompressionRules:
-    """Limits of :func:`apply_quality_rules`. Between the lengths in ``bands``, they follow the length's logarithm."""
+    """Limits of :func:`apply_quality_rules`. Between the lengths in ``bands``, they follow the length's logarithm.
+
+    Without a ``chunk_band``, chunks have the limits of a whole text of their length.
+    """
 
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 1024
@@ -49,6 +65,7 @@ class CompressionRules:
     level: int = 3
     min_words: int = 50
     max_repeat_percent: int = 50
+    chunk_band: tuple[float, float] | None = None
 
 
 def measure_texts(docs: DataFrame, text: str = "text", rules: CompressionRules = CompressionRules()) -> DataFrame:
@@ -70,11 +87,15 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", rules: CompressionR
     ``bad_chunks``; it is null for a null or empty text. ``kept`` is true for prose that didn't fail the base rules.
     A value exactly on a limit passes.
     """
+    return judge_texts(measure_texts(docs, text, rules), rules)
+
+
+def judge_texts(measured: DataFrame, rules: CompressionRules = CompressionRules()) -> DataFrame:
+    """The verdicts of :func:`apply_quality_rules`, from the columns of :func:`measure_texts` alone."""
     lowest, highest = _limits(F.col("n_bytes"), rules)
-    chunk_lowest, chunk_highest = _limits(F.lit(rules.chunk_bytes), rules)
-    too_repeated = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    chunk_lowest, chunk_highest = rules.chunk_band or _limits(F.lit(rules.chunk_bytes), rules)
     findings = {
-        "base_failed": (F.col("n_words") < rules.min_words) | too_repeated,
+        "base_failed": (F.col("n_words") < rules.min_words) | _too_repeated(rules),
         "n_repetitive_chunks": F.size(F.filter("chunk_ratios", lambda ratio: ratio < chunk_lowest)),
         "n_incompressible_chunks": F.size(F.filter("chunk_ratios", lambda ratio: ratio > chunk_highest)),
     }
@@ -85,10 +106,33 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", rules: CompressionR
         .when(bad_chunks > rules.max_bad_chunk_share * F.size("chunk_ratios"), "bad_chunks")
         .when(F.col("n_bytes") > 0, "prose")
     )
-    judged = measure_texts(docs, text, rules).withColumns(findings).withColumn("band", band)
+    judged = measured.withColumns(findings).withColumn("band", band)
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("band").eqNullSafe("prose"))
 
 
+def narrow_bands(
+    measured: DataFrame, deviations: float = 5, rules: CompressionRules = CompressionRules()
+) -> CompressionRules:
+    """Tighten ``rules`` to a corpus: ``deviations`` robust standard deviations either side of the median ratio.
+
+    ``measured`` has the columns of :func:`measure_texts`. Each length gets its own limits, and so do chunks. Every text
+    counts once, unless ``rules`` already finds it repetitive or noisy: such junk may well be the majority at its
+    length. Lengths with few texts are pooled with their neighbours, and with too few in all, ``rules`` is returned.
+    """
+    plausible = judge_texts(measured, rules).where((F.col("band") == "prose") & ~_too_repeated(rules))
+    texts = _tally(plausible.select("n_bytes", "ratio", F.lit(1).alias("parts")))
+    if not (pools := _pools(texts)):
+        return rules
+    fitted = np.array([(_median(pool[:, 0], pool[:, 2]), *_band(pool, deviations)) for pool in pools])
+    pieces = F.explode("chunk_ratios").alias("ratio"), F.size("chunk_ratios").alias("parts")
+    chunks = _tally(plausible.select(F.lit(rules.chunk_bytes).alias("n_bytes"), *pieces))
+    chunk_band = rules.chunk_band
+    if _pools(chunks):
+        outer = chunk_band or _limits_at(math.log2(rules.chunk_bytes), rules)
+        chunk_band = tuple(np.clip(_band(chunks, deviations), *outer).tolist())
+    return replace(rules, bands=_within(fitted, rules), chunk_band=chunk_band)
+
+
 def fit_bands(
     trusted: DataFrame, text: str = "text", tolerance: float = 0.4, rules: CompressionRules = CompressionRules()
 ) -> CompressionRules:
@@ -103,11 +147,61 @@ def fit_bands(
 
 
 def _limits(length: Column, rules: CompressionRules) -> tuple[Column, Column]:
-    lowest, highest = map(F.lit, rules.bands[0][1:])
+    lowest, highest = (F.when(length <= rules.bands[0][0], limit) for limit in rules.bands[0][1:])
     for (shorter, low, high), (longer, next_low, next_high) in pairwise(rules.bands):
-        way = F.log(F.least(F.greatest(length, F.lit(shorter)), F.lit(longer)) / shorter) / math.log(longer / shorter)
-        lowest, highest = lowest + way * (next_low - low), highest + way * (next_high - high)
-    return lowest, highest
+        between, way = length < longer, F.log(length / shorter) / math.log(longer / shorter)
+        lowest = lowest.when(between, low + way * (next_low - low))
+        highest = highest.when(between, high + way * (next_high - high))
+    return lowest.otherwise(rules.bands[-1][1]), highest.otherwise(rules.bands[-1][2])
+
+
+def _limits_at(log_lengths: np.ndarray | float, rules: CompressionRules) -> tuple[np.ndarray, np.ndarray]:
+    lengths, lowest, highest = np.array(rules.bands).T
+    return np.interp(log_lengths, np.log2(lengths), lowest), np.interp(log_lengths, np.log2(lengths), highest)
+
+
+def _too_repeated(rules: CompressionRules) -> Column:
+    return 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+
+
+def _tally(ratios: DataFrame) -> np.ndarray:
+    """Sorted rows of a length's logarithm, a ratio and their weight. The steps bound their number, not the corpus."""
+    log_length = F.round(F.log2("n_bytes") * _LENGTH_STEPS) / _LENGTH_STEPS
+    ratio = F.round(F.col("ratio") * _RATIO_STEPS) / _RATIO_STEPS
+    cells = ratios.groupBy(log_length, ratio).agg(F.sum(F.ceil(_TEXT_WEIGHT / F.col("parts"))))
+    return np.array(sorted(cells.collect()), float).reshape(-1, 3)
+
+
+def _pools(tally: np.ndarray) -> list[np.ndarray]:
+    """Runs of whole length steps with enough texts each. The longest texts join the last run if they are too few."""
+    cuts = [0]
+    for end in np.searchsorted(tally[:, 0], np.unique(tally[:, 0]), "right"):
+        if tally[cuts[-1] : end, 2].sum() >= _FEWEST_TEXTS * _TEXT_WEIGHT:
+            cuts.append(end)
+    return np.split(tally, cuts[1:-1]) if len(cuts) > 1 else []
+
+
+def _band(tally: np.ndarray, deviations: float) -> tuple[float, float]:
+    _, ratios, weights = tally.T
+    median = _median(ratios, weights)
+    deviation = max(_NORMAL_SCALE * _median(np.abs(ratios - median), weights), _LEAST_DEVIATION * median)
+    return median - deviations * deviation, median + deviations * deviation
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))
+
+
+def _within(fitted: np.ndarray, rules: CompressionRules) -> tuple[tuple[int, float, float], ...]:
+    """Fitted limits as bands inside those of ``rules``. Past the fitted lengths they only widen, as those do."""
+    seen, low, high = fitted.T
+    lengths = sorted({round(2**log_length) for log_length in seen} | {length for length, _, _ in rules.bands})
+    places = np.log2(lengths)
+    outer_low, outer_high = _limits_at(places, rules)
+    edge_low, edge_high = _limits_at(places.clip(seen[0], seen[-1]), rules)
+    lowest = np.maximum(np.interp(places, seen, low) + np.minimum(outer_low - edge_low, 0), outer_low)
+    highest = np.minimum(np.interp(places, seen, high) + np.maximum(outer_high - edge_high, 0), outer_high)
+    return tuple(zip(lengths, lowest.tolist(), highest.tolist()))
 
 
 def _word_counts(texts: pa.Array) -> dict:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelens.layout import spread
 from ridelens.llm.chats import format_chats
-from ridelens.llm.compression import apply_quality_rules
+from ridelens.llm.compression import judge_texts, measure_texts, narrow_bands
 from ridelens.llm.decontamination import find_leaks
 from ridelens.llm.language import fit_language_model, identify_language
 from ridelens.llm.lattice import PieceModel
@@ -24,6 +24,7 @@ from ridelens.llm.segmentation import sample_segmentations
 from ridelens.llm.simhash import near_duplicate_groups
 from ridelens.llm.token_counts import count_tokens
 from ridelens.llm.token_tree import Vocabulary
+from ridelens.workspace import materialize
 
 QUALITY_THRESHOLD = 0.3
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -62,10 +63,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compression_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's word counts, compression ratio and verdict under the quality rules."""
+    """Each document's word counts, compression ratio and verdict, under limits drawn from the whole corpus."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     chunks = (F.size("chunk_ratios").alias("n_chunks"), "n_repetitive_chunks", "n_incompressible_chunks")
-    judged = apply_quality_rules(documents(spark, folder))
+    measured = materialize(measure_texts(documents(spark, folder).select("doc_id", "text")).drop("text"))
+    judged = judge_texts(measured, narrow_bands(measured))
     return judged.select("doc_id", *counts, "base_failed", "kept", "band", "ratio", *chunks)
 
 

@@ -3,11 +3,12 @@
 import base64
 import random
 import re
+import string
 from collections import Counter
 
 import zstandard
 
-from ridelens.llm.compression import CompressionRules, apply_quality_rules, fit_bands
+from ridelens.llm.compression import CompressionRules, apply_quality_rules, fit_bands, measure_texts, narrow_bands
 from ridelens.llm.queries import compression_verdicts
 from tests.llm.support import AWKWARD, by_id, documents, prose
 
@@ -24,6 +25,17 @@ def literal_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def random_letters(size):
+    # Noise, made up for the test.
+    dice = random.Random(size)
+    return " ".join("".join(dice.choices(string.ascii_lowercase, k=dice.randint(2, 9))) for _ in range(size))[:size]
+
+
+def keyword_spam(size):
+    # Thirty keywords in random order, made up for the test.
+    return " ".join(random.Random(size).choices(random_letters(400).split()[:30], k=size))[:size]
+
+
 def test_counts_follow_their_definitions(spark):
     dice = random.Random(0)
     parts = ["a", "b", "é", " ", "\x1c", "#<", " ", " ", " ", "\n", "\r\n", "\x0b"]
@@ -71,6 +83,34 @@ def test_bands_can_be_fitted_to_another_kind_of_text(spark):
     assert fit_bands(documents(spark, [None])) == CompressionRules()
 
 
+def test_the_corpus_sets_limits_that_reject_noise_and_spam_and_keep_prose(spark, tmp_path):
+    cases = {prose(seed, round(60 * 1.01**seed)): "prose" for seed in (*range(400), 680)}
+    cases |= {random_letters(size): "incompressible" for size in (1024, 4096, 16_384, 280_000)}
+    cases |= {keyword_spam(size): "repetitive" for size in (2048, 4096, 16_384)}
+    cases[" ".join([prose(1, 900), keyword_spam(7000), random_letters(2000)])] = "bad_chunks"
+    documents(spark, cases).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(compression_verdicts(spark, str(tmp_path)))
+    assert not any(row.base_failed for row in found.values())
+    assert [(found[n].band, found[n].kept) for n in range(len(cases))] == [(b, b == "prose") for b in cases.values()]
+
+
+def test_noise_and_spam_among_the_sample_documents_are_rejected(spark, larger_sample, tmp_path):
+    junk = [*map(random_letters, (1024, 4096, 16_384, 280_000)), *map(keyword_spam, (1024, 4096, 16_384))]
+    corpus = spark.read.parquet(f"{larger_sample}/documents.parquet").select("doc_id", "text")
+    corpus.union(documents(spark, enumerate(junk, -len(junk)))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = compression_verdicts(spark, str(tmp_path)).where("doc_id < 0").collect()
+    assert [(row.base_failed, row.kept) for row in found] == [(False, False)] * len(junk)
+
+
+def test_copies_a_flood_of_junk_or_a_tiny_corpus_do_not_turn_the_limits_against_prose(spark):
+    texts = [prose(seed, 600) for seed in range(60)]
+    docs = documents(spark, [*texts, *[texts[0]] * 200, *["on sale " * 500] * 400])
+    found = by_id(apply_quality_rules(docs, rules=narrow_bands(measure_texts(docs))))
+    assert [found[n].kept for n in range(660)] == [True] * 260 + [False] * 400
+    for few in ([], [None, ""], texts[:3]):
+        assert narrow_bands(measure_texts(documents(spark, few))) == CompressionRules()
+
+
 def test_the_sample_corpus_keeps_its_good_documents(spark, sample):
     found = by_id(compression_verdicts(spark, sample).join(spark.read.parquet(f"{sample}/documents.parquet"), "doc_id"))
     assert all(tuple(row[name] for name in COUNTS) == literal_counts(row.text) for row in found.values())
