@@ -7,7 +7,6 @@ number of rounds grows with the logarithm of a component's size and not with its
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.joins import join_lookup
+from ridelens.layout import task_count
 from ridelens.workspace import materialize, materialize_measuring
 
 LINK_COLUMNS = "node long, root long"
@@ -27,18 +27,17 @@ Pairs = tuple[np.ndarray, np.ndarray]
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that isn't that root itself.
 
-    ``links`` has two integer columns; null, repeated and self links don't matter. A task holds about
-    ``links_per_task`` links. The first round deals them out evenly and leaves each node one link per task; later rounds
-    deal by the larger end. So a hub's links meet in one task only once all remaining links fit into one.
+    ``links`` has two integer columns; null, repeated and self links don't matter. Every round runs on all cores, and
+    a task holds at most about ``links_per_task`` links. The first round deals them out evenly and leaves each node one
+    link per task; later rounds deal by the larger end. So a hub's links never all meet in one task.
     """
     left, right = (F.col(end).cast("long") for end in ("left", "right"))
     ends = links.toDF("left", "right").where(left != right).select(F.greatest(left, right), F.least(left, right))
     forest, found = materialize_measuring(ends.toDF("node", "root"), links=F.count("*"))
     keys = ["node", "root"]
     while found["links"]:
-        if found["links"] <= links_per_task:
-            return materialize(forest.coalesce(1).mapInArrow(_unite_task, LINK_COLUMNS))
-        dealt, keys = forest.repartition(math.ceil(found["links"] / links_per_task), *keys), ["node"]
+        tasks = task_count(links.sparkSession, found["links"], 1, links_per_task)
+        dealt, keys = forest.repartition(tasks, *keys), ["node"]
         united = materialize(dealt.mapInArrow(_unite_task, LINK_COLUMNS))
         forest, found = materialize_measuring(_lift(united), links=F.count("*"), moved=F.count_if("moved"))
         forest = forest.drop("moved")

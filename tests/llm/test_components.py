@@ -24,6 +24,21 @@ def test_chains_hubs_and_cycles(spark, links_per_task):
     assert components.connected_components(table.limit(0), links_per_task).isEmpty()
 
 
+def test_no_task_holds_all_links_even_if_they_would_fit(spark, monkeypatch):
+    links, unite = [(n, n + 1) for n in range(400) if n % 10 < 9], components._unite_task
+    half = len(links) // 2
+
+    def unite_a_share(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > half:
+            raise ValueError("one task holds most of the links")
+        return unite(iter(batches))
+
+    monkeypatch.setattr(components, "_unite_task", unite_a_share)
+    found = components.connected_components(local_table(spark, links, "a long, b long"))
+    assert rows_of(found) == [(n, n - n % 10) for n in range(400) if n % 10]
+
+
 def test_a_task_unites_batch_after_batch():
     nodes = np.array([*range(100, 152), 100])
     forest = components.spanning_links(nodes, ((np.array([n, 0]), np.array([n + 2, 52])) for n in range(50)))
