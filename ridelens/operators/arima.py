@@ -44,16 +44,23 @@ class Order(NamedTuple):
         steps = zip(_FACTORS, (1, self.period) * 2)
         return [(name, step * power) for name, step in steps for power in range(1, getattr(self, name) + 1)]
 
+    def differencing(self) -> np.ndarray:
+        """The weight of each lag, from 0, in the differenced series."""
+        seasonal = np.r_[1, np.zeros(self.period - 1), -1]
+        return reduce(np.convolve, [[1, -1]] * self.diff + [seasonal] * self.seasonal_diff, np.ones(1))
+
 
 class Model:
-    """A series and its regressors under one order. Coefficients are laid out as lags, regressors, constant."""
+    """A series and its regressors under one order. Coefficients are laid out as lags, regressors, constant.
+
+    ``differenced`` says that the order's differences have already been taken of both.
+    """
 
-    def __init__(self, order: Order, values: np.ndarray, regressors: np.ndarray):
-        seasonal = np.r_[1, np.zeros(order.period - 1), -1]
-        self.differencing = reduce(np.convolve, [[1, -1]] * order.diff + [seasonal] * order.seasonal_diff, [1.0])
-        rows = [np.convolve(row, self.differencing, "valid") for row in (values, *regressors.T)]
+    def __init__(self, order: Order, values: np.ndarray, regressors: np.ndarray, differenced: bool = False):
+        self.differencing = order.differencing()
+        rows = [row if differenced else np.convolve(row, self.differencing, "valid") for row in (values, *regressors.T)]
         self.data = np.array(rows + [np.ones_like(rows[0])] * order.constant)
-        self.length = len(values) - len(self.differencing) + 1
+        self.length = len(values) if differenced else len(values) - len(self.differencing) + 1
         self.lags = np.array([lag for _, lag in order.lags()], int)
         self.factor = np.array([_FACTORS.index(name) for name, _ in order.lags()], int)
         self.steps = (1, order.period) * 2

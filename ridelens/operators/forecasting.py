@@ -1,8 +1,8 @@
 """Seasonal ARIMA forecasts with weather regressors, one model per route, spread over the cluster.
 
 Spark reduces the boardings to route days and prepares each ``series``: rows with ``is_training``, and a ``step`` on the
-days to predict. A task then holds one route's days, which the calendar bounds. Steps are observed dates; gaps in the
-calendar are ignored.
+days to predict. It also finds the event days and takes the differences. A task then fits one route's days, which the
+calendar bounds. Steps are observed dates; gaps in the calendar are ignored.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.dates import SUNDAY
 from ridelens.operators.arima import Model, Order
+from ridelens.operators.differencing import difference, event_days, pulse_differences
 from ridelens.schemas import MEASURES
+from ridelens.workspace import materialize
 
 STANDARD_ORDER = Order(
     ar=2, diff=1, ma=4, seasonal_ar=1, seasonal_diff=1, seasonal_ma=1, period=12, constant=True, events=True
@@ -33,15 +35,15 @@ MIN_TRAINING_DAYS = 100
 
 OK, TOO_SHORT, FAILED = "ok", "too_short", "failed"
 
-# How many standard errors a day's own effect must reach to make it an event.
-_EVENT_SIZE = 10
-
 # Tasks among which one route's grid is dealt out.
 _GRID_SHARES = 9
 
 # Groups are hashed to tasks and differ in cost, so with one task per core most cores would wait for the unluckiest.
 _TASKS_PER_CORE = 4
 
+# Unknown counts stand as 0, which cancels out of their predictions.
+_DEMAND = "coalesce(demand, 0)"
+
 _FIT_COLUMNS = {
     "route": "string",
     "series_days": "bigint",
@@ -112,6 +114,7 @@ def sarimax_fit(
     # Counts outside training don't reach the model at all, unless it is to predict from them one step at a time.
     known = F.col("is_training") | F.lit(one_step)
     prepared = _fill_measures(series).withColumn("demand", F.when(known, F.col("sessions").cast("double")))
+    prepared = _with_differences(prepared, [order] if isinstance(order, Order) else order, min_days)
     return _apply(prepared, ["route"], fit_route, ", ".join(map(" ".join, _FIT_COLUMNS.items())))
 
 
@@ -144,6 +147,7 @@ def sarimax_grid_search(
         .withColumn("demand", F.col("sessions").cast("double"))
         .withColumn("training_days", F.count_if("is_training").over(route))
         .where(F.col("training_days") >= min_days)
+        .transform(_with_differences, grid, min_days)
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(min(_GRID_SHARES, len(grid)) - 1))))
     )
     schema = f"route string, {', '.join(f'{name} int' for name in columns[1:-1])}, rmse double"
@@ -175,6 +179,33 @@ def _fill_measures(series: DataFrame) -> DataFrame:
     return series.withColumns({name: F.expr(f"coalesce({name}, {median.format(name)}, 0)") for name in MEASURES})
 
 
+def _with_differences(series: DataFrame, orders: Sequence[Order], min_days: int) -> DataFrame:
+    """Add two columns for each :func:`_design` among the orders.
+
+    ``DESIGN_event`` marks event days. ``DESIGN`` holds the differences of demand, the measures and each event's pulse.
+    """
+    for name, order in {_design(order): order for order in orders}.items():
+        events = F.array().cast("array<date>")
+        if order.events:
+            series = materialize(series)
+            training = series.where("is_training").withColumn("days", F.count("*").over(Window.partitionBy("route")))
+            found = event_days(training.where(F.col("days") >= min_days), _DEMAND, MEASURES, order)
+            series, events = series.join(found, "route", "left"), F.coalesce("events", events)
+        series = series.withColumn("events", events)
+        measured = F.array(*(F.expr(difference(value, order)) for value in (_DEMAND, *MEASURES)))
+        design = {
+            name: F.concat(measured, pulse_differences("events", order)),
+            f"{name}_event": F.array_contains("events", F.col("date")),
+        }
+        series = series.withColumns(design).drop("events")
+    return series
+
+
+def _design(order: Order) -> str:
+    """A name that orders share if they have the same differences and event days."""
+    return f"design_{order.diff}_{order.seasonal_diff}_{order.period}_{order.events:d}_{order.constant:d}"
+
+
 def _apply(rows: DataFrame, keys: list[str], work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Run ``work`` per group, on all cores.
 
@@ -189,14 +220,15 @@ def _apply(rows: DataFrame, keys: list[str], work: Callable[[pd.DataFrame], pd.D
 def _fit_and_predict(
     days: pd.DataFrame, order: Order, one_step: bool, exact: bool
 ) -> tuple[Model, np.ndarray, np.ndarray, list[str]]:
-    demand, weather = np.nan_to_num(days["demand"].to_numpy()), days[list(MEASURES)].to_numpy(float)
-    training, steps = days["is_training"].to_numpy(), days["step"].count()
+    demand, steps = np.nan_to_num(days["demand"].to_numpy()), days["step"].count()
+    design, lost = _design(order), len(order.differencing()) - 1
+    events = np.flatnonzero(days[f"{design}_event"])
+    rows, training = np.stack(days[design].to_numpy())[lost:], days["is_training"].to_numpy()[lost:]
     with np.errstate(over="raise", invalid="raise", divide="raise"):
-        events = _event_days(order, demand[training], weather[training]) if order.events else []
-        regressors = _with_events(weather, events)
-        model = Model(order, demand[training], regressors[training])
+        model = Model(order, rows[training, 0], rows[training, 1:], differenced=True)
         coefficients = model.fit(exact)
-        errors = Model(order, demand, regressors).errors(coefficients, steps, one_step, exact) if steps else np.zeros(0)
+        whole = Model(order, rows[:, 0], rows[:, 1:], differenced=True)
+        errors = whole.errors(coefficients, steps, one_step, exact) if steps else np.zeros(0)
     terms = [f"{name}_lag_{lag}" for name, lag in order.lags()] + list(MEASURES)
     # An event is known only afterwards, so its effect is no part of the prediction for its own day.
     foreseeable = demand - np.bincount(events, coefficients[len(terms) :][: len(events)], len(demand))
@@ -204,33 +236,6 @@ def _fit_and_predict(
     return model, coefficients, np.asarray_chkfinite(foreseeable[len(demand) - steps :] - errors), terms
 
 
-def _event_days(order: Order, demand: np.ndarray, weather: np.ndarray) -> list[int]:
-    """Additive outliers (Chang, Tiao and Chen, 1988), chosen one by one in a regression on the differenced series.
-
-    Least squares would otherwise bend every coefficient towards one enormous day. Peaks that the weather or the season
-    explains leave no residual, and frequent ones raise the standard error, so neither kind is an event.
-    """
-    events: list[int] = []
-    while True:
-        model = Model(order, demand, _with_events(weather, events))
-        scale = np.maximum(np.linalg.norm(model.data[1:], axis=1, keepdims=True), 1e-9)
-        _, sizes, axes = np.linalg.svd(model.data[1:] / scale, full_matrices=False)
-        axes, pulse = axes[sizes > 1e-8], model.differencing[::-1]
-        rest = model.data[0] - axes @ model.data[0] @ axes
-        explained = sum(np.square(np.convolve(axis, pulse)) for axis in axes)
-        free = np.convolve(np.ones(model.length), np.square(pulse)) - explained
-        gains = np.square(np.convolve(rest, pulse)) / np.maximum(free, 1e-6)
-        # Counts are taken to vary by at least one, however steady they have been.
-        variance = max((rest @ rest - gains.max()) / (model.length - len(axes) - 1), 1)
-        if gains.max() < _EVENT_SIZE**2 * variance:
-            return sorted(events)
-        events.append(int(gains.argmax()))
-
-
-def _with_events(weather: np.ndarray, events: list[int]) -> np.ndarray:
-    return np.column_stack([weather, np.arange(len(weather))[:, None] == np.array(events, int)])
-
-
 def _estimates(model: Model, coefficients: np.ndarray) -> dict:
     """The coefficients, their standard errors from the curvature of the fit, and the residuals."""
     rows = model.whitened(coefficients, True)

@@ -172,6 +172,20 @@ def test_only_lone_unexplained_days_are_reported_as_events(spark, tables):
     assert plain.where("term LIKE 'event%'").isEmpty()
 
 
+def test_the_fit_is_handed_differences_and_event_days(spark, tables, monkeypatch):
+    usual, day = noisy(150), np.arange(150)
+    routes = dict(Fair=usual + 900 * (day == 3) + 300 * (day == 149), Plain=usual)
+    handed = []
+    monkeypatch.setattr(forecasting, "_apply", lambda rows, *_: handed.append(rows.toPandas().sort_values("date")))
+    forecasting.sarimax_fit(forecasting.hold_out(read_route_days(spark, tables(**planted(routes))), 0))
+    design = forecasting._design(forecasting.STANDARD_ORDER)
+    for route, events in dict(Fair=[3, 149], Plain=[]).items():
+        days = handed[0][handed[0]["route"] == route]
+        assert list(np.flatnonzero(days[f"{design}_event"])) == events
+        changes = np.diff(np.column_stack([days[["sessions", *MEASURES]], np.eye(150)[:, events]]), axis=0)
+        assert np.stack(days[design].to_numpy())[13:] == pytest.approx(changes[12:] - changes[:-12])
+
+
 def test_the_routes_of_a_pattern_are_forecast_as_their_sum(spark, tables):
     north, south = noisy(150), noisy(150, seed=1)
     inputs = tables(**planted({"41N": north, "41S": south, "Both": north + south}))
