@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import calendar_parts
+from ridelens.grouping import reduce_by_key
 from ridelens.joins import join_lookup
 from ridelens.operators.popularity import MIN_ROUTE_USAGES, daily_popularity, route_tier
 from ridelens.operators.splits import SEED, TEST_FRACTION, is_drawn
@@ -18,16 +19,39 @@ RIDE_COLUMNS = ("session_id", "user_id", "route", "date", "start_time", "boardin
 FEATURE_COLUMNS = tuple(name for name in ENRICHED.names if name not in RIDE_COLUMNS)
 
 
+def distinct_rides(rides: DataFrame) -> DataFrame:
+    """Each different ride once, with its ``year`` and ``month``. Every task's rides are in order of date and route.
+
+    That order outlasts a broadcast lookup. So equal features lie side by side, where they take next to no room in a
+    file, and a table stored by year and month needs no shuffle or sort of its wide rows.
+    """
+    keys = ("year", "month", "date", "route", "start_time")
+    copies = Window.partitionBy(*dict.fromkeys((*keys, *RIDE_COLUMNS))).orderBy("date")
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.select(*RIDE_COLUMNS, F.year("date").alias("year"), F.month("date").alias("month"))
+
+    def first_copies(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
+
+    return reduce_by_key(rides, keys, first_copies, dated, ranged=True)
+
+
 def route_day_features(
-    rides: DataFrame, weather: DataFrame, min_usages: int = MIN_ROUTE_USAGES, pool_years: bool = True
+    rides: DataFrame, weather: DataFrame, min_usages: int | None = MIN_ROUTE_USAGES, pool_years: bool = True
 ) -> DataFrame:
     """All 52 added columns, once per route and date, from one scan of the rides.
 
     Statistics cover the rides that have weather, repeats included. Unless ``pool_years``, week 41 of one year is
-    another period than week 41 of the next, and likewise for months.
+    another period than week 41 of the next, and likewise for months. Without ``min_usages`` no route gets a tier,
+    which saves counting the distinct sessions.
     """
-    usage = materialize(route_day_usage(on_days_with_weather(rides, weather), pool_years, with_usages=True))
-    tiers = route_tier(usage.select("route", "unique_usages").distinct(), min_usages)
+    tiered = min_usages is not None
+    usage = materialize(route_day_usage(on_days_with_weather(rides, weather), pool_years, with_usages=tiered))
+    if tiered:
+        tiers = route_tier(usage.select("route", "unique_usages").distinct(), min_usages)
+    else:
+        tiers = usage.select("route", F.lit(None).cast("string").alias("overall_popularity")).distinct()
     days = impute_weekly_mean(with_period_means(service_days(usage, weather, "total_sessions_daily"), pool_years))
     return (
         daily_popularity(usage, "total_sessions_daily")
@@ -37,12 +61,13 @@ def route_day_features(
     )
 
 
-def with_features(distinct_rides: DataFrame, features: DataFrame) -> DataFrame:
-    """The enriched table: each ride that has weather, with the features of its route and date.
+def with_features(rides: DataFrame, features: DataFrame) -> DataFrame:
+    """The enriched table: each of the distinct rides that has weather, with the features of its route and date.
 
-    Rides become wide only in this lookup, after all shuffles.
+    Rides become wide only in this lookup, after all shuffles. Columns that ``features`` lacks come from the rides.
     """
-    return join_lookup(distinct_rides.select(*RIDE_COLUMNS), features, ["route", "date"]).selectExpr(*ENRICHED.names)
+    own = [name for name in FEATURE_COLUMNS if name not in features.columns]
+    return join_lookup(rides.select(*RIDE_COLUMNS, *own), features, ["route", "date"]).selectExpr(*ENRICHED.names)
 
 
 def weighted_route_days(

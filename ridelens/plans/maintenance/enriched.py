@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import on_dates
-from ridelens.layout import distinct_dates
+from ridelens.layout import CALENDAR_DAYS, collect_at_most, distinct_dates
 from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules
-from ridelens.operators.enrichment import route_day_features, with_features
+from ridelens.operators.enrichment import distinct_rides, route_day_features, with_features
 from ridelens.operators.usage import as_rides
 from ridelens.plans.inputs import read_rides, read_weather
 from ridelens.plans.maintenance.archive import append_boarding_archive
 from ridelens.schemas import ENRICHED
 from ridelens.session import concurrently
 from ridelens.sources import files
-from ridelens.sources.sinks import write_table
+from ridelens.sources.sinks import overwriting
 from ridelens.sources.tables import Inputs
-from ridelens.workspace import fingerprint, output_folder
+from ridelens.workspace import fingerprint, materialize, output_folder
 
 _FOLDERS = ["year", "month"]
 _KINDS = {"week_year": "int", **{field.name: field.dataType.simpleString() for field in ENRICHED}}
@@ -41,7 +41,8 @@ def refresh_enriched_archive(
 
     def start() -> None:
         if not files.is_complete(spark, path):
-            write_table(_enriched(read_rides(spark, inputs), weather), path, _FOLDERS)
+            rides = read_rides(spark, inputs)
+            overwriting(_enriched(rides, _features(rides, weather))).parquet(path, partitionBy=_FOLDERS)
 
     def stored() -> DataFrame:
         columns = ", ".join(f"{name} {_KINDS[name]}" for name in _COLUMNS)
@@ -54,21 +55,30 @@ def refresh_enriched_archive(
     archive = as_rides(spark.read.schema(filed).parquet(f"{folder}/archive"))
     if months := _months_of_weeks(archive.where(F.col("load").isin(pending))):
         context = _in_months(archive, _months_of_weeks(_in_months(archive, months)))
-        fresh = _in_months(_enriched(context, weather), months)
-        contents = (
-            rows.groupBy(F.trunc("date", "month").alias("first_day")).agg(fingerprint(*_COLUMNS))
-            for rows in (fresh, _in_months(stored(), months))
-        )
-        if changed := distinct_dates(next(contents).subtract(next(contents)), "first_day"):
-            write_table(_in_months(fresh, changed), path, _FOLDERS, only_partitions=True)
+        features, held = materialize(_features(context, weather)), _contents(_in_months(stored(), months))
+        fresh = _contents(_enriched(_in_months(archive, list(held)), features)) if held else {}
+        filled = distinct_dates(features.select(F.trunc("date", "month").alias("first_day")), "first_day")
+        if changed := [day for day in months if day in filled and (day not in held or held[day] != fresh.get(day))]:
+            rows = _enriched(_in_months(archive, changed), features)
+            overwriting(rows, only_partitions=True).parquet(path, partitionBy=_FOLDERS)
     for load in pending:
         files.write_note(spark, f"{path}/_merged/{load}", {"application": spark.sparkContext.applicationId})
     return stored()
 
 
-def _enriched(rides: DataFrame, weather: DataFrame) -> DataFrame:
-    rides = rides.drop("origin", "load", *_FOLDERS)
-    rows = with_features(rides.distinct(), route_day_features(rides, weather, pool_years=False))
+def _features(rides: DataFrame, weather: DataFrame) -> DataFrame:
+    return route_day_features(rides, weather, min_usages=None, pool_years=False).drop(*_FOLDERS)
+
+
+def _contents(rows: DataFrame) -> dict[date, str]:
+    """The fingerprint of each month's rows, by its first day."""
+    months = rows.groupBy(F.trunc("date", "month")).agg(fingerprint(*_COLUMNS))
+    return dict(collect_at_most(months, CALENDAR_DAYS, "months"))
+
+
+def _enriched(rides: DataFrame, features: DataFrame) -> DataFrame:
+    """The rows to store, laid out by year and month while they are still narrow."""
+    rows = with_features(distinct_rides(rides), features)
     return rows.withColumn("week_year", F.expr("extract(YEAROFWEEK FROM date)")).selectExpr(*_COLUMNS)
 
 

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from ridelens.grouping import TASK_BYTES_SETTING
 from ridelens.session import build_session
 from tests import awkward
 from tests.support import write_tables
@@ -72,6 +73,16 @@ def setting(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def as_large(setting):
+    """Lays work out as if the named table had several tasks' worth of rows."""
+
+    def pretend(inputs, name, tasks=6):
+        setting(TASK_BYTES_SETTING, str(Path(inputs, f"{name}.parquet").stat().st_size // tasks + 1))
+
+    return pretend
+
+
 @pytest.fixture
 def cores(spark, setting, monkeypatch):
     """Lays work out as a cluster of so many cores would."""
