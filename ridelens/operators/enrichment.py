@@ -82,7 +82,10 @@ def weighted_route_days(
     There is one row per route and date. It stands for ``rows`` enriched rows, of which ``training_rows`` are on the
     training side of a repeatable random split. ``already_distinct`` saves the shuffle that finds repeated rides.
     """
-    copies = rides.withColumn("sessions", F.lit(1)) if already_distinct else count_sessions(rides, *RIDE_COLUMNS)
+    if already_distinct:
+        copies = rides.withColumn("sessions", F.lit(1))
+    else:
+        copies = reduce_by_key(rides, ["route", "date"], lambda rows: count_sessions(rows, *RIDE_COLUMNS))
     counts = materialize(
         copies.groupBy("route", "date").agg(
             F.sum("sessions").alias("total_sessions_daily"),

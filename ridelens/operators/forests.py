@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.labels import POPULARITY_LEVELS
 from ridelens.layout import local_table
 from ridelens.operators.correlation import target_correlation
+from ridelens.operators.gini import gini_importances, with_bins
 from ridelens.operators.ranking import rank_descending
 from ridelens.operators.splits import FOREST_PARTITIONS, SEED, impute_median, in_fixed_order, learn_medians
 from ridelens.schemas import MEASURES
@@ -27,7 +28,9 @@ DEPTH = 6
 RANKING_DEPTH = 5
 BOOTSTRAP_SHARES = 8
 PEAK_RATIO = 3.0
+MLLIB_CLASSES = 512
 
+_RANKING_BINS = 16
 _LEAF_DAYS = 5
 _TARGET = "total_sessions_daily"
 _DEMAND_FEATURES = {**{name: name for name in MEASURES}, "route": "route_level", "day_of_week": "day_of_week"}
@@ -47,7 +50,8 @@ def weather_importance(days: DataFrame, trees: int = TREES, depth: int = RANKING
     the forests' work doesn't grow with the rides. The trees of one forest see them all and differ only in the measures
     tried at each split. The other draws a bootstrap sample for each tree, for which every example is cut into
     ``BOOTSTRAP_SHARES`` equal shares, or into single rides if it has fewer; like a bootstrap of rides, that hardly ever
-    leaves out a busy day whole. More classes never make the trees shallower; MLlib then splits fewer nodes per pass.
+    leaves out a busy day whole. More classes never make the trees fewer or shallower. MLlib fetches every node's counts
+    per class, so beyond ``MLLIB_CLASSES`` the same forests are grown by ``operators.gini``, with its own random draws.
     """
     spark, training = days.sparkSession, days.where(F.col("training_rows") > 0)
     medians, (labels, found), correlations = concurrently(
@@ -64,16 +68,8 @@ def weather_importance(days: DataFrame, trees: int = TREES, depth: int = RANKING
             .agg(F.sum("training_rows").alias("weight"))
             .join(labels, _TARGET)
         )
-        settings = dict(numTrees=trees, maxDepth=depth, maxBins=16, featureSubsetStrategy="sqrt", seed=seed)
-
-        def importances(rows: DataFrame, bootstrap: bool) -> list[float]:
-            learner = RandomForestClassifier(bootstrap=bootstrap, weightCol="weight", **settings)
-            return learner.fit(_in_shares(rows) if bootstrap else rows).featureImportances.toArray().tolist()
-
-        prepared = _with_classes(_assemble(examples, MEASURES), found["classes"])
-        with cached(in_fixed_order(prepared, FOREST_PARTITIONS, "date", "label")) as rows:
-            fits = (partial(importances, rows, bootstrap) for bootstrap in (True, False))
-            forest, randomized = concurrently(spark, *fits)
+        fit = _fit_with_mllib if found["classes"] <= MLLIB_CLASSES else _fit_by_class
+        forest, randomized = fit(examples, found["classes"], trees, depth, seed)
     ranked = sorted(zip(MEASURES, forest, randomized), key=lambda entry: (-entry[1], entry[0]))
     return local_table(
         spark,
@@ -82,6 +78,26 @@ def weather_importance(days: DataFrame, trees: int = TREES, depth: int = RANKING
     )
 
 
+def _fit_with_mllib(examples: DataFrame, classes: int, trees: int, depth: int, seed: int) -> list[list[float]]:
+    """The measures' importances with and without a bootstrap."""
+    settings = dict(numTrees=trees, maxDepth=depth, maxBins=_RANKING_BINS, featureSubsetStrategy="sqrt", seed=seed)
+
+    def importances(rows: DataFrame, bootstrap: bool) -> list[float]:
+        learner = RandomForestClassifier(bootstrap=bootstrap, weightCol="weight", **settings)
+        return learner.fit(_in_shares(rows) if bootstrap else rows).featureImportances.toArray().tolist()
+
+    prepared = _with_classes(_assemble(examples, MEASURES), classes)
+    with cached(in_fixed_order(prepared, FOREST_PARTITIONS, "date", "label")) as rows:
+        return concurrently(rows.sparkSession, *(partial(importances, rows, bootstrap) for bootstrap in (True, False)))
+
+
+def _fit_by_class(examples: DataFrame, classes: int, trees: int, depth: int, seed: int) -> list[list[float]]:
+    """Like :func:`_fit_with_mllib`, but the counts per class stay on the executors."""
+    binned = with_bins(materialize(examples), MEASURES, _RANKING_BINS)
+    fit = partial(gini_importances, binned, classes, len(MEASURES), _RANKING_BINS, trees, depth, seed)
+    return concurrently(examples.sparkSession, partial(fit, shares=BOOTSTRAP_SHARES), fit)
+
+
 def regress_demand(
     days: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED, peak_ratio: float = PEAK_RATIO
 ) -> ForestResult:
