@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from ridelens.joins import join_lookup
 from ridelens.operators import weather
 from ridelens.operators.cleaning import is_complete
-from ridelens.operators.enrichment import FEATURE_COLUMNS, RIDE_COLUMNS, route_day_features, with_features
+from ridelens.operators.enrichment import (
+    FEATURE_COLUMNS,
+    RIDE_COLUMNS,
+    distinct_rides,
+    route_day_features,
+    with_features,
+)
 from ridelens.operators.popularity import MIN_ROUTE_USAGES
 from ridelens.operators.usage import count_sessions
 from ridelens.plans.inputs import read_rides, read_weather
@@ -56,21 +62,23 @@ def enrich_boardings(
 ) -> DataFrame:
     """Build the 58-column analysis table from the archive, and overwrite ``enriched`` (CSV) with it.
 
-    The archive is read twice: once for all statistics, and once for its distinct rows.
+    The archive is read twice: once for all statistics, and once for its distinct rows. A large table is gzipped.
     """
     rides, days = read_rides(spark, inputs), read_weather(spark, inputs)
     distinct, features = concurrently(
         spark,
-        lambda: materialize(rides.distinct()),
+        lambda: materialize(distinct_rides(rides).select(*RIDE_COLUMNS)),
         lambda: materialize(route_day_features(rides, days, min_usages, pool_years)),
     )
     # Printing numbers is most of the cost of a CSV file, so it is done once per route and day instead of per ride.
-    printed = features.select("route", "date", csv_fields(features, FEATURE_COLUMNS).alias("printed"))
+    fields = csv_fields(features, FEATURE_COLUMNS)
+    printed = features.select("route", "date", fields.alias("printed"))
 
     def write() -> None:
         record = F.concat_ws(",", csv_fields(distinct, RIDE_COLUMNS), "printed").alias("record")
         records = join_lookup(distinct, printed, ["route", "date"]).select(record)
-        csv_records_sink(records, ENRICHED.names, f"{output_folder(spark, output, 'enriched')}/enriched")
+        size = features.agg(F.sum(F.octet_length(fields) * F.col("total_sessions_daily"))).first()[0] or 0
+        csv_records_sink(records, ENRICHED.names, f"{output_folder(spark, output, 'enriched')}/enriched", size)
 
     return concurrently(spark, write, lambda: with_features(distinct, features))[1]
 

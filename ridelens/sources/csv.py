@@ -26,6 +26,10 @@ _CLOCK_COLUMNS = ("start_time", "departure_time")
 # Further Spark patterns for date columns, such as a weather export's, separated by "|".
 DATE_FORMATS_SETTING = "spark.ridelens.csv.dateFormats"
 
+# Finished records are gzipped if they are expected to take more bytes than this.
+PLAIN_BYTES_SETTING = "spark.ridelens.csv.maxPlainBytes"
+DEFAULT_PLAIN_BYTES = 256 << 20
+
 _MALFORMED = "_malformed_line"
 
 # A file with quoted line breaks is read by one task, so written files are kept moderate.
@@ -45,14 +49,20 @@ def csv_fields(rows: DataFrame, names: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*values), {option: str(value) for option, value in _DIALECT.items()})
 
 
-def csv_records_sink(records: DataFrame, headings: Sequence[str], path: str) -> None:
-    """Like :func:`csv_sink`, for one column of finished records. The first file holds just the header."""
+def csv_records_sink(records: DataFrame, headings: Sequence[str], path: str, expected_bytes: int = 0) -> None:
+    """Like :func:`csv_sink`, for one column of finished records. The first file holds just the header.
+
+    A table whose ``expected_bytes`` exceed ``PLAIN_BYTES_SETTING`` is gzipped; :func:`csv_scan` reads both forms.
+    """
     header, record = ",".join(headings).lower(), F.col(records.columns[0])
     # The low 33 bits of the id count a task's rows, and so tell which of them open a file.
     opens_file = F.monotonically_increasing_id() % (1 << 33) % ROWS_PER_FILE == 0
     headed = records.select(F.concat(F.when(opens_file, f"{header}\n").otherwise(""), record))
     lines = records.sparkSession.range(0, 1, 1, 1).select(F.lit(header)).union(headed)
-    overwriting(lines).option("maxRecordsPerFile", ROWS_PER_FILE).text(path, lineSep="\n")
+    writer = overwriting(lines).option("maxRecordsPerFile", ROWS_PER_FILE)
+    if expected_bytes > int(records.sparkSession.conf.get(PLAIN_BYTES_SETTING, str(DEFAULT_PLAIN_BYTES))):
+        writer = writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+    writer.text(path, lineSep="\n")
 
 
 def replace_csv(rows: DataFrame, path: str) -> None:
