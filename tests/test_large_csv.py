@@ -18,3 +18,10 @@ def test_it_is_stored_as_gzipped_csv_with_headers(spark, awkward_tables, output,
     stored = [list(reader(gzip.open(path, "rt", newline=""))) for path in Path(output).glob("enriched/part-*")]
     assert all(table[0] == ENRICHED.names for table in stored)
     assert sum(len(table) - 1 for table in stored) == enriched.count()
+
+
+def test_the_report_reads_every_value_back_from_gzipped_files(spark, awkward_tables, output, setting):
+    setting(PLAIN_BYTES_SETTING, "1000")
+    report = enrichment.export_enriched_report(spark, awkward_tables, output)
+    assert {Path(name).suffix for name in report.inputFiles()} == {".gz"}
+    assert_as_stated(report, "export_enriched_report", awkward_tables)
