@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridelens.functions.clock import clock_seconds, is_time, try_parse_time
 from ridelens.functions.dates import SUNDAY, try_parse_date
+from ridelens.grouping import reduce_by_key
 from ridelens.layout import computed_once
 from ridelens.schemas import TAP_COLUMNS
 
 RIDER_DAY = ("user_id", "route", "start_date")
+ROUTE_DAY = ("start_date", "route")
 
 
 @dataclass(frozen=True)
@@ -107,15 +110,27 @@ def debounce_taps(taps: DataFrame, gap_seconds: int = 300, tiebreak: Sequence[st
     return mark_repeats(taps, gap_seconds, tiebreak).where("NOT is_repeat").drop("is_repeat")
 
 
+def surviving_taps(raw: DataFrame, rules: CleaningRules, tiebreak: Sequence[str] = ("session_id",)) -> DataFrame:
+    """What :func:`debounce_taps` leaves of an export's valid taps. For a large export that is one shuffle and sort."""
+
+    def last_of_chains(taps: DataFrame) -> DataFrame:
+        gap = F.lead("start_time").over(_through_the_day().orderBy("start_time", *tiebreak)) - F.col("start_time")
+        is_last = F.coalesce(gap >= max(rules.repeat_seconds, 1), F.lit(True))
+        return taps.withColumn("is_last", is_last).where("is_last").select(*tiebreak, *RIDER_DAY, "start_time")
+
+    debounce = partial(debounce_taps, gap_seconds=rules.repeat_seconds, tiebreak=tiebreak)
+    return reduce_by_key(raw, ROUTE_DAY, debounce, partial(valid_taps, rules=rules), reduce_small_groups=last_of_chains)
+
+
 def clean_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The valid taps without quick repeats."""
-    return debounce_taps(valid_taps(raw, rules), rules.repeat_seconds).select(*TAP_COLUMNS)
+    return surviving_taps(raw, rules).select(*TAP_COLUMNS)
 
 
 def standardise_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Every tap with its ``date_text`` and ``time_text``, their values, and whether cleaning keeps it."""
     parsed = parse_taps(raw.withColumns({"date_text": F.col("start_date"), "time_text": F.col("start_time")}), rules)
-    kept = debounce_taps(valid_taps(raw, rules), rules.repeat_seconds, ("session_id", "object_id"))
+    kept = surviving_taps(raw, rules, ("session_id", "object_id"))
     marked = parsed.join(kept.select("object_id", F.lit(True).alias("is_kept")).hint("merge"), "object_id", "left")
     columns = "object_id", "session_id", "user_id", "route", "date_text", "time_text", "start_date", "start_time"
     return marked.select(*columns, F.col("is_kept").isNotNull().alias("is_kept"))

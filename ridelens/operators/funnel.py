@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.joins import join_lookup
-from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, debounce_taps, screen_taps, valid_taps
+from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, screen_taps, surviving_taps
 from ridelens.operators.stops import match_departures
 from ridelens.operators.timetable import repair_clock, resolve_departures
 
@@ -30,7 +30,7 @@ def tap_outcomes(
     raw: DataFrame, cells: DataFrame, weather: DataFrame, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     """The ``outcome`` of every raw tap, by ``object_id``. Of resent copies, the one with the highest id goes on."""
-    survivors = debounce_taps(valid_taps(raw, rules), rules.repeat_seconds, tiebreak=("session_id", "object_id"))
+    survivors = surviving_taps(raw, rules, tiebreak=("session_id", "object_id"))
     sheets = cells.select("route", F.lit(True).alias("has_sheet")).distinct()
     weather_days = weather.select(F.col("date").alias("start_date"), F.lit(True).alias("has_weather"))
     survivors = match_departures(survivors, resolve_departures(repair_clock(cells)), how="left")

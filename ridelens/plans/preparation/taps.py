@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.grouping import reduce_by_key
 from ridelens.operators import cleaning, funnel
 from ridelens.operators.cleaning import MIXED_SPELLINGS, STANDARD_RULES, CleaningRules
 from ridelens.plans.inputs import read_weather
@@ -68,8 +71,9 @@ def standardise_tap_export(
 
 def repeat_tap_bursts(spark: SparkSession, inputs: Inputs, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """List the chains of quick repeat taps that cleaning collapses, with their length and the tap that survives."""
-    taps = cleaning.valid_taps(read_table(spark, inputs, "fare_taps"), rules)
-    return cleaning.repeat_bursts(taps, rules.repeat_seconds)
+    raw = read_table(spark, inputs, "fare_taps")
+    bursts = partial(cleaning.repeat_bursts, gap_seconds=rules.repeat_seconds)
+    return reduce_by_key(raw, cleaning.ROUTE_DAY, bursts, partial(cleaning.valid_taps, rules=rules))
 
 
 def tap_loss_funnel(
