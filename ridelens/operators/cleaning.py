@@ -162,4 +162,5 @@ def _per_second(taps: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def _through_the_day() -> WindowSpec:
-    return Window.partitionBy(*RIDER_DAY).orderBy("start_time")
+    """A rider's day. Its sort leaves a route's day in one run, so features added later are cheap to store."""
+    return Window.partitionBy(*ROUTE_DAY, "user_id").orderBy("start_time")

@@ -1,13 +1,14 @@
 """The study's stages as they run on large inputs."""
 
 from datetime import timedelta
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 
 from ridelens.cli import jobs
 from ridelens.operators import forests
-from tests.support import MONDAY, rows_of, sheet_cells, weather_day
+from tests.support import MONDAY, assert_as_stated, rows_of, sheet_cells, weather_day
 
 DAYS = [MONDAY + timedelta(offset) for offset in range(6)]
 
@@ -28,3 +29,11 @@ def test_the_weather_is_ranked_without_fetching_counts_per_class(spark, inputs,
     jobs()["run_ridership_study"](spark, inputs, output, "weather_ranking")
     ranking = spark.read.parquet(str(Path(output, "weather_ranking"))).where("forest_importance > 0")
     assert rows_of(ranking, "feature", "forest_importance", "randomized_importance") == [("rain", 1, 1)]
+
+
+def test_the_preparation_stores_each_route_day_in_one_run(spark, inputs, output, as_large):
+    as_large(inputs, "fare_taps")
+    enriched = jobs()["prepare_ridership_from_raw"](spark, inputs, output)
+    assert_as_stated(enriched, "prepare_ridership_from_raw", inputs)
+    runs = [day for day, _ in groupby(enriched.select("date", "route").collect())]
+    assert len(runs) == len(set(runs)) == 2 * len(DAYS)
