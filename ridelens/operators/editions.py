@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.functions.clock import DAY, MINUTE, boarding_probe
 from ridelens.joins import join_lookup
-from ridelens.operators.stops import LEAD_MINUTES, match_departures
+from ridelens.layout import computed_once
+from ridelens.operators.stops import LEAD_MINUTES
 from ridelens.operators.timetable import resolve_departures
 from ridelens.workspace import materialize
 
@@ -26,23 +28,48 @@ def edition_periods(timetables: DataFrame, workbooks: DataFrame) -> DataFrame:
 def with_edition(taps: DataFrame, periods: DataFrame) -> DataFrame:
     """Add the ``workbook_id`` in force at each tap, null before its route's first edition.
 
-    This as-of join runs as a lookup of the few editions of the tap's route and day.
+    This as-of join looks up the editions of the tap's route and day, and bisects them.
     """
-    last_day = F.lit(periods.agg(F.max(F.col("valid_from").cast("date"))).first()[0]).cast("date")
+    latest, count = periods.agg(F.max(F.col("valid_from").cast("date")), F.count("*")).first()
+    last_day = F.lit(latest).cast("date")
     days = F.sequence(F.col("valid_from").cast("date"), F.coalesce(F.col("valid_until").cast("date"), last_day))
-    editions = F.collect_list(F.struct("valid_from", "workbook_id")).alias("editions")
-    by_day = periods.withColumn("day", F.explode(days)).groupBy("route", "day").agg(editions)
-    moment = F.expr("timestampadd(SECOND, start_time, cast(start_date AS timestamp_ntz))")
-    latest = F.array_max(F.filter("editions", lambda edition: edition["valid_from"] <= moment))
+    by_day = _in_order(periods.withColumn("day", F.explode(days)), ["route", "day"], "valid_from", "workbook_id")
     found = join_lookup(taps.withColumn("day", F.least("start_date", last_day)), by_day, ["route", "day"], "left")
-    return found.select(*taps.columns, latest["workbook_id"].alias("workbook_id"))
+    moment = F.expr("timestampadd(SECOND, start_time, cast(start_date AS timestamp_ntz))")
+    placed = _with_place(found, "valid_from", moment, count)
+    in_force = computed_once(placed, edition=F.get("workbook_id", F.col("place") - 1))
+    return in_force.select(*taps.columns, F.col("edition").alias("workbook_id"))
 
 
 def match_edition_departures(taps: DataFrame, timetables: DataFrame, lead_minutes: int = LEAD_MINUTES) -> DataFrame:
-    """Give taps :func:`with_edition` their next departure in that edition; a null id means the same on both sides."""
-    sheet = F.struct(F.col("route").alias("name"), "workbook_id")
-    keyed = materialize(taps.withColumn("route", sheet))
+    """Give taps :func:`with_edition` their next departure in that edition; a null id means the same on both sides.
+
+    An edition is one row of the lookup, whose departures are bisected. With many editions, a row for each of their
+    minutes would outnumber the taps.
+    """
+    sheet = F.concat(F.coalesce(F.col("workbook_id").cast("string"), F.lit("")), F.lit(":"), "route")
+    keyed = materialize(taps).withColumn("sheet", sheet)
     cells = timetables.withColumn("route", sheet).drop("workbook_id")
-    used = join_lookup(cells, keyed.select("route").distinct(), ["route"], "left_semi")
-    matched = match_departures(keyed, resolve_departures(used), lead_minutes).withColumn("route", F.col("route.name"))
-    return matched.select(*taps.columns, "departure_time", "boarding_stop")
+    used = join_lookup(cells, keyed.select(F.col("sheet").alias("route")).distinct(), ["route"], "left_semi")
+    departures = resolve_departures(used.repartition("route")).withColumnRenamed("route", "sheet")
+    found = join_lookup(keyed, _in_order(departures, ["sheet"], "departure_time", "stop_name"), ["sheet"])
+    placed = _with_place(found, "departure_time", boarding_probe(F.col("start_time"), lead_minutes) * MINUTE - 1, DAY)
+    matched = computed_once(
+        placed, departure_time=F.get("departure_time", "place"), boarding_stop=F.get("stop_name", "place")
+    )
+    return matched.where(F.col("departure_time").isNotNull()).select(*taps.columns, "departure_time", "boarding_stop")
+
+
+def _in_order(rows: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+    """One row per key, with each of the columns as an array in the order of the first."""
+    listed = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("entries"))
+    return listed.select(*keys, *(F.col("entries")[name].alias(name) for name in columns))
+
+
+def _with_place(rows: DataFrame, array: str, value: Column, longest: int) -> DataFrame:
+    """Add ``place``: how many of a sorted array's at most ``longest`` entries are no greater than the value."""
+    rows, place = rows.withColumns({"sought": value, "place": F.lit(0)}), F.col("place")
+    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
+        passed = F.get(array, place + (step - 1)) <= F.col("sought")
+        rows = rows.withColumn("place", place + F.when(passed, step).otherwise(0))
+    return rows.drop("sought")
