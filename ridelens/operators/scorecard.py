@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.clock import hour_of_day
 from ridelens.functions.labels import BAND_EDGES
+from ridelens.grouping import reduce_by_key
 from ridelens.operators.ranking import rank_descending
 from ridelens.operators.usage import count_sessions
 from ridelens.schemas import MEASURES
@@ -19,7 +20,9 @@ _COLUMNS = (
 
 def scorecard(enriched: DataFrame) -> DataFrame:
     """Each route's counts and rank, busiest stop and hour, share of riders in the top band, and leading measure."""
-    usages = enriched.groupBy("route", "overall_popularity").agg(F.count_distinct("session_id").alias("unique_usages"))
+    sessions = enriched.select("route", "overall_popularity", "session_id")
+    sessions = reduce_by_key(sessions, ["route", "session_id"], lambda rows: rows.distinct())
+    usages = sessions.groupBy("route", "overall_popularity").agg(F.count("session_id").alias("unique_usages"))
     frequent = F.count_if(F.col("sessions").between(BAND_EDGES[-2] + 1, BAND_EDGES[-1]))
     riders = count_sessions(enriched, "route", "user_id").groupBy("route").agg(
         F.sum("sessions").alias("sessions"),
