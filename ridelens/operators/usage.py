@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.dates import PERIODS_PER_YEAR, month_label, period_numbers
 from ridelens.functions.numbers import percent
+from ridelens.grouping import reduce_by_key
 
 # Weeks of the year that are always reported, because usage has been seen to dip in them.
 MARKED_WEEKS = (41, 45)
@@ -53,17 +54,28 @@ def route_day_usage(rides: DataFrame, pool_years: bool = True, with_usages: bool
         "monthly": ("user_id", periods["month"], PERIODS_PER_YEAR),
         **({"ever": ("session_id", "0", 1)} if with_usages else {}),
     }
-    entries = (
-        f"struct({grain} AS grain, {counted} AS id, {period} - ({period}) % {shared} AS base,"
-        f" shiftleft(1L, ({period}) % {shared}) AS mask)"
-        for grain, (counted, period, shared) in enumerate(grains.values())
-    )
-    bits = F.expr(f"if(mask = 1, array(0), filter(sequence(1, {PERIODS_PER_YEAR - 1}), bit -> getbit(mask, bit) = 1))")
+    kinds = list(dict.fromkeys(counted for counted, _, _ in grains.values()))
+
+    def with_ids(rows: DataFrame) -> DataFrame:
+        ids = (f"struct({kind} AS kind, {counted} AS id)" for kind, counted in enumerate(kinds))
+        return rows.selectExpr("route", "date", f"inline(array({', '.join(ids)}))")
+
+    def masks(ids: DataFrame) -> DataFrame:
+        entries = (
+            f"{grain}, {kinds.index(counted)}, {period}, {shared}"
+            for grain, (counted, period, shared) in enumerate(grains.values())
+        )
+        return (
+            ids.selectExpr("*", f"stack({len(grains)}, {', '.join(entries)}) AS (grain, counted, period, shared)")
+            .where("kind = counted")
+            .groupBy("route", "grain", "id", F.expr("period - period % shared AS base"))
+            .agg(F.expr("bit_or(shiftleft(1L, period % shared)) AS mask"), F.count("*").alias("sessions"))
+        )
+
     counts = (
-        rides.selectExpr("route", f"inline(array({', '.join(entries)}))")
-        .groupBy("route", "grain", "id", "base")
-        .agg(F.bit_or("mask").alias("mask"), F.count("*").alias("sessions"))
-        .withColumn("bit", F.explode(bits))
+        reduce_by_key(rides, ["route", "id"], masks, with_ids)
+        .withColumn("bit", F.explode(F.expr(f"if(mask = 1, array(0), sequence(1, {PERIODS_PER_YEAR - 1}))")))
+        .where("getbit(mask, bit) = 1")
         .groupBy("route", "grain", (F.col("base") + F.col("bit")).alias("period"))
         .agg(F.count("id").alias("ids"), F.sum("sessions").alias("sessions"))
     )
