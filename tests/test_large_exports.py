@@ -31,3 +31,11 @@ def test_a_stuck_readers_taps_are_combined_before_they_are_shuffled(spark, table
 def test_repeats_are_accounted_for_as_in_a_small_export(spark, awkward_tables, as_large, name):
     as_large(awkward_tables, "fare_taps")
     assert_as_stated(jobs()[name](spark, awkward_tables), name, awkward_tables)
+
+
+def test_updated_dates_are_cleaned_again_without_a_table_of_seconds(spark, awkward_tables, as_large, capsys):
+    as_large(awkward_tables, "fare_taps")
+    changes = jobs()["reclean_updated_taps"](spark, awkward_tables)
+    changes.explain()
+    assert "partial_max" not in capsys.readouterr().out
+    assert_as_stated(changes, "reclean_updated_taps", awkward_tables)
