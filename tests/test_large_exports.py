@@ -39,3 +39,11 @@ def test_updated_dates_are_cleaned_again_without_a_table_of_seconds(spark, awkwa
     changes.explain()
     assert "partial_max" not in capsys.readouterr().out
     assert_as_stated(changes, "reclean_updated_taps", awkward_tables)
+
+
+def test_stops_are_inferred_with_one_shuffle_of_the_taps(spark, awkward_tables, as_large, capsys):
+    as_large(awkward_tables, "fare_taps")
+    boardings = jobs()["infer_boarding_stops"](spark, awkward_tables)
+    boardings.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert_as_stated(boardings, "infer_boarding_stops", awkward_tables)
