@@ -19,6 +19,7 @@ _MEASURED_FILES = 200
 # About what a tap or a boarding takes in Parquet.
 _ROW_BYTES = 8
 _SAMPLED_ROWS_PER_TASK = 200
+_SUBKEY = "_subkey"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -30,6 +31,7 @@ def reduce_by_key(
     prepare: Step = lambda rows: rows,
     ranged: bool = False,
     reduce_small_groups: Step | None = None,
+    split_by: str | None = None,
 ) -> DataFrame:
     """The rows of ``reduce(prepare(source))``, where every group of ``reduce`` lies within one value of the ``keys``.
 
@@ -38,6 +40,9 @@ def reduce_by_key(
     there. Only keys that would fill a task by themselves are left to Spark's way; they are found in a sample, which is
     drawn ahead of the row-by-row work of ``prepare``. With ``ranged``, neighbouring keys share a task.
     ``reduce_small_groups`` gives the rows of ``reduce`` more cheaply, where no group can be huge.
+
+    If every group also lies within one value of ``split_by``, a frequent key is shared among the tasks by that column,
+    and only its frequent values are left to Spark's way. Reducing by :func:`subkey` too then saves another shuffle.
     """
     spark, rows = source.sparkSession, prepare(source)
     task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
@@ -54,7 +59,18 @@ def reduce_by_key(
     if not frequent:
         return shuffle_and_reduce(rows)
     is_frequent = key_hash.isin(frequent)
-    return shuffle_and_reduce(rows.where(~is_frequent)).unionByName(reduce(rows.where(is_frequent)))
+    if not split_by:
+        return shuffle_and_reduce(rows.where(~is_frequent)).unionByName(reduce(rows.where(is_frequent)))
+
+    def with_subkey(part: DataFrame) -> DataFrame:
+        return prepare(part).withColumn(_SUBKEY, F.when(is_frequent, F.col(split_by)))
+
+    return reduce_by_key(source, [*keys, _SUBKEY], reduce, with_subkey, ranged, reduce_small_groups).drop(_SUBKEY)
+
+
+def subkey(rows: DataFrame) -> list[str]:
+    """The column by which :func:`reduce_by_key` has split the frequent keys of these rows, if it has."""
+    return [_SUBKEY] if _SUBKEY in rows.columns else []
 
 
 def _frequent(sample: DataFrame, key: Column, most: int) -> list[int]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.clock import clock_seconds, is_time, try_parse_time
 from ridelens.functions.dates import SUNDAY, try_parse_date
-from ridelens.grouping import reduce_by_key
+from ridelens.grouping import reduce_by_key, subkey
 from ridelens.layout import computed_once
 from ridelens.schemas import TAP_COLUMNS
 
@@ -100,7 +100,7 @@ def mark_repeats(taps: DataFrame, gap_seconds: int = 300, tiebreak: Sequence[str
     """
     # A lone column stays out of a struct, which lets Spark aggregate by hashing instead of sorting.
     winner = F.struct(F.max(tiebreak[0]).alias(tiebreak[0])) if len(tiebreak) == 1 else F.max(F.struct(*tiebreak))
-    gap = F.lead("start_time").over(_through_the_day()) - F.col("start_time")
+    gap = F.lead("start_time").over(_through_the_day(taps)) - F.col("start_time")
     is_repeat = F.coalesce(gap < gap_seconds, F.lit(False)).alias("is_repeat")
     return _per_second(taps, winner.alias("winner")).select("winner.*", *RIDER_DAY, "start_time", is_repeat)
 
@@ -114,12 +114,13 @@ def surviving_taps(raw: DataFrame, rules: CleaningRules, tiebreak: Sequence[str]
     """What :func:`debounce_taps` leaves of an export's valid taps. For a large export that is one shuffle and sort."""
 
     def last_of_chains(taps: DataFrame) -> DataFrame:
-        gap = F.lead("start_time").over(_through_the_day().orderBy("start_time", *tiebreak)) - F.col("start_time")
+        gap = F.lead("start_time").over(_through_the_day(taps).orderBy("start_time", *tiebreak)) - F.col("start_time")
         is_last = F.coalesce(gap >= max(rules.repeat_seconds, 1), F.lit(True))
         return taps.withColumn("is_last", is_last).where("is_last").select(*tiebreak, *RIDER_DAY, "start_time")
 
     debounce = partial(debounce_taps, gap_seconds=rules.repeat_seconds, tiebreak=tiebreak)
-    return reduce_by_key(raw, ROUTE_DAY, debounce, partial(valid_taps, rules=rules), reduce_small_groups=last_of_chains)
+    valid = partial(valid_taps, rules=rules)
+    return reduce_by_key(raw, ROUTE_DAY, debounce, valid, reduce_small_groups=last_of_chains, split_by="user_id")
 
 
 def clean_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
@@ -138,12 +139,12 @@ def standardise_taps(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> D
 
 def repeat_bursts(taps: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """One row per chain of two or more taps that :func:`debounce_taps` collapses."""
-    day = _through_the_day()
+    day = _through_the_day(taps)
     continues = F.col("start_time") - F.lag("start_time").over(day) < gap_seconds
     return (
         _per_second(taps, F.max("session_id").alias("session_id"), F.count("*").alias("taps"))
         .withColumn("burst", F.sum(F.when(continues, 0).otherwise(1)).over(day))
-        .groupBy(*RIDER_DAY, "burst")
+        .groupBy(*RIDER_DAY, *subkey(taps), "burst")
         .agg(
             F.min("start_time").alias("first_time"),
             F.max("start_time").alias("last_time"),
@@ -158,9 +159,9 @@ def repeat_bursts(taps: DataFrame, gap_seconds: int = 300) -> DataFrame:
 
 def _per_second(taps: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per rider, route, date and second: however many taps a stuck reader sends, a day has 86,400 seconds."""
-    return taps.groupBy(*RIDER_DAY, "start_time").agg(*aggregates)
+    return taps.groupBy(*RIDER_DAY, *subkey(taps), "start_time").agg(*aggregates)
 
 
-def _through_the_day() -> WindowSpec:
+def _through_the_day(taps: DataFrame) -> WindowSpec:
     """A rider's day. Its sort leaves a route's day in one run, so features added later are cheap to store."""
-    return Window.partitionBy(*ROUTE_DAY, "user_id").orderBy("start_time")
+    return Window.partitionBy(*ROUTE_DAY, "user_id", *subkey(taps)).orderBy("start_time")

@@ -73,7 +73,7 @@ def repeat_tap_bursts(spark: SparkSession, inputs: Inputs, rules: CleaningRules
     """List the chains of quick repeat taps that cleaning collapses, with their length and the tap that survives."""
     raw = read_table(spark, inputs, "fare_taps")
     bursts = partial(cleaning.repeat_bursts, gap_seconds=rules.repeat_seconds)
-    return reduce_by_key(raw, cleaning.ROUTE_DAY, bursts, partial(cleaning.valid_taps, rules=rules))
+    return reduce_by_key(raw, cleaning.ROUTE_DAY, bursts, partial(cleaning.valid_taps, rules=rules), split_by="user_id")
 
 
 def tap_loss_funnel(

@@ -1,10 +1,12 @@
 """Cleaning a large fare export."""
 
+from collections import Counter
+
 import pytest
 
 from ridelens.cli import jobs
 from ridelens.plans.inputs import read_clean_taps
-from tests.support import assert_as_stated, raw_taps
+from tests.support import assert_as_stated, raw_taps, sheet_cells
 
 
 @pytest.mark.parametrize("tasks", [6, 12])
@@ -47,3 +49,38 @@ def test_stops_are_inferred_with_one_shuffle_of_the_taps(spark, awkward_tables,
     boardings.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     assert_as_stated(boardings, "infer_boarding_stops", awkward_tables)
+
+
+def crowded_day():
+    """300 riders on one route and date, and one on a quiet route."""
+    crowd = [tap for n in range(300) for tap in raw_taps("8:00", "8:00", "8:04", "8:30", user=n, first_id=4 * n)]
+    return crowd + raw_taps("8:00", "8:01", route="B", first_id=2000)
+
+
+def test_a_crowded_route_day_is_shared_among_tasks_without_a_table_of_seconds(spark, tables, as_large, capsys):
+    cells = sheet_cells("A", Mill=["8:10"], Quay=["9:00"]) + sheet_cells("B", Quay=["9:00"])
+    inputs = tables(fare_taps=crowded_day(), timetable_cells=cells)
+    as_large(inputs, "fare_taps")
+    boardings = jobs()["infer_boarding_stops"](spark, inputs)
+    boardings.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
+    rows_per_task = Counter(boardings.selectExpr("spark_partition_id()").collect())
+    assert list(rows_per_task.values()) == pytest.approx([601 / 6] * 6, rel=0.2)
+    assert_as_stated(boardings, "infer_boarding_stops", inputs)
+
+
+def test_a_crowded_route_days_bursts_are_listed_with_one_shuffle(spark, tables, as_large, capsys):
+    inputs = tables(fare_taps=crowded_day())
+    as_large(inputs, "fare_taps")
+    bursts = jobs()["repeat_tap_bursts"](spark, inputs)
+    bursts.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert_as_stated(bursts, "repeat_tap_bursts", inputs)
+
+
+@pytest.mark.parametrize("name", ["clean_fare_taps", "repeat_tap_bursts"])
+def test_a_stuck_reader_on_a_crowded_route_day_changes_no_other_riders_taps(spark, tables, as_large, name):
+    inputs = tables(fare_taps=crowded_day() + raw_taps(*["8:02"] * 500, user=7, first_id=3000))
+    as_large(inputs, "fare_taps")
+    assert_as_stated(jobs()[name](spark, inputs), name, inputs)
