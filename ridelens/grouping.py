@@ -44,17 +44,15 @@ def reduce_by_key(
     If every group also lies within one value of ``split_by``, a frequent key is shared among the tasks by that column,
     and only its frequent values are left to Spark's way. Reducing by :func:`subkey` too then saves another shuffle.
     """
-    spark, rows = source.sparkSession, prepare(source)
-    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    tasks = math.ceil(_input_bytes(source) / task_bytes)
-    if tasks <= spark.sparkContext.defaultParallelism:
+    rows, tasks = prepare(source), fixed_size_tasks(source)
+    if not tasks:
         return reduce(rows)
 
     def shuffle_and_reduce(part: DataFrame) -> DataFrame:
         shuffled = part.repartitionByRange(tasks, *keys) if ranged else part.repartition(tasks, *keys)
         return (reduce_small_groups or reduce)(shuffled)
 
-    key_hash, fraction = F.xxhash64(*keys), min(1.0, _SAMPLED_ROWS_PER_TASK * _ROW_BYTES / task_bytes)
+    key_hash, fraction = F.xxhash64(*keys), min(1.0, _SAMPLED_ROWS_PER_TASK * _ROW_BYTES / _task_bytes(source))
     frequent = _frequent(prepare(source.sample(fraction, seed=0)), key_hash, tasks)
     if not frequent:
         return shuffle_and_reduce(rows)
@@ -73,6 +71,22 @@ def subkey(rows: DataFrame) -> list[str]:
     return [_SUBKEY] if _SUBKEY in rows.columns else []
 
 
+def fixed_size_tasks(rows: DataFrame) -> int | None:
+    """How many tasks the files behind a table fill; ``None`` if it is small, with no more than a task for each core."""
+    tasks = math.ceil(_input_bytes(rows) / _task_bytes(rows))
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def shuffle_if_large(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal a large table out to tasks of a fixed size, ahead of a join or grouping on keys that are never frequent."""
+    tasks = fixed_size_tasks(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def _task_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+
+
 def _frequent(sample: DataFrame, key: Column, most: int) -> list[int]:
     counts = sample.groupBy(key.alias("key")).count().where(F.col("count") >= _SAMPLED_ROWS_PER_TASK)
     return [row.key for row in counts.orderBy(F.desc("count"), "key").take(most)]

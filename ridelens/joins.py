@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.grouping import shuffle_if_large
 from ridelens.workspace import materialize_measuring
 
 BROADCAST_LIMIT_SETTING = "spark.ridelens.maxBroadcastBytes"
@@ -33,7 +34,7 @@ def join_lookup(
     if (measured["size"] or 0) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if unique_rows:
-        return rows.join(lookup.hint("merge"), list(keys), how)
+        return shuffle_if_large(rows, keys).join(lookup.hint("merge"), list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import on_dates, try_parse_date
+from ridelens.grouping import reduce_by_key, shuffle_if_large
 from ridelens.joins import join_lookup
 from ridelens.layout import distinct_dates
 from ridelens.operators.cleaning import STANDARD_RULES, CleaningRules, clean_taps
@@ -40,7 +41,7 @@ def with_date(taps: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFra
 def apply_updates(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """The export with every updated tap replaced by its latest version, and the new taps added."""
     untouched = join_lookup(raw, updates.select("object_id").distinct(), ["object_id"], "left_anti", unique_rows=True)
-    return untouched.unionByName(latest_versions(updates).select(*RAW_TAP_COLUMNS))
+    return untouched.unionByName(reduce_by_key(updates, ["object_id"], latest_versions).select(*RAW_TAP_COLUMNS))
 
 
 def touched_dates(dated: DataFrame, updates: DataFrame, rules: CleaningRules = STANDARD_RULES) -> list[date]:
@@ -70,7 +71,8 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows found in only one of two tables without repeats, with ``change`` as ``removed`` or ``added``."""
     signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
     return (
-        signed.groupBy(*after.columns)
+        shuffle_if_large(signed, after.columns)
+        .groupBy(*after.columns)
         .agg(F.sum("_sign").alias("_sign"))
         .where(F.col("_sign") != 0)
         .select(F.when(F.col("_sign") > 0, ADDED).otherwise(REMOVED).alias("change"), *after.columns)

@@ -22,7 +22,7 @@ from ridelens.schemas import CLEAN_TAPS, RAW_TAP_COLUMNS, TAP_COLUMNS
 from ridelens.session import concurrently
 from ridelens.sources import files
 from ridelens.sources.keyed_table import KeyedTable
-from ridelens.sources.sinks import write_table
+from ridelens.sources.sinks import write_in_ranges, write_table
 from ridelens.sources.tables import Inputs, read_table
 from ridelens.workspace import fingerprint, materialize, output_folder
 
@@ -71,7 +71,7 @@ def reclean_updated_taps(
 
     def start() -> None:
         if not files.is_complete(spark, path):
-            write_table(clean_taps(raw, rules), path, ["start_date"])
+            write_in_ranges(clean_taps(raw, rules), path, ["start_date"], ["route", "user_id", "start_time"])
 
     def clean_touched_dates() -> tuple[list, DataFrame, DataFrame]:
         dated = _by_date(raw, folder, rules)
@@ -125,5 +125,5 @@ def _by_date(raw: DataFrame, folder: str, rules: CleaningRules) -> DataFrame:
     """The export with a folder per date, written once. Its own dates are text, by which no file can be skipped."""
     dated = with_date(raw, rules)
     if not files.is_complete(raw.sparkSession, path := f"{folder}/exported_taps"):
-        write_table(dated, path, ["date"])
+        write_in_ranges(dated, path, ["date"], ["object_id"])
     return raw.sparkSession.read.schema(dated.schema).parquet(path)

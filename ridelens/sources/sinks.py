@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from ridelens.grouping import fixed_size_tasks
 from ridelens.session import concurrently
 
 ROUTE_FOLDER = "route_folder"
@@ -32,6 +33,20 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), on
     overwriting(rows, only_partitions).partitionBy(*partition_by).parquet(path)
 
 
+def write_in_ranges(rows: DataFrame, path: str, partition_by: Sequence[str], split_by: Sequence[str]) -> None:
+    """Like :func:`write_table`, for a partitioned table with about as many rows as the files that it is made from.
+
+    A task sorts all that it writes. So a large table is cut into ranges of a fixed size: small partitions share one,
+    and a larger partition is cut by its ``split_by`` columns, which must tell its rows apart.
+    """
+    if tasks := fixed_size_tasks(rows):
+        order = (*partition_by, *split_by)
+        ranges = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        overwriting(ranges).partitionBy(*partition_by).parquet(path)
+    else:
+        write_table(rows, path, partition_by)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
     write_table(rows, path)
